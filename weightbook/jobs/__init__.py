@@ -1 +1 @@
-"""Batch jobs that change stored tables. Each is safe to run again after a stop."""
+"""Batch jobs that write stored tables."""

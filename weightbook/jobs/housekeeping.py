@@ -1,4 +1,7 @@
-"""Copies of the raw rows that are easier to work with: compacted, or split by validity."""
+"""Copies of the raw rows that are easier to work with: compacted, or split by validity.
+
+Both jobs write new folders and refuse a target that exists, so they cannot harm their source.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
 def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
-    """Copy the rows to date folders, in about as few files as ``rows_per_file`` allows.
+    """Copy the rows to date folders, as files of up to about ``rows_per_file`` rows.
 
     A date that fits gets exactly one file. A larger one is spread over one task per file.
     """
@@ -29,15 +32,13 @@ def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_F
             .withColumn("_file", salt(rows, F.col("_files")))
             .repartition("date", "_file")
             .select(raw.columns)
-            .write.partitionBy("date")
-            .options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-            .parquet(target, mode="overwrite")
+            .write.parquet(target, partitionBy="date")
         )
 
 
 def quarantine(raw: DataFrame, accepted: str, rejected: str) -> None:
-    """Write the good rows unchanged to ``accepted``, the others with ``reasons`` to ``rejected``."""
+    """Write the good rows unchanged to one folder, and the others with ``reasons`` to another."""
     checked = raw.withColumn("reasons", failed_checks())
     passed = F.col("reasons") == ""
-    checked.where(passed).drop("reasons").write.parquet(accepted, mode="overwrite")
-    checked.where(~passed).write.parquet(rejected, mode="overwrite")
+    checked.where(passed).drop("reasons").write.parquet(accepted)
+    checked.where(~passed).write.parquet(rejected)

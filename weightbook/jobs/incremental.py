@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weightbook.jobs.load import reload
 from weightbook.jobs.transform import transform
 from weightbook.plans.changes import refine_partitions, series_days, stale_partitions
-from weightbook.plans.refine import prune_columns, refine_range, standardize
+from weightbook.plans.refine import profile, refine_range, standardize
 from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import restore_empty_keys
@@ -23,30 +23,36 @@ def update_refined(table: ExternalTable, raw: DataFrame, changed: DataFrame) ->
     ``raw`` is all current rows; ``changed`` has the ``cod`` and ``date`` of those added or
     removed since the table was last right.
     """
-    folder = table.folder
-    if not folder.exists():
-        transform(raw, folder)
+    if table.folder.exists():
+        _rebuild_stale(table.folder, raw, changed)
     else:
-        with scope():
-            days = materialize(series_days(raw, changed))
-            stored = restore_empty_keys(folder.read())
-            stale = materialize(stale_partitions(days, stored, folder.keys))
-            folder.replace_partitions(refine_partitions(prune_columns(raw), days, stale))
-            _retire(folder, stale.where(F.col("due") == 0))
+        transform(raw, table.folder)
     reload(table)
 
 
+def _rebuild_stale(folder: PartitionedFolder, raw: DataFrame, changed: DataFrame) -> None:
+    facts = profile(raw)
+    stored = restore_empty_keys(folder.read())
+    with scope():
+        days = materialize(series_days(raw, changed))
+        stale = materialize(stale_partitions(days, stored, folder.keys, facts.initial_date))
+        rows = refine_partitions(raw.drop(*facts.empty_columns), days, stale, facts.initial_date)
+        folder.replace_partitions(rows)
+        _retire(folder, stale.where(F.col("due") == 0))
+
+
 def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> None:
     """Rebuild the days from ``first`` to ``last`` and leave all others as they were published."""
     if first > last:
         raise ValueError(f"The range {first} to {last} ends before it starts")
-    folder = table.folder
+    folder, facts = table.folder, profile(raw)
     in_range = F.col("reference_date").between(first, last)
     with scope():
         stored = restore_empty_keys(folder.read()).where(in_range).select(*folder.keys)
         due = standardize(raw).where(in_range & F.col("code").isNotNull()).select(*folder.keys)
         emptied = materialize(stored.distinct().subtract(due.distinct()))
-        folder.replace_partitions(refine_range(prune_columns(raw), first, last))
+        rows = refine_range(raw.drop(*facts.empty_columns), first, last, facts.initial_date)
+        folder.replace_partitions(rows)
         _retire(folder, emptied)
     reload(table)
 

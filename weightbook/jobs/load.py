@@ -40,6 +40,10 @@ def load(
 def reload(table: ExternalTable) -> None:
     """After a write: register the new folders and drop the entries of those that are gone."""
     table.declare()
+    if table.folder.retired_files() is None:
+        table.recover_partitions(drop_missing=True)
+        return
+    # Spark's recovery would bring retired folders back, so go by the listing, which omits them.
     keys = list(table.folder.keys)
     listing = table.folder.list_objects()
     table.drop_partitions(table.partitions().join(named_partitions(listing, keys), keys, "anti"))
@@ -65,11 +69,11 @@ def repair_partitions(
 
 
 def _register(table: ExternalTable, entries: DataFrame) -> Registration:
-    count = entries.count()
-    if count > MAX_NAMED_ENTRIES:
+    """Bulk recovery goes by the storage itself, so it skips an entry whose folder is gone."""
+    if entries.count() > MAX_NAMED_ENTRIES:
         try:
             table.recover_partitions()
-            return Registration(accepted=count)
+            return Registration()
         except CATALOG_ERRORS:
             log.exception("Bulk registration in %s failed; going on in small requests", table.name)
     return table.add_partitions(entries)

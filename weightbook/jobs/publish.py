@@ -1,14 +1,14 @@
 """Handing refined rows to their consumers: the dashboard's datasets and a watchlist export."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.plans import dashboard
-from weightbook.plans.refine import refine
+from weightbook.plans.refine import earliest_date, refine
+from weightbook.session import run_concurrently
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import restore_empty_keys
 from weightbook.workspace import materialize, scope
@@ -28,7 +28,7 @@ def publish_dashboard(
     refined = restore_empty_keys(spark.table(table))
     # Fixed once, so that a run across midnight still shows one day in all charts.
     as_of = as_of or spark.sql("SELECT current_date()").first()[0]
-    with scope(), ThreadPoolExecutor() as pool:
+    with scope():
         points = materialize(dashboard.band_points(refined, watchlist))
         yesterday = dashboard.previous_day_distribution(refined, as_of)
         datasets = {
@@ -45,16 +45,17 @@ def publish_dashboard(
             rows.write.mode("overwrite").parquet(location)
             return spark.read.schema(rows.schema).parquet(location)
 
-        writes = {name: pool.submit(copy_context().run, publish, name) for name in datasets}
-        return {name: write.result() for name, write in writes.items()}
+        return run_concurrently(spark, {name: partial(publish, name) for name in datasets})
 
 
-def export_watchlist(raw: DataFrame, watchlist: dashboard.Watchlist, target: PartitionedFolder) -> bool:
+def export_watchlist(
+    raw: DataFrame, watchlist: dashboard.Watchlist, target: PartitionedFolder
+) -> bool:
     """Replace the folder with the watched securities' refined rows, unless there are none.
 
     Rows with an empty code or date are left out, since no folder name can hold those.
     """
-    watched = refine(raw, subset=dashboard.filter_watchlist(raw, watchlist, "cod"))
+    watched = refine(dashboard.filter_watchlist(raw, watchlist, "cod"), earliest_date(raw))
     nameable = watched.where((F.col("code") != "") & (F.col("reference_date") != ""))
     with scope():
         return target.replace_unless_empty(materialize(nameable.select(*target.schema.names)))

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weightbook import schemas
-from weightbook.operators.cleaning import filter_not_null, require_columns
-from weightbook.plans.refine import REQUIRED_COLUMNS, prune_columns, refine
+from weightbook.operators.cleaning import require_columns
+from weightbook.plans.refine import REQUIRED_COLUMNS, profile, refine
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import refined_folder
 from weightbook.workspace import scope
@@ -15,20 +15,15 @@ from weightbook.workspace import scope
 log = logging.getLogger(__name__)
 
 
-def has_refinable_rows(raw: DataFrame) -> bool:
-    """Whether refining would give any row. It stops at the first, and computes no frame."""
-    return not filter_not_null(raw, "cod", "date").isEmpty()
-
-
 def transform(raw: DataFrame, refined: PartitionedFolder) -> bool:
     """Replace the folder with the refined rows; if there are none, keep it and return False."""
-    require_columns(raw, REQUIRED_COLUMNS)
-    if not has_refinable_rows(raw):
+    facts = profile(raw)
+    if not facts.has_refinable_rows:
         log.warning("No raw row has both a code and a date; %s stays as it is", refined.root)
         return False
     extra = [name for name in refined.schema.names if name not in schemas.REFINED.names]
     with scope():
-        refined.replace(refine(prune_columns(raw), keep=extra))
+        refined.replace(refine(raw.drop(*facts.empty_columns), facts.initial_date, extra))
     return True
 
 

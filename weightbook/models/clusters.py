@@ -5,6 +5,7 @@ its principal axis (Su and Dy, 2007). MLlib's seeding is random, depends on the
 can leave groups empty; this gives the same full set of groups on every run.
 """
 
+import json
 import logging
 from dataclasses import dataclass
 
@@ -90,13 +91,13 @@ def _split_widest(groups: list[_Group], scale: np.ndarray) -> list[np.ndarray]:
 
 
 def _nearest(centres: list[np.ndarray], scale: np.ndarray) -> Column:
-    """The 1-based number of the nearest centre."""
-    distances = F.array(
-        *(
-            F.hypot(*((F.col(axis) - float(c)) * float(s) for axis, c, s in zip(_AXES, centre, scale)))
-            for centre in centres
-        )
-    )
+    """The 1-based number of the nearest centre.
+
+    The centres go in as one array, not as constants, so each step reuses the generated code.
+    """
+    level, volatility = (F.col(axis) * float(factor) for axis, factor in zip(_AXES, scale))
+    scaled = F.from_json(F.lit(json.dumps((centres * scale).tolist())), "array<array<double>>")
+    distances = F.transform(scaled, lambda at: F.hypot(level - at[0], volatility - at[1]))
     return F.array_position(distances, F.array_min(distances))
 
 

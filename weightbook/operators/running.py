@@ -13,13 +13,14 @@ _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_totals(
-    groups: SlicedGroups, amounts: Mapping[str, Column], totals: Mapping[str, str] = {}
+    groups: SlicedGroups, amounts: Mapping[str, Column], totals: Mapping[str, str] | None = None
 ) -> SlicedGroups:
     """Add one column per entry of ``amounts``: its sum from the group's start up to the row.
 
     Amounts must not be negative or null. ``totals`` maps further column names to entries of
     ``amounts``, and gives those sums over the whole group.
     """
+    totals = totals or {}
     so_far = groups.window.rowsBetween(*_SO_FAR)
     whole = groups.window.rowsBetween(*_EVERYTHING)
     added = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
@@ -65,5 +66,5 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps; ``size`` names a column for their count."""
-    totals = {size: name} if size else {}
+    totals = {size: name} if size else None
     return running_totals(slice_groups(rows, keys, order), {name: F.lit(1)}, totals).unsliced()

@@ -13,10 +13,13 @@ DEFAULT_GROUP_ROWS = 100_000
 # That bounds everything kept per hot key or per piece, whatever the size of the data.
 MAX_PIECES = 16_384
 
+# A key of just the allowed size is sampled this often, which gives its size to about 5 percent.
+_SAMPLES_AT_LIMIT = 400
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``test`` is true, and never null, for the rows of every key above ``piece_rows``."""
+    """``test`` is true, and never null, for the rows of the keys above ``piece_rows``."""
 
     test: Column
     piece_rows: int
@@ -29,14 +32,19 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows per key, reading only the key columns. No keys make one group."""
+    """Estimate the rows per key from a sample of the key columns. No keys make one group.
+
+    The estimate only steers how work is spread; no result depends on it.
+    """
     fingerprint = F.xxhash64(F.lit(0), *keys)
     allowed = max_group_rows(rows.sparkSession)
+    fraction = min(_SAMPLES_AT_LIMIT / allowed, 1.0)
     largest = (
-        rows.groupBy(fingerprint)
-        .count()
-        .where(F.col("count") > allowed)
-        .orderBy(F.desc("count"))
+        rows.sample(fraction=fraction, seed=0)
+        .groupBy(fingerprint)
+        .agg(F.ceil(F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > allowed)
+        .orderBy(F.desc("size"))
         .take(MAX_PIECES)
     )
     # A key that did not make the list is below the list's average, hence no larger than a piece.
@@ -44,7 +52,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     oversized = [key for key, size in largest if size > piece_rows]
     if not oversized:
         return None
-    return HotKeys(fingerprint.isin(oversized), piece_rows, largest[0]["count"])
+    return HotKeys(fingerprint.isin(oversized), piece_rows, largest[0]["size"])
 
 
 def salt(rows: DataFrame, pieces: Column | int) -> Column:

@@ -6,7 +6,7 @@ one row per security and date, so the calendar bounds every window here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.operators.cleaning import filter_not_null
@@ -16,10 +16,12 @@ from weightbook.plans.refine import (
     FRAME_ROWS,
     STATISTIC_COLUMNS,
     add_statistics,
+    declared_columns,
     refine,
     standardize,
 )
 from weightbook.plans.uploads import UploadMerge
+from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
 _REACH = FRAME_ROWS - 1
@@ -51,34 +53,36 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
 def rows_feeding(raw: DataFrame, days: DataFrame, wanted: str) -> DataFrame:
     """The raw rows on the ``series_days`` flagged in ``wanted``, and on those that lead into them.
 
-    The flag comes along, to tell the two apart once the frames have been computed.
+    The flag comes along, to tell the two apart once the frames have been computed. Raw partitions
+    that hold none of these days are not read.
     """
     from_here_on = Window.partitionBy("code").orderBy(F.desc("reference_date"))
     next_wanted = F.min(F.when(F.col(wanted), F.col("before"))).over(from_here_on)
-    needed = (
+    needed = materialize(
         days.withColumn("rows_between", next_wanted - F.col("before") - F.col("row_count"))
         .where(F.col("rows_between") < _REACH)
         .select(F.struct(*_DAY).alias("series_day"), wanted)
     )
     # A struct key also matches null dates, which lead their series.
     series_day = F.struct(F.col("cod").alias("code"), F.col("date").alias("reference_date"))
-    keyed = raw.withColumn("series_day", series_day)
+    dates = needed.select(F.col("series_day.reference_date").alias("date"))
+    keyed = raw.where(in_partitions_of(dates, "date")).withColumn("series_day", series_day)
     return join_per_key(keyed, needed, ["series_day"]).drop("series_day")
 
 
-def stale_partitions(days: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stale_partitions(
+    days: DataFrame, stored: DataFrame, keys: Sequence[str], initial_date: Column
+) -> DataFrame:
     """The partitions that need writing, each with the number of rows it is ``due`` to hold.
 
     Besides the affected ones, these are all whose row count or ``initial_date`` is wrong. That
     covers a new earliest date, and anything that a stopped run left unfinished.
     """
-    earliest = days.where(F.col("row_count") > 0).agg(F.min("reference_date")).scalar()
     due = filter_not_null(days, "reference_date").select(
         *keys, F.col("row_count").alias("due"), F.col("affected").alias("stale")
     )
-    found = stored.select(
-        *keys, F.lit(1).alias("found"), (~F.col("initial_date").eqNullSafe(earliest)).alias("stale")
-    )
+    outdated = ~F.col("initial_date").eqNullSafe(initial_date)
+    found = stored.select(*keys, F.lit(1).alias("found"), outdated.alias("stale"))
     return (
         due.unionByName(found, allowMissingColumns=True)
         .fillna(0)
@@ -91,12 +95,14 @@ def stale_partitions(days: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def refine_partitions(raw: DataFrame, days: DataFrame, stale: DataFrame) -> DataFrame:
+def refine_partitions(
+    raw: DataFrame, days: DataFrame, stale: DataFrame, initial_date: Column
+) -> DataFrame:
     """The refined rows of the ``stale_partitions`` alone."""
     partitions = stale.drop("due")
     marked = days.join(partitions, partitions.drop("stale").columns, "left")
-    subset = materialize(rows_feeding(raw, marked, "stale"))
-    return refine(raw, subset=subset, keep=["stale"]).where("stale").drop("stale")
+    nearby = materialize(rows_feeding(declared_columns(raw), marked, "stale"))
+    return refine(nearby, initial_date, keep=["stale"]).where("stale").drop("stale")
 
 
 def change_set(merge: UploadMerge) -> DataFrame:

@@ -52,7 +52,9 @@ def on_valid_days(rows: DataFrame) -> DataFrame:
     return filter_not_null(dated, "reference_date")
 
 
-def participation_history(refined: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST) -> DataFrame:
+def participation_history(
+    refined: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST
+) -> DataFrame:
     """The trend chart: each watched security's participation over time, in chart order."""
     watched = filter_not_null(filter_watchlist(refined, watchlist), "part", "ticker")
     points = on_valid_days(watched).select("code", "reference_date", "part", "ticker")

@@ -183,8 +183,8 @@ def issuer_lineage(raw: DataFrame) -> DataFrame:
     roots = connected_components(join_per_key(names, anchors, ["ticker"]).select("code", "anchor"))
 
     def with_family(codes: DataFrame) -> DataFrame:
-        rooted = codes.toDF("node").join(roots, "node", "left")
-        return rooted.select(F.col("node").alias("code"), F.coalesce("root", "node").alias("family"))
+        rooted = codes.toDF("code").join(roots.toDF("code", "root"), "code", "left")
+        return rooted.select("code", F.coalesce("root", "code").alias("family"))
 
     members = materialize(with_family(names.select("code").distinct()))
     code_counts = members.groupBy("family").agg(F.count("*").alias("family_codes"))

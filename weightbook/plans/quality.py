@@ -11,7 +11,7 @@ from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
     declared_columns,
-    prune_columns,
+    profile,
     refine,
     standardize,
 )
@@ -43,7 +43,7 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
 
 def stage_schemas(raw: DataFrame) -> DataFrame:
     """The columns after each stage of refining. They depend on which ones hold a value."""
-    pruned = prune_columns(raw)
+    pruned = declared_columns(raw).drop(*profile(raw).empty_columns)
     stages = {
         "read": declared_columns(raw),
         "pruned": pruned,
@@ -95,7 +95,8 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 
 def _finite_parts(raw: DataFrame) -> DataFrame:
     """Standardized rows with null for a weight that is not finite. Adding 0 turns -0 into 0."""
-    return standardize(raw).withColumn("part", F.when(is_finite(F.col("part")), F.col("part") + 0.0))
+    part = F.col("part")
+    return standardize(raw).withColumn("part", F.when(is_finite(part), part + 0.0))
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:

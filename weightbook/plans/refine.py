@@ -6,14 +6,16 @@ first frames, but are not part of the result.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook import schemas
-from weightbook.functions.parsing import parse_decimal_comma
+from weightbook.functions.parsing import parse_day, parse_decimal_comma
 from weightbook.functions.statistics import statistic_names
-from weightbook.operators.cleaning import drop_all_null_columns, filter_not_null, require_columns
+from weightbook.operators.cleaning import filter_not_null, require_columns
+from weightbook.operators.joins import join_per_key
 from weightbook.operators.ranking import last_rows
 from weightbook.operators.rolling import rolling_statistics
 from weightbook.operators.slicing import slice_groups
@@ -33,15 +35,34 @@ MEAN, MEDIAN, STD, MAX, MIN = STATISTIC_COLUMNS
 # Rises along a series. It orders repeated rows, which differ in nothing but their statistics.
 ORDINAL = "series_ordinal"
 
+# Calendar days in which a security that trades regularly fills a frame, holidays included.
+_USUAL_LEAD_IN_DAYS = 14
+
+
+@dataclass(frozen=True)
+class RawProfile:
+    """What a job must know about the whole input before it writes any of it."""
+
+    has_refinable_rows: bool
+    initial_date: Column
+    empty_columns: Sequence[str]
+
 
 def declared_columns(raw: DataFrame) -> DataFrame:
     """The raw rows without the columns that only describe their upload."""
     return raw.select(*(name for name in raw.columns if name in schemas.RAW.names))
 
 
-def prune_columns(raw: DataFrame) -> DataFrame:
-    """Drop the optional raw columns that are null throughout."""
-    return drop_all_null_columns(declared_columns(raw), ESSENTIAL_COLUMNS)
+def profile(raw: DataFrame) -> RawProfile:
+    """Gather a ``RawProfile`` in one pass. Only optional columns can count as empty."""
+    require_columns(raw, REQUIRED_COLUMNS)
+    optional = declared_columns(raw).drop(*ESSENTIAL_COLUMNS).columns
+    has_keys = F.col("cod").isNotNull() & F.col("date").isNotNull()
+    keyed, earliest, *counts = raw.agg(
+        F.count_if(has_keys), F.min("date"), *map(F.count, optional)
+    ).first()
+    empty = [name for name, count in zip(optional, counts) if count == 0]
+    return RawProfile(keyed > 0, F.lit(earliest).cast("string"), empty)
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -50,14 +71,9 @@ def standardize(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(REFINED_NAMES).withColumn("part", parse_decimal_comma("part"))
 
 
-def earliest_date(raw: DataFrame) -> DataFrame:
-    """One row with the least date text, rows without a code included; null if there is none."""
-    return raw.agg(F.min("date").alias("initial_date"))
-
-
-def stamp_initial_date(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Put the earliest date of ``raw`` on every row."""
-    return rows.withColumn("initial_date", earliest_date(raw).scalar())
+def earliest_date(raw: DataFrame) -> Column:
+    """The least date text as a subquery, rows without a code included; null if there is none."""
+    return raw.agg(F.min("date")).scalar()
 
 
 def series_order(rows: DataFrame) -> list[str]:
@@ -76,28 +92,40 @@ def add_statistics(rows: DataFrame, *variants: str) -> DataFrame:
 
 
 def refine(
-    raw: DataFrame, *, subset: DataFrame | None = None, keep: Sequence[str] = ()
+    raw: DataFrame, initial_date: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The refined rows of ``raw``, plus the columns in ``keep``: ``ORDINAL`` or any of the input's.
+    """The refined rows, plus the columns in ``keep``: ``ORDINAL`` or any of the input's.
 
-    ``subset`` limits the work to some of the rows, which must include all that their frames need.
-    ``initial_date`` stays that of the whole.
+    If ``raw`` is only a part of the table, pass the ``initial_date`` of the whole.
     """
-    source = raw if subset is None else subset
-    refined = stamp_initial_date(add_statistics(standardize(source)), raw)
-    columns = standardize(declared_columns(source)).columns
-    return refined.select(*columns, "initial_date", *STATISTIC_COLUMNS, *keep)
+    if initial_date is None:
+        initial_date = earliest_date(raw)
+    columns = standardize(declared_columns(raw)).columns
+    return add_statistics(standardize(raw)).select(
+        *columns, initial_date.alias("initial_date"), *STATISTIC_COLUMNS, *keep
+    )
 
 
-def refine_range(raw: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+def refine_range(
+    raw: DataFrame, first: Column | str, last: Column | str, initial_date: Column | None = None
+) -> DataFrame:
     """The refined rows dated from ``first`` to ``last``, compared as text.
 
-    Of earlier history only each security's last six rows are used, however old they are.
+    Two weeks before the range fill the first frames of most securities. Older history is
+    searched, however far back, only for the few that are new or have paused.
     """
+    if initial_date is None:
+        initial_date = earliest_date(raw)
     rows = filter_not_null(standardize(declared_columns(raw)), "code")
-    day = F.col("reference_date")
-    earlier = rows.where(day.isNull() | (day < first))
-    lead_in = materialize(last_rows(earlier, ["code"], series_order(rows), FRAME_ROWS - 1))
-    framed = add_statistics(rows.where(day.between(first, last)).unionByName(lead_in))
-    refined = stamp_initial_date(framed.where(day >= first), raw)
-    return refined.select(*rows.columns, "initial_date", *STATISTIC_COLUMNS)
+    day, first = F.col("reference_date"), F.lit(first)
+    horizon = F.coalesce(F.date_sub(parse_day(first), _USUAL_LEAD_IN_DAYS).cast("string"), first)
+
+    recent = rows.where(day.between(horizon, last))
+    needs_more = F.bool_or(day >= first) & (F.count_if(day < first) < FRAME_ROWS - 1)
+    short = recent.groupBy("code").agg(needs_more.alias("needs_more")).where("needs_more")
+    older = rows.where(day.isNull() | (day < horizon))
+    older = join_per_key(older, materialize(short), ["code"], "left_semi")
+    lead_in = materialize(last_rows(older, ["code"], series_order(rows), FRAME_ROWS - 1))
+
+    framed = add_statistics(recent.unionByName(lead_in)).where(day >= first)
+    return framed.select(*rows.columns, initial_date.alias("initial_date"), *STATISTIC_COLUMNS)

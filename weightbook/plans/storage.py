@@ -125,7 +125,9 @@ def reconcile_arrivals(notifications: DataFrame, listing: DataFrame) -> DataFram
     versions = (
         stored.union(announced)
         .groupBy("object_key", "etag")
-        .agg(F.count_if(~F.col("listed")).alias("notifications"), F.bool_or("listed").alias("listed"))
+        .agg(
+            F.count_if(~F.col("listed")).alias("notifications"), F.bool_or("listed").alias("listed")
+        )
     )
     status = (
         F.when(~F.bool_or(notified), "unannounced")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.operators.joins import join_per_key
-from weightbook.sources.folders import is_one_of
+from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
 
@@ -48,14 +48,12 @@ def latest_uploads(batch: DataFrame) -> DataFrame:
 def merge_uploads(raw: DataFrame, batch: DataFrame) -> UploadMerge:
     """Let the batch's files replace all raw rows with the same keys, whatever their dates.
 
-    A narrow pass first finds the raw partitions concerned, and only their names are fetched.
-    All other partitions stay out of the join.
+    A narrow pass first finds the raw partitions concerned. All others stay out of the join.
     """
     added = materialize(latest_uploads(batch).select(raw.columns))
     keys = added.select("object_key").distinct()
     old_files = raw.select("object_key", "date").distinct().join(keys, "object_key", "left_semi")
-    dates = old_files.select("date").union(added.select("date")).distinct()
-    touched = is_one_of("date", [row.date for row in dates.collect()])
+    touched = in_partitions_of(old_files.select("date").union(added.select("date")), "date")
     flagged = join_per_key(
         raw.where(touched), keys.withColumn("resent", F.lit(True)), ["object_key"], "left"
     )

@@ -28,7 +28,7 @@ from weightbook.plans.refine import (
     STATISTIC_COLUMNS,
     STATISTIC_TEMPLATE,
     STD,
-    stamp_initial_date,
+    earliest_date,
     standardize,
 )
 from weightbook.plans.series import daily_series, dated_rows
@@ -55,12 +55,14 @@ def preview(raw: DataFrame, count: int = 5) -> DataFrame:
     """
     rows = _series_rows(raw)
     dated = F.col("reference_date").isNotNull()
-    first = rows.where(dated).orderBy("reference_date", "code", *SERIES_ORDER).limit(count)
+    in_order = rows.where(dated).orderBy("reference_date", "code", *SERIES_ORDER)
+    first = materialize(in_order.limit(count))
     undated = rows.where(~dated).join(F.broadcast(first), "code", "left_semi")
     lead_in = last_rows(undated, ["code"], SERIES_ORDER, FRAME_ROWS - 1)
     framed = _frame_short_series(first.unionByName(lead_in)).where(dated)
     numbered = top_rows(framed, [], ["reference_date", "code", ORDINAL], count)
-    return stamp_initial_date(numbered, raw).select("position", *schemas.REFINED.names)
+    stamped = numbered.withColumn("initial_date", earliest_date(raw))
+    return stamped.select("position", *schemas.REFINED.names)
 
 
 def statistics_as_of(raw: DataFrame, as_of: date) -> DataFrame:
@@ -110,8 +112,8 @@ def calendar_statistics(raw: DataFrame, days: int = 7) -> DataFrame:
     A period can hold any number of rows. An ordinary security's fit in an array; those of a
     security with very many rows are ranked across tasks instead. Both ways are exact.
     """
-    part = F.col("part")
-    rows = dated_rows(raw).select("code", "reference_date", F.when(is_finite(part), part).alias("part"))
+    finite_part = F.when(is_finite(F.col("part")), F.col("part"))
+    rows = dated_rows(raw).select("code", "reference_date", finite_part.alias("part"))
     sizes = rows.groupBy("code").count()
     large = materialize(sizes.where(F.col("count") > max_group_rows(raw.sparkSession)))
     if large.isEmpty():
@@ -139,13 +141,13 @@ def _periods_by_rank(rows: DataFrame, days: int) -> DataFrame:
     keys = ["code", "reference_date"]
     daily_counts = materialize(quantiles.value_counts(rows, keys, "part"))
     period_ends = F.sequence("reference_date", F.date_add("reference_date", days - 1))
-    period_counts = (
+    period_counts = materialize(
         filter_not_null(daily_counts, "part")
         .withColumn("reference_date", F.explode(period_ends))
         .groupBy(*keys, "part")
         .agg(F.sum(quantiles.WEIGHT).alias(quantiles.WEIGHT))
     )
-    figures = quantiles.summary_statistics(materialize(period_counts), keys, "part", _PERIOD_TEMPLATE)
+    figures = quantiles.summary_statistics(period_counts, keys, "part", _PERIOD_TEMPLATE)
     return daily_counts.select(*keys).distinct().join(figures, keys, "left").fillna({"n": 0})
 
 

@@ -1,6 +1,7 @@
 """The batch jobs, each run from the input tables to the stored result."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from weightbook.plans.changes import change_set
 from weightbook.plans.storage import refined_repair_report
 from weightbook.plans.uploads import UploadMerge, merge_uploads
 from weightbook.queries.sandbox import Sandbox
+from weightbook.session import run_concurrently
 from weightbook.sources.inputs import read_raw, read_table, table_path
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.sources.tables import refined_folder, restore_empty_keys, uploads_folder
@@ -134,11 +136,13 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dashboards read after the first, middle and last incoming upload race to refresh."""
     raw, incoming = read_raw(spark, data_dir), read_table(spark, data_dir, "incoming_snapshots")
-    moments = incoming.agg(F.percentile_approx("landed_at", [0.0, 0.5, 1.0])).first()[0]
-    states = {
-        moment: merge_uploads(raw, incoming.where(F.col("landed_at") <= utc_literal(moment))).merged
-        for moment in set(moments or [datetime.max])
-    }
     table = VersionedTable(spark, Sandbox(spark).path("refined"))
-    table.refresh_concurrently(states)
+
+    def refresh_up_to(moment: datetime) -> bool:
+        landed = incoming.where(F.col("landed_at") <= utc_literal(moment))
+        return table.refresh(merge_uploads(raw, landed).merged, moment)
+
+    landings = incoming.agg(F.percentile_approx("landed_at", [0.0, 0.5, 1.0])).first()[0]
+    moments = landings or [datetime.max]
+    run_concurrently(spark, {moment: partial(refresh_up_to, moment) for moment in moments})
     return table.read()

@@ -91,7 +91,9 @@ def export_watchlist_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read()
 
 
-def publish_dashboard_datasets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def publish_dashboard_datasets(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Store the refined table, publish all six chart datasets from it and count what each holds."""
     sandbox = Sandbox(spark)
     folder = refined_folder(spark, sandbox.path("refined"), schemas.BY_DATE)
@@ -100,8 +102,8 @@ def publish_dashboard_datasets(spark: SparkSession, data_dir: str, as_of: date =
     transform(read_raw(spark, data_dir), table.folder)
     reload(table)
 
-    watchlist = read_table(spark, data_dir, "watchlist")
-    datasets = publish_dashboard(spark, table.qualified_name, sandbox.path("charts"), watchlist, as_of)
+    watchlist, target = read_table(spark, data_dir, "watchlist"), sandbox.path("charts")
+    datasets = publish_dashboard(spark, table.qualified_name, target, watchlist, as_of)
     summaries = (
         rows.agg(
             F.lit(name).alias("dataset"),

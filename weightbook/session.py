@@ -1,7 +1,11 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Sessions, their settings, and running independent jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -11,14 +15,41 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. ``settings`` and those of ``spark-submit`` beat the defaults."""
     builder = SparkSession.builder.appName("weightbook").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings)).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for name, value in _DEFAULTS.items():
-        if not submitted.contains(name):
-            spark.conf.set(name, value)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    _set_unless_chosen(spark, _DEFAULTS)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block, except those that the user has chosen."""
+    applied = _set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def run_concurrently[K: Hashable, V](
+    spark: SparkSession, jobs: Mapping[K, Callable[[], V]]
+) -> dict[K, V]:
+    """Start all jobs at once and wait for their results. Cancelling the caller cancels them."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = {key: pool.submit(copy_context().run, inherit(job)) for key, job in jobs.items()}
+        return {key: job.result() for key, job in running.items()}
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    free = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in free:
+        spark.conf.set(name, settings[name])
+    return free

@@ -37,9 +37,8 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 @dataclass
 class Registration:
-    """How many entries the catalog accepted, and the error for each location that it refused."""
+    """The outcome of a registration: the error for each location that the catalog refused."""
 
-    accepted: int = 0
     refused: dict[str, str] = field(default_factory=dict)
 
     def raise_if_incomplete(self) -> None:
@@ -108,8 +107,6 @@ class ExternalTable:
                 reason = str(error).strip().partition("\n")[0]
                 log.error("%s refused %d partitions: %s", self.name, len(request), reason)
                 outcome.refused |= {entry.location: reason for entry in request}
-            else:
-                outcome.accepted += len(request)
         return outcome
 
     def drop_partitions(self, entries: DataFrame) -> None:
@@ -118,21 +115,22 @@ class ExternalTable:
             specs = ", ".join(map(self._spec, request))
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {specs}")
 
-    def recover_partitions(self) -> None:
-        """Have Spark list the root in parallel and register every partition folder in bulk."""
-        self.spark.catalog.recoverPartitions(self.qualified_name)
+    def recover_partitions(self, *, drop_missing: bool = False) -> None:
+        """Have Spark list the root in parallel and register the folders it finds, in bulk."""
+        if self.folder.exists():
+            action = "SYNC" if drop_missing else "ADD"
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} {action} PARTITIONS")
 
     def _requests(self, entries: DataFrame, *extra: str) -> Iterator[Sequence[Row]]:
         """The entries in request-sized groups, fetched one Spark partition at a time."""
         values = [unescape_folder_value(F.col(key)).alias(key) for key in self.folder.keys]
-        remaining = entries.select(*values, *extra).toLocalIterator()
+        remaining = entries.select(*values, *extra).hint("rebalance").toLocalIterator()
         while request := list(islice(remaining, PARTITIONS_PER_REQUEST)):
             yield request
 
     def _spec(self, entry: Row) -> str:
-        pairs = (
-            f"{_identifier(key)} = {_literal(entry[key] or NULL_FOLDER)}" for key in self.folder.keys
-        )
+        values = {key: entry[key] or NULL_FOLDER for key in self.folder.keys}
+        pairs = (f"{_identifier(key)} = {_literal(value)}" for key, value in values.items())
         return f"PARTITION ({', '.join(pairs)})"
 
 

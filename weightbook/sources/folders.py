@@ -1,15 +1,16 @@
 """Parquet tables laid out as ``key=value/`` folders."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weightbook.functions.parsing import as_utc
 from weightbook.functions.paths import key_below_root
+from weightbook.session import preferring
 from weightbook.sources import filesystem
 from weightbook.sources.inputs import local_frame
 
@@ -21,13 +22,21 @@ _RETIRED = "_retired"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
+# Opening files, not moving bytes, dominates a write of many small partitions, so Spark should not
+# fold such a write into a single task.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 _LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
-def is_one_of(key: str, values: Collection) -> Column:
-    """A partition filter that Spark can prune with. ``None`` selects the null partition."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+def in_partitions_of(rows: DataFrame, key: str) -> Column:
+    """A filter for the partitions that the rows fall into, the null one included.
+
+    Only the partitions' names are fetched. As constants, they let Spark skip all other folders.
+    """
+    names = [name for (name,) in rows.select(key).distinct().collect()]
+    listed = F.col(key).isin([name for name in names if name is not None])
+    return F.col(key).isNull() | listed if None in names else F.col(key).isNotNull() & listed
 
 
 @dataclass(frozen=True)
@@ -75,11 +84,11 @@ class PartitionedFolder:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(rows).mode("append").parquet(self.root)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content, whatever the session's overwrite mode."""
-        self._overwrite(rows, "static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_unless_empty(self, rows: DataFrame) -> bool:
         """Like ``replace``, but keep the old content if there are no rows or a key is missing."""
@@ -94,7 +103,7 @@ class PartitionedFolder:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into and leave all others unwritten."""
-        self._overwrite(rows, "dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that are computed from those same partitions.
@@ -126,10 +135,10 @@ class PartitionedFolder:
         """
         if partitions.isEmpty():
             return
-        doomed = partitions.select(F.struct(*self.keys).alias("_partition"))
+        named = partitions.select(F.struct(*self.keys).alias("_partition"))
         matches = [F.col(key).eqNullSafe(F.col(f"_partition.{key}")) for key in self.keys]
         files = self.read_with_files().select(*self.keys, "_file").distinct()
-        retired = files.join(doomed, matches, "left_semi").select(F.col("_file").alias("object_key"))
+        retired = files.join(named, matches, "left_semi").select("_file").toDF("object_key")
         retired.write.mode("append").parquet(f"{self.root}/{_RETIRED}/files")
 
     def retired_files(self) -> DataFrame | None:
@@ -149,9 +158,8 @@ class PartitionedFolder:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
         filesystem.touch(self.spark, f"{entry}/{_APPLIED}")
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.root)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", *self.keys).write.partitionBy(*self.keys)
+        writer = rows.hint("rebalance", *self.keys).write.partitionBy(*self.keys)
+        with preferring(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            writer.options(**options).parquet(self.root, mode=mode)

@@ -36,7 +36,9 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_snapshots")
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few in-memory rows that, unlike one from a list, needs no Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

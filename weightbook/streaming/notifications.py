@@ -17,7 +17,9 @@ class RunRequests:
         self._spark = spark
         self._root = root
 
-    def follow(self, stream: DataFrame, progress: str, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, progress: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Store the deliveries of a stream. The file sink's own log makes this exactly-once."""
         requests = stream.select(*schemas.NOTIFICATIONS.names)
         writer = requests.writeStream.format("parquet").option("path", self._root)
@@ -45,7 +47,9 @@ class ArrivalBursts:
             shard=F.trunc(F.col("slot").cast("date"), "month"),
         )
 
-    def follow(self, stream: DataFrame, progress: str, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, progress: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Keep the slots up to date with a stream of notifications."""
         slots = (
             stream.groupBy(F.window("received_at", f"{self._gap_seconds} seconds"))

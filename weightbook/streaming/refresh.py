@@ -10,7 +10,7 @@ from weightbook.functions.paths import RAW_DATE
 from weightbook.jobs.extract import extract
 from weightbook.jobs.incremental import update_refined
 from weightbook.jobs.load import reload
-from weightbook.jobs.transform import has_refinable_rows
+from weightbook.operators.cleaning import filter_not_null
 from weightbook.sources.catalog import ExternalTable
 from weightbook.streaming.sinks import start
 from weightbook.streaming.sources import watch_uploads
@@ -23,7 +23,7 @@ def absorb_arrivals(raw: ExternalTable, refined: ExternalTable, arrived: DataFra
     """
     extract(raw)
     rows = raw.read()
-    if has_refinable_rows(rows):
+    if not filter_not_null(rows, "cod", "date").isEmpty():
         update_refined(refined, rows, arrived.where(F.col("date").rlike(rf"\A{RAW_DATE}\z")))
 
 

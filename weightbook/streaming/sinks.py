@@ -18,7 +18,7 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Resume from ``progress``. Poll at an interval such as ``1 minute``, or stop when caught up."""
+    """Resume from ``progress``. Poll at an interval like ``1 minute``, or stop when caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 

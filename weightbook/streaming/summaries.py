@@ -22,7 +22,7 @@ from weightbook.plans.refine import (
     STATISTIC_TEMPLATE,
 )
 from weightbook.plans.series import dated_rows
-from weightbook.sources.folders import PartitionedFolder, is_one_of
+from weightbook.sources.folders import PartitionedFolder, in_partitions_of
 from weightbook.streaming.sinks import UpsertTable, newest_wins, start
 
 
@@ -35,7 +35,9 @@ class StreamedSummary(ABC):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of raw rows."""
 
-    def follow(self, stream: DataFrame, progress: str, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, progress: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Absorb every batch of a stream of raw rows."""
         return start(stream.writeStream.foreachBatch(self.absorb), progress, interval)
 
@@ -77,21 +79,27 @@ class DailyTotals(StreamedSummary):
         self._table = UpsertTable(
             spark,
             f"{root}/totals",
-            "reference_date date, row_count long, code_count long, total_part double, max_part double",
+            "reference_date date, row_count bigint, code_count bigint, "
+            "total_part double, max_part double",
             shard=F.trunc("reference_date", "month"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         day, part = parse_day("date"), parse_decimal_comma("part")
         usable = batch.where(F.col("cod").isNotNull() & day.isNotNull() & is_percentage(part))
-        dates = [row.date for row in usable.select("date").distinct().collect()]
-
-        def seen_on_those_days() -> DataFrame:
-            return self._seen.read().where(is_one_of("date", dates))
+        on_those_days = in_partitions_of(usable, "date")
+
+        arrived = usable.select(*ESSENTIAL_COLUMNS, F.lit(True).alias("is_new"))
+        known = self._seen.read().where(on_those_days).withColumn("is_new", F.lit(False))
+        distinct = (
+            arrived.unionByName(known)
+            .groupBy(*ESSENTIAL_COLUMNS)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        self._seen.append(distinct.where("is_new").drop("is_new"))
 
-        distinct = usable.select(*ESSENTIAL_COLUMNS).distinct()
-        self._seen.append(distinct.subtract(seen_on_those_days()))
-        totals = seen_on_those_days().groupBy("date").agg(
+        days = self._seen.read().where(on_those_days).groupBy("date")
+        totals = days.agg(
             day.alias("reference_date"),
             F.count("*").alias("row_count"),
             F.count_distinct("cod").alias("code_count"),
