@@ -13,7 +13,7 @@ _BODY = """struct<Records: array<struct<
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def form_decode(text: Column) -> Column:
@@ -24,12 +24,15 @@ def form_decode(text: Column) -> Column:
     return F.when(~broken, F.try_url_decode(text))
 
 
-def notification_records(body: Column) -> Column:
-    """The ``Records`` array of a body; null if there is none or the body is not valid JSON."""
+def parse_body(body: Column) -> Column:
+    """A body in the form that ``notification_records`` reads."""
     # Spark ignores text after the first JSON value. Inside an array, such text is an error.
-    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
-    values = F.from_json(wrapped, f"array<{_BODY}>", _STRICT_JSON)
-    return F.when(F.size(values) == 2, F.get(values, 0)["Records"])
+    return F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{_BODY}>", _STRICT_JSON)
+
+
+def notification_records(parsed: Column) -> Column:
+    """The ``Records`` array of a parsed body; null if there is none or it was not valid JSON."""
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0)["Records"])
 
 
 def announced_object(record: Column) -> list[Column]:

@@ -6,9 +6,11 @@ Both jobs write new folders and refuse a target that exists, so they cannot harm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.operators.cleaning import filter_computed
 from weightbook.operators.joins import join_lookup
 from weightbook.operators.skew import salt
-from weightbook.plans.quality import failed_checks
+from weightbook.plans.quality import with_failed_checks
+from weightbook.session import run_concurrently
 from weightbook.workspace import materialize, scope
 
 # Roughly 100 MB of Parquet.
@@ -38,7 +40,11 @@ def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_F
 
 def quarantine(raw: DataFrame, accepted: str, rejected: str) -> None:
     """Write the good rows unchanged to one folder, and the others with ``reasons`` to another."""
-    checked = raw.withColumn("reasons", failed_checks())
-    passed = F.col("reasons") == ""
-    checked.where(passed).drop("reasons").write.parquet(accepted)
-    checked.where(~passed).write.parquet(rejected)
+    checked = with_failed_checks(raw)
+    good = filter_computed(checked, "reasons", lambda reasons: reasons == "").drop("reasons")
+    bad = filter_computed(checked, "reasons", lambda reasons: reasons != "")
+    writes = {
+        "accepted": lambda: good.write.parquet(accepted),
+        "rejected": lambda: bad.write.parquet(rejected),
+    }
+    run_concurrently(raw.sparkSession, writes)

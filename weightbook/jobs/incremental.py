@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from weightbook.jobs.load import reload
 from weightbook.jobs.transform import transform
-from weightbook.plans.changes import refine_partitions, series_days, stale_partitions
-from weightbook.plans.refine import profile, refine_range, standardize
+from weightbook.plans.changes import refine_partitions, stale_partitions
+from weightbook.plans.ranges import refine_dates
+from weightbook.plans.refine import coded_rows, profile
 from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import restore_empty_keys
@@ -34,10 +35,9 @@ def _rebuild_stale(folder: PartitionedFolder, raw: DataFrame, changed: DataFrame
     facts = profile(raw)
     stored = restore_empty_keys(folder.read())
     with scope():
-        days = materialize(series_days(raw, changed))
-        stale = materialize(stale_partitions(days, stored, folder.keys, facts.initial_date))
-        rows = refine_partitions(raw.drop(*facts.empty_columns), days, stale, facts.initial_date)
-        folder.replace_partitions(rows)
+        stale = materialize(stale_partitions(raw, changed, stored, folder.keys, facts.initial_date))
+        filled = raw.drop(*facts.empty_columns)
+        folder.replace_partitions(refine_partitions(filled, stale.drop("due"), facts.initial_date))
         _retire(folder, stale.where(F.col("due") == 0))
 
 
@@ -49,9 +49,9 @@ def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> Non
     in_range = F.col("reference_date").between(first, last)
     with scope():
         stored = restore_empty_keys(folder.read()).where(in_range).select(*folder.keys)
-        due = standardize(raw).where(in_range & F.col("code").isNotNull()).select(*folder.keys)
+        due = coded_rows(raw).where(in_range).select(*folder.keys)
         emptied = materialize(stored.distinct().subtract(due.distinct()))
-        rows = refine_range(raw.drop(*facts.empty_columns), first, last, facts.initial_date)
+        rows = refine_dates(raw.drop(*facts.empty_columns), in_range, facts.initial_date)
         folder.replace_partitions(rows)
         _retire(folder, emptied)
     reload(table)

@@ -22,6 +22,7 @@ def ingest(raw: PartitionedFolder, batch: DataFrame, refined: ExternalTable | No
     with scope():
         merge = merge_uploads(raw.read(), batch)
         if refined:
+            merge = merge.materialized()
             update_refined(refined, merge.merged, merge.changed)
         surviving = merge.kept.unionByName(merge.added)
         emptied = materialize(_dates(merge.replaced).subtract(_dates(surviving)))

@@ -29,10 +29,11 @@ def publish_dashboard(
     # Fixed once, so that a run across midnight still shows one day in all charts.
     as_of = as_of or spark.sql("SELECT current_date()").first()[0]
     with scope():
-        points = materialize(dashboard.band_points(refined, watchlist))
+        watched = dashboard.filter_watchlist(refined, watchlist)
+        points = materialize(dashboard.band_points(watched))
         yesterday = dashboard.previous_day_distribution(refined, as_of)
         datasets = {
-            "participation_history": lambda: dashboard.participation_history(refined, watchlist),
+            "participation_history": lambda: dashboard.participation_history(watched),
             "volatility_bands": lambda: dashboard.volatility_bands(points),
             "band_outline": lambda: dashboard.band_outline(points),
             "previous_day_distribution": lambda: yesterday,

@@ -6,7 +6,7 @@ only after its folder is complete, and an older refresh that finishes late sorts
 see whole tables and never go back in time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from weightbook.jobs.transform import transform
 from weightbook.sources import filesystem
 from weightbook.sources.inputs import local_frame
 from weightbook.sources.tables import refined_folder, restore_empty_keys
+from weightbook.workspace import scope
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,28 @@ class VersionedTable:
         folder = refined_folder(self.spark, f"{self.root}/versions/{versions[-1]}", self.layout)
         return restore_empty_keys(folder.read())
 
-    def refresh(self, raw: DataFrame, current_to: datetime) -> bool:
-        """Refine ``raw``, which holds all uploads up to a UTC moment; return whether it went live.
+    def refresh(self, read_raw: Callable[[], DataFrame], current_to: datetime) -> bool:
+        """Refine the raw rows as they are up to a UTC moment; return whether they went live.
 
-        A refresh with no rows, or overtaken by data at least as new, leaves nothing behind.
+        A refresh gives way to a newer one that started before it began to write, so a burst of
+        uploads costs about one run. Once writing, it yields only to data that is already live, so
+        a steady flow of uploads cannot starve the table. One that gives way leaves nothing behind.
         """
         stamp = f"{current_to:%Y%m%dT%H%M%S%f}"
-        if self._has_reached(stamp):
+        if self._newest("published") >= stamp:
             return False
         location, discard = filesystem.make_own_folder(
             self.spark, f"{self.root}/versions", stamp, remove_on_exit=False
         )
         publish = False
         try:
-            written = transform(raw, refined_folder(self.spark, location, self.layout))
-            publish = written and not self._has_reached(stamp)
+            with scope():
+                raw = read_raw()
+                publish = (
+                    self._newest("versions") == stamp
+                    and transform(raw, refined_folder(self.spark, location, self.layout))
+                    and self._newest("published") < stamp
+                )
         finally:
             if not publish:
                 discard()
@@ -61,5 +69,7 @@ class VersionedTable:
             filesystem.touch(self.spark, f"{self.root}/published/{location.rpartition('/')[2]}")
         return publish
 
-    def _has_reached(self, stamp: str) -> bool:
-        return any(version >= stamp for version in self.versions())
+    def _newest(self, folder: str) -> str:
+        """The greatest stamp among the started ``versions`` or the ``published`` ones."""
+        names = filesystem.child_names(self.spark, f"{self.root}/{folder}")
+        return names[-1].partition("-")[0] if names else ""

@@ -19,7 +19,7 @@ FEATURES = ("part", *STATISTIC_COLUMNS)
 def examples(raw: DataFrame) -> DataFrame:
     """Each day with a full frame and a successor: ``FEATURES``, ``target_date`` and ``actual``."""
     series = whole_groups(daily_series(raw, "part"), ["code"], ["reference_date"])
-    framed = rolling_statistics(series, "part", {FRAME_ROWS: STATISTIC_TEMPLATE}).rows.select(
+    framed = rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE).rows.select(
         "code",
         *FEATURES,
         F.lead("reference_date").over(series.window).alias("target_date"),

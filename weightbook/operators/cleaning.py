@@ -1,10 +1,10 @@
 """Column checks, null profiles and null filters."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,15 @@ def filter_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def filter_computed(rows: DataFrame, column: str, accept: Callable[[Column], Column]) -> DataFrame:
+    """Filter on a column that is costly to compute, computing it only once per row.
+
+    Spark pushes a filter down by copying the column's expression into each of its conditions, so
+    a parser would run up to four times. It does not push through a one-element ``explode``.
+    """
+    return rows.withColumn(column, F.explode(F.array(column))).where(accept(F.col(column)))
+
+
 def non_null_counts(rows: DataFrame) -> DataFrame:
     """One row with the number of values in each column."""
     return rows.agg(*(F.count(name).alias(name) for name in rows.columns))
-
-
-def drop_all_null_columns(rows: DataFrame, protected: Collection[str] = ()) -> DataFrame:
-    """Drop the unprotected columns that hold no value. Only those columns are scanned."""
-    optional = rows.drop(*protected)
-    if not optional.columns:
-        return rows
-    counts = non_null_counts(optional).first()
-    return rows.drop(*(name for name in optional.columns if counts[name] == 0))

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.skew import find_hot_keys, salt
+from weightbook.operators.skew import estimated_bytes, find_hot_keys, salt
 
+MAX_BROADCAST_BYTES = 10 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 LOOKUP_SALTS = 64
 
@@ -23,10 +24,13 @@ def join_per_key(
 ) -> DataFrame:
     """Join with a table that has one row per key. The columns of ``rows`` stay in place.
 
-    Only the rows of hot keys are salted, and only those keys are repeated on the other side.
+    A table that is known to be small is broadcast. Otherwise the rows of hot keys are salted, and
+    only those keys are repeated on the other side.
     """
     columns, on = rows.columns, list(keys)
-    if hot := find_hot_keys(rows, keys):
+    if estimated_bytes(per_key) <= MAX_BROADCAST_BYTES:
+        per_key = F.broadcast(per_key)
+    elif hot := find_hot_keys(rows, keys):
         pieces = F.when(hot.test, math.ceil(hot.largest_rows / hot.piece_rows)).otherwise(1)
         rows = rows.withColumn(_SALT, salt(rows, pieces))
         per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -1,43 +1,52 @@
 """Exact statistics over trailing row frames, across the slices of hot groups."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.functions.statistics import window_statistics
+from weightbook.functions.statistics import array_statistics
 from weightbook.operators.ranking import last_rows
 from weightbook.operators.slicing import SLICE, SlicedGroups
 
-_BORROWED = "_borrowed"
+BORROWED = "_borrowed"
+
+_FRAME = "_frame"
 _ROW_NUMBER_BITS = 32
 
 
 def rolling_statistics(
-    groups: SlicedGroups, value: str, frames: Mapping[int, str], ordinal: str | None = None
+    groups: SlicedGroups, value: str, length: int, template: str, ordinal: str | None = None
 ) -> SlicedGroups:
-    """Add the five statistics of ``value`` over each row and those just before it.
+    """Add the five statistics of ``value`` over frames of ``length`` rows that end at each row.
 
-    ``frames`` maps a frame length to a template for the column names, such as ``{7: "{}_7"}``.
-    All lengths share one shuffle and one sort. ``ordinal`` names an extra column that rises, with
-    gaps, along each group; it tells apart rows that tie in the sort order.
+    ``template`` gives the column names, as in ``{}_7``. ``ordinal`` names an extra column that
+    rises, with gaps, along each group; it tells apart rows that tie in the sort order.
     """
-    added = {}
-    for length, template in frames.items():
-        if length < 1:
-            raise ValueError(f"A frame needs at least one row, not {length}")
-        added |= window_statistics(value, groups.window.rowsBetween(1 - length, 0), template)
+    frame = groups.window.rowsBetween(1 - length, 0)
+    # Spark recomputes every aggregate of a sliding frame for each row, so there is only one.
+    added = {_FRAME: F.sort_array(F.collect_list(value).over(frame))}
     if ordinal:
         slice_start = F.shiftleft(F.col(SLICE).cast("long"), _ROW_NUMBER_BITS)
         added[ordinal] = slice_start + F.row_number().over(groups.window)
+    framed = (
+        with_lead_in(groups, length)
+        .rows.withColumns(added)
+        .where(~F.col(BORROWED))
+        .withColumns(array_statistics(F.col(_FRAME), template, length))
+    )
+    return replace(groups, rows=framed.drop(BORROWED, _FRAME))
+
 
-    if groups.hot is None:
-        return replace(groups, rows=groups.rows.withColumns(added))
-    own = groups.rows.withColumn(_BORROWED, F.lit(False))
-    borrowed = _rows_before_each_slice(groups, max(frames) - 1).withColumn(_BORROWED, F.lit(True))
-    framed = own.unionByName(borrowed).withColumns(added)
-    return replace(groups, rows=framed.where(~F.col(_BORROWED)).drop(_BORROWED))
+def with_lead_in(groups: SlicedGroups, length: int) -> SlicedGroups:
+    """Lend each slice the rows that its first frames reach back to, flagged as ``BORROWED``."""
+    if length < 1:
+        raise ValueError(f"A frame needs at least one row, not {length}")
+    rows = groups.rows.withColumn(BORROWED, F.lit(False))
+    if groups.hot is not None:
+        borrowed = _rows_before_each_slice(groups, length - 1)
+        rows = rows.unionByName(borrowed.withColumn(BORROWED, F.lit(True)))
+    return replace(groups, rows=rows)
 
 
 def _rows_before_each_slice(groups: SlicedGroups, count: int) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and thinning or spreading them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ MAX_PIECES = 16_384
 # A key of just the allowed size is sampled this often, which gives its size to about 5 percent.
 _SAMPLES_AT_LIMIT = 400
 
+_STORED_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -31,13 +33,21 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It runs no job and assumes that filters remove nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the rows per key from a sample of the key columns. No keys make one group.
 
-    The estimate only steers how work is spread; no result depends on it.
+    An input that one task could take whole is not sampled. The estimate only steers how work is
+    spread; no result depends on it.
     """
-    fingerprint = F.xxhash64(F.lit(0), *keys)
     allowed = max_group_rows(rows.sparkSession)
+    if estimated_bytes(rows) <= allowed * _STORED_BYTES_PER_ROW:
+        return None
+    fingerprint = F.xxhash64(F.lit(0), *keys)
     fraction = min(_SAMPLES_AT_LIMIT / allowed, 1.0)
     largest = (
         rows.sample(fraction=fraction, seed=0)
@@ -55,6 +65,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(fingerprint.isin(oversized), piece_rows, largest[0]["size"])
 
 
+def reduce_within(
+    rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], hot: HotKeys | None
+) -> DataFrame:
+    """Run an aggregation that is finer than ``key``, and leave the result partitioned by ``key``.
+
+    Windows by that key then need no second shuffle. Hot keys are aggregated once before they are
+    gathered, so ``combine`` must accept its own output.
+    """
+    if hot:
+        rows = combine(rows.where(hot.test)).unionByName(rows.where(~hot.test))
+    return combine(rows.repartition(key))
+
+
 def salt(rows: DataFrame, pieces: Column | int) -> Column:
     """A number below ``pieces`` that spreads even identical rows, and is the same on a retry."""
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(pieces))

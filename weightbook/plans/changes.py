@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.operators.joins import join_per_key
+from weightbook.plans.ranges import refine_dates
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
     STATISTIC_COLUMNS,
     add_statistics,
-    declared_columns,
-    refine,
-    standardize,
+    coded_rows,
 )
+from weightbook.plans.series import SERIES_DAY, reduce_to_days
 from weightbook.plans.uploads import UploadMerge
 from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
 _REACH = FRAME_ROWS - 1
-_DAY = ("code", "reference_date")
 
 
 def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
@@ -34,13 +33,10 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
     ``changed`` holds the ``cod`` and ``date`` of every added or removed row. A date is affected if
     it changed, or starts within reach of one that did.
     """
-    present = raw.select("cod", "date", F.lit(1), F.lit(False))
-    touched = changed.select("cod", "date", F.lit(0), F.lit(True))
-    days = (
-        filter_not_null(present.union(touched).toDF(*_DAY, "row_count", "changed"), "code")
-        .groupBy(*_DAY)
-        .agg(F.sum("row_count").alias("row_count"), F.bool_or("changed").alias("changed"))
-    )
+    present = raw.select("cod", "date", F.lit(1).alias("row_count"), F.lit(False).alias("changed"))
+    both = present.union(changed.select("cod", "date", F.lit(0), F.lit(True)))
+    rows = filter_not_null(both.toDF(*SERIES_DAY, "row_count", "changed"), "code")
+    days = reduce_to_days(rows, {"row_count": F.sum, "changed": F.bool_or})
     so_far = Window.partitionBy("code").orderBy("reference_date")
     change_end = F.max(F.when(F.col("changed"), F.col("before") + F.col("row_count"))).over(so_far)
     return (
@@ -50,92 +46,90 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def rows_feeding(raw: DataFrame, days: DataFrame, wanted: str) -> DataFrame:
-    """The raw rows on the ``series_days`` flagged in ``wanted``, and on those that lead into them.
-
-    The flag comes along, to tell the two apart once the frames have been computed. Raw partitions
-    that hold none of these days are not read.
-    """
-    from_here_on = Window.partitionBy("code").orderBy(F.desc("reference_date"))
-    next_wanted = F.min(F.when(F.col(wanted), F.col("before"))).over(from_here_on)
-    needed = materialize(
-        days.withColumn("rows_between", next_wanted - F.col("before") - F.col("row_count"))
-        .where(F.col("rows_between") < _REACH)
-        .select(F.struct(*_DAY).alias("series_day"), wanted)
-    )
-    # A struct key also matches null dates, which lead their series.
-    series_day = F.struct(F.col("cod").alias("code"), F.col("date").alias("reference_date"))
-    dates = needed.select(F.col("series_day.reference_date").alias("date"))
-    keyed = raw.where(in_partitions_of(dates, "date")).withColumn("series_day", series_day)
-    return join_per_key(keyed, needed, ["series_day"]).drop("series_day")
+def affected_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
+    """The codes and dates that the changes reach. Dates before the first change are not read."""
+    since = changed.agg(F.min(F.coalesce("date", F.lit("")))).first()[0]
+    days = series_days(raw.where(F.col("date") >= since), changed)
+    return filter_not_null(days, "reference_date").where("affected").select(*SERIES_DAY)
 
 
 def stale_partitions(
-    days: DataFrame, stored: DataFrame, keys: Sequence[str], initial_date: Column
+    raw: DataFrame, changed: DataFrame, stored: DataFrame, keys: Sequence[str], initial_date: Column
 ) -> DataFrame:
     """The partitions that need writing, each with the number of rows it is ``due`` to hold.
 
     Besides the affected ones, these are all whose row count or ``initial_date`` is wrong. That
     covers a new earliest date, and anything that a stopped run left unfinished.
     """
-    due = filter_not_null(days, "reference_date").select(
-        *keys, F.col("row_count").alias("due"), F.col("affected").alias("stale")
-    )
+    due = filter_not_null(coded_rows(raw), "reference_date").select(*keys, F.lit(1).alias("due"))
     outdated = ~F.col("initial_date").eqNullSafe(initial_date)
     found = stored.select(*keys, F.lit(1).alias("found"), outdated.alias("stale"))
+    affected = affected_days(raw, changed).select(*keys, F.lit(True).alias("stale"))
+    miscounted = F.count("due") != F.count("found")
     return (
         due.unionByName(found, allowMissingColumns=True)
-        .fillna(0)
+        .unionByName(affected, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(
-            F.sum("due").alias("due"),
-            (F.bool_or("stale") | (F.sum("due") != F.sum("found"))).alias("stale"),
-        )
+        .agg(F.count("due").alias("due"), (F.bool_or("stale") | miscounted).alias("stale"))
         .where("stale")
+        .drop("stale")
     )
 
 
-def refine_partitions(
-    raw: DataFrame, days: DataFrame, stale: DataFrame, initial_date: Column
-) -> DataFrame:
-    """The refined rows of the ``stale_partitions`` alone."""
-    partitions = stale.drop("due")
-    marked = days.join(partitions, partitions.drop("stale").columns, "left")
-    nearby = materialize(rows_feeding(declared_columns(raw), marked, "stale"))
-    return refine(nearby, initial_date, keep=["stale"]).where("stale").drop("stale")
+def refine_partitions(raw: DataFrame, partitions: DataFrame, initial_date: Column) -> DataFrame:
+    """The refined rows of some partitions, named by date or by code and date."""
+    on_their_dates = in_partitions_of(partitions, "reference_date")
+    if "code" not in partitions.columns:
+        return refine_dates(raw, on_their_dates, initial_date)
+    codes = partitions.select(F.col("code").alias("cod")).distinct()
+    their_history = join_per_key(raw, codes, ["cod"], "left_semi")
+    rows = refine_dates(their_history, on_their_dates, initial_date)
+    return join_per_key(rows, partitions, SERIES_DAY, "left_semi")
 
 
 def change_set(merge: UploadMerge) -> DataFrame:
     """The code and day partitions that a merge adds, removes or restates.
 
-    Only the affected days are refined, in both versions at once. A row counts -1 before and +1
-    after, so the rows that stay the same cancel out. ``initial_date`` is not compared.
+    Only the affected days are refined, in both versions at once. ``initial_date`` is not compared.
     """
 
-    def in_versions(rows: DataFrame, *signs: int) -> DataFrame:
-        return rows.select(*ESSENTIAL_COLUMNS, F.lit(list(signs)).alias("signs"))
+    def in_versions(rows: DataFrame, *is_new: bool) -> DataFrame:
+        return coded_rows(rows.select(*ESSENTIAL_COLUMNS, F.lit(list(is_new)).alias("is_new")))
 
     rows = (
-        in_versions(merge.unchanged, -1, 1)
-        .union(in_versions(merge.replaced, -1))
-        .union(in_versions(merge.added, 1))
+        in_versions(merge.unchanged, False, True)
+        .union(in_versions(merge.replaced, False))
+        .union(in_versions(merge.added, True))
     )
-    days = series_days(merge.merged, merge.changed)
-    nearby = materialize(rows_feeding(rows, days, "affected"))
-    versions = standardize(nearby).withColumn("sign", F.explode("signs")).drop("signs")
+    nearby = materialize(_around_affected_days(rows, series_days(merge.merged, merge.changed)))
     numbers = [F.round(name, 6) for name in ("part", *STATISTIC_COLUMNS)]
     distinct_rows = (
-        add_statistics(versions, "sign")
+        add_statistics(nearby.withColumn("is_new", F.explode("is_new")), "is_new")
         .where("affected")
-        .groupBy(*_DAY, "ticker", "type", "theoricalQty", *numbers)
-        .agg(F.count_if(F.col("sign") < 0).alias("old"), F.count_if(F.col("sign") > 0).alias("new"))
+        .groupBy(*SERIES_DAY, "ticker", "type", "theoricalQty", *numbers)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
     change = (
         F.when(F.sum("old") == 0, "added")
         .when(F.sum("new") == 0, "removed")
         .when(F.bool_or(F.col("old") != F.col("new")), "restated")
     )
-    partitions = distinct_rows.groupBy(*_DAY).agg(
+    partitions = distinct_rows.groupBy(*SERIES_DAY).agg(
         change.alias("change"), F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after")
     )
     return filter_not_null(partitions, "change")
+
+
+def _around_affected_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows on the affected ``series_days`` and on those that lead into them, with the flag."""
+    from_here_on = Window.partitionBy("code").orderBy(F.desc("reference_date"))
+    next_affected = F.min(F.when(F.col("affected"), F.col("before"))).over(from_here_on)
+    needed = materialize(
+        days.withColumn("rows_between", next_affected - F.col("before") - F.col("row_count"))
+        .where(F.col("rows_between") < _REACH)
+        .select(*SERIES_DAY, "affected")
+    )
+    # A struct key also matches null dates, which lead their series.
+    key = F.struct(*SERIES_DAY).alias("series_day")
+    keyed = rows.where(in_partitions_of(needed, "reference_date")).select("*", key)
+    return join_per_key(keyed, needed.select(key, "affected"), ["series_day"]).drop("series_day")

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.functions.parsing import day_before, is_finite, parse_day
+from weightbook.functions.parsing import day_before, is_finite
 from weightbook.functions.statistics import band_bounds
 from weightbook.operators import quantiles
-from weightbook.operators.cleaning import filter_not_null
+from weightbook.operators.cleaning import filter_computed, filter_not_null
 from weightbook.operators.joins import join_per_key
 from weightbook.operators.running import number_rows
-from weightbook.plans.refine import MEAN, ORDINAL, STD
+from weightbook.plans.refine import MEAN, ORDINAL, STD, on_valid_days
+from weightbook.workspace import materialize
 
 Watchlist = DataFrame | Sequence[str]
 
@@ -46,32 +47,23 @@ def filter_previous_day(rows: DataFrame, as_of: date | None = None) -> DataFrame
     return rows.where(F.col("reference_date") == day_before(as_of))
 
 
-def on_valid_days(rows: DataFrame) -> DataFrame:
-    """The rows whose ``reference_date`` is a real day, with that column as a date."""
-    dated = rows.withColumn("reference_date", parse_day("reference_date"))
-    return filter_not_null(dated, "reference_date")
-
-
-def participation_history(
-    refined: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST
-) -> DataFrame:
-    """The trend chart: each watched security's participation over time, in chart order."""
-    watched = filter_not_null(filter_watchlist(refined, watchlist), "part", "ticker")
-    points = on_valid_days(watched).select("code", "reference_date", "part", "ticker")
+def participation_history(watched: DataFrame) -> DataFrame:
+    """The trend chart: the watched securities' participation over time, in chart order."""
+    rows = filter_not_null(watched, "ticker").select("code", "reference_date", "part", "ticker")
+    points = materialize(on_valid_days(filter_computed(rows, "part", F.isnotnull)))
     numbered = number_rows(points, [], [*_CHART_ORDER, "part"], "position")
     return numbered.select("position", *points.columns)
 
 
-def band_points(refined: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST) -> DataFrame:
-    """The rows that the band datasets share: watched, validly dated, with mean and deviation.
+def band_points(watched: DataFrame) -> DataFrame:
+    """The watched rows that the band datasets share: validly dated, with mean and deviation.
 
     ``turn`` orders a security's rows within a day. Without ``ORDINAL`` in the input, repeated
     rows are ordered by their statistics.
     """
-    turn = [ORDINAL] if ORDINAL in refined.columns else ["part", "type", "theoricalQty", MEAN, STD]
-    watched = filter_not_null(filter_watchlist(refined, watchlist), "ticker", MEAN, STD)
+    turn = [ORDINAL] if ORDINAL in watched.columns else ["part", "type", "theoricalQty", MEAN, STD]
     return (
-        on_valid_days(watched)
+        on_valid_days(filter_not_null(watched, "ticker", STD))
         .select("code", "reference_date", "ticker", MEAN, STD, F.struct(*turn).alias("turn"))
         .withColumns(band_bounds(F.col(MEAN), F.col(STD)))
     )
@@ -103,7 +95,7 @@ def band_outline(points: DataFrame) -> DataFrame:
 def band_tickers(points: DataFrame) -> DataFrame:
     """The tickers that get a band chart, in order of first appearance."""
     firsts = points.groupBy("ticker").agg(F.min("reference_date").alias("first_date"))
-    numbered = number_rows(firsts, [], ["first_date", "ticker"], "position")
+    numbered = number_rows(materialize(firsts), [], ["first_date", "ticker"], "position")
     return numbered.select("ticker", "position", "first_date")
 
 
@@ -127,7 +119,7 @@ def mean_vs_volatility(refined: DataFrame, as_of: date | None = None) -> DataFra
 
 
 def _plottable(distribution: DataFrame) -> DataFrame:
-    return filter_not_null(distribution, "ticker").where(is_finite(F.col("part")))
+    return filter_computed(filter_not_null(distribution, "ticker"), "part", is_finite)
 
 
 def box_statistics(distribution: DataFrame) -> DataFrame:

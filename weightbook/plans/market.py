@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.functions.parsing import is_finite, is_percentage
-from weightbook.operators.cleaning import filter_not_null
+from weightbook.functions.parsing import is_finite
+from weightbook.operators.cleaning import filter_computed, filter_not_null
 from weightbook.operators.components import connected_components
 from weightbook.operators.joins import join_lookup, join_per_key
 from weightbook.operators.ranking import top_rows
 from weightbook.operators.running import running_totals
 from weightbook.operators.slicing import slice_groups
 from weightbook.plans.dashboard import Watchlist, filter_watchlist
-from weightbook.plans.refine import standardize
+from weightbook.plans.refine import coded_rows
 from weightbook.plans.series import (
     by_day,
     daily_series,
     dated_rows,
     on_calendar,
     trading_calendar,
-    usable_rows,
+    weighted_rows,
 )
 from weightbook.workspace import materialize
 
@@ -30,7 +30,7 @@ def daily_changes(raw: DataFrame, *columns: str) -> DataFrame:
 
     Changes are kept to six decimals, so that equal moves compare as equal.
     """
-    days = on_calendar(daily_series(raw, "part", *columns), trading_calendar(usable_rows(raw)))
+    days = on_calendar(daily_series(raw, "part", *columns), trading_calendar(weighted_rows(raw)))
     consecutive = F.lag("day_no").over(by_day()) == F.col("day_no") - 1
     difference = F.when(consecutive, F.col("part") - F.lag("part").over(by_day()))
     return filter_not_null(days.withColumn("change", difference), "change").select(
@@ -59,7 +59,7 @@ def turnover(raw: DataFrame) -> DataFrame:
     One window per security finds its neighbouring days. A row counts as an entry or a stay on its
     own day, and as an exit on the next if the security is absent then.
     """
-    calendar = trading_calendar(usable_rows(raw))
+    calendar = trading_calendar(weighted_rows(raw))
     day_no, part = F.col("day_no"), F.col("part")
     days = on_calendar(daily_series(raw, "part"), calendar).select(
         day_no,
@@ -146,10 +146,8 @@ def watchlist_correlations(raw: DataFrame, watchlist: Watchlist, min_days: int =
 
 def accumulated_participation(raw: DataFrame) -> DataFrame:
     """The securities of each portfolio file by falling weight, with the weight accumulated."""
-    holdings = (
-        filter_not_null(standardize(raw), "code")
-        .where(is_percentage(F.col("part")))
-        .select("object_key", "code", "part", F.negative("part").alias("heaviest_first"))
+    holdings = weighted_rows(raw).select(
+        "object_key", "code", "part", F.negative("part").alias("heaviest_first")
     )
     files = slice_groups(holdings, ["object_key"], ["heaviest_first", "code"])
     summed = running_totals(files, {"position": F.lit(1), "accumulated_part": F.col("part")})
@@ -161,8 +159,7 @@ def approx_daily_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     sketch = F.percentile_approx("part", list(DAILY_QUANTILES.values()), accuracy)
     quantiles = [F.col("sketch")[index].alias(name) for index, name in enumerate(DAILY_QUANTILES)]
     return (
-        dated_rows(raw)
-        .where(is_finite(F.col("part")))
+        filter_computed(dated_rows(raw), "part", is_finite)
         .groupBy("reference_date")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .select("reference_date", "n", *quantiles)
@@ -175,9 +172,7 @@ def issuer_lineage(raw: DataFrame) -> DataFrame:
     Each security is linked only to the least code of each of its names, which connects the same
     families as all pairs would.
     """
-    names = filter_not_null(standardize(raw), "code").select(
-        "code", F.nullif("ticker", F.lit("")).alias("ticker")
-    )
+    names = coded_rows(raw).select("code", F.nullif("ticker", F.lit("")).alias("ticker"))
     names = materialize(names.distinct())
     anchors = filter_not_null(names, "ticker").groupBy("ticker").agg(F.min("code").alias("anchor"))
     roots = connected_components(join_per_key(names, anchors, ["ticker"]).select("code", "anchor"))

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from weightbook.functions.parsing import is_finite, is_percentage, parse_day, parse_decimal_comma
 from weightbook.operators.cleaning import filter_not_null, non_null_counts
 from weightbook.operators.joins import join_per_key
-from weightbook.plans.dashboard import on_valid_days
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
+    coded_rows,
     declared_columns,
+    on_valid_days,
     profile,
     refine,
     standardize,
 )
-from weightbook.plans.series import dated_rows
+from weightbook.plans.series import SERIES_DAY, daily_row_counts, dated_rows
 from weightbook.sources.inputs import local_frame
 from weightbook.workspace import materialize
 
@@ -59,13 +60,13 @@ def stage_schemas(raw: DataFrame) -> DataFrame:
     return local_frame(raw.sparkSession, columns, schema)
 
 
-def failed_checks() -> Column:
-    """The names of the checks that a raw row fails, joined by commas; empty for a good row."""
+def with_failed_checks(raw: DataFrame) -> DataFrame:
+    """Add ``reasons``: the checks that a raw row fails, joined by commas; empty for a good row."""
 
     def is_blank(name: str) -> Column:
         return F.col(name).isNull() | (F.trim(name) == "")
 
-    number = parse_decimal_comma("part")
+    number = F.col("_number")
     checks = {
         "no_code": is_blank("cod"),
         "no_ticker": is_blank("asset"),
@@ -75,7 +76,9 @@ def failed_checks() -> Column:
         "bad_part": F.col("part").isNotNull() & ~is_finite(number).eqNullSafe(True),
         "part_out_of_range": is_finite(number) & ~is_percentage(number),
     }
-    return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
+    reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
+    parsed = raw.withColumn("_number", parse_decimal_comma("part"))
+    return parsed.withColumn("reasons", reasons).drop("_number")
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:
@@ -100,10 +103,15 @@ def _finite_parts(raw: DataFrame) -> DataFrame:
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
-    """The securities with several rows on one date, and whether their weights conflict."""
+    """The securities with several rows on one date, and whether their weights conflict.
+
+    Two distinct counts triple the rows to shuffle, so a plain count first finds the repeats.
+    """
+    rows = filter_not_null(_finite_parts(raw), *SERIES_DAY)
+    repeated = materialize(rows.groupBy(*SERIES_DAY).count().where("count > 1").drop("count"))
     return (
-        filter_not_null(_finite_parts(raw), "code", "reference_date")
-        .groupBy("code", "reference_date")
+        join_per_key(rows, repeated, SERIES_DAY, "left_semi")
+        .groupBy(*SERIES_DAY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("object_key").alias("file_count"),
@@ -111,7 +119,6 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
             F.min("part").alias("min_part"),
             F.max("part").alias("max_part"),
         )
-        .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("distinct_parts") > 1)
     )
 
@@ -136,13 +143,9 @@ def frame_span_audit(raw: DataFrame, max_span_days: int = 14) -> DataFrame:
     rows, the last standing for the rest, and a security's window is bounded by the calendar.
     """
     day, copy = F.col("reference_date"), F.col("copy")
-    rows = (
-        filter_not_null(standardize(raw), "code")
-        .groupBy("code", day)
-        .count()
-        .withColumn("valid_day", parse_day(day))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(FRAME_ROWS)))))
-    )
+    copies = F.sequence(F.lit(1), F.least("row_count", F.lit(FRAME_ROWS)))
+    days = daily_row_counts(raw).withColumn("valid_day", parse_day(day))
+    rows = days.withColumn("copy", F.explode(copies))
     series = Window.partitionBy("code").orderBy(day, copy)
     frame = series.rowsBetween(1 - FRAME_ROWS, 0)
     after_frame_start = series.rowsBetween(2 - FRAME_ROWS, 0)
@@ -150,7 +153,7 @@ def frame_span_audit(raw: DataFrame, max_span_days: int = 14) -> DataFrame:
     frames = rows.select(
         "code",
         day,
-        F.when(copy == FRAME_ROWS, F.col("count") - copy + 1).otherwise(1).alias("alike"),
+        F.when(copy == FRAME_ROWS, F.col("row_count") - copy + 1).otherwise(1).alias("alike"),
         (F.row_number().over(series) < FRAME_ROWS).alias("short"),
         F.bool_or((copy > 1) & day.isNotNull()).over(after_frame_start).alias("crowded"),
         F.coalesce(span, F.lit(0)).cast("long").alias("span"),

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from weightbook import schemas
 from weightbook.functions.parsing import parse_day, parse_decimal_comma
 from weightbook.functions.statistics import statistic_names
-from weightbook.operators.cleaning import filter_not_null, require_columns
-from weightbook.operators.joins import join_per_key
-from weightbook.operators.ranking import last_rows
+from weightbook.operators.cleaning import filter_computed, filter_not_null, require_columns
 from weightbook.operators.rolling import rolling_statistics
 from weightbook.operators.slicing import slice_groups
-from weightbook.workspace import materialize
 
 REQUIRED_COLUMNS = ("cod", "part", "date")
 # The raw columns that are kept even when they hold no value.
@@ -35,9 +32,6 @@ MEAN, MEDIAN, STD, MAX, MIN = STATISTIC_COLUMNS
 # Rises along a series. It orders repeated rows, which differ in nothing but their statistics.
 ORDINAL = "series_ordinal"
 
-# Calendar days in which a security that trades regularly fills a frame, holidays included.
-_USUAL_LEAD_IN_DAYS = 14
-
 
 @dataclass(frozen=True)
 class RawProfile:
@@ -71,6 +65,17 @@ def standardize(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(REFINED_NAMES).withColumn("part", parse_decimal_comma("part"))
 
 
+def coded_rows(raw: DataFrame) -> DataFrame:
+    """The standardized rows that belong to a security."""
+    return filter_not_null(standardize(raw), "code")
+
+
+def on_valid_days(rows: DataFrame) -> DataFrame:
+    """The rows whose ``reference_date`` is a real day, with that column as a date."""
+    dated = rows.withColumn("reference_date", parse_day("reference_date"))
+    return filter_computed(dated, "reference_date", F.isnotnull)
+
+
 def earliest_date(raw: DataFrame) -> Column:
     """The least date text as a subquery, rows without a code included; null if there is none."""
     return raw.agg(F.min("date")).scalar()
@@ -87,7 +92,7 @@ def add_statistics(rows: DataFrame, *variants: str) -> DataFrame:
     ``variants`` name further key columns, for several versions of a series side by side.
     """
     series = slice_groups(filter_not_null(rows, "code"), ["code", *variants], series_order(rows))
-    framed = rolling_statistics(series, "part", {FRAME_ROWS: STATISTIC_TEMPLATE}, ORDINAL)
+    framed = rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE, ORDINAL)
     return filter_not_null(framed.unsliced(), "reference_date")
 
 
@@ -104,28 +109,3 @@ def refine(
     return add_statistics(standardize(raw)).select(
         *columns, initial_date.alias("initial_date"), *STATISTIC_COLUMNS, *keep
     )
-
-
-def refine_range(
-    raw: DataFrame, first: Column | str, last: Column | str, initial_date: Column | None = None
-) -> DataFrame:
-    """The refined rows dated from ``first`` to ``last``, compared as text.
-
-    Two weeks before the range fill the first frames of most securities. Older history is
-    searched, however far back, only for the few that are new or have paused.
-    """
-    if initial_date is None:
-        initial_date = earliest_date(raw)
-    rows = filter_not_null(standardize(declared_columns(raw)), "code")
-    day, first = F.col("reference_date"), F.lit(first)
-    horizon = F.coalesce(F.date_sub(parse_day(first), _USUAL_LEAD_IN_DAYS).cast("string"), first)
-
-    recent = rows.where(day.between(horizon, last))
-    needs_more = F.bool_or(day >= first) & (F.count_if(day < first) < FRAME_ROWS - 1)
-    short = recent.groupBy("code").agg(needs_more.alias("needs_more")).where("needs_more")
-    older = rows.where(day.isNull() | (day < horizon))
-    older = join_per_key(older, materialize(short), ["code"], "left_semi")
-    lead_in = materialize(last_rows(older, ["code"], series_order(rows), FRAME_ROWS - 1))
-
-    framed = add_statistics(recent.unionByName(lead_in)).where(day >= first)
-    return framed.select(*rows.columns, initial_date.alias("initial_date"), *STATISTIC_COLUMNS)

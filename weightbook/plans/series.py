@@ -4,14 +4,18 @@ Once the rows are reduced to days, the calendar bounds every security's group, h
 portfolios hold it. The windows here are therefore safe without slicing.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weightbook.functions.parsing import is_percentage, parse_quantity
-from weightbook.operators.cleaning import filter_not_null
+from weightbook.operators.cleaning import filter_computed, filter_not_null
+from weightbook.operators.skew import find_hot_keys, reduce_within
 from weightbook.operators.smoothing import exponential_smoothing
-from weightbook.plans.dashboard import on_valid_days
-from weightbook.plans.refine import standardize
+from weightbook.plans.refine import coded_rows, on_valid_days
+
+SERIES_DAY = ("code", "reference_date")
 
 # Among a security's usable rows of one day, the greatest by these columns wins.
 _PRECEDENCE = ("landed_at", "part", "ticker", "type", "theoricalQty")
@@ -24,35 +28,59 @@ def by_day(key: str = "code") -> WindowSpec:
 
 def dated_rows(raw: DataFrame) -> DataFrame:
     """Standardized rows that have a code and a real day."""
-    return on_valid_days(filter_not_null(standardize(raw), "code"))
+    return on_valid_days(coded_rows(raw))
+
 
+def weighted_rows(raw: DataFrame) -> DataFrame:
+    """Standardized rows that have a code and a weight from 0 to 100."""
+    return filter_computed(coded_rows(raw), "part", is_percentage)
 
-def usable_rows(raw: DataFrame) -> DataFrame:
-    """Dated rows whose weight is from 0 to 100."""
-    return dated_rows(raw).where(is_percentage(F.col("part")))
+
+def reduce_to_days(
+    rows: DataFrame,
+    aggregates: Mapping[str, Callable[[str], Column]],
+    unparsed: DataFrame | None = None,
+) -> DataFrame:
+    """Reduce columns to one value per security and date, in the shuffle that ``by_day`` needs.
+
+    Each aggregate must also combine its own results, as ``sum`` and ``max`` do. ``unparsed`` is a
+    cheaper superset of the rows to look for hot securities in.
+    """
+
+    def combine(some: DataFrame) -> DataFrame:
+        reduced = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
+        return some.groupBy(*SERIES_DAY).agg(*reduced)
+
+    hot = find_hot_keys(rows if unparsed is None else unparsed, ["code"])
+    return reduce_within(rows.select(*SERIES_DAY, *aggregates), "code", combine, hot)
+
+
+def daily_row_counts(raw: DataFrame) -> DataFrame:
+    """The ``row_count`` per security and date text, null and malformed dates included."""
+    return reduce_to_days(coded_rows(raw).withColumn("row_count", F.lit(1)), {"row_count": F.sum})
 
 
 def daily_series(raw: DataFrame, *columns: str) -> DataFrame:
     """Per security and day, the last delivered usable row and the number of ``candidates``.
 
-    Naming the ``columns`` needed keeps the later tie-breakers out of the shuffle.
+    A usable row has a code, a real day and a weight from 0 to 100. Naming the ``columns`` needed
+    keeps the later tie-breakers out of the shuffle.
     """
     columns = columns or ("ticker", "type", "part", "theoricalQty", "landed_at")
     deciding = _PRECEDENCE[: max(map(_PRECEDENCE.index, columns)) + 1]
-    return (
-        usable_rows(raw)
-        .groupBy("code", "reference_date")
-        .agg(F.max(F.struct(*deciding)).alias("winner"), F.count("*").alias("candidates"))
-        .select("code", "reference_date", *(f"winner.{name}" for name in columns), "candidates")
+    usable = on_valid_days(weighted_rows(raw)).withColumns(
+        {"winner": F.struct(*deciding), "candidates": F.lit(1)}
     )
+    days = reduce_to_days(usable, {"winner": F.max, "candidates": F.sum}, coded_rows(raw))
+    return days.select(*SERIES_DAY, *(f"winner.{name}" for name in columns), "candidates")
 
 
 def trading_calendar(rows: DataFrame) -> DataFrame:
-    """The distinct days of the rows, numbered from 0 in ``day_no``, with the ``last_day_no``.
+    """The real days among the rows' date texts, numbered from 0 in ``day_no``, and ``last_day_no``.
 
     Four-digit years allow under 3.7 million days, so the calendar is always safe to broadcast.
     """
-    days = rows.select("reference_date").distinct()
+    days = on_valid_days(rows.select("reference_date").distinct())
     in_order = days.agg(F.sort_array(F.collect_list("reference_date")).alias("days"))
     return in_order.select(
         F.posexplode("days").alias("day_no", "reference_date"),
@@ -90,8 +118,7 @@ def smoothed_participation(raw: DataFrame, weight: float = 0.25) -> DataFrame:
 
 def membership_spells(raw: DataFrame) -> DataFrame:
     """Each security's unbroken runs of trading days, and the gaps between them."""
-    rows = dated_rows(raw).select("code", "reference_date")
-    present = on_calendar(rows.distinct(), trading_calendar(rows))
+    present = on_calendar(on_valid_days(daily_row_counts(raw)), trading_calendar(coded_rows(raw)))
     # The number of days missed so far is the same throughout a run and grows at every gap.
     missed = F.col("day_no") - F.row_number().over(by_day())
     runs = (
@@ -112,7 +139,7 @@ def membership_spells(raw: DataFrame) -> DataFrame:
 
 def filled_daily_panel(raw: DataFrame) -> DataFrame:
     """Each series made regular by carrying the last weight over the trading days it misses."""
-    calendar = trading_calendar(usable_rows(raw))
+    calendar = trading_calendar(weighted_rows(raw))
     observed = on_calendar(daily_series(raw, "part"), calendar)
     holds_until = F.coalesce(F.lead("day_no").over(by_day()) - 1, F.col("day_no"))
     filled = observed.withColumn("holds_until", holds_until).select(
@@ -149,7 +176,7 @@ def quantity_changes(raw: DataFrame) -> DataFrame:
         "code", "reference_date", parse_quantity("theoricalQty").alias("quantity")
     )
     return (
-        filter_not_null(quantities, "quantity")
+        filter_computed(quantities, "quantity", F.isnotnull)
         .withColumn("previous_date", F.lag("reference_date").over(by_day()))
         .withColumn("previous_quantity", F.lag("quantity").over(by_day()))
         .where(F.col("quantity") != F.col("previous_quantity"))

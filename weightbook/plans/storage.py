@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook import schemas
-from weightbook.functions.notifications import announced_object, notification_records
+from weightbook.functions.notifications import announced_object, notification_records, parse_body
 from weightbook.functions.parsing import parse_day
 from weightbook.functions.paths import (
     ANY_VALUE,
@@ -17,7 +17,7 @@ from weightbook.functions.paths import (
     partition_values,
     unescape_folder_value,
 )
-from weightbook.operators.cleaning import filter_not_null
+from weightbook.operators.cleaning import filter_computed
 
 
 def _matching(listing: DataFrame, pattern: str, keys: Sequence[str]) -> DataFrame:
@@ -102,12 +102,12 @@ def stray_raw_files(listing: DataFrame) -> DataFrame:
         .when(~name.endswith(".parquet"), "other_format")
     )
     files = listing.where(~key.endswith("/")).select(key, "size_bytes", reason.alias("reason"))
-    return filter_not_null(files, "reason")
+    return filter_computed(files, "reason", F.isnotnull)
 
 
 def announced_files(notifications: DataFrame) -> DataFrame:
     """One row per record of each delivery, numbered from 1; number 0 if it has no records."""
-    records = notifications.select(
+    records = notifications.withColumn("body", parse_body(F.col("body"))).select(
         "delivery_id", F.posexplode_outer(notification_records(F.col("body"))).alias("at", "record")
     )
     record_no = F.coalesce(F.col("at") + 1, F.lit(0)).cast("long").alias("record_no")
@@ -136,7 +136,7 @@ def reconcile_arrivals(notifications: DataFrame, listing: DataFrame) -> DataFram
         .otherwise("unconfirmed")
     )
     return (
-        filter_not_null(versions, "object_key")
+        filter_computed(versions, "object_key", F.isnotnull)
         .groupBy("object_key")
         .agg(
             F.sum("notifications").alias("notifications"),

@@ -1,6 +1,6 @@
 """Merging a batch of uploads into the raw rows. A file sent again replaces the earlier one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,31 @@ from weightbook.operators.joins import join_per_key
 from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
+_RESENT = "_resent"
+
 
 @dataclass(frozen=True)
 class UploadMerge:
     """The raw rows and a batch, sorted by what the merge does to them.
 
-    ``untouched`` are the rows of dates that the batch leaves alone. ``kept`` and ``replaced`` are
-    the old rows of the other dates, and ``added`` is what counts of the batch.
+    ``untouched`` are the rows of dates that the batch leaves alone, ``touched`` the old rows of
+    the other dates, and ``added`` is what counts of the batch.
     """
 
     untouched: DataFrame
-    kept: DataFrame
-    replaced: DataFrame
+    touched: DataFrame
     added: DataFrame
 
+    @property
+    def kept(self) -> DataFrame:
+        """The old rows of the touched dates that stay."""
+        return self.touched.where(F.col(_RESENT).isNull()).drop(_RESENT)
+
+    @property
+    def replaced(self) -> DataFrame:
+        """The old rows of the files that were sent again."""
+        return self.touched.where(_RESENT).drop(_RESENT)
+
     @property
     def unchanged(self) -> DataFrame:
         """The rows that are there both before and after."""
@@ -38,6 +49,10 @@ class UploadMerge:
         """All rows after the merge."""
         return self.unchanged.unionByName(self.added)
 
+    def materialized(self) -> "UploadMerge":
+        """The same merge with its join done and stored, for jobs that read it several times."""
+        return replace(self, touched=materialize(self.touched))
+
 
 def latest_uploads(batch: DataFrame) -> DataFrame:
     """The rows of each file's last upload."""
@@ -53,13 +68,7 @@ def merge_uploads(raw: DataFrame, batch: DataFrame) -> UploadMerge:
     added = materialize(latest_uploads(batch).select(raw.columns))
     keys = added.select("object_key").distinct()
     old_files = raw.select("object_key", "date").distinct().join(keys, "object_key", "left_semi")
-    touched = in_partitions_of(old_files.select("date").union(added.select("date")), "date")
-    flagged = join_per_key(
-        raw.where(touched), keys.withColumn("resent", F.lit(True)), ["object_key"], "left"
-    )
-    return UploadMerge(
-        untouched=raw.where(~touched),
-        kept=flagged.where(F.col("resent").isNull()).drop("resent"),
-        replaced=flagged.where("resent").drop("resent"),
-        added=added,
-    )
+    is_touched = in_partitions_of(old_files.select("date").union(added.select("date")), "date")
+    resent = keys.withColumn(_RESENT, F.lit(True))
+    touched = join_per_key(raw.where(is_touched), resent, ["object_key"], "left")
+    return UploadMerge(raw.where(~is_touched), touched, added)

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.functions.parsing import is_finite, is_percentage, parse_day
-from weightbook.functions.statistics import array_statistics, statistic_names
+from weightbook.functions.statistics import array_statistics
 from weightbook.operators import quantiles
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.operators.joins import join_per_key
+from weightbook.operators.long_frames import long_frame_statistics
 from weightbook.operators.ranking import last_rows, top_rows
 from weightbook.operators.rolling import rolling_statistics
-from weightbook.operators.running import running_totals
 from weightbook.operators.skew import max_group_rows
 from weightbook.operators.slicing import slice_groups, whole_groups
-from weightbook.plans.dashboard import on_valid_days
 from weightbook.plans.refine import (
     FRAME_ROWS,
     MAX,
@@ -28,8 +27,9 @@ from weightbook.plans.refine import (
     STATISTIC_COLUMNS,
     STATISTIC_TEMPLATE,
     STD,
+    coded_rows,
     earliest_date,
-    standardize,
+    on_valid_days,
 )
 from weightbook.plans.series import daily_series, dated_rows
 from weightbook.workspace import materialize
@@ -39,13 +39,13 @@ _BAND_TOLERANCE = 1e-9
 
 
 def _series_rows(raw: DataFrame) -> DataFrame:
-    return filter_not_null(standardize(raw), "code").select("code", *SERIES_ORDER)
+    return coded_rows(raw).select("code", *SERIES_ORDER)
 
 
 def _frame_short_series(rows: DataFrame) -> DataFrame:
     """The refined statistics for series that have already been cut down to a few rows."""
     series = whole_groups(rows, ["code"], SERIES_ORDER)
-    return rolling_statistics(series, "part", {FRAME_ROWS: STATISTIC_TEMPLATE}, ORDINAL).unsliced()
+    return rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE, ORDINAL).unsliced()
 
 
 def preview(raw: DataFrame, count: int = 5) -> DataFrame:
@@ -86,13 +86,12 @@ def statistics_as_of(raw: DataFrame, as_of: date) -> DataFrame:
 
 def long_window_statistics(raw: DataFrame, lengths: Sequence[int] = (21, 63)) -> DataFrame:
     """The five statistics for several frame lengths side by side, with each row's place."""
-    rows = _series_rows(raw).select("code", "reference_date", "part")
-    frames = {length: f"{{}}_{length}" for length in lengths}
+    rows = coded_rows(raw).select("code", "reference_date", "part")
     series = slice_groups(rows, ["code"], ["reference_date", "part"])
-    placed = running_totals(rolling_statistics(series, "part", frames), {"place": F.lit(1)})
-    statistics = [name for template in frames.values() for name in statistic_names(template)]
-    dated = filter_not_null(placed.rows, "reference_date")
-    return dated.select("code", "place", "reference_date", "part", *statistics)
+    frames = {length: f"{{}}_{length}" for length in lengths}
+    framed = long_frame_statistics(series, "part", frames, "place")
+    dated = filter_not_null(framed, "reference_date")
+    return dated.select("code", "place", *dated.drop("code", "place").columns)
 
 
 def issuer_rolling_statistics(raw: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def issuer_rolling_statistics(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("code_count"), F.round(F.sum("part"), 6).alias("part"))
     )
     series = whole_groups(issuer_days, ["ticker"], ["reference_date"])
-    return rolling_statistics(series, "part", {FRAME_ROWS: STATISTIC_TEMPLATE}).unsliced()
+    return rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE).unsliced()
 
 
 def calendar_statistics(raw: DataFrame, days: int = 7) -> DataFrame:

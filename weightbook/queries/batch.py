@@ -28,7 +28,7 @@ from weightbook.sources.tables import refined_folder, restore_empty_keys, upload
 
 def _pending_merge(spark: SparkSession, data_dir: str) -> UploadMerge:
     incoming = read_table(spark, data_dir, "incoming_snapshots")
-    return merge_uploads(read_raw(spark, data_dir), incoming)
+    return merge_uploads(read_raw(spark, data_dir), incoming).materialized()
 
 
 def _stored_partition_list(spark: SparkSession, data_dir: str, sandbox: Sandbox) -> PartitionList:
@@ -140,7 +140,7 @@ def overlapping_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refresh_up_to(moment: datetime) -> bool:
         landed = incoming.where(F.col("landed_at") <= utc_literal(moment))
-        return table.refresh(merge_uploads(raw, landed).merged, moment)
+        return table.refresh(lambda: merge_uploads(raw, landed).materialized().merged, moment)
 
     landings = incoming.agg(F.percentile_approx("landed_at", [0.0, 0.5, 1.0])).first()[0]
     moments = landings or [datetime.max]

@@ -15,7 +15,8 @@ from weightbook.jobs.publish import export_watchlist, publish_dashboard
 from weightbook.jobs.transform import transform
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.plans import dashboard
-from weightbook.plans.refine import ORDINAL, refine, refine_range, standardize
+from weightbook.plans.ranges import refine_dates
+from weightbook.plans.refine import ORDINAL, refine, standardize
 from weightbook.queries.sandbox import Sandbox
 from weightbook.sources.inputs import read_raw, read_table
 from weightbook.sources.tables import refined_folder
@@ -24,27 +25,29 @@ from weightbook.workspace import materialize
 AS_OF = date(2024, 1, 31)
 
 
+def _watched_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return dashboard.filter_watchlist(read_raw(spark, data_dir), watchlist, "cod")
+
+
 def _band_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A frame never leaves its security, so only the watched ones are refined."""
-    watchlist = read_table(spark, data_dir, "watchlist")
-    watched = dashboard.filter_watchlist(read_raw(spark, data_dir), watchlist, "cod")
-    return materialize(dashboard.band_points(refine(watched, keep=[ORDINAL]), watchlist))
+    return dashboard.band_points(refine(_watched_raw(spark, data_dir), keep=[ORDINAL]))
 
 
 def participation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart: participation over time for the watched securities, in chart order."""
-    watchlist = read_table(spark, data_dir, "watchlist")
-    return dashboard.participation_history(standardize(read_raw(spark, data_dir)), watchlist)
+    return dashboard.participation_history(standardize(_watched_raw(spark, data_dir)))
 
 
 def volatility_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band chart: rolling mean plus and minus one deviation for the watched securities."""
-    return dashboard.volatility_bands(_band_points(spark, data_dir))
+    return dashboard.volatility_bands(materialize(_band_points(spark, data_dir)))
 
 
 def band_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's shaded band as the vertices of a polygon."""
-    return dashboard.band_outline(_band_points(spark, data_dir))
+    return dashboard.band_outline(materialize(_band_points(spark, data_dir)))
 
 
 def band_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def band_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_mean_series(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
     """The ordered mean line of one ticker's band chart, or of all."""
-    return dashboard.ticker_mean_series(_band_points(spark, data_dir), ticker)
+    return dashboard.ticker_mean_series(materialize(_band_points(spark, data_dir)), ticker)
 
 
 def previous_day_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -80,8 +83,8 @@ def history_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_vs_volatility(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The scatter plot: the previous day's rolling mean against rolling deviation."""
-    day = day_before(as_of)
-    return dashboard.mean_vs_volatility(refine_range(read_raw(spark, data_dir), day, day), as_of)
+    refined = refine_dates(read_raw(spark, data_dir), F.col("reference_date") == day_before(as_of))
+    return dashboard.mean_vs_volatility(refined, as_of)
 
 
 def export_watchlist_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders in one task per core. A task per folder costs more to start than to run."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def in_partitions_of(rows: DataFrame, key: str) -> Column:
     """A filter for the partitions that the rows fall into, the null one included.
 
@@ -63,7 +69,8 @@ class PartitionedFolder:
         """All rows, each with the object key of its file in ``_file``."""
         if not self.exists():
             return local_frame(self.spark, [], self.schema).withColumn("_file", F.lit(""))
-        stored = self.spark.read.schema(self.schema).parquet(self.root)
+        with preferring(self.spark, listing_settings(self.spark)):
+            stored = self.spark.read.schema(self.schema).parquet(self.root)
         rows = stored.select(*self.schema.names, self.object_key().alias("_file"))
         return self._without_retired(rows, "_file")
 
@@ -71,7 +78,9 @@ class PartitionedFolder:
         """Key, size and time of every visible, non-empty file below the root."""
         if not self.exists():
             return local_frame(self.spark, [], _LISTING)
-        files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True).select(
+        with preferring(self.spark, listing_settings(self.spark)):
+            found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+        files = found.select(
             self.object_key().alias("object_key"),
             F.col("length").alias("size_bytes"),
             as_utc(F.col("modificationTime")).alias("last_modified"),

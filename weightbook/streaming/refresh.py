@@ -10,11 +10,16 @@ from weightbook.functions.paths import RAW_DATE
 from weightbook.jobs.extract import extract
 from weightbook.jobs.incremental import update_refined
 from weightbook.jobs.load import reload
+from weightbook.jobs.transform import transform
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.sources.catalog import ExternalTable
 from weightbook.streaming.sinks import start
 from weightbook.streaming.sources import watch_uploads
 
+# A batch with more than this share of all rows is a catch-up. It reaches nearly every partition,
+# so working out which ones would cost more than rewriting the rest.
+CATCH_UP_SHARE = 0.25
+
 
 def absorb_arrivals(raw: ExternalTable, refined: ExternalTable, arrived: DataFrame) -> None:
     """Register the arrived files and rewrite the refined partitions that their rows reach.
@@ -23,7 +28,10 @@ def absorb_arrivals(raw: ExternalTable, refined: ExternalTable, arrived: DataFra
     """
     extract(raw)
     rows = raw.read()
-    if not filter_not_null(rows, "cod", "date").isEmpty():
+    if arrived.count() > CATCH_UP_SHARE * rows.count():
+        transform(rows, refined.folder)
+        reload(refined)
+    elif not filter_not_null(rows, "cod", "date").isEmpty():
         update_refined(refined, rows, arrived.where(F.col("date").rlike(rf"\A{RAW_DATE}\z")))
 
 

@@ -66,14 +66,18 @@ class UpsertTable:
         stamps = {_BATCH: F.lit(batch_id).cast("long"), _SHARD: self.shard.cast("string")}
         with scope():
             new = materialize(changes.withColumns(stamps))
-            touched = _shards(new)
+            touched = set(_last_batches(new))
             stored = folder.read().where(F.col(_SHARD).isin(touched))
-            pending = touched - _shards(stored.where(F.col(_BATCH) == batch_id))
-            if pending:
-                rows = stored.unionByName(new, allowMissingColumns=True)
-                merged = combine(rows.where(F.col(_SHARD).isin(pending)))
-                folder.rewrite_partitions(merged.withColumns(stamps))
-
-
-def _shards(rows: DataFrame) -> set[str]:
-    return {shard for (shard,) in rows.select(_SHARD).distinct().collect()}
+            written_by = _last_batches(stored)
+            pending = {shard for shard in touched if written_by.get(shard) != batch_id}
+            rows = stored.unionByName(new, allowMissingColumns=True)
+            merged = combine(rows.where(F.col(_SHARD).isin(pending))).withColumns(stamps)
+            if pending & written_by.keys():
+                folder.rewrite_partitions(merged)
+            elif pending:
+                folder.replace_partitions(merged.select(*folder.schema.names))
+
+
+def _last_batches(rows: DataFrame) -> dict[str, int]:
+    """The shards that the rows fall into, each with the batch that wrote it."""
+    return dict(rows.groupBy(_SHARD).max(_BATCH).collect())

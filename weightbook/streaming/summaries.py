@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from weightbook import schemas
 from weightbook.functions.parsing import is_percentage, parse_day, parse_decimal_comma
 from weightbook.functions.statistics import array_statistics
+from weightbook.operators.cleaning import filter_computed
 from weightbook.operators.ranking import last_rows
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
@@ -86,8 +87,9 @@ class DailyTotals(StreamedSummary):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         day, part = parse_day("date"), parse_decimal_comma("part")
-        usable = batch.where(F.col("cod").isNotNull() & day.isNotNull() & is_percentage(part))
-        on_those_days = in_partitions_of(usable, "date")
+        on_those_days = in_partitions_of(batch, "date")
+        dated = batch.where(F.col("cod").isNotNull() & day.isNotNull())
+        usable = filter_computed(dated.withColumn("weight", part), "weight", is_percentage)
 
         arrived = usable.select(*ESSENTIAL_COLUMNS, F.lit(True).alias("is_new"))
         known = self._seen.read().where(on_those_days).withColumn("is_new", F.lit(False))
@@ -145,5 +147,5 @@ class LatestStatistics(StreamedSummary):
             .withColumns({name: F.col("frame")[0][name] for name in self._ORDER})
             .withColumn("frame_rows", F.size("frame").cast("long"))
             .withColumn("parts", F.sort_array(F.array_compact("frame.part")))
-            .withColumns(array_statistics(F.col("parts"), STATISTIC_TEMPLATE))
+            .withColumns(array_statistics(F.col("parts"), STATISTIC_TEMPLATE, FRAME_ROWS))
         )
