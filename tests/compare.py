@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from weightbook.queries import equivalent_sql
+from weightbook.queries.registry import equivalent_sql
 from weightbook.sources.inputs import TABLES, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}

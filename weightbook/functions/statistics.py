@@ -4,43 +4,17 @@ Nulls are ignored. The median is the lower middle value, so it is always an obse
 deviation is the sample form: null below two values and exactly 0 when all are equal.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STATISTICS = ("mean", "median", "std", "max", "min")
 
-_MAX_SPELLED_OUT_TERMS = 16
-
 
 def statistic_names(template: str) -> list[str]:
     """The five column names for a template such as ``{}_part``."""
     return [template.format(statistic) for statistic in STATISTICS]
 
 
-def array_statistics(
-    ascending: Column, template: str, max_size: int | None = None
-) -> dict[str, Column]:
-    """The statistics of a sorted array without nulls.
-
-    Given a small ``max_size``, the sums are spelled out term by term. Spark compiles those,
-    whereas it interprets a loop over an array.
-    """
-    count = F.size(ascending)
-    median = F.get(ascending, F.shiftright(count - 1, 1))
-
-    def total(term: Callable[[Column], Column]) -> Column:
-        if max_size is None or max_size > _MAX_SPELLED_OUT_TERMS:
-            return F.aggregate(ascending, F.lit(0.0), lambda so_far, x: so_far + term(x))
-        return sum(F.zeroifnull(term(F.get(ascending, index))) for index in range(max_size))
-
-    offsets, squares = total(lambda x: x - median), total(lambda x: F.pow(x - median, 2))
-    mean, deviation = mean_and_deviation(count, median, offsets, squares)
-    figures = (mean, median, deviation, F.get(ascending, count - 1), F.get(ascending, 0))
-    return dict(zip(statistic_names(template), figures))
-
-
 def mean_and_deviation(
     count: Column, median: Column, offsets: Column, squares: Column
 ) -> tuple[Column, Column]:

@@ -30,7 +30,7 @@ class VersionedTable:
 
     def versions(self) -> list[str]:
         """The published versions, oldest data first."""
-        return filesystem.child_names(self.spark, f"{self.root}/published")
+        return sorted(filesystem.child_names(self.spark, f"{self.root}/published"))
 
     def read(self) -> DataFrame:
         """The version with the newest data; empty until one is published."""
@@ -72,4 +72,4 @@ class VersionedTable:
     def _newest(self, folder: str) -> str:
         """The greatest stamp among the started ``versions`` or the ``published`` ones."""
         names = filesystem.child_names(self.spark, f"{self.root}/{folder}")
-        return names[-1].partition("-")[0] if names else ""
+        return max(names, default="").partition("-")[0]

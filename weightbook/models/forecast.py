@@ -7,10 +7,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.rolling import rolling_statistics
-from weightbook.operators.slicing import whole_groups
-from weightbook.plans.refine import FRAME_ROWS, STATISTIC_COLUMNS, STATISTIC_TEMPLATE
-from weightbook.plans.series import daily_series
+from weightbook.plans.refine import FRAME_ROWS, STATISTIC_COLUMNS, add_statistics_over
+from weightbook.plans.series import by_day, daily_series
 from weightbook.workspace import materialize
 
 FEATURES = ("part", *STATISTIC_COLUMNS)
@@ -18,15 +16,18 @@ FEATURES = ("part", *STATISTIC_COLUMNS)
 
 def examples(raw: DataFrame) -> DataFrame:
     """Each day with a full frame and a successor: ``FEATURES``, ``target_date`` and ``actual``."""
-    series = whole_groups(daily_series(raw, "part"), ["code"], ["reference_date"])
-    framed = rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE).rows.select(
-        "code",
-        *FEATURES,
-        F.lead("reference_date").over(series.window).alias("target_date"),
-        F.lead("part").over(series.window).alias("actual"),
-        F.row_number().over(series.window).alias("place"),
+    days = daily_series(raw, "part").withColumns(
+        {
+            "target_date": F.lead("reference_date").over(by_day()),
+            "actual": F.lead("part").over(by_day()),
+            "place": F.row_number().over(by_day()),
+        }
+    )
+    return (
+        add_statistics_over(days, by_day())
+        .where((F.col("place") >= FRAME_ROWS) & F.col("actual").isNotNull())
+        .select("code", *FEATURES, "target_date", "actual")
     )
-    return framed.where((F.col("place") >= FRAME_ROWS) & F.col("actual").isNotNull()).drop("place")
 
 
 def train(training: DataFrame, location: str) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from weightbook.operators.skew import estimated_bytes, find_hot_keys, salt
 
-MAX_BROADCAST_BYTES = 10 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 LOOKUP_SALTS = 64
 
@@ -28,7 +27,7 @@ def join_per_key(
     only those keys are repeated on the other side.
     """
     columns, on = rows.columns, list(keys)
-    if estimated_bytes(per_key) <= MAX_BROADCAST_BYTES:
+    if _within_broadcast_threshold(per_key):
         per_key = F.broadcast(per_key)
     elif hot := find_hot_keys(rows, keys):
         pieces = F.when(hot.test, math.ceil(hot.largest_rows / hot.piece_rows)).otherwise(1)
@@ -49,3 +48,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     salted = rows.withColumn(_SALT, salt(rows, LOOKUP_SALTS))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     return salted.join(repeated, [*keys, _SALT]).drop(_SALT)
+
+
+def _within_broadcast_threshold(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

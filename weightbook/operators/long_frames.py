@@ -5,7 +5,7 @@ Spark still partitions, sorts and numbers the rows, and NumPy takes a whole batc
 once. For frames of 21 and 63 rows that is about four times as fast.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.statistics import statistic_names
-from weightbook.operators.rolling import BORROWED, with_lead_in
-from weightbook.operators.running import running_totals
-from weightbook.operators.slicing import SLICE, SlicedGroups
+from weightbook.operators.running import sum_across_slices
+from weightbook.operators.slicing import BORROWED, SLICE, slice_groups, unsliced
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def long_frame_statistics(
-    groups: SlicedGroups, value: str, frames: Mapping[int, str], place: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    frames: Mapping[int, str],
+    place: str,
 ) -> DataFrame:
     """Add each row's 1-based ``place`` in its group and five statistics per frame length.
 
@@ -33,14 +37,14 @@ def long_frame_statistics(
         raise ValueError(f"A frame needs at least one row, not {min(frames)}")
     names = {length: statistic_names(template) for length, template in frames.items()}
     added = [name for five in names.values() for name in five]
-    is_own = ~F.col(BORROWED)
-    placed = running_totals(with_lead_in(groups, max(frames)), {place: is_own.cast("int")})
-    in_order = placed.rows.sortWithinPartitions(*groups.keys, SLICE, *groups.order).select(
-        *groups.unsliced().columns, place, BORROWED
+    groups = slice_groups(rows, keys, order, lead_in=max(frames) - 1)
+    in_order = (
+        sum_across_slices(groups, {place: (~F.col(BORROWED)).cast("int")})
+        .sortWithinPartitions(*keys, SLICE, *groups.order)
+        .select(*rows.columns, place, BORROWED)
     )
     schema = ", ".join([in_order.schema.toDDL(), *(f"`{name}` double" for name in added)])
-    framed = in_order.mapInArrow(_frame_batches(value, place, names), schema)
-    return framed.where(is_own).drop(BORROWED)
+    return unsliced(in_order.mapInArrow(_frame_batches(value, place, names), schema))
 
 
 def _frame_batches(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from weightbook.functions.statistics import mean_and_deviation, statistic_names
 from weightbook.operators.joins import join_per_key
 from weightbook.operators.running import running_totals
-from weightbook.operators.slicing import slice_groups
 from weightbook.workspace import materialize
 
 WEIGHT = "weight"
@@ -37,9 +36,8 @@ def values_at_positions(
 
     A rank is limited to 1..n; a fractional one is interpolated between its neighbours.
     """
-    ranked = running_totals(
-        slice_groups(counts, keys, [value]), {"_last_rank": F.col(WEIGHT)}, {"n": "_last_rank"}
-    ).unsliced()
+    last_ranks = {"_last_rank": F.col(WEIGHT)}
+    ranked = running_totals(counts, keys, [value], last_ranks, totals={"n": "_last_rank"})
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("_last_rank") >= rank, F.col(value)))

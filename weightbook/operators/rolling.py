@@ -1,68 +1,71 @@
-"""Exact statistics over trailing row frames, across the slices of hot groups."""
+"""Exact statistics over trailing frames of rows."""
 
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from weightbook.functions.statistics import array_statistics
-from weightbook.operators.ranking import last_rows
-from weightbook.operators.slicing import SLICE, SlicedGroups
+from weightbook.functions.statistics import mean_and_deviation, statistic_names
+from weightbook.operators.slicing import SLICE, slice_groups, unsliced
 
-BORROWED = "_borrowed"
+# Rises, with gaps, along a group. It orders tied rows, which differ only in their statistics.
+ORDINAL = "series_ordinal"
 
-_FRAME = "_frame"
 _ROW_NUMBER_BITS = 32
+_SPELLED_OUT_TERMS = 7
 
 
-def rolling_statistics(
-    groups: SlicedGroups, value: str, length: int, template: str, ordinal: str | None = None
-) -> SlicedGroups:
-    """Add the five statistics of ``value`` over frames of ``length`` rows that end at each row.
+def array_statistics(
+    rows: DataFrame, values: str, template: str, max_size: int | None = None
+) -> DataFrame:
+    """Replace an array column without nulls by its five statistics, named as in ``{}_part``.
 
-    ``template`` gives the column names, as in ``{}_7``. ``ordinal`` names an extra column that
-    rises, with gaps, along each group; it tells apart rows that tie in the sort order.
+    The sums of short arrays are spelled out term by term. Spark compiles those, whereas it
+    interprets a loop over an array; a small ``max_size`` leaves the loop out of the plan.
     """
-    frame = groups.window.rowsBetween(1 - length, 0)
-    # Spark recomputes every aggregate of a sliding frame for each row, so there is only one.
-    added = {_FRAME: F.sort_array(F.collect_list(value).over(frame))}
-    if ordinal:
-        slice_start = F.shiftleft(F.col(SLICE).cast("long"), _ROW_NUMBER_BITS)
-        added[ordinal] = slice_start + F.row_number().over(groups.window)
-    framed = (
-        with_lead_in(groups, length)
-        .rows.withColumns(added)
-        .where(~F.col(BORROWED))
-        .withColumns(array_statistics(F.col(_FRAME), template, length))
+    count, median = F.size(values), F.col("_median")
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        short = sum(F.zeroifnull(term(F.get(values, at))) for at in range(_SPELLED_OUT_TERMS))
+        if max_size and max_size <= _SPELLED_OUT_TERMS:
+            return short
+        looped = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + term(x))
+        return F.when(count <= _SPELLED_OUT_TERMS, short).otherwise(looped)
+
+    mean, deviation = mean_and_deviation(count, median, F.col("_offsets"), F.col("_squares"))
+    figures = F.struct(mean, median, deviation, F.get(values, count - 1), F.get(values, 0))
+    # As a generator's output, the figures are not computed again for each filter on them.
+    five_columns = F.inline(F.array(figures)).alias(*statistic_names(template))
+    return (
+        rows.withColumn(values, F.sort_array(values))
+        .withColumn("_median", F.get(values, F.shiftright(count - 1, 1)))
+        .withColumn("_offsets", total(lambda x: x - median))
+        .withColumn("_squares", total(lambda x: F.pow(x - median, 2)))
+        .select(*rows.drop(values).columns, five_columns)
     )
-    return replace(groups, rows=framed.drop(BORROWED, _FRAME))
 
 
-def with_lead_in(groups: SlicedGroups, length: int) -> SlicedGroups:
-    """Lend each slice the rows that its first frames reach back to, flagged as ``BORROWED``."""
+def frame_statistics(
+    rows: DataFrame, series: WindowSpec, value: str, length: int, template: str
+) -> DataFrame:
+    """Add the five statistics of each row's last ``length`` rows, for series of bounded size."""
     if length < 1:
         raise ValueError(f"A frame needs at least one row, not {length}")
-    rows = groups.rows.withColumn(BORROWED, F.lit(False))
-    if groups.hot is not None:
-        borrowed = _rows_before_each_slice(groups, length - 1)
-        rows = rows.unionByName(borrowed.withColumn(BORROWED, F.lit(True)))
-    return replace(groups, rows=rows)
-
+    # Spark recomputes every aggregate of a sliding frame for each row, so there is only one.
+    frame = F.collect_list(value).over(series.rowsBetween(1 - length, 0))
+    return array_statistics(rows.withColumn("_frame", frame), "_frame", template, length)
 
-def _rows_before_each_slice(groups: SlicedGroups, count: int) -> DataFrame:
-    """Copies of the ``count`` rows that precede each slice, labelled with that slice.
 
-    A row is needed up to the slice of its ``count``-th successor, which can be several slices on
-    if some are short. The window here sees at most ``count`` rows per slice.
-    """
-    tails = last_rows(groups.rows.where(groups.hot), [*groups.keys, SLICE], groups.order, count)
-    group = Window.partitionBy(*groups.keys)
-    reach = F.coalesce(
-        F.lead(SLICE, count).over(group.orderBy(*groups.order)), F.max(SLICE).over(group)
-    )
-    return (
-        tails.withColumn("_reach", reach)
-        .where(F.col("_reach") > F.col(SLICE))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
-        .drop("_reach")
-    )
+def rolling_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    length: int,
+    template: str,
+) -> DataFrame:
+    """``frame_statistics`` and ``ORDINAL`` for groups of any size, in one shuffle and one sort."""
+    groups = slice_groups(rows, keys, order, lead_in=length - 1)
+    slice_start = F.shiftleft(F.col(SLICE).cast("long"), _ROW_NUMBER_BITS)
+    numbered = groups.rows.withColumn(ORDINAL, slice_start + F.row_number().over(groups.window))
+    return unsliced(frame_statistics(numbered, groups.window, value, length, template))

@@ -1,25 +1,42 @@
-"""Row numbers and running totals, across the slices of hot groups."""
+"""Row numbers and running totals for groups of any size."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.slicing import SLICE, SlicedGroups, slice_groups
+from weightbook.operators.slicing import SLICE, SlicedGroups, slice_groups, unsliced
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 without gaps; ``size`` names a column for their count."""
+    return running_totals(rows, keys, order, {name: F.lit(1)}, {size: name} if size else None)
+
+
 def running_totals(
-    groups: SlicedGroups, amounts: Mapping[str, Column], totals: Mapping[str, str] | None = None
-) -> SlicedGroups:
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add one column per entry of ``amounts``: its sum from the group's start up to the row.
 
     Amounts must not be negative or null. ``totals`` maps further column names to entries of
-    ``amounts``, and gives those sums over the whole group.
+    ``amounts``, and gives those sums over the whole group. No keys make one group.
     """
+    return unsliced(sum_across_slices(slice_groups(rows, keys, order), amounts, totals))
+
+
+def sum_across_slices(
+    groups: SlicedGroups, amounts: Mapping[str, Column], totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``running_totals`` of sliced rows: a window per slice, plus the sums of the slices before."""
     totals = totals or {}
     so_far = groups.window.rowsBetween(*_SO_FAR)
     whole = groups.window.rowsBetween(*_EVERYTHING)
@@ -27,7 +44,7 @@ def running_totals(
     added |= {name: F.sum(amounts[source]).over(whole) for name, source in totals.items()}
     within_slices = groups.rows.withColumns(added)
     if groups.hot is None:
-        return replace(groups, rows=within_slices)
+        return within_slices
 
     # Capping at the next slice's offset keeps float sums from falling at a slice boundary.
     shifted = {
@@ -39,7 +56,7 @@ def running_totals(
     shifted |= {name: F.coalesce(f"_total.{source}", name) for name, source in totals.items()}
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of.{name}")) for name in (*groups.keys, SLICE)]
     joined = within_slices.join(F.broadcast(_slice_offsets(groups, amounts)), same_slice, "left")
-    return replace(groups, rows=joined.withColumns(shifted).select(within_slices.columns))
+    return joined.withColumns(shifted).select(within_slices.columns)
 
 
 def _slice_offsets(groups: SlicedGroups, amounts: Mapping[str, Column]) -> DataFrame:
@@ -60,11 +77,3 @@ def _slice_offsets(groups: SlicedGroups, amounts: Mapping[str, Column]) -> DataF
         summed(*_SO_FAR).alias("_through"),
         summed(*_EVERYTHING).alias("_total"),
     )
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None = None
-) -> DataFrame:
-    """Number each group's rows from 1 without gaps; ``size`` names a column for their count."""
-    totals = {size: name} if size else None
-    return running_totals(slice_groups(rows, keys, order), {name: F.lit(1)}, totals).unsliced()

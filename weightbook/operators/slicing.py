@@ -1,33 +1,38 @@
 """Cutting oversized groups into ordered slices, so that no window runs over a whole hot group.
 
 A window puts each group into one task. One security can hold a third of all rows, and even one
-of its days can be too much, so hot groups are cut at points sampled from their own sort order.
-The cut points are fixed in the plan: a row's slice depends on the row alone, and a retried task
-assigns it the same one. The sample only decides how even the slices are, never a result.
+of its days can be too much, so hot groups are cut at rows sampled from their own sort order. The
+cuts are fixed in the plan: a row's slice depends on the row alone, and a retried task assigns it
+the same one. The sample only decides how even the slices are, never a result.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import ge, gt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from weightbook.operators.skew import find_hot_keys
+from weightbook.operators.skew import MAX_PIECES, find_hot_keys
 from weightbook.workspace import materialize
 
 SLICE = "_slice"
+BORROWED = "_borrowed"
+
 _COPY = "_copy"
-_SAMPLES_PER_SLICE = 32
+_SORT_KEY = "_sort_key"
+_SAMPLES_PER_SLICE = 256
 _TOLERATED_EQUAL_CUTS = 2
 
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """Rows with a ``SLICE`` column that never falls along the order of their group.
+    """Rows with a ``SLICE`` number that never falls along the order of their group.
 
-    ``hot`` is true for the rows of the groups that were cut, and ``None`` if there are none.
+    Copies lent to a later slice are flagged as ``BORROWED``. ``hot`` is true for the rows of the
+    groups that were cut, and ``None`` if there are none.
     """
 
     rows: DataFrame
@@ -40,59 +45,81 @@ class SlicedGroups:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
-    def unsliced(self) -> DataFrame:
-        """The rows without the bookkeeping columns."""
-        return self.rows.drop(SLICE, _COPY)
-
 
-def whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
-    """One slice per group, for groups that are known to be small."""
-    return SlicedGroups(rows.withColumn(SLICE, F.lit(0)), keys, order)
+def unsliced(rows: DataFrame) -> DataFrame:
+    """Sliced rows without the borrowed copies and the bookkeeping columns."""
+    return rows.where(~F.col(BORROWED)).drop(SLICE, BORROWED, _COPY)
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0
+) -> SlicedGroups:
     """Slice each hot group along ``order`` (ascending, nulls first). No keys make one group.
 
-    The input is scanned more than once, so materialize it first if it is costly to compute.
+    Each slice also borrows at least the ``lead_in`` rows before it. The input is scanned more than
+    once, so materialize it first if it is costly to compute or could come out differently.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return whole_groups(rows, keys, order)
+        whole = rows.withColumns({SLICE: F.lit(0), BORROWED: F.lit(False)})
+        return SlicedGroups(whole, keys, order)
 
     hot_rows = rows.where(hot.test)
-    cuts = _sample_cuts(hot_rows, keys, order, hot.piece_rows)
-    if max(Counter(cuts).values(), default=0) > _TOLERATED_EQUAL_CUTS:
+    cuts = _sample_cuts(hot_rows, keys, order, hot.piece_rows, lead_in)
+    if max(Counter(cut.end for cut in cuts).values(), default=0) > _TOLERATED_EQUAL_CUTS:
         # Tied rows fill several slices. Number them, and store the numbers so that all passes
         # and retries agree on them.
         hot_rows = materialize(hot_rows.withColumn(_COPY, F.monotonically_increasing_id()))
         rows = hot_rows.unionByName(rows.where(~hot.test), allowMissingColumns=True)
         order = [*order, _COPY]
-        cuts = _sample_cuts(hot_rows, keys, order, hot.piece_rows)
+        cuts = _sample_cuts(hot_rows, keys, order, hot.piece_rows, lead_in)
 
-    cuts_passed = _count_cuts_passed(rows, [*keys, *order], cuts)
-    sliced = rows.withColumn(SLICE, F.coalesce(F.when(hot.test, cuts_passed), F.lit(0)))
-    return SlicedGroups(sliced, keys, order, hot.test)
+    keyed = rows.withColumn(_SORT_KEY, F.when(hot.test, F.struct(*keys, *order)))
+    keyed = _count_bounds_passed(keyed, [cut.end for cut in cuts], gt, "_own")
+    slices = F.col("_own")
+    if lead_in:
+        keyed = _count_bounds_passed(keyed, [cut.lend_from for cut in cuts], ge, "_last")
+        slices = F.explode(F.sequence("_own", "_last"))
+    sliced = keyed.withColumn(SLICE, slices).withColumn(BORROWED, F.col(SLICE) > F.col("_own"))
+    return SlicedGroups(sliced.select(*rows.columns, SLICE, BORROWED), keys, order, hot.test)
 
 
 def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
-) -> list[str]:
-    """About every ``piece_rows``-th row of each group, as JSON."""
-    stride = min(_SAMPLES_PER_SLICE, piece_rows)
-    sample = rows.select(*keys, *order).sample(fraction=stride / piece_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % stride == 0)
-    return [cut for (cut,) in cuts.select(F.to_json(F.struct(*keys, *order))).collect()]
-
-
-def _count_cuts_passed(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> Column:
-    """How many cuts sort before a row, by binary search in a constant array."""
-    cut_type = ArrayType(rows.select(*columns).schema)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    steps = F.lit([1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))])
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int, lead_in: int
+) -> list[Row]:
+    """In order and as JSON, the sort key at each slice's ``end`` and the one to ``lend_from``.
 
-    def advance(passed: Column, step: Column) -> Column:
-        beyond = F.get(ascending, passed + step - 1) < F.struct(*columns)
-        return F.when(beyond, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    The samples are rows themselves, so lending from the ``lead_in``-th last sample of a slice
+    gives the next one at least that many rows, and no pass has to look for the exact ones.
+    """
+    stride = min(_SAMPLES_PER_SLICE, piece_rows)
+    # Unlike ``sample``, a filter moves below any parsing, which then runs on the sample alone.
+    sample = rows.where(F.rand(seed=0) < stride / piece_rows).select(*keys, *order)
+    sort_key, in_order = F.struct(*keys, *order), Window.partitionBy(*keys).orderBy(*order)
+    cuts = sample.select(
+        F.row_number().over(in_order).alias("rank"),
+        sort_key.alias("end"),
+        F.lag(sort_key, max(lead_in - 1, 0)).over(in_order).alias("lend_from"),
+    ).where(F.col("rank") % stride == 0)
+    as_json = {name: F.to_json(name) for name in ("end", "lend_from")}
+    for name, text in as_json.items():
+        # Skips a cut with too few samples before it, or with a value that JSON would alter.
+        cuts = cuts.where(F.from_json(text, sample.schema) == F.col(name))
+    return cuts.orderBy("end", "rank").withColumns(as_json).take(2 * MAX_PIECES)
+
+
+def _count_bounds_passed(
+    rows: DataFrame, bounds: Sequence[str], passes: Callable[[Column, Column], Column], name: str
+) -> DataFrame:
+    """Add how many of the ascending bounds a row's sort key ``passes``; 0 for a null key.
+
+    This is a binary search with one projection per level, which Spark compiles.
+    """
+    level_type = ArrayType(rows.schema[_SORT_KEY].dataType)
+    rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(len(bounds).bit_length())):
+        step = 1 << power
+        level = F.from_json(F.lit(f"[{','.join(bounds[step - 1 :: 2 * step])}]"), level_type)
+        beyond = passes(F.col(_SORT_KEY), F.get(level, F.shiftright(passed, power + 1)))
+        rows = rows.withColumn(name, F.when(beyond, passed + step).otherwise(passed))
+    return rows

@@ -14,8 +14,9 @@ from weightbook.functions.statistics import band_bounds
 from weightbook.operators import quantiles
 from weightbook.operators.cleaning import filter_computed, filter_not_null
 from weightbook.operators.joins import join_per_key
+from weightbook.operators.rolling import ORDINAL
 from weightbook.operators.running import number_rows
-from weightbook.plans.refine import MEAN, ORDINAL, STD, on_valid_days
+from weightbook.plans.refine import MEAN, STD, on_valid_days
 from weightbook.workspace import materialize
 
 Watchlist = DataFrame | Sequence[str]
@@ -62,17 +63,20 @@ def band_points(watched: DataFrame) -> DataFrame:
     rows are ordered by their statistics.
     """
     turn = [ORDINAL] if ORDINAL in watched.columns else ["part", "type", "theoricalQty", MEAN, STD]
-    return (
-        on_valid_days(filter_not_null(watched, "ticker", STD))
-        .select("code", "reference_date", "ticker", MEAN, STD, F.struct(*turn).alias("turn"))
-        .withColumns(band_bounds(F.col(MEAN), F.col(STD)))
+    points = on_valid_days(filter_not_null(watched, "ticker", MEAN, STD))
+    return points.select(
+        "code", "reference_date", "ticker", MEAN, STD, F.struct(*turn).alias("turn")
     )
 
 
 def volatility_bands(points: DataFrame) -> DataFrame:
     """The band chart: the rolling mean plus and minus one deviation, in chart order."""
     numbered = number_rows(points, [], [*_CHART_ORDER, "turn"], "position")
-    return numbered.select("position", *points.drop("turn").columns)
+    return _with_bounds(numbered.select("position", *points.drop("turn").columns))
+
+
+def _with_bounds(points: DataFrame) -> DataFrame:
+    return points.withColumns(band_bounds(F.col(MEAN), F.col(STD)))
 
 
 def _along_each_line(points: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def band_outline(points: DataFrame) -> DataFrame:
         (2 * F.col("points") + 1 - F.col("point")).alias("vertex"), F.col("lower").alias("value")
     )
     return (
-        _along_each_line(points)
+        _with_bounds(_along_each_line(points))
         .select("ticker", "reference_date", F.inline(F.array(forwards, backwards)))
         .select("ticker", "vertex", "reference_date", "value")
     )

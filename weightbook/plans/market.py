@@ -9,7 +9,6 @@ from weightbook.operators.components import connected_components
 from weightbook.operators.joins import join_lookup, join_per_key
 from weightbook.operators.ranking import top_rows
 from weightbook.operators.running import running_totals
-from weightbook.operators.slicing import slice_groups
 from weightbook.plans.dashboard import Watchlist, filter_watchlist
 from weightbook.plans.refine import coded_rows
 from weightbook.plans.series import (
@@ -149,9 +148,9 @@ def accumulated_participation(raw: DataFrame) -> DataFrame:
     holdings = weighted_rows(raw).select(
         "object_key", "code", "part", F.negative("part").alias("heaviest_first")
     )
-    files = slice_groups(holdings, ["object_key"], ["heaviest_first", "code"])
-    summed = running_totals(files, {"position": F.lit(1), "accumulated_part": F.col("part")})
-    return summed.rows.select("object_key", "position", "code", "part", "accumulated_part")
+    amounts = {"position": F.lit(1), "accumulated_part": F.col("part")}
+    summed = running_totals(holdings, ["object_key"], ["heaviest_first", "code"], amounts)
+    return summed.select("object_key", "position", "code", "part", "accumulated_part")
 
 
 def approx_daily_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

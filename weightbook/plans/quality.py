@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.parsing import is_finite, is_percentage, parse_day, parse_decimal_comma
-from weightbook.operators.cleaning import filter_not_null, non_null_counts
+from weightbook.operators.cleaning import drop_all_null_columns, filter_not_null, non_null_counts
 from weightbook.operators.joins import join_per_key
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
@@ -12,7 +12,6 @@ from weightbook.plans.refine import (
     coded_rows,
     declared_columns,
     on_valid_days,
-    profile,
     refine,
     standardize,
 )
@@ -44,7 +43,7 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
 
 def stage_schemas(raw: DataFrame) -> DataFrame:
     """The columns after each stage of refining. They depend on which ones hold a value."""
-    pruned = declared_columns(raw).drop(*profile(raw).empty_columns)
+    pruned = drop_all_null_columns(declared_columns(raw), ESSENTIAL_COLUMNS)
     stages = {
         "read": declared_columns(raw),
         "pruned": pruned,
@@ -136,6 +135,64 @@ def code_ticker_conflicts(raw: DataFrame) -> DataFrame:
     return counted.where((F.col("tickers_of_code") > 1) | (F.col("codes_of_ticker") > 1))
 
 
+def symbol_variants(raw: DataFrame) -> DataFrame:
+    """The codes that differ from a more common one only in case or outer spaces.
+
+    Each such spelling starts a series of its own, and its rows are missing from the frames of the
+    ``usual_code``. Of equally common spellings, the least is the usual one.
+    """
+    spellings = materialize(
+        coded_rows(raw)
+        .groupBy("code")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("symbol", F.upper(F.trim("code")))
+    )
+    commonest = F.min(F.struct(F.negative("row_count").alias("rarity"), "code"))
+    usual = spellings.groupBy("symbol").agg(
+        commonest["code"].alias("usual_code"), (-commonest["rarity"]).alias("usual_row_count")
+    )
+    return (
+        join_per_key(spellings, usual, ["symbol"])
+        .where(F.col("code") != F.col("usual_code"))
+        .drop("symbol")
+    )
+
+
+def resent_files(raw: DataFrame) -> DataFrame:
+    """The files that list the same securities on the same date as an earlier file, the original.
+
+    A new key replaces nothing, so both files' rows crowd the frames. ``revised`` tells whether the
+    weights differ. Files are compared by 128-bit sums of row hashes, not pair by pair.
+    """
+
+    def fingerprint(*columns: str) -> Column:
+        halves = (F.xxhash64(F.lit(half), *columns).cast("decimal(19)") for half in (0, 1))
+        return F.struct(*map(F.sum, halves)).cast("struct<high: decimal(38), low: decimal(38)>")
+
+    files = materialize(
+        filter_not_null(standardize(raw), *SERIES_DAY)
+        .groupBy("reference_date", "object_key")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            fingerprint("code").alias("securities"),
+            fingerprint("code", "part").alias("weights"),
+        )
+    )
+    same_portfolio = ["reference_date", "securities"]
+    earliest = F.min(F.struct("landed_at", "object_key", "weights"))
+    originals = files.groupBy(*same_portfolio).agg(earliest.alias("original"))
+    return (
+        join_per_key(files, originals, same_portfolio)
+        .where(F.col("object_key") != F.col("original.object_key"))
+        .select(
+            "reference_date",
+            "object_key",
+            F.col("original.object_key").alias("original_key"),
+            (F.col("weights") != F.col("original.weights")).alias("revised"),
+        )
+    )
+
+
 def frame_span_audit(raw: DataFrame, max_span_days: int = 14) -> DataFrame:
     """Per security, how many of its frames are short, repeat a day or span too many days.
 

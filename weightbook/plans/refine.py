@@ -8,15 +8,14 @@ first frames, but are not part of the result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.functions.parsing import parse_day, parse_decimal_comma
 from weightbook.functions.statistics import statistic_names
 from weightbook.operators.cleaning import filter_computed, filter_not_null, require_columns
-from weightbook.operators.rolling import rolling_statistics
-from weightbook.operators.slicing import slice_groups
+from weightbook.operators.rolling import frame_statistics, rolling_statistics
 
 REQUIRED_COLUMNS = ("cod", "part", "date")
 # The raw columns that are kept even when they hold no value.
@@ -29,9 +28,6 @@ STATISTIC_TEMPLATE = "{}_part_7_days"
 STATISTIC_COLUMNS = statistic_names(STATISTIC_TEMPLATE)
 MEAN, MEDIAN, STD, MAX, MIN = STATISTIC_COLUMNS
 
-# Rises along a series. It orders repeated rows, which differ in nothing but their statistics.
-ORDINAL = "series_ordinal"
-
 
 @dataclass(frozen=True)
 class RawProfile:
@@ -91,9 +87,16 @@ def add_statistics(rows: DataFrame, *variants: str) -> DataFrame:
 
     ``variants`` name further key columns, for several versions of a series side by side.
     """
-    series = slice_groups(filter_not_null(rows, "code"), ["code", *variants], series_order(rows))
-    framed = rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE, ORDINAL)
-    return filter_not_null(framed.unsliced(), "reference_date")
+    keys, coded = ["code", *variants], filter_not_null(rows, "code")
+    framed = rolling_statistics(
+        coded, keys, series_order(rows), "part", FRAME_ROWS, STATISTIC_TEMPLATE
+    )
+    return filter_not_null(framed, "reference_date")
+
+
+def add_statistics_over(rows: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add the five statistics along series that are known to be short, such as one row a day."""
+    return frame_statistics(rows, series, "part", FRAME_ROWS, STATISTIC_TEMPLATE)
 
 
 def refine(

@@ -8,33 +8,31 @@ from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.functions.parsing import is_finite, is_percentage, parse_day
-from weightbook.functions.statistics import array_statistics
 from weightbook.operators import quantiles
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.operators.joins import join_per_key
 from weightbook.operators.long_frames import long_frame_statistics
 from weightbook.operators.ranking import last_rows, top_rows
-from weightbook.operators.rolling import rolling_statistics
+from weightbook.operators.rolling import ORDINAL, array_statistics
 from weightbook.operators.skew import max_group_rows
-from weightbook.operators.slicing import slice_groups, whole_groups
 from weightbook.plans.refine import (
     FRAME_ROWS,
     MAX,
     MEAN,
     MIN,
-    ORDINAL,
     SERIES_ORDER,
     STATISTIC_COLUMNS,
-    STATISTIC_TEMPLATE,
     STD,
+    add_statistics_over,
     coded_rows,
     earliest_date,
     on_valid_days,
 )
-from weightbook.plans.series import daily_series, dated_rows
+from weightbook.plans.series import SERIES_DAY, by_day, daily_series, dated_rows
 from weightbook.workspace import materialize
 
 _PERIOD_TEMPLATE = "{}_part"
+_MAX_ARRAY_ROWS = 4096
 _BAND_TOLERANCE = 1e-9
 
 
@@ -44,8 +42,8 @@ def _series_rows(raw: DataFrame) -> DataFrame:
 
 def _frame_short_series(rows: DataFrame) -> DataFrame:
     """The refined statistics for series that have already been cut down to a few rows."""
-    series = whole_groups(rows, ["code"], SERIES_ORDER)
-    return rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE, ORDINAL).unsliced()
+    series = Window.partitionBy("code").orderBy(*SERIES_ORDER)
+    return add_statistics_over(rows.withColumn(ORDINAL, F.row_number().over(series)), series)
 
 
 def preview(raw: DataFrame, count: int = 5) -> DataFrame:
@@ -87,9 +85,9 @@ def statistics_as_of(raw: DataFrame, as_of: date) -> DataFrame:
 def long_window_statistics(raw: DataFrame, lengths: Sequence[int] = (21, 63)) -> DataFrame:
     """The five statistics for several frame lengths side by side, with each row's place."""
     rows = coded_rows(raw).select("code", "reference_date", "part")
-    series = slice_groups(rows, ["code"], ["reference_date", "part"])
     frames = {length: f"{{}}_{length}" for length in lengths}
-    framed = long_frame_statistics(series, "part", frames, "place")
+    order = ["reference_date", "part"]
+    framed = long_frame_statistics(rows, ["code"], order, "part", frames, "place")
     dated = filter_not_null(framed, "reference_date")
     return dated.select("code", "place", *dated.drop("code", "place").columns)
 
@@ -101,8 +99,7 @@ def issuer_rolling_statistics(raw: DataFrame) -> DataFrame:
         .groupBy("ticker", "reference_date")
         .agg(F.count("*").alias("code_count"), F.round(F.sum("part"), 6).alias("part"))
     )
-    series = whole_groups(issuer_days, ["ticker"], ["reference_date"])
-    return rolling_statistics(series, "part", FRAME_ROWS, STATISTIC_TEMPLATE).unsliced()
+    return add_statistics_over(issuer_days, by_day("ticker"))
 
 
 def calendar_statistics(raw: DataFrame, days: int = 7) -> DataFrame:
@@ -113,8 +110,9 @@ def calendar_statistics(raw: DataFrame, days: int = 7) -> DataFrame:
     """
     finite_part = F.when(is_finite(F.col("part")), F.col("part"))
     rows = dated_rows(raw).select("code", "reference_date", finite_part.alias("part"))
-    sizes = rows.groupBy("code").count()
-    large = materialize(sizes.where(F.col("count") > max_group_rows(raw.sparkSession)))
+    sizes = coded_rows(raw).groupBy("code").count()
+    limit = min(_MAX_ARRAY_ROWS, max_group_rows(raw.sparkSession))
+    large = materialize(sizes.where(F.col("count") > limit))
     if large.isEmpty():
         return _periods_as_arrays(rows, days)
     ordinary = _periods_as_arrays(join_per_key(rows, large, ["code"], "left_anti"), days)
@@ -123,21 +121,20 @@ def calendar_statistics(raw: DataFrame, days: int = 7) -> DataFrame:
 
 
 def _periods_as_arrays(rows: DataFrame, days: int) -> DataFrame:
-    by_day_number = Window.partitionBy("code").orderBy(F.unix_date("reference_date"))
-    period = by_day_number.rangeBetween(1 - days, 0)
-    return (
-        rows.repartition("code")
-        .groupBy("code", "reference_date")
-        .agg(F.collect_list("part").alias("parts"))
-        .withColumn("parts", F.sort_array(F.flatten(F.collect_list("parts").over(period))))
-        .withColumn("n", F.size("parts").cast("long"))
-        .withColumns(array_statistics(F.col("parts"), _PERIOD_TEMPLATE))
-        .drop("parts")
+    by_day_number = Window.partitionBy("code").orderBy("day_number")
+    parts = F.collect_list("part").over(by_day_number.rangeBetween(1 - days, 0))
+    next_day = F.lead("reference_date").over(by_day_number)
+    periods = (
+        rows.withColumn("day_number", F.unix_date("reference_date"))
+        .withColumns({"parts": parts, "next_day": next_day})
+        .where(~F.col("next_day").eqNullSafe(F.col("reference_date")))
+        .select(*SERIES_DAY, F.size("parts").cast("long").alias("n"), "parts")
     )
+    return array_statistics(periods, "parts", _PERIOD_TEMPLATE)
 
 
 def _periods_by_rank(rows: DataFrame, days: int) -> DataFrame:
-    keys = ["code", "reference_date"]
+    keys = list(SERIES_DAY)
     daily_counts = materialize(quantiles.value_counts(rows, keys, "part"))
     period_ends = F.sequence("reference_date", F.date_add("reference_date", days - 1))
     period_counts = materialize(

@@ -4,12 +4,3 @@
 a fresh folder and database below ``spark.checkpoint.dir``, and returns what it reads back. The
 ``sql`` folder states the same results in plain DuckDB SQL, which the tests compare with.
 """
-
-import re
-from importlib.resources import files
-
-
-def equivalent_sql(name: str) -> str:
-    """The text of ``sql/<name>.sql``, with each ``${other}`` replaced by that file's query."""
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda other: f"({equivalent_sql(other[1])})", text)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from weightbook import schemas
 from weightbook.functions.parsing import utc_literal
 from weightbook.models import clusters, forecast, regimes
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import market, series, windows
-from weightbook.plans.refine import ORDINAL, refine
+from weightbook.plans.refine import refine
 from weightbook.queries.sandbox import Sandbox
 from weightbook.sources.inputs import read_raw, read_table
 

@@ -31,6 +31,16 @@ def code_ticker_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.code_ticker_conflicts(read_raw(spark, data_dir))
 
 
+def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled codes that split a security's series, each with the usual spelling."""
+    return quality.symbol_variants(read_raw(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio files sent again under a new key, as plain copies or with revised weights."""
+    return quality.resent_files(read_raw(spark, data_dir))
+
+
 def frame_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security, how often seven rows are not seven days."""
     return quality.frame_span_audit(read_raw(spark, data_dir))

@@ -14,9 +14,10 @@ from weightbook.jobs.load import reload
 from weightbook.jobs.publish import export_watchlist, publish_dashboard
 from weightbook.jobs.transform import transform
 from weightbook.operators.cleaning import filter_not_null
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import dashboard
 from weightbook.plans.ranges import refine_dates
-from weightbook.plans.refine import ORDINAL, refine, standardize
+from weightbook.plans.refine import refine, standardize
 from weightbook.queries.sandbox import Sandbox
 from weightbook.sources.inputs import read_raw, read_table
 from weightbook.sources.tables import refined_folder

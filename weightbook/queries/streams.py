@@ -1,12 +1,15 @@
 """The streaming jobs, each run until it has caught up with an input table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weightbook import schemas
+from weightbook.functions.parsing import utc_literal
 from weightbook.plans.storage import announced_files
 from weightbook.queries.sandbox import Sandbox
 from weightbook.sources.inputs import TABLES, read_raw, table_path
 from weightbook.streaming.notifications import ArrivalBursts, RunRequests
-from weightbook.streaming.refresh import replay_uploads
+from weightbook.streaming.refresh import refresh_on_arrival
 from weightbook.streaming.sources import watch_table
 from weightbook.streaming.summaries import DailyTotals, LatestStatistics, UploadLedger
 
@@ -44,9 +47,16 @@ def stream_latest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, "raw_snapshots", LatestStatistics)
 
 
-def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refined table after the raw files have landed in three waves, each starting a refresh."""
-    sandbox = Sandbox(spark)
+def stream_refresh_on_arrival(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
+    """The refined table after the raw files have landed in waves, each resuming the stream."""
+    sandbox, uploads = Sandbox(spark), read_raw(spark, data_dir)
     raw, refined = sandbox.raw_table(), sandbox.refined_table()
-    replay_uploads(read_raw(spark, data_dir), raw, refined, sandbox.path("progress"))
+    shares = [(wave + 1) / waves for wave in range(waves)]
+    landings = uploads.select("landed_at").distinct()
+    ends = landings.agg(F.percentile_approx("landed_at", shares)).first()[0] or []
+    waves_missed = ((F.col("landed_at") > utc_literal(end)).cast("int") for end in ends[:-1])
+    wave_of_row = sum(waves_missed, F.lit(0))
+    for wave in range(waves):
+        raw.folder.append(uploads.where(wave_of_row == wave).select(*schemas.RAW.names))
+        refresh_on_arrival(raw, refined, sandbox.path("progress")).awaitTermination()
     return refined.read()

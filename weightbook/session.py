@@ -8,6 +8,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Uploads are a few kilobytes each; Spark's 4 MB estimate would start far too many tasks.
@@ -19,10 +25,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. ``settings`` and those of ``spark-submit`` beat the defaults."""
-    builder = SparkSession.builder.appName("weightbook").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("weightbook")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
     _set_unless_chosen(spark, _DEFAULTS)
     return spark
 

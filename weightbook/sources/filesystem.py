@@ -1,6 +1,6 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,12 +23,13 @@ def depth(spark: SparkSession, location: str) -> int:
     return storage.makeQualified(path).depth()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly below a small bookkeeping folder; empty if it is missing."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly below a folder, fetched as they are needed; none if it is missing."""
     storage, path = _resolve(spark, folder)
-    if not storage.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(path))
+    if storage.exists(path):
+        children = storage.listStatusIterator(path)
+        while children.hasNext():
+            yield children.next().getPath().getName()
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _APPLIED = "_APPLIED"
 # fold such a write into a single task.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_NAMES_TO_CHECK = 100
+
 _LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
@@ -97,6 +100,7 @@ class PartitionedFolder:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content, whatever the session's overwrite mode."""
+        self._refuse_foreign_root()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_unless_empty(self, rows: DataFrame) -> bool:
@@ -132,7 +136,7 @@ class PartitionedFolder:
         """Complete a rewrite that was fully staged but stopped before it was swapped in."""
         journal = f"{self.root}/{_JOURNAL}"
         for name in filesystem.child_names(self.spark, journal):
-            markers = filesystem.child_names(self.spark, f"{journal}/{name}")
+            markers = set(filesystem.child_names(self.spark, f"{journal}/{name}"))
             if _STAGED in markers and _APPLIED not in markers:
                 log.warning("Finishing the interrupted %s of %s", name, self.root)
                 self._apply(f"{journal}/{name}")
@@ -157,6 +161,13 @@ class PartitionedFolder:
             return None
         return self.spark.read.schema("object_key string").parquet(location)
 
+    def _refuse_foreign_root(self) -> None:
+        """Keep a mistyped location, such as another table's, from being overwritten."""
+        own = ("_", ".", *(f"{column}=" for column in self.schema.names))
+        for name in islice(filesystem.child_names(self.spark, self.root), _NAMES_TO_CHECK):
+            if not name.startswith(own):
+                raise ValueError(f"{self.root} holds {name}, which is no part of this table")
+
     def _without_retired(self, rows: DataFrame, key: str) -> DataFrame:
         retired = self.retired_files()
         if retired is None:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weightbook import schemas
 from weightbook.operators.running import running_totals
-from weightbook.operators.slicing import slice_groups
 from weightbook.streaming.sinks import UpsertTable, newest_wins, start
 
 
@@ -74,10 +73,10 @@ class ArrivalBursts:
             (F.col("slot") + gap).alias("slot"), (F.col("ended_at") + gap).alias("open_until")
         )
         continues = (F.col("started_at") <= F.col("open_until")).eqNullSafe(True)
-        in_order = slice_groups(slots.join(before, "slot", "left"), [], ["slot"])
+        linked = slots.join(before, "slot", "left")
         return (
-            running_totals(in_order, {"burst": (~continues).cast("int")})
-            .rows.groupBy("burst")
+            running_totals(linked, [], ["slot"], {"burst": (~continues).cast("int")})
+            .groupBy("burst")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),

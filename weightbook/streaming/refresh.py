@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weightbook import schemas
-from weightbook.functions.parsing import utc_literal
 from weightbook.functions.paths import RAW_DATE
 from weightbook.jobs.extract import extract
 from weightbook.jobs.incremental import update_refined
@@ -44,17 +42,3 @@ def refresh_on_arrival(
     writer = watch_uploads(raw.folder).select("cod", "date").writeStream
     on_batch = writer.foreachBatch(lambda arrived, _: absorb_arrivals(raw, refined, arrived))
     return start(on_batch, progress, interval)
-
-
-def replay_uploads(
-    uploads: DataFrame, raw: ExternalTable, refined: ExternalTable, progress: str, waves: int = 3
-) -> None:
-    """Land past uploads in the raw folder in order, resuming the stream after each wave."""
-    shares = [(wave + 1) / waves for wave in range(waves)]
-    landings = uploads.select("landed_at").distinct()
-    ends = landings.agg(F.percentile_approx("landed_at", shares)).first()[0] or []
-    waves_missed = ((F.col("landed_at") > utc_literal(end)).cast("int") for end in ends)
-    wave_of_row = sum(waves_missed, F.lit(0))
-    for wave in range(waves):
-        raw.folder.append(uploads.where(wave_of_row == wave).select(*schemas.RAW.names))
-        refresh_on_arrival(raw, refined, progress).awaitTermination()

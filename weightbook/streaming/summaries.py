@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from weightbook import schemas
 from weightbook.functions.parsing import is_percentage, parse_day, parse_decimal_comma
-from weightbook.functions.statistics import array_statistics
 from weightbook.operators.cleaning import filter_computed
 from weightbook.operators.ranking import last_rows
+from weightbook.operators.rolling import array_statistics
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
@@ -141,11 +141,11 @@ class LatestStatistics(StreamedSummary):
 
     def _merge_frames(self, rows: DataFrame) -> DataFrame:
         newest_first = F.sort_array(F.flatten(F.collect_list("frame")), asc=False)
-        return (
+        frames = (
             rows.groupBy("code")
             .agg(F.slice(newest_first, 1, FRAME_ROWS).alias("frame"))
             .withColumns({name: F.col("frame")[0][name] for name in self._ORDER})
             .withColumn("frame_rows", F.size("frame").cast("long"))
-            .withColumn("parts", F.sort_array(F.array_compact("frame.part")))
-            .withColumns(array_statistics(F.col("parts"), STATISTIC_TEMPLATE, FRAME_ROWS))
+            .withColumn("parts", F.array_compact("frame.part"))
         )
+        return array_statistics(frames, "parts", STATISTIC_TEMPLATE, FRAME_ROWS)
