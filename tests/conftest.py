@@ -19,7 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests run many small plans once each, where the optimizing compiler does not pay off.
+        # Tests run many tiny jobs, so save on tasks, checksum files and the optimizing compiler.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.default.parallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -18,9 +18,9 @@ DEFAULT_ROWS_PER_FILE = 5_000_000
 
 
 def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
-    """Copy the rows to date folders, as files of up to about ``rows_per_file`` rows.
+    """Copy the rows to date folders, as files of at most ``rows_per_file`` rows.
 
-    A date that fits gets exactly one file. A larger one is spread over one task per file.
+    A date that fits gets exactly one file. A larger one is spread over several tasks.
     """
     if rows_per_file < 1:
         raise ValueError(f"A file must hold at least one row, not {rows_per_file}")
@@ -34,7 +34,8 @@ def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_F
             .withColumn("_file", salt(rows, F.col("_files")))
             .repartition("date", "_file")
             .select(raw.columns)
-            .write.parquet(target, partitionBy="date")
+            .write.option("maxRecordsPerFile", rows_per_file)
+            .parquet(target, partitionBy="date")
         )
 
 
