@@ -27,7 +27,7 @@ def data_dir(request, sample_dir, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-def fetch(data_dir: str, columns: str, relation: str, rest: str) -> list[tuple]:
+def fetch(data_dir: str, columns: str, relation: str, rest: str = "") -> list[tuple]:
     with connect(data_dir) as connection:
         query = f"SELECT {columns} FROM ({equivalent_sql(relation)}) {rest}"
         return connection.sql(query).fetchall()
@@ -93,13 +93,14 @@ def test_forecast_copes_with_features_that_depend_on_each_other(spark, sandbox):
 
 
 def test_phase_inference_equals_a_sum_over_all_paths():
-    model, series = regimes.INITIAL_MODEL, [[0.2], [0.1, 3.0, 2.5, 0.0, 0.4], [4.0, 0.3]]
+    model, series = regimes.INITIAL_MODEL, [[None], [None, 3.0, 2.5, 0.0, 0.4], [4.0, 0.3]]
     expected = []
     for shocks in series:
         paths = np.array(list(product((0, 1), repeat=len(shocks))))
         deviations = np.array(model.deviation)[paths]
         moves = np.array(model.transition)[paths[:, :-1], paths[:, 1:]]
-        densities = np.exp(-0.5 * (shocks / deviations) ** 2) / deviations
+        densities = np.exp(-0.5 * (np.array(shocks, float) / deviations) ** 2) / deviations
+        densities = np.nan_to_num(densities, nan=1.0)
         chances = np.array(model.start)[paths[:, 0]] * moves.prod(axis=1) * densities.prod(axis=1)
         expected.extend(chances @ paths / chances.sum())
     assert model.infer(pa.array(series))[0] == pytest.approx(expected)
@@ -125,15 +126,14 @@ def test_phases_learned_from_some_securities_are_found_in_others(spark):
     for entry in labelled:
         actual = truth[entry.code, entry.reference_date.isoformat()]
         hits[actual].append(entry.regime == actual)
-    assert len(labelled) == 20 * 119
+    assert len(labelled) == 20 * 120
     assert np.mean(hits["calm"]) > 0.9 and np.mean(hits["turbulent"]) > 0.75
 
 
-def test_every_change_gets_a_phase(spark, data_dir):
+def test_every_day_of_every_security_gets_a_phase(spark, data_dir):
     result = analytics.volatility_regimes(spark, data_dir).collect()
     change = "part - lag(part) OVER (PARTITION BY code ORDER BY reference_date) AS change"
-    rest = "QUALIFY change IS NOT NULL"
-    changes = fetch(data_dir, f"code, reference_date, {change}", "daily_series", rest)
+    changes = fetch(data_dir, f"code, reference_date, {change}", "daily_series")
     assert_same_rows([entry[:3] for entry in result], changes)
     assert all(0 <= entry.turbulent_probability <= 1 for entry in result)
 

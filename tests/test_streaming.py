@@ -14,7 +14,11 @@ from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.inputs import TABLES, local_frame
 from weightbook.sources.tables import raw_folder
 from weightbook.streaming.notifications import ArrivalBursts, RunRequests
-from weightbook.streaming.refresh import absorb_arrivals, refresh_on_arrival
+from weightbook.streaming.refresh import (
+    absorb_arrivals,
+    refresh_on_arrival,
+    refresh_on_notification,
+)
 from weightbook.streaming.sources import watch_table, watch_uploads
 from weightbook.streaming.summaries import DailyTotals, LatestStatistics, UploadLedger
 
@@ -106,3 +110,16 @@ def test_refined_table_follows_new_and_late_files_across_restarts(spark, sandbox
 
     absorb_arrivals(raw, refined, raw_frame(spark, late))
     assert_same_rows(refined.read(), refined_by_hand(arrived))
+
+
+def test_a_notification_brings_in_a_file_that_was_overwritten(spark, sandbox, tmp_path: Path):
+    raw, refined = sandbox.table("raw", raw_folder(spark, str(tmp_path))), sandbox.refined_table()
+    file, inbox = tmp_path / "date=2024-01-02" / "portfolio.parquet", sandbox.path("inbox")
+    deliveries = local_frame(spark, INPUTS["arrival_events"], TABLES["arrival_events"])
+    file.parent.mkdir()
+    for part in ("1,0", "2,125"):
+        rows = [row("AAA3", "2024-01-02", part)]
+        pq.write_table(raw_frame(spark, rows).drop("date").toArrow(), file)
+        deliveries.write.parquet(inbox, mode="append")
+        refresh_on_notification(raw, refined, inbox, sandbox.path("progress")).awaitTermination()
+        assert_same_rows(refined.read(), refined_by_hand(rows))

@@ -25,7 +25,7 @@ from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.sources.tables import raw_folder, refined_folder, scan_uploads, uploads_folder
 from weightbook.streaming.notifications import ArrivalBursts, RunRequests
-from weightbook.streaming.refresh import refresh_on_arrival
+from weightbook.streaming.refresh import refresh_on_arrival, refresh_on_notification
 from weightbook.streaming.sources import watch_table, watch_uploads
 from weightbook.streaming.summaries import DailyTotals, LatestStatistics, UploadLedger
 
@@ -51,6 +51,7 @@ _OPTIONS = {
     "rows-per-file": {"type": int, "default": DEFAULT_ROWS_PER_FILE},
     "summary": {"choices": [*_UPLOAD_SUMMARIES, *_NOTIFICATION_SUMMARIES]},
     "source": {"help": "the raw root, or for requests and bursts the notifications' folder"},
+    "notifications": {"help": "folder in which storage notifications arrive as Parquet"},
     "progress": {"help": "folder in which the stream records what it has read"},
     "interval": {"help": "keep polling, such as '1 minute'; default is to stop when caught up"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -155,6 +156,16 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     refresh_on_arrival(raw, refined, args.progress, args.interval).awaitTermination()
 
 
+@_command(
+    "listen", "notifications", "raw", "refined", "progress", optional=(*_BOTH_TABLES, "interval")
+)
+def _listen(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the whole refined table whenever storage notifications arrive."""
+    raw, refined = _raw_table(spark, args), _refined_table(spark, args)
+    stream = refresh_on_notification(raw, refined, args.notifications, args.progress, args.interval)
+    stream.awaitTermination()
+
+
 @_command("refresh-version", "raw", "target", optional=_RAW_TABLE)
 def _refresh_version(spark: SparkSession, args: Namespace) -> None:
     """Refresh into a new version, safely beside readers and other refreshes."""

@@ -26,6 +26,11 @@ def mean_and_deviation(
     return median + F.try_divide(offsets, count), F.sqrt(variance)
 
 
+def six_decimals(number: Column) -> Column:
+    """The nearest multiple of 0.000001. Spark's own function goes through text, which is slow."""
+    return F.rint(number * 1e6) / 1e6
+
+
 def band_bounds(mean: Column, deviation: Column) -> dict[str, Column]:
     """One deviation above and below the mean, neither scaled nor cut at zero."""
     return {"upper": mean + deviation, "lower": mean - deviation}

@@ -31,7 +31,7 @@ def compact(raw: DataFrame, target: str, rows_per_file: int = DEFAULT_ROWS_PER_F
         sizes = materialize(rows.groupBy("date").agg(files_needed))
         (
             join_lookup(rows, sizes, ["date"])
-            .withColumn("_file", salt(rows, F.col("_files")))
+            .withColumn("_file", F.when(F.col("_files") > 1, salt(rows, F.col("_files"))))
             .repartition("date", "_file")
             .select(raw.columns)
             .write.option("maxRecordsPerFile", rows_per_file)

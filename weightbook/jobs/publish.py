@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.plans import dashboard
-from weightbook.plans.refine import earliest_date, refine
+from weightbook.plans.refine import earliest_date, refine, standardize
 from weightbook.session import run_concurrently
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import restore_empty_keys
@@ -56,7 +56,8 @@ def export_watchlist(
 
     Rows with an empty code or date are left out, since no folder name can hold those.
     """
-    watched = refine(dashboard.filter_watchlist(raw, watchlist, "cod"), earliest_date(raw))
-    nameable = watched.where((F.col("code") != "") & (F.col("reference_date") != ""))
+    watched = dashboard.filter_watchlist(raw, watchlist, "cod")
+    nameable = (F.col("code") != "") & (F.col("reference_date") != "")
     with scope():
-        return target.replace_unless_empty(materialize(nameable.select(*target.schema.names)))
+        rows = refine(watched, earliest_date(raw)).where(nameable).select(*target.schema.names)
+        return target.replace_unless_empty(rows, probe=standardize(watched).where(nameable))

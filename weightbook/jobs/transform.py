@@ -24,6 +24,7 @@ def transform(raw: DataFrame, refined: PartitionedFolder) -> bool:
     extra = [name for name in refined.schema.names if name not in schemas.REFINED.names]
     with scope():
         refined.replace(refine(raw.drop(*facts.empty_columns), facts.initial_date, extra))
+    log.info("Rewrote %s", refined.root)
     return True
 
 

@@ -1,6 +1,7 @@
 """Forward-backward for a two-state hidden Markov model (Rabiner, 1989), run inside tasks.
 
-The states differ only in the spread of a zero-mean normal observation.
+The states differ only in the spread of a zero-mean normal observation. A null observation says
+nothing about its state, which then follows from its neighbours.
 """
 
 from dataclasses import dataclass
@@ -26,13 +27,15 @@ class PhaseModel:
         The evidence adds up across batches: the log-likelihood, then the expected starts,
         transitions, visits and sums of squares. All series advance together, one day per step.
         """
-        values = series.flatten().to_numpy()
+        values = series.flatten().fill_null(0.0).to_numpy()
+        observed = series.flatten().is_valid().to_numpy(zero_copy_only=False)
         lengths = series.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
         steps = [starts[lengths > day] + day for day in range(lengths.max(initial=0))]
         transition, deviation = np.array(self.transition), np.array(self.deviation)
 
         log_density = -0.5 * (values[:, None] / deviation) ** 2 - np.log(deviation)
+        log_density[~observed] = 0
         peak = log_density.max(axis=1, keepdims=True)
         density = np.exp(log_density - peak)
 
@@ -53,7 +56,7 @@ class PhaseModel:
             [(np.log(norm) + peak).sum()],
             posterior[starts].sum(axis=0),
             moves.ravel(),
-            posterior.sum(axis=0),
+            posterior[observed].sum(axis=0),
             values**2 @ posterior,
         ]
         return posterior[:, 1].clip(0, 1), np.concatenate(evidence)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weightbook.models import markov
 from weightbook.models.markov import PhaseModel
-from weightbook.operators.cleaning import filter_not_null
 from weightbook.plans.series import by_day, daily_series
 from weightbook.workspace import materialize
 
@@ -32,8 +31,9 @@ _NORMAL_MEDIAN = 0.6745
 def shock_series(raw: DataFrame) -> DataFrame:
     """One row per security with its ``days`` (date and change) and their ``shocks``, in order.
 
-    A shock is the relative change since the previous row, in units of the security's own typical
-    one. That lets heavy and light, steady and jumpy securities share a model.
+    A shock is the size of the relative change since the previous row, in units of the security's
+    own typical one, and null on its first day. That lets heavy and light, steady and jumpy
+    securities share a model.
     """
     previous = F.lag("part").over(by_day())
     change = F.col("part") - previous
@@ -41,11 +41,10 @@ def shock_series(raw: DataFrame) -> DataFrame:
     changes = daily_series(raw, "part").withColumns({"change": change, "relative": relative})
     # Unchanged days are left out of the unit, or a rarely updated weight would have none.
     typical = F.median(F.nullifzero(F.abs("relative"))).over(Window.partitionBy("code"))
-    shock = F.coalesce(F.col("relative") * _NORMAL_MEDIAN / typical, F.lit(0.0))
+    shock = F.least(F.zeroifnull(F.abs("relative") * _NORMAL_MEDIAN / typical), F.lit(_MAX_SHOCK))
     day = F.struct("reference_date", "change", "shock")
     return (
-        filter_not_null(changes, "change")
-        .withColumn("shock", F.least(F.abs(shock), F.lit(_MAX_SHOCK)))
+        changes.withColumn("shock", F.when(F.col("change").isNotNull(), shock))
         .groupBy("code")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("shocks", F.col("days.shock"))
@@ -68,7 +67,7 @@ def fit(series: DataFrame, tolerance: float = 2e-4, max_steps: int = 50) -> Phas
 
 
 def label(series: DataFrame, model: PhaseModel) -> DataFrame:
-    """One row per security and day with a change: its more likely ``regime``, given all days."""
+    """One row per security and day, with the more likely ``regime`` given all its days."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and thinning or spreading them."""
+"""Finding the keys that hold too many rows for one task, and shrinking or spreading them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ MAX_PIECES = 16_384
 # A key of just the allowed size is sampled this often, which gives its size to about 5 percent.
 _SAMPLES_AT_LIMIT = 400
 
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     allowed = max_group_rows(rows.sparkSession)
     if estimated_bytes(rows) <= allowed * _STORED_BYTES_PER_ROW:
         return None
-    fingerprint = F.xxhash64(F.lit(0), *keys)
+    fingerprint = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
     fraction = min(_SAMPLES_AT_LIMIT / allowed, 1.0)
     largest = (
         rows.sample(fraction=fraction, seed=0)
-        .groupBy(fingerprint)
+        .groupBy(F.expr(fingerprint))
         .agg(F.ceil(F.count("*") / fraction).alias("size"))
         .where(F.col("size") > allowed)
         .orderBy(F.desc("size"))
@@ -59,23 +59,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     # A key that did not make the list is below the list's average, hence no larger than a piece.
     piece_rows = max(allowed, sum(size for _, size in largest) // MAX_PIECES)
-    oversized = [key for key, size in largest if size > piece_rows]
+    oversized = [f"{key}L" for key, size in largest if size > piece_rows]
     if not oversized:
         return None
-    return HotKeys(fingerprint.isin(oversized), piece_rows, largest[0]["size"])
+    # As SQL text, because ``isin`` would make a call to the JVM for each of thousands of values.
+    test = F.expr(f"{fingerprint} IN ({', '.join(oversized)})")
+    return HotKeys(test, piece_rows, largest[0]["size"])
 
 
-def reduce_within(
-    rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], hot: HotKeys | None
+def shrink_hot_keys(
+    rows: DataFrame, hot: HotKeys | None, shrink: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Run an aggregation that is finer than ``key``, and leave the result partitioned by ``key``.
-
-    Windows by that key then need no second shuffle. Hot keys are aggregated once before they are
-    gathered, so ``combine`` must accept its own output.
-    """
-    if hot:
-        rows = combine(rows.where(hot.test)).unionByName(rows.where(~hot.test))
-    return combine(rows.repartition(key))
+    """Pre-aggregate only the hot keys, so that one plain shuffle by key can gather every group."""
+    if hot is None:
+        return rows
+    return shrink(rows.where(hot.test)).unionByName(rows.where(~hot.test))
 
 
 def salt(rows: DataFrame, pieces: Column | int) -> Column:

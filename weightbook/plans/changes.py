@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.functions.statistics import six_decimals
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.operators.joins import join_per_key
 from weightbook.plans.ranges import refine_dates
@@ -19,7 +20,7 @@ from weightbook.plans.refine import (
     add_statistics,
     coded_rows,
 )
-from weightbook.plans.series import SERIES_DAY, reduce_to_days
+from weightbook.plans.series import SERIES_DAY, by_day, reduce_to_days
 from weightbook.plans.uploads import UploadMerge
 from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
@@ -37,7 +38,7 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
     both = present.union(changed.select("cod", "date", F.lit(0), F.lit(True)))
     rows = filter_not_null(both.toDF(*SERIES_DAY, "row_count", "changed"), "code")
     days = reduce_to_days(rows, {"row_count": F.sum, "changed": F.bool_or})
-    so_far = Window.partitionBy("code").orderBy("reference_date")
+    so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change_end = F.max(F.when(F.col("changed"), F.col("before") + F.col("row_count"))).over(so_far)
     return (
         days.withColumn("before", F.sum("row_count").over(so_far) - F.col("row_count"))
@@ -102,7 +103,7 @@ def change_set(merge: UploadMerge) -> DataFrame:
         .union(in_versions(merge.added, True))
     )
     nearby = materialize(_around_affected_days(rows, series_days(merge.merged, merge.changed)))
-    numbers = [F.round(name, 6) for name in ("part", *STATISTIC_COLUMNS)]
+    numbers = [six_decimals(F.col(name)) for name in ("part", *STATISTIC_COLUMNS)]
     distinct_rows = (
         add_statistics(nearby.withColumn("is_new", F.explode("is_new")), "is_new")
         .where("affected")
@@ -122,7 +123,8 @@ def change_set(merge: UploadMerge) -> DataFrame:
 
 def _around_affected_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows on the affected ``series_days`` and on those that lead into them, with the flag."""
-    from_here_on = Window.partitionBy("code").orderBy(F.desc("reference_date"))
+    newest_first = Window.partitionBy("code").orderBy(F.desc("reference_date"))
+    from_here_on = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_affected = F.min(F.when(F.col("affected"), F.col("before"))).over(from_here_on)
     needed = materialize(
         days.withColumn("rows_between", next_affected - F.col("before") - F.col("row_count"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.parsing import is_finite
+from weightbook.functions.statistics import six_decimals
 from weightbook.operators.cleaning import filter_computed, filter_not_null
 from weightbook.operators.components import connected_components
 from weightbook.operators.joins import join_lookup, join_per_key
@@ -31,10 +32,9 @@ def daily_changes(raw: DataFrame, *columns: str) -> DataFrame:
     """
     days = on_calendar(daily_series(raw, "part", *columns), trading_calendar(weighted_rows(raw)))
     consecutive = F.lag("day_no").over(by_day()) == F.col("day_no") - 1
-    difference = F.when(consecutive, F.col("part") - F.lag("part").over(by_day()))
-    return filter_not_null(days.withColumn("change", difference), "change").select(
-        "reference_date", "code", *columns, "part", F.round("change", 6).alias("change")
-    )
+    change = F.when(consecutive, six_decimals(F.col("part") - F.lag("part").over(by_day())))
+    changes = days.select("reference_date", "code", *columns, "part", change.alias("change"))
+    return filter_not_null(changes, "change")
 
 
 def top_movers(raw: DataFrame, count: int = 10) -> DataFrame:

@@ -162,12 +162,13 @@ def resent_files(raw: DataFrame) -> DataFrame:
     """The files that list the same securities on the same date as an earlier file, the original.
 
     A new key replaces nothing, so both files' rows crowd the frames. ``revised`` tells whether the
-    weights differ. Files are compared by 128-bit sums of row hashes, not pair by pair.
+    weights differ. Files are compared by hashes that ignore row order, not pair by pair.
     """
 
     def fingerprint(*columns: str) -> Column:
-        halves = (F.xxhash64(F.lit(half), *columns).cast("decimal(19)") for half in (0, 1))
-        return F.struct(*map(F.sum, halves)).cast("struct<high: decimal(38), low: decimal(38)>")
+        hashed = F.xxhash64(*columns)
+        # Equal rows cancel out in the xor but not in the sum.
+        return F.array(F.count("*"), F.bit_xor(hashed), F.try_sum(F.shiftright(hashed, 32)))
 
     files = materialize(
         filter_not_null(standardize(raw), *SERIES_DAY)

@@ -4,6 +4,7 @@ The ten dates before a range fill the first frames of most securities. Older his
 however far back, only for the few that are new or have paused.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,8 @@ from weightbook.plans.refine import (
 )
 from weightbook.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _USUAL_LEAD_IN_DATES = 10
 # Beyond this many ranges, neighbours are joined. That reads more but keeps the filters short.
 _MAX_RANGES = 16
@@ -46,6 +49,7 @@ def refine_dates(raw: DataFrame, wanted: Column, initial_date: Column | None = N
         initial_date = earliest_date(raw)
     dates = standardize(raw).select("reference_date").distinct().dropna()
     ranges = covering_ranges(dict(dates.select("reference_date", wanted).collect()))
+    log.info("Refining %s", ranges or "no dates")
     rows = coded_rows(declared_columns(raw))
     feeding = _rows_feeding(rows, ranges) if ranges else rows.where(F.lit(False))
     framed = add_statistics(feeding).where(wanted)

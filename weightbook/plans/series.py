@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.parsing import is_percentage, parse_quantity
 from weightbook.operators.cleaning import filter_computed, filter_not_null
-from weightbook.operators.skew import find_hot_keys, reduce_within
+from weightbook.operators.skew import find_hot_keys, shrink_hot_keys
 from weightbook.operators.smoothing import exponential_smoothing
 from weightbook.plans.refine import coded_rows, on_valid_days
 
@@ -52,7 +52,8 @@ def reduce_to_days(
         return some.groupBy(*SERIES_DAY).agg(*reduced)
 
     hot = find_hot_keys(rows if unparsed is None else unparsed, ["code"])
-    return reduce_within(rows.select(*SERIES_DAY, *aggregates), "code", combine, hot)
+    bounded = shrink_hot_keys(rows.select(*SERIES_DAY, *aggregates), hot, combine)
+    return combine(bounded.repartition("code"))
 
 
 def daily_row_counts(raw: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.functions.parsing import is_finite, is_percentage, parse_day
+from weightbook.functions.statistics import six_decimals
 from weightbook.operators import quantiles
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.operators.joins import join_per_key
 from weightbook.operators.long_frames import long_frame_statistics
 from weightbook.operators.ranking import last_rows, top_rows
 from weightbook.operators.rolling import ORDINAL, array_statistics
-from weightbook.operators.skew import max_group_rows
+from weightbook.operators.skew import find_hot_keys, max_group_rows, shrink_hot_keys
 from weightbook.plans.refine import (
     FRAME_ROWS,
     MAX,
@@ -29,6 +30,7 @@ from weightbook.plans.refine import (
     on_valid_days,
 )
 from weightbook.plans.series import SERIES_DAY, by_day, daily_series, dated_rows
+from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
 _PERIOD_TEMPLATE = "{}_part"
@@ -40,10 +42,13 @@ def _series_rows(raw: DataFrame) -> DataFrame:
     return coded_rows(raw).select("code", *SERIES_ORDER)
 
 
+def _series() -> WindowSpec:
+    return Window.partitionBy("code").orderBy(*SERIES_ORDER)
+
+
 def _frame_short_series(rows: DataFrame) -> DataFrame:
-    """The refined statistics for series that have already been cut down to a few rows."""
-    series = Window.partitionBy("code").orderBy(*SERIES_ORDER)
-    return add_statistics_over(rows.withColumn(ORDINAL, F.row_number().over(series)), series)
+    """The refined statistics for series that have already been cut down to a few rows a date."""
+    return add_statistics_over(rows.withColumn(ORDINAL, F.row_number().over(_series())), _series())
 
 
 def preview(raw: DataFrame, count: int = 5) -> DataFrame:
@@ -53,8 +58,9 @@ def preview(raw: DataFrame, count: int = 5) -> DataFrame:
     """
     rows = _series_rows(raw)
     dated = F.col("reference_date").isNotNull()
-    in_order = rows.where(dated).orderBy("reference_date", "code", *SERIES_ORDER)
-    first = materialize(in_order.limit(count))
+    dates = rows.where(dated).select("reference_date").distinct().orderBy("reference_date")
+    early = rows.where(in_partitions_of(dates.limit(count), "reference_date"))
+    first = materialize(early.orderBy("reference_date", "code", *SERIES_ORDER).limit(count))
     undated = rows.where(~dated).join(F.broadcast(first), "code", "left_semi")
     lead_in = last_rows(undated, ["code"], SERIES_ORDER, FRAME_ROWS - 1)
     framed = _frame_short_series(first.unionByName(lead_in)).where(dated)
@@ -97,7 +103,7 @@ def issuer_rolling_statistics(raw: DataFrame) -> DataFrame:
     issuer_days = (
         filter_not_null(daily_series(raw, "ticker", "part"), "ticker")
         .groupBy("ticker", "reference_date")
-        .agg(F.count("*").alias("code_count"), F.round(F.sum("part"), 6).alias("part"))
+        .agg(F.count("*").alias("code_count"), six_decimals(F.sum("part")).alias("part"))
     )
     return add_statistics_over(issuer_days, by_day("ticker"))
 
@@ -165,16 +171,23 @@ def band_breakouts(refined: DataFrame, width: float = 1.0) -> DataFrame:
     )
 
 
-def volatility_ranking(refined: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's most volatile securities, judged by their last row. Needs ``ORDINAL``.
+def volatility_ranking(raw: DataFrame, count: int = 10) -> DataFrame:
+    """Each day's most volatile securities, each by its last row of the day.
 
+    Such frames hold only rows among the last seven of a date, so a hot security needs no others.
     A frame with a weight outside 0 to 100 is a typing error, not volatility, and is left out.
     """
-    closing = last_rows(refined, ["code", "reference_date"], [ORDINAL], 1)
+    rows = _series_rows(raw)
+    rows = shrink_hot_keys(
+        rows,
+        find_hot_keys(rows, ["code"]),
+        lambda hot_rows: last_rows(hot_rows, SERIES_DAY, SERIES_ORDER, FRAME_ROWS),
+    )
+    is_last = ~F.lead("reference_date").over(_series()).eqNullSafe(F.col("reference_date"))
+    closing = _frame_short_series(rows.withColumn("is_last", is_last)).where("is_last")
     plausible = closing.where(
         F.col(STD).isNotNull() & is_percentage(F.col(MIN)) & is_percentage(F.col(MAX))
     )
-    ranked = top_rows(
-        on_valid_days(plausible), ["reference_date"], [F.round(STD, 6).desc(), "code"], count
-    )
+    most_volatile = [six_decimals(F.col(STD)).desc(), "code"]
+    ranked = top_rows(on_valid_days(plausible), ["reference_date"], most_volatile, count)
     return ranked.select("reference_date", "position", "code", "ticker", MEAN, STD)

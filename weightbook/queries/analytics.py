@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from weightbook import schemas
 from weightbook.functions.parsing import utc_literal
 from weightbook.models import clusters, forecast, regimes
-from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import market, series, windows
 from weightbook.plans.refine import refine
 from weightbook.queries.sandbox import Sandbox
@@ -57,7 +56,7 @@ def band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most volatile securities of each day."""
-    return windows.volatility_ranking(refine(read_raw(spark, data_dir), keep=[ORDINAL]))
+    return windows.volatility_ranking(read_raw(spark, data_dir))
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

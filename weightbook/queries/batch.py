@@ -116,11 +116,12 @@ def compact_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw uploads and count, per date, the rows and the files before and after."""
     compacted = uploads_folder(spark, Sandbox(spark).path("compacted"))
     compact(read_raw(spark, data_dir), compacted.root)
-    pieces = compacted.read_with_files().groupBy("date", "object_key", "_file").count()
+    stored = compacted.read().withColumn("file", F.input_file_name())
+    pieces = stored.groupBy("date", "object_key", "file").count()
     return pieces.groupBy("date").agg(
         F.sum("count").alias("row_count"),
         F.count_distinct("object_key").alias("source_files"),
-        F.count_distinct("_file").alias("output_files"),
+        F.count_distinct("file").alias("output_files"),
     )
 
 

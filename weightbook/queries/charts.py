@@ -24,6 +24,7 @@ from weightbook.sources.inputs import read_raw, read_table
 from weightbook.sources.tables import refined_folder
 from weightbook.workspace import materialize
 
+# The day on which the queries view the dashboard. The jobs and plans default to today.
 AS_OF = date(2024, 1, 31)
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT cod AS code, nullif(asset, '') AS ticker FROM raw_snapshots WHERE cod IS NOT NULL
+    SELECT DISTINCT cod AS code, nullif(asset, '') AS ticker
+    FROM raw_snapshots
+    WHERE cod IS NOT NULL
 ), reached AS (
     SELECT code, code AS relative FROM names
     UNION

@@ -103,6 +103,7 @@ class ExternalTable:
             )
             try:
                 self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {clauses}")
+                log.info("Registered %d partitions of %s", len(request), self.name)
             except CATALOG_ERRORS as error:
                 reason = str(error).strip().partition("\n")[0]
                 log.error("%s refused %d partitions: %s", self.name, len(request), reason)
@@ -114,6 +115,7 @@ class ExternalTable:
         for request in self._requests(entries):
             specs = ", ".join(map(self._spec, request))
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {specs}")
+            log.info("Dropped %d partitions of %s", len(request), self.name)
 
     def recover_partitions(self, *, drop_missing: bool = False) -> None:
         """Have Spark list the root in parallel and register the folders it finds, in bulk."""

@@ -32,7 +32,7 @@ _NAMES_TO_CHECK = 100
 _LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders in one task per core. A task per folder costs more to start than to run."""
     tasks = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
@@ -72,7 +72,7 @@ class PartitionedFolder:
         """All rows, each with the object key of its file in ``_file``."""
         if not self.exists():
             return local_frame(self.spark, [], self.schema).withColumn("_file", F.lit(""))
-        with preferring(self.spark, listing_settings(self.spark)):
+        with preferring(self.spark, _listing_settings(self.spark)):
             stored = self.spark.read.schema(self.schema).parquet(self.root)
         rows = stored.select(*self.schema.names, self.object_key().alias("_file"))
         return self._without_retired(rows, "_file")
@@ -81,7 +81,7 @@ class PartitionedFolder:
         """Key, size and time of every visible, non-empty file below the root."""
         if not self.exists():
             return local_frame(self.spark, [], _LISTING)
-        with preferring(self.spark, listing_settings(self.spark)):
+        with preferring(self.spark, _listing_settings(self.spark)):
             found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
         files = found.select(
             self.object_key().alias("object_key"),
@@ -103,12 +103,15 @@ class PartitionedFolder:
         self._refuse_foreign_root()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace_unless_empty(self, rows: DataFrame) -> bool:
-        """Like ``replace``, but keep the old content if there are no rows or a key is missing."""
+    def replace_unless_empty(self, rows: DataFrame, probe: DataFrame | None = None) -> bool:
+        """Like ``replace``, but keep the old content if there are no rows or a key is missing.
+
+        A ``probe`` is empty exactly when the rows are, and saves computing them twice.
+        """
         if missing := [key for key in self.keys if key not in rows.columns]:
             log.warning("Not writing %s: the rows lack %s", self.root, ", ".join(missing))
             return False
-        if rows.isEmpty():
+        if (rows if probe is None else probe).isEmpty():
             log.warning("Not writing %s: there are no rows", self.root)
             return False
         self.replace(rows)

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weightbook import schemas
 from weightbook.functions.paths import RAW_DATE
 from weightbook.jobs.extract import extract
 from weightbook.jobs.incremental import update_refined
 from weightbook.jobs.load import reload
+from weightbook.jobs.refresh import refresh
 from weightbook.jobs.transform import transform
 from weightbook.operators.cleaning import filter_not_null
 from weightbook.sources.catalog import ExternalTable
 from weightbook.streaming.sinks import start
-from weightbook.streaming.sources import watch_uploads
+from weightbook.streaming.sources import watch_table, watch_uploads
 
 # A batch with more than this share of all rows is a catch-up. It reaches nearly every partition,
 # so working out which ones would cost more than rewriting the rest.
@@ -42,3 +44,18 @@ def refresh_on_arrival(
     writer = watch_uploads(raw.folder).select("cod", "date").writeStream
     on_batch = writer.foreachBatch(lambda arrived, _: absorb_arrivals(raw, refined, arrived))
     return start(on_batch, progress, interval)
+
+
+def refresh_on_notification(
+    raw: ExternalTable,
+    refined: ExternalTable,
+    notifications: str,
+    progress: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Run one full refresh per batch of storage notifications, whatever their bodies say.
+
+    Unlike watching the raw folder, this also takes in files that were overwritten in place.
+    """
+    writer = watch_table(raw.spark, notifications, schemas.NOTIFICATIONS).writeStream
+    return start(writer.foreachBatch(lambda *_: refresh(raw, refined)), progress, interval)
