@@ -1,10 +1,11 @@
 """Each command, from its arguments to the files and tables that it leaves."""
 
+import os
 from uuid import uuid4
 
 import pytest
 
-from tests.builders import history, raw_frame, refined_by_hand, weekdays
+from tests.builders import history, raw_frame, refined_by_hand, row, weekdays
 from tests.compare import assert_matches_sql, assert_same_rows
 from weightbook import schemas
 from weightbook.cli import main
@@ -14,14 +15,17 @@ from weightbook.streaming.summaries import DailyTotals
 
 DAYS = weekdays(3)
 ROWS = history(["PETR4", "007"], DAYS)
+MISFILED = row("PETR4", None, "99,0")
 REFINED = refined_by_hand(ROWS)
 
 
 @pytest.fixture(scope="module")
 def raw(spark, tmp_path_factory) -> str:
-    folder = raw_folder(spark, str(tmp_path_factory.mktemp("raw")))
-    folder.append(raw_frame(spark, ROWS).select(schemas.RAW.names))
-    return folder.root
+    """A raw root with a misfiled upload in it, given as a relative path with a space."""
+    root = tmp_path_factory.mktemp("raw uploads")
+    raw_folder(spark, str(root)).append(raw_frame(spark, ROWS).select(schemas.RAW.names))
+    raw_frame(spark, [MISFILED]).drop("date").write.parquet(str(root / "misc"))
+    return os.path.relpath(root)
 
 
 @pytest.fixture
@@ -86,11 +90,22 @@ def test_export(spark, raw, database, tmp_path):
     assert_same_rows(refined_folder(spark, str(tmp_path)).read(), expected)
 
 
-@pytest.mark.parametrize(("command", "output"), [("compact", ""), ("quarantine", "accepted")])
-def test_copies_of_the_raw_rows(spark, raw, tmp_path, command, output):
-    run(command, raw=raw, target=tmp_path / "copy")
-    copied = spark.read.schema(schemas.RAW).parquet(str(tmp_path / "copy" / output))
-    assert_same_rows(copied, [entry[:8] for entry in ROWS])
+def test_transform_files(spark, raw, tmp_path):
+    run("transform-files", source=raw, refined=tmp_path)
+    assert_same_rows(refined_folder(spark, str(tmp_path)).read(), REFINED)
+
+
+def test_compact(spark, raw, tmp_path):
+    run("compact", raw=raw, target=tmp_path / "copy")
+    copied = raw_folder(spark, str(tmp_path / "copy")).read()
+    assert_same_rows(copied, [entry[:8] for entry in (*ROWS, MISFILED)])
+
+
+def test_quarantine(spark, raw, tmp_path):
+    run("quarantine", raw=raw, target=tmp_path)
+    assert spark.read.parquet(str(tmp_path / "accepted")).count() == len(ROWS)
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert_same_rows(rejected.select("part", "reasons"), [(MISFILED.part, "no_date")])
 
 
 def test_follow(spark, raw, tmp_path):

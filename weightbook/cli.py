@@ -16,7 +16,7 @@ from weightbook.jobs.ingest import ingest
 from weightbook.jobs.load import load, reload, repair_partitions
 from weightbook.jobs.publish import export_watchlist, publish_dashboard
 from weightbook.jobs.refresh import refresh
-from weightbook.jobs.transform import transform_files
+from weightbook.jobs.transform import transform, transform_files
 from weightbook.jobs.versions import VersionedTable
 from weightbook.plans.dashboard import DEFAULT_WATCHLIST
 from weightbook.queries.registry import QUERIES
@@ -50,7 +50,7 @@ _OPTIONS = {
     "as-of": {"type": date.fromisoformat, "help": "the charts show the day before; default today"},
     "rows-per-file": {"type": int, "default": DEFAULT_ROWS_PER_FILE},
     "summary": {"choices": [*_UPLOAD_SUMMARIES, *_NOTIFICATION_SUMMARIES]},
-    "source": {"help": "the raw root, or for requests and bursts the notifications' folder"},
+    "source": {"help": "input location"},
     "notifications": {"help": "folder in which storage notifications arrive as Parquet"},
     "progress": {"help": "folder in which the stream records what it has read"},
     "interval": {"help": "keep polling, such as '1 minute'; default is to stop when caught up"},
@@ -129,10 +129,17 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     extract(table, _listing(table, args))
 
 
-@_command("transform", "raw", "refined", optional=("layout",))
+@_command("transform", "raw", "refined", optional=(*_RAW_TABLE, "layout"))
 def _transform(spark: SparkSession, args: Namespace) -> None:
-    """Clean the raw rows, add the rolling statistics and rewrite the refined folder."""
-    transform_files(spark, args.raw, args.refined, _LAYOUTS[args.layout])
+    """Clean the raw table's rows, add the rolling statistics and rewrite the refined folder."""
+    folder = refined_folder(spark, args.refined, _LAYOUTS[args.layout])
+    transform(_registered_rows(spark, args), folder)
+
+
+@_command("transform-files", "source", "refined", optional=("layout",))
+def _transform_files(spark: SparkSession, args: Namespace) -> None:
+    """Transform any Parquet rows with the raw columns, whatever their dates, without a catalog."""
+    transform_files(spark, args.source, args.refined, _LAYOUTS[args.layout])
 
 
 @_command("load", "refined", optional=(*_REFINED_TABLE, "inventory", "partition-list"))
@@ -226,7 +233,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("follow", "summary", "source", "target", "progress", optional=("interval",))
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a summary of the raw uploads, or of their notifications, up to date."""
+    """Keep a summary of a raw root up to date; requests and bursts read notifications instead."""
     if args.summary in _UPLOAD_SUMMARIES:
         job = _UPLOAD_SUMMARIES[args.summary](spark, args.target)
         stream = watch_uploads(raw_folder(spark, args.source))

@@ -24,11 +24,6 @@ def ingest(raw: PartitionedFolder, batch: DataFrame, refined: ExternalTable | No
         if refined:
             merge = merge.materialized()
             update_refined(refined, merge.merged, merge.changed)
-        surviving = merge.kept.unionByName(merge.added)
-        emptied = materialize(_dates(merge.replaced).subtract(_dates(surviving)))
-        raw.rewrite_partitions(surviving)
+        emptied = materialize(merge.emptied_dates)
+        raw.rewrite_partitions(merge.surviving)
         raw.retire_partitions(emptied)
-
-
-def _dates(rows: DataFrame) -> DataFrame:
-    return rows.select("date").distinct()

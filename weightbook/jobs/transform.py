@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weightbook import schemas
 from weightbook.operators.cleaning import require_columns
 from weightbook.plans.refine import REQUIRED_COLUMNS, profile, refine
-from weightbook.sources.folders import PartitionedFolder
+from weightbook.sources.folders import PartitionedFolder, read_partitioned
 from weightbook.sources.tables import refined_folder
 from weightbook.workspace import scope
 
@@ -33,6 +33,6 @@ def transform_files(
 ) -> bool:
     """``transform`` from one location to another, without a catalog."""
     # The declared schema would quietly fill a missing column with nulls, so ask the files first.
-    require_columns(spark.read.parquet(source), REQUIRED_COLUMNS)
-    raw = spark.read.schema(schemas.RAW).parquet(source)
+    require_columns(read_partitioned(spark, source), REQUIRED_COLUMNS)
+    raw = read_partitioned(spark, source, schemas.RAW)
     return transform(raw, refined_folder(spark, target, layout))

@@ -21,7 +21,7 @@ from weightbook.plans.refine import (
     coded_rows,
 )
 from weightbook.plans.series import SERIES_DAY, by_day, reduce_to_days
-from weightbook.plans.uploads import UploadMerge
+from weightbook.plans.uploads import ADDED, FATE, REPLACED, UploadMerge
 from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
@@ -93,19 +93,17 @@ def change_set(merge: UploadMerge) -> DataFrame:
 
     Only the affected days are refined, in both versions at once. ``initial_date`` is not compared.
     """
-
-    def in_versions(rows: DataFrame, *is_new: bool) -> DataFrame:
-        return coded_rows(rows.select(*ESSENTIAL_COLUMNS, F.lit(list(is_new)).alias("is_new")))
-
-    rows = (
-        in_versions(merge.unchanged, False, True)
-        .union(in_versions(merge.replaced, False))
-        .union(in_versions(merge.added, True))
-    )
+    both = merge.touched.unionByName(merge.untouched, allowMissingColumns=True)
+    rows = coded_rows(both.select(*ESSENTIAL_COLUMNS, FATE))
     nearby = materialize(_around_affected_days(rows, series_days(merge.merged, merge.changed)))
+    versions = (
+        F.when(F.col(FATE) == ADDED, F.lit([True]))
+        .when(F.col(FATE) == REPLACED, F.lit([False]))
+        .otherwise(F.lit([False, True]))
+    )
     numbers = [six_decimals(F.col(name)) for name in ("part", *STATISTIC_COLUMNS)]
     distinct_rows = (
-        add_statistics(nearby.withColumn("is_new", F.explode("is_new")), "is_new")
+        add_statistics(nearby.withColumn("is_new", F.explode(versions)), "is_new")
         .where("affected")
         .groupBy(*SERIES_DAY, "ticker", "type", "theoricalQty", *numbers)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))

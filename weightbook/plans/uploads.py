@@ -9,45 +9,41 @@ from weightbook.operators.joins import join_per_key
 from weightbook.sources.folders import in_partitions_of
 from weightbook.workspace import materialize
 
-_RESENT = "_resent"
+# What a merge does to a row.
+FATE = "fate"
+KEPT, REPLACED, ADDED = "kept", "replaced", "added"
 
 
 @dataclass(frozen=True)
 class UploadMerge:
-    """The raw rows and a batch, sorted by what the merge does to them.
+    """The raw rows and a batch, split by whether the batch touches their date.
 
-    ``untouched`` are the rows of dates that the batch leaves alone, ``touched`` the old rows of
-    the other dates, and ``added`` is what counts of the batch.
+    ``touched`` has the old and the new rows of those dates, each with its ``FATE``.
     """
 
     untouched: DataFrame
     touched: DataFrame
-    added: DataFrame
-
-    @property
-    def kept(self) -> DataFrame:
-        """The old rows of the touched dates that stay."""
-        return self.touched.where(F.col(_RESENT).isNull()).drop(_RESENT)
-
-    @property
-    def replaced(self) -> DataFrame:
-        """The old rows of the files that were sent again."""
-        return self.touched.where(_RESENT).drop(_RESENT)
-
-    @property
-    def unchanged(self) -> DataFrame:
-        """The rows that are there both before and after."""
-        return self.untouched.unionByName(self.kept)
 
     @property
     def changed(self) -> DataFrame:
         """The rows that come or go."""
-        return self.replaced.unionByName(self.added)
+        return self.touched.where(F.col(FATE) != KEPT).drop(FATE)
+
+    @property
+    def surviving(self) -> DataFrame:
+        """The rows of the touched dates after the merge."""
+        return self.touched.where(F.col(FATE) != REPLACED).drop(FATE)
 
     @property
     def merged(self) -> DataFrame:
         """All rows after the merge."""
-        return self.unchanged.unionByName(self.added)
+        return self.untouched.unionByName(self.surviving)
+
+    @property
+    def emptied_dates(self) -> DataFrame:
+        """The dates that lose all their rows."""
+        dates = self.touched.groupBy("date").agg(F.every(F.col(FATE) == REPLACED).alias("emptied"))
+        return dates.where("emptied").select("date")
 
     def materialized(self) -> "UploadMerge":
         """The same merge with its join done and stored, for jobs that read it several times."""
@@ -69,6 +65,7 @@ def merge_uploads(raw: DataFrame, batch: DataFrame) -> UploadMerge:
     keys = added.select("object_key").distinct()
     old_files = raw.select("object_key", "date").distinct().join(keys, "object_key", "left_semi")
     is_touched = in_partitions_of(old_files.select("date").union(added.select("date")), "date")
-    resent = keys.withColumn(_RESENT, F.lit(True))
-    touched = join_per_key(raw.where(is_touched), resent, ["object_key"], "left")
-    return UploadMerge(raw.where(~is_touched), touched, added)
+    resent = keys.withColumn(FATE, F.lit(REPLACED))
+    old = join_per_key(raw.where(is_touched), resent, ["object_key"], "left").fillna({FATE: KEPT})
+    new = added.withColumn(FATE, F.lit(ADDED))
+    return UploadMerge(raw.where(~is_touched), old.unionByName(new))

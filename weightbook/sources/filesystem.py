@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, and without a trailing slash."""
+    storage, path = _resolve(spark, location)
+    return storage.makeQualified(path).toString().rstrip("/")
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of segments in the absolute path of a location."""
     storage, path = _resolve(spark, location)

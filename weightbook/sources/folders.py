@@ -38,6 +38,12 @@ def _listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
+def read_partitioned(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet by path. As in a catalog table, folders beside the partitions do not count."""
+    with preferring(spark, _listing_settings(spark)):
+        return spark.read.load(root, "parquet", schema, ignoreInvalidPartitionPaths=True)
+
+
 def in_partitions_of(rows: DataFrame, key: str) -> Column:
     """A filter for the partitions that the rows fall into, the null one included.
 
@@ -58,7 +64,8 @@ class PartitionedFolder:
     keys: Sequence[str]
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "root", self.root.rstrip("/"))
+        # The catalog would look for a relative root in its warehouse folder.
+        object.__setattr__(self, "root", filesystem.absolute(self.spark, self.root))
 
     def exists(self) -> bool:
         """Whether anything has been written yet. A missing folder reads as empty."""
@@ -72,8 +79,7 @@ class PartitionedFolder:
         """All rows, each with the object key of its file in ``_file``."""
         if not self.exists():
             return local_frame(self.spark, [], self.schema).withColumn("_file", F.lit(""))
-        with preferring(self.spark, _listing_settings(self.spark)):
-            stored = self.spark.read.schema(self.schema).parquet(self.root)
+        stored = read_partitioned(self.spark, self.root, self.schema)
         rows = stored.select(*self.schema.names, self.object_key().alias("_file"))
         return self._without_retired(rows, "_file")
 
