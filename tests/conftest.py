@@ -8,6 +8,19 @@ from tests.builders import AS_IF_LARGE
 from weightbook.queries.sandbox import Sandbox
 from weightbook.session import build_session, preferring
 
+# The tests run thousands of jobs on a few rows each, so only the fixed cost of a job counts.
+_FOR_TINY_JOBS = {
+    "spark.default.parallelism": "2",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+        "-XX:+UseParallelGC -Xms2g"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,13 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, so save on tasks, checksum files and the optimizing compiler.
-        "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.default.parallelism": "2",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | _FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,7 +11,10 @@ from tests.builders import data_files, history, raw_frame, refined_by_hand, row,
 from tests.compare import assert_matches_sql, assert_same_rows
 from weightbook import schemas
 from weightbook.jobs.housekeeping import compact, quarantine
+from weightbook.jobs.load import reload
 from weightbook.jobs.publish import export_watchlist, publish_dashboard
+from weightbook.jobs.transform import transform
+from weightbook.plans.dashboard import REFINED_WITH_ORDINAL
 from weightbook.queries import batch, charts, steps
 from weightbook.sources.inputs import read_table
 from weightbook.sources.tables import refined_folder, uploads_folder
@@ -71,10 +74,12 @@ def test_export_replaces_earlier_codes_but_not_with_nothing(spark, sandbox):
 
 
 def test_published_datasets_hold_the_rows_of_their_queries(spark, sandbox, data_dir):
-    table = charts._stored_refined_table(spark, data_dir, sandbox).qualified_name
+    table = sandbox.refined_table(schema=REFINED_WITH_ORDINAL)
+    transform(raw_frame(spark, ROWS), table.folder)
+    reload(table)
     watchlist, target = read_table(spark, data_dir, "watchlist"), sandbox.path("charts")
-    publish_dashboard(spark, table, target, ["FLAT3"], date(2024, 1, 3))
-    datasets = publish_dashboard(spark, table, target, watchlist, charts.AS_OF)
+    publish_dashboard(spark, table.qualified_name, target, ["FLAT3"], date(2024, 1, 3))
+    datasets = publish_dashboard(spark, table.qualified_name, target, watchlist, charts.AS_OF)
     assert len(datasets) == 6
     for name in datasets:
         assert_matches_sql(spark.read.parquet(f"{target}/{name}"), name, data_dir)
@@ -90,3 +95,9 @@ def test_charts_are_empty_after_a_day_without_data(spark, data_dir):
     monday = date(2024, 1, 29)
     assert charts.previous_day_distribution(spark, data_dir, monday).isEmpty()
     assert charts.mean_vs_volatility(spark, data_dir, monday).isEmpty()
+
+
+def test_selecting_a_ticker_gives_its_rows_of_all_mean_lines(spark, data_dir):
+    own = charts.ticker_mean_series(spark, data_dir).where("ticker = 'ALFA'").collect()
+    assert {point.code for point in own} == {"AAA3", "AAA4"}
+    assert_same_rows(charts.ticker_mean_series(spark, data_dir, "ALFA"), own)

@@ -24,6 +24,7 @@ from weightbook.operators.slicing import BORROWED, SLICE, slice_groups
 from weightbook.operators.smoothing import exponential_smoothing
 from weightbook.session import preferring
 from weightbook.sources.inputs import local_frame
+from weightbook.workspace import materialize
 
 SCHEMA = "key string, step int, value double"
 ORDER = ["step", "value"]
@@ -107,6 +108,13 @@ def test_long_frames_are_exact_across_slices_and_batches(spark, as_if_large):
         assert_same_rows(result, expected)
 
 
+def test_long_frames_recover_after_values_that_are_not_finite(spark):
+    rows = [("a", step, value) for step, value in enumerate([np.nan, np.inf, -np.inf, 1.0, 3.0])]
+    frame = local_frame(spark, rows, SCHEMA)
+    result = long_frame_statistics(frame, ["key"], ORDER, "value", {2: "{}"}, "place")
+    assert_same_rows(result.where("step = 4"), [(*rows[-1], 5, *five_statistics([1.0, 3.0]))])
+
+
 @pytest.mark.parametrize("order", ["id", "constant"])
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, order):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
@@ -119,6 +127,11 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, order):
     assert sum(borrowed for *_, borrowed in sizes) < 5000
 
 
+def test_copies_are_hot_however_small_their_file(spark):
+    copies = materialize(spark.range(1_000_000).select(F.lit("same").alias("key")))
+    assert find_hot_keys(copies, ["key"]).largest_rows == pytest.approx(1_000_000, rel=0.1)
+
+
 def test_even_keys_are_not_hot(spark):
     with preferring(spark, {GROUP_ROWS_SETTING: "5000"}):
         assert not find_hot_keys(spark.range(300_000).selectExpr("id % 100 AS key"), ["key"])

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.skew import estimated_bytes, find_hot_keys, salt
+from weightbook.operators.skew import find_hot_keys, salt
 
 MAX_BROADCAST_ROWS = 1_000_000
 LOOKUP_SALTS = 64
@@ -51,5 +51,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
+    """By the optimizer's estimate, which runs no job and assumes that filters remove nothing."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()

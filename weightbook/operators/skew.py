@@ -16,8 +16,6 @@ MAX_PIECES = 16_384
 # A key of just the allowed size is sampled this often, which gives its size to about 5 percent.
 _SAMPLES_AT_LIMIT = 400
 
-_STORED_BYTES_PER_ROW = 8
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -33,20 +31,13 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It runs no job and assumes that filters remove nothing."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the rows per key from a sample of the key columns. No keys make one group.
 
-    An input that one task could take whole is not sampled. The estimate only steers how work is
-    spread; no result depends on it.
+    The estimate only steers how work is spread; no result depends on it. Small files are sampled
+    too, since millions of identical rows compress to almost nothing.
     """
     allowed = max_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= allowed * _STORED_BYTES_PER_ROW:
-        return None
     fingerprint = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
     fraction = min(_SAMPLES_AT_LIMIT / allowed, 1.0)
     largest = (

@@ -8,7 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from weightbook import schemas
 from weightbook.functions.parsing import day_before, is_finite
 from weightbook.functions.statistics import band_bounds
 from weightbook.operators import quantiles
@@ -24,6 +26,9 @@ Watchlist = DataFrame | Sequence[str]
 # The securities that the trend and band charts show unless they are given a list.
 DEFAULT_WATCHLIST = ("ITUB4", "BPAC11", "PETR4", "VALE3", "BBAS3")
 
+# A refined table stored with this schema gives the band charts a day's copies in series order.
+REFINED_WITH_ORDINAL = StructType([*schemas.REFINED, StructField(ORDINAL, LongType())])
+
 MAX_INLINE_CODES = 1_000
 
 _CHART_ORDER = ("reference_date", "ticker", "code")

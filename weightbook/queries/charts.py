@@ -1,12 +1,10 @@
 """The dashboard's datasets, computed from the raw snapshots."""
 
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from weightbook import schemas
 from weightbook.functions.parsing import day_before
@@ -19,7 +17,6 @@ from weightbook.plans import dashboard
 from weightbook.plans.ranges import refine_dates
 from weightbook.plans.refine import refine, standardize
 from weightbook.queries.sandbox import Sandbox
-from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.inputs import read_raw, read_table
 from weightbook.sources.tables import refined_folder
 from weightbook.workspace import materialize
@@ -97,22 +94,15 @@ def export_watchlist_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read()
 
 
-def _stored_refined_table(spark: SparkSession, data_dir: str, sandbox: Sandbox) -> ExternalTable:
-    """The refined table with ``ORDINAL``, which puts a day's repeated rows in series order."""
-    folder = refined_folder(spark, sandbox.path("refined"), schemas.BY_DATE)
-    with_ordinal = StructType([*schemas.REFINED, StructField(ORDINAL, LongType())])
-    table = sandbox.table("refined", replace(folder, schema=with_ordinal))
-    transform(read_raw(spark, data_dir), table.folder)
-    reload(table)
-    return table
-
-
 def publish_dashboard_datasets(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the refined table, publish all six chart datasets from it and count what each holds."""
     sandbox = Sandbox(spark)
-    table = _stored_refined_table(spark, data_dir, sandbox)
+    table = sandbox.refined_table(schema=dashboard.REFINED_WITH_ORDINAL)
+    transform(read_raw(spark, data_dir), table.folder)
+    reload(table)
+
     watchlist, target = read_table(spark, data_dir, "watchlist"), sandbox.path("charts")
     datasets = publish_dashboard(spark, table.qualified_name, target, watchlist, as_of)
     summaries = (

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from weightbook import schemas
 from weightbook.sources.catalog import ExternalTable, ensure_database
@@ -32,6 +33,9 @@ class Sandbox:
         """The raw table."""
         return self.table("raw", raw_folder(self._spark, self.path("raw")))
 
-    def refined_table(self, layout: tuple[str, ...] = schemas.BY_DATE) -> ExternalTable:
+    def refined_table(
+        self, layout: tuple[str, ...] = schemas.BY_DATE, schema: StructType = schemas.REFINED
+    ) -> ExternalTable:
         """The refined table, by default in the layout for large runs."""
-        return self.table("refined", refined_folder(self._spark, self.path("refined"), layout))
+        folder = refined_folder(self._spark, self.path("refined"), layout, schema)
+        return self.table("refined", folder)

@@ -12,6 +12,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One partial refresh compiles more than the 100 classes that Spark keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _DEFAULTS = {

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from weightbook import schemas
 from weightbook.functions.parsing import as_utc
@@ -23,12 +24,15 @@ def uploads_folder(spark: SparkSession, root: str) -> PartitionedFolder:
 
 
 def refined_folder(
-    spark: SparkSession, root: str, layout: Sequence[str] = schemas.BY_CODE_AND_DATE
+    spark: SparkSession,
+    root: str,
+    layout: Sequence[str] = schemas.BY_CODE_AND_DATE,
+    schema: StructType = schemas.REFINED,
 ) -> PartitionedFolder:
     """The refined rows in one of the two layouts."""
     if tuple(layout) not in (schemas.BY_CODE_AND_DATE, schemas.BY_DATE):
         raise ValueError(f"The refined table cannot be partitioned by {tuple(layout)}")
-    return PartitionedFolder(spark, root, schemas.REFINED, tuple(layout))
+    return PartitionedFolder(spark, root, schema, tuple(layout))
 
 
 def restore_empty_keys(refined: DataFrame) -> DataFrame:

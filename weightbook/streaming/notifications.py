@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weightbook import schemas
 from weightbook.operators.running import running_totals
-from weightbook.streaming.sinks import UpsertTable, newest_wins, start
+from weightbook.streaming.sinks import StreamedSummary, UpsertTable, start
 
 
 class RunRequests:
@@ -29,46 +29,43 @@ class RunRequests:
         return self._spark.read.schema(schemas.NOTIFICATIONS).parquet(self._root)
 
 
-class ArrivalBursts:
+class ArrivalBursts(StreamedSummary):
     """Runs of deliveries with no pause above ``gap_seconds``, each worth a single refresh.
 
-    A late delivery can join two bursts, so no burst is ever final. The stream keeps only the
+    A late delivery can join two bursts, so no burst is ever final. The table keeps only the
     first time, last time and count of each slot of ``gap_seconds``, which lies within one burst.
-    Its state therefore grows with the clock and not with the traffic.
+    It therefore grows with the clock and not with the traffic.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 300) -> None:
         self._gap_seconds = gap_seconds
-        self._slots = UpsertTable(
+        self._table = UpsertTable(
             spark,
             root,
             "slot timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz, deliveries long",
             shard=F.trunc(F.col("slot").cast("date"), "month"),
         )
 
-    def follow(
-        self, stream: DataFrame, progress: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Keep the slots up to date with a stream of notifications."""
-        slots = (
-            stream.groupBy(F.window("received_at", f"{self._gap_seconds} seconds"))
-            .agg(
-                F.min("received_at").alias("started_at"),
-                F.max("received_at").alias("ended_at"),
-                F.count("*").alias("deliveries"),
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("slot").agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("deliveries").alias("deliveries"),
             )
-            .withColumn("slot", F.col("window.start"))
-            .drop("window")
-        )
-        writer = slots.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._slots.upsert(changed, batch_id, newest_wins("slot"))
+
+        deliveries = batch.select(
+            F.window("received_at", f"{self._gap_seconds} seconds")["start"].alias("slot"),
+            F.col("received_at").alias("started_at"),
+            F.col("received_at").alias("ended_at"),
+            F.lit(1).alias("deliveries"),
         )
-        return start(writer, progress, interval)
+        self._table.upsert(add_up(deliveries), batch_id, add_up)
 
     def read(self) -> DataFrame:
         """The bursts so far: a slot continues one only from the slot just before it."""
         gap = F.make_dt_interval(secs=F.lit(self._gap_seconds))
-        slots = self._slots.read()
+        slots = super().read()
         before = slots.select(
             (F.col("slot") + gap).alias("slot"), (F.col("ended_at") + gap).alias("open_until")
         )

@@ -1,5 +1,6 @@
 """Starting a stream, and a Parquet table that takes each of its batches exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -78,6 +79,26 @@ class UpsertTable:
                 folder.replace_partitions(merged.select(*folder.schema.names))
 
 
+class StreamedSummary(ABC):
+    """A stored result that ends the same however the rows are batched, ordered or replayed."""
+
+    _table: UpsertTable
+
+    @abstractmethod
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch."""
+
+    def follow(
+        self, stream: DataFrame, progress: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Absorb every batch of a stream."""
+        return start(stream.writeStream.foreachBatch(self.absorb), progress, interval)
+
+    def read(self) -> DataFrame:
+        """The result for all rows absorbed so far."""
+        return self._table.read()
+
+
 def _last_batches(rows: DataFrame) -> dict[str, int]:
     """The shards that the rows fall into, each with the batch that wrote it."""
     return dict(rows.groupBy(_SHARD).max(_BATCH).collect())

@@ -4,11 +4,8 @@ No row is too late, so there is no watermark to expire state by. The state lives
 tables instead, where a batch reads only the partitions that it touches.
 """
 
-from abc import ABC, abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weightbook import schemas
@@ -24,27 +21,7 @@ from weightbook.plans.refine import (
 )
 from weightbook.plans.series import dated_rows
 from weightbook.sources.folders import PartitionedFolder, in_partitions_of
-from weightbook.streaming.sinks import UpsertTable, newest_wins, start
-
-
-class StreamedSummary(ABC):
-    """A stored result that ends the same however the rows are batched, ordered or replayed."""
-
-    _table: UpsertTable
-
-    @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of raw rows."""
-
-    def follow(
-        self, stream: DataFrame, progress: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Absorb every batch of a stream of raw rows."""
-        return start(stream.writeStream.foreachBatch(self.absorb), progress, interval)
-
-    def read(self) -> DataFrame:
-        """The result for all rows absorbed so far."""
-        return self._table.read()
+from weightbook.streaming.sinks import StreamedSummary, UpsertTable, newest_wins
 
 
 class UploadLedger(StreamedSummary):
