@@ -22,7 +22,7 @@ _SQL_FOLDER = files(__package__) / "sql"
 
 
 def has_sql(name: str) -> bool:
-    """False for the queries whose results are estimated, learned or depend on file sizes."""
+    """False where a result is estimated or learned, counts files, or has no fixed columns."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 
