@@ -26,16 +26,19 @@ def join_per_key(
     A table that is known to be small is broadcast. Otherwise the rows of hot keys are salted, and
     only those keys are repeated on the other side.
     """
-    columns, on = rows.columns, list(keys)
+    columns, on, piece = rows.columns, list(keys), _SALT
+    while piece in (name.lower() for name in (*columns, *per_key.columns)):
+        piece += "_"
     if _within_broadcast_threshold(per_key):
         per_key = F.broadcast(per_key)
     elif hot := find_hot_keys(rows, keys):
         pieces = F.when(hot.test, math.ceil(hot.largest_rows / hot.piece_rows)).otherwise(1)
-        rows = rows.withColumn(_SALT, salt(rows, pieces))
-        per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        on.append(_SALT)
-    joined = rows.join(per_key, on, how).drop(_SALT)
-    return joined.select(*columns, *(name for name in joined.columns if name not in columns))
+        rows = rows.withColumn(piece, salt(rows, pieces))
+        per_key = per_key.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        on.append(piece)
+    joined = rows.join(per_key, on, how).drop(piece)
+    added = (name for name in joined.columns if name not in columns)
+    return joined.select(*(f"`{name.replace('`', '``')}`" for name in (*columns, *added)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -69,4 +69,4 @@ def shrink_hot_keys(
 
 def salt(rows: DataFrame, pieces: Column | int) -> Column:
     """A number below ``pieces`` that spreads even identical rows, and is the same on a retry."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(pieces))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), rows["*"]), F.lit(pieces))
