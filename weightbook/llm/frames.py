@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from weightbook.workspace import materialize
 BROADCAST_ROWS_SETTING = "spark.weightbook.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
+KEY_TYPE = "struct<id: long, digest: long>"
+
 _LAST_ID = 2**63 - 1
+_ROWS_PER_BATCH = 4_096
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
@@ -46,6 +50,17 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Just the ``doc`` key and the ``text``, so that no other column gets in an operator's way."""
+    text = F.col(text_col).cast("string")
+    return docs.select(document_key(id_col, text_col).alias("doc"), text.alias("text"))
+
+
+def id_of(key: Column) -> Column:
+    """The id in a document key."""
+    return F.nullif(key["id"], F.lit(_LAST_ID))
+
+
 def uniform(*values: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) that looks random but depends only on the values and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
@@ -76,8 +91,30 @@ def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> Dat
     )
 
 
+def flat_map(
+    rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The tuples that ``produce`` makes of each batch, passed on a few thousand at a time."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(produce, batches)), schema)
+
+
+def map_partitions(
+    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Like ``flat_map``, for work that carries over from one batch to the next."""
+    result = StructType.fromDDL(schema)
+    fields = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in batched(produce(batches), _ROWS_PER_BATCH):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*made), fields)]
+            yield pa.record_batch(columns, schema=fields)
+
+    return rows.mapInArrow(run, result)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a stored table that has fixed-width columns and one row per key.
+    """Join with a stored table that has fixed-width columns and few rows per key.
 
     The table is counted, and broadcast if it is small. Otherwise hot keys are salted.
     """
@@ -111,6 +148,12 @@ def with_findings(
     return joined.withColumns(dict(outputs(F.col(entry)))).drop(on, entry)
 
 
+def without_documents(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in the stored, single-column table ``unwanted``."""
+    on = free_name(docs, "_key")
+    return look_up(docs.withColumn(on, key), unwanted.toDF(on), [on], "left_anti").drop(on)
+
+
 def collect_cells(cells: DataFrame, size: int, dtype: type) -> np.ndarray:
     """A table of fixed size from rows of distinct index and value; other cells are zero."""
     index, value = cells.toArrow().columns

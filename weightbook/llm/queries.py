@@ -3,10 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.llm import language, mixing, quality, tables
+from weightbook.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    tables,
+)
 from weightbook.llm.frames import look_up, store
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group at a similarity of 85 percent, and whether it is the one to keep."""
+    docs = tables.read(spark, data_dir, "documents")
+    grouped = near_duplicates.find_near_duplicates(docs, near_duplicates.Similarity(min_percent=85))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them; the rest are held out."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
@@ -44,3 +60,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_training_mix(tables.read(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that the corpus has already shown."""
+    cleaned = repeated_lines.remove_repeated_lines(tables.read(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return cleaned.select("doc_id", "text", n_removed, "longest_run")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and how much of the best one."""
+    docs, benchmark = (tables.read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "coverage", "n_items", "item_id")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur twice."""
+    docs = tables.read(spark, data_dir, "documents")
+    return repeated_passages.remove_repeated_passages(docs, min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

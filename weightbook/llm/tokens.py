@@ -164,3 +164,25 @@ def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
         combined *= ODD_MULTIPLIER
         combined += hashes[shift : shift + len(combined)]
     return scramble(combined[firsts]), firsts
+
+
+def rolling_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """The Karp-Rabin hash of every ``n`` consecutive values, at a cost independent of ``n``."""
+    count = len(values) - n + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    inverse = np.uint64(pow(int(ODD_MULTIPLIER), -1, 1 << 64))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(np.cumprod(np.full(len(values), ODD_MULTIPLIER)) * values, out=sums[1:])
+    return (sums[n:] - sums[:count]) * np.cumprod(np.full(count, inverse))
+
+
+def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Hashes as one list of signed longs between each two neighbouring bounds."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values.view(np.int64))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for hashes, several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
