@@ -66,6 +66,13 @@ def uniform(*values: Column | str, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows to train on, chosen and ordered by a hash of their content."""
+    draw = uniform(*rows.columns)
+    # The filter spares the final task the leading rows of every single partition.
+    return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size)
+
+
 def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> DataFrame:
     """Add the columns that ``kernel`` computes from a chunk of texts, one value for each text.
 
@@ -113,6 +120,11 @@ def map_partitions(
     return rows.mapInArrow(run, result)
 
 
+def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """A batch's rows as Python values."""
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a stored table that has fixed-width columns and few rows per key.
 

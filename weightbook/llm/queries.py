@@ -1,19 +1,46 @@
 """Each corpus operator over its whole table, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.llm import (
     decontamination,
+    html_extraction,
     language,
+    license_scan,
     mixing,
     near_duplicates,
     quality,
     repeated_lines,
     repeated_passages,
+    secret_scan,
     tables,
 )
 from weightbook.llm.frames import look_up, store
+from weightbook.llm.page_examples import label_page_examples
+from weightbook.llm.secret_examples import label_secret_examples
+from weightbook.llm.secret_patterns import PATTERNS
+
+# For DuckDB: the columns of ``source_mix`` that do not depend on the draws. The final words per
+# unit of weight are the greatest that any set of the first sources to fill up would leave.
+MIX_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')), 0) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - 2 * coalesce(sum(source_size) OVER filled, 0))
+           / (sum(weight) OVER () - coalesce(sum(weight) OVER filled, 0)) AS level
+    FROM sources
+    WINDOW filled AS (ORDER BY source_size / weight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT doc_id, size, source_size,
+       least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +77,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license notices, and the most restrictive license among them."""
+    scanned = license_scan.find_licenses(tables.read(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "category", "notices")
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """Sources weigh 5, 2, 1 in turn and share 150% of all words; none is used more than twice."""
     return mixing.plan_copies(docs, mixing.cycled_weights((5, 2, 1)), budget=1.5, max_repeats=2)
@@ -62,6 +95,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the pattern findings, and all spans."""
+    docs = tables.read(spark, data_dir, "documents")
+    tagger = secret_scan.fit_secret_tagger(label_secret_examples(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(spelled, ",")
+
+    return secret_scan.find_secrets(docs, tagger).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = tables.read(spark, data_dir, "pages")
+    extractor = html_extraction.fit_text_extractor(label_page_examples(pages))
+    extracted = html_extraction.extract_main_text(pages, extractor)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that the corpus has already shown."""
     cleaned = repeated_lines.remove_repeated_lines(tables.read(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ shards; they are joined afterwards.
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from weightbook.llm.frames import (
     look_up,
     map_partitions,
     store,
+    tuples,
     with_findings,
 )
 from weightbook.llm.interval_tree import RepeatFamily, maximal_repeats
@@ -121,8 +122,7 @@ def _scan(shards: Shards, min_bytes: int, report: _Report, schema: str) -> DataF
     """What ``report`` says about each variant, for each of the variant's places."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, shard in groupby(rows, itemgetter(0)):
+        for _, shard in groupby(chain.from_iterable(map(tuples, batches)), itemgetter(0)):
             copies = Counter()
             for _, variant, content, lead, n in shard:
                 copies[variant, content, lead] += n

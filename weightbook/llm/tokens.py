@@ -98,6 +98,11 @@ class Tokens:
         """Each token's first bytes, eight at most, as a number."""
         return self._read(self.starts, np.minimum(self.ends - self.starts, width))
 
+    def tails(self, width: int) -> np.ndarray:
+        """Each token's last bytes, eight at most, as a number."""
+        sizes = np.minimum(self.ends - self.starts, width)
+        return self._read(self.ends - sizes, sizes)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each token, read eight at a time."""
         sizes = self.ends - self.starts
