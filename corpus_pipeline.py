@@ -11,7 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.llm import decontamination, language, mixing, near_duplicates, repeated_lines, tables
+from weightbook.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    repeated_lines,
+    tables,
+)
 from weightbook.llm.frames import store
 from weightbook.llm.queries import plan_training_mix
 from weightbook.llm.tokens import WORD_PATTERN

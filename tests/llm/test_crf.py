@@ -9,7 +9,7 @@ from weightbook.llm.crf import ChainModel, Sample, negative_log_likelihood
 def path_scores(scores: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     paths = product(range(scores.shape[1]), repeat=len(scores))
     return {
-        path: sum(scores[i, y] + transitions[x, y] for i, (x, y) in enumerate(zip((-1, *path), path)))
+        path: sum(own[y] + transitions[x, y] for own, x, y in zip(scores, (-1, *path), path))
         for path in paths
     }
 

@@ -48,7 +48,8 @@ def test_hand_written_layouts(spark, extractor):
         f"<aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>",
         f'<div id="cookieBar">{OTHER}</div><div class="post-body">{BODY}<form><p>{OTHER}</p></form>'
         f'</div><div class="comment-text"><p>{OTHER}</p></div>',
-        f'<div class="x">{LINKS}</div><div class="y">{BODY}</div><div class="z">&copy; 2020 Us</div>',
+        f'<div class="x">{LINKS}</div><div class="y">{BODY}</div>'
+        '<div class="z">&copy; 2020 Us</div>',
         f'<form><div class="has-sidebar"><nav>{LINKS}</nav><article>{BODY}</article></div></form>',
         f"<table><tr><td>{LINKS}<td>{BODY}</table>",
     ]
@@ -56,9 +57,11 @@ def test_hand_written_layouts(spark, extractor):
 
 
 def test_held_out_layouts(spark, extractor):
-    made = [Layout(prose(i, 900).split(), random.Random(f"held out {i}")).compose() for i in range(300)]
+    layouts = (Layout(prose(i, 900).split(), random.Random(f"held out {i}")) for i in range(300))
+    made = [layout.compose() for layout in layouts]
     texts = extracted(spark, extractor, [markup for markup, _ in made])
-    assert sum(text == " ".join(blocks) for text, (_, blocks) in zip(texts, made)) >= 0.9 * len(made)
+    exact = sum(text == " ".join(blocks) for text, (_, blocks) in zip(texts, made))
+    assert exact >= 0.9 * len(made)
 
 
 def test_query_returns_the_articles(spark, sample_dir):

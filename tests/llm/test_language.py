@@ -34,7 +34,8 @@ def test_false_positives_of_a_crowded_filter_are_corrected(filters):
     text = pa.array([prose(0, 3_000)])
 
     def share(rate):
-        return LanguageFilters(["x"], noise, np.array([rate]), filters.letters).shares(text)[0].item()
+        crowded = LanguageFilters(["x"], noise, np.array([rate]), filters.letters)
+        return crowded.shares(text)[0].item()
 
     assert share(0) == pytest.approx(0.8**PROBES, abs=0.03)
     assert share(0.8**PROBES) < 0.05

@@ -31,14 +31,15 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
         10: prose(10, 40_000),
     }
     rows = [(i, text, "xx", "web", len(text or "")) for i, text in texts.items()]
-    rows += [rows[0], (11, prose(11, 90, "αβγδ"), None, "web", 0), (None, prose(12, 90), *[None] * 3)]
+    rows += [rows[0], (11, prose(11, 90, "αβγδ"), None, "web", 0)]
+    rows += [(None, prose(12, 90), None, None, None)]
     docs = with_clashes(local_frame(spark, rows, COLUMNS), "score", "row", "kept", "size")
     folder = corpus_folder(spark, tmp_path, docs)
 
     dropped, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, store(stage(spark, docs, folder))
-        ids = [Counter(row.doc_id for row in own.select("doc_id").collect()) for own in (before, docs)]
+        ids = [Counter(row.doc_id for row in own.collect()) for own in (before, docs)]
         dropped[name] = sorted((ids[0] - ids[1]).elements())
         assert docs.dtypes == columns and not ids[1] - ids[0]
     assert dropped == {

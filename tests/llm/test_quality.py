@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_bystanders_survive, documents, numbered, prose, with_clashes, words
+from tests.llm.corpus import (
+    assert_bystanders_survive,
+    documents,
+    numbered,
+    prose,
+    with_clashes,
+    words,
+)
 from weightbook.llm import queries, tables
 from weightbook.llm.quality import BUCKET_BITS, fit_log_ratios, score_quality
 
@@ -49,7 +56,8 @@ def test_verdicts_on_labels_that_the_model_has_not_seen(spark, sample_dir):
     docs, labels = (tables.read(spark, sample_dir, name) for name in ("documents", "labels"))
     seen = F.col("doc_id") % 3 > 0
     ratios = fit_log_ratios(docs, docs.join(labels.where(seen & (F.col("quality") == 1)), "doc_id"))
-    judged = score_quality(docs, ratios).join(labels.where(~seen | (F.col("quality") == 0)), "doc_id")
+    unseen = labels.where(~seen | (F.col("quality") == 0))
+    judged = score_quality(docs, ratios).join(unseen, "doc_id")
     rows = judged.where(~F.col("base_failed")).collect()
     assert {row.quality for row in rows} == {0, 1}
     assert np.mean([row.kept == row.quality for row in rows]) >= 0.95

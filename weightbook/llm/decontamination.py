@@ -136,12 +136,14 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame
         .groupBy("doc", "batch")
         .agg(F.collect_list(F.struct("item", "text", "needed")).alias("items"))
     )
-    suspects = look_up(texts, store(pairs.select("doc").distinct()), ["doc"]).dropDuplicates(["doc"])
+    suspects = look_up(texts, store(pairs.select("doc").distinct()), ["doc"])
+    suspects = suspects.dropDuplicates(["doc"])
     min_match = rule.min_match
 
     def tile(batch: pa.RecordBatch) -> Iterator[tuple]:
         for row in range(len(batch)):
-            doc, words = batch["doc"][row].as_py(), plain_words(batch["text"][row : row + 1]).hashes()
+            doc = batch["doc"][row].as_py()
+            words = plain_words(batch["text"][row : row + 1]).hashes()
             for item in batch["items"][row].as_py():
                 pattern = plain_words(pa.array([item["text"]])).hashes()
                 tiles = greedy_tiles(pattern, words, min_match)
@@ -164,7 +166,7 @@ def _items(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     length = rule.min_match
     items = keyed_texts(benchmark, "item_id", "text").withColumnRenamed("doc", "item").distinct()
     seeded = annotate(
-        items, "text", lambda texts: {"seeds": as_lists(*_seeds(texts, length))}, "seeds array<long>"
+        items, "text", lambda own: {"seeds": as_lists(*_seeds(own, length))}, "seeds array<long>"
     )
     n_words = F.size("seeds").cast("long") + length - 1
     needed = F.greatest(F.ceil(n_words * rule.min_percent / 100), F.lit(rule.min_words))

@@ -125,7 +125,9 @@ def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join with a stored table that has fixed-width columns and few rows per key.
 
     The table is counted, and broadcast if it is small. Otherwise hot keys are salted.

@@ -77,7 +77,8 @@ def fit_language_filters(
         F.col(text_col).cast("string").alias("text"),
         uniform(id_col, text_col).alias("draw"),
     ).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = by_size.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang_col} holds more than {MAX_LANGUAGES} languages")
     languages, letters = [name for name, _ in sizes], _letter_table()

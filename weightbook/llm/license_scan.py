@@ -79,7 +79,8 @@ def find_licenses(
 
         return {"notices": [notices(text) if own else [] for text, own in enumerate(matches)]}
 
-    levels = F.transform("notices", lambda own: F.array_position(F.lit(list(CATEGORIES)), own.category))
+    scale = F.lit(list(CATEGORIES))
+    levels = F.transform("notices", lambda notice: F.array_position(scale, notice.category))
     strictest = F.get("notices", (F.array_position(levels, F.array_max(levels)) - 1).cast("int"))
     return annotate(docs, text_col, scan, f"notices array<{_NOTICE}>").withColumns(
         {"license": strictest["license"], "category": strictest["category"]}
@@ -88,7 +89,8 @@ def find_licenses(
 
 def _compile(template: Template) -> _Wording:
     words, keys = (
-        plain_words(pa.array([text])).hashes().tolist() for text in (template.text, template.key_words)
+        plain_words(pa.array([text])).hashes().tolist()
+        for text in (template.text, template.key_words)
     )
     if not keys or not set(keys) <= set(words) or template.category not in CATEGORIES:
         raise ValueError(f"{template.license} needs a known category and key words from its text")

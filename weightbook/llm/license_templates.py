@@ -103,7 +103,8 @@ def standard_templates() -> list[Template]:
     for terms, category, spelled in _CREATIVE_COMMONS:
         identifier = f"CC-{terms}-4.0"
         named.append((identifier, category, f"cc {terms} 4", f"CC {terms} 4.0"))
-        named.append((identifier, category, f"commons {spelled} 4", f"Creative Commons {spelled} 4.0"))
+        long_name = f"Creative Commons {spelled} 4.0"
+        named.append((identifier, category, f"commons {spelled} 4", long_name))
     tagged = {identifier: category for identifier, category, _, _ in named}
     return [
         Template("MIT", "permissive", "sublicense", _MIT),
@@ -115,8 +116,8 @@ def standard_templates() -> list[Template]:
         Template("Unlicense", "public domain", "unencumbered", _UNLICENSE),
         Template("All-Rights-Reserved", "reserved", "reserved", "All rights reserved"),
         *(
-            Template(identifier, "copyleft", f"gnu {name} {version}", _GNU_HEADER.format(name, version))
-            for identifier, name, version in _GNU
+            Template(spdx, "copyleft", f"gnu {name} {version}", _GNU_HEADER.format(name, version))
+            for spdx, name, version in _GNU
         ),
         *(
             Template(identifier, category, key_words, f"{verb} under {name}")
@@ -124,7 +125,7 @@ def standard_templates() -> list[Template]:
             for verb in ("Licensed", "Released")
         ),
         *(
-            Template(identifier, category, f"spdx {identifier}", f"SPDX-License-Identifier: {identifier}")
-            for identifier, category in tagged.items()
+            Template(spdx, category, f"spdx {spdx}", f"SPDX-License-Identifier: {spdx}")
+            for spdx, category in tagged.items()
         ),
     ]

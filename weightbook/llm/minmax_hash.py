@@ -33,7 +33,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = tokenize(texts, lower=True)
     hashes = words.hashes()
     shingles, firsts = ngrams(hashes, words.bounds, width)
-    sets = [distinct(own) for own in np.split(shingles, np.searchsorted(firsts, words.bounds[1:-1]))]
+    per_text = np.split(shingles, np.searchsorted(firsts, words.bounds[1:-1]))
+    sets = [distinct(own) for own in per_text]
     for text in np.flatnonzero((words.counts > 0) & (words.counts < width)):
         own = hashes[words.bounds[text] : words.bounds[text + 1]]
         sets[text], _ = ngrams(own, np.array([0, len(own)]), len(own))

@@ -57,7 +57,7 @@ def plan_copies(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add each row's ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+    """Add each row's ``size`` in words and ``copies``, and its ``source_size`` and ``target``.
 
     The sources share ``budget`` times all words by weight. No target exceeds ``max_repeats`` times
     its source's size; the excess goes to the other sources. With rate = target / source_size, a

@@ -106,10 +106,12 @@ def _leaders(texts: DataFrame, rule: Similarity) -> DataFrame:
     nodes = store(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), F.count("*").alias("n"))
+        .agg(
+            F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), F.count("*").alias("n")
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    rooted = _with_roots(nodes.select("node", "fingerprint", "doc", "n"), _connect(nodes, texts, rule))
+    rooted = _with_roots(nodes.drop("buckets", "n_shingles"), _connect(nodes, texts, rule))
     groups = rooted.groupBy("root").agg(F.min("doc").alias("leader"), F.sum("n").alias("size"))
     grouped = look_up(rooted, store(groups.where(F.col("size") > 1)), ["root"])
     return (
@@ -124,7 +126,8 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     members = store(look_up(entries, store(buckets.where(F.col("n") > 1)), ["bucket"]))
-    wanted = nodes.select("doc", "node", "n_shingles").join(members.select("node").distinct(), "node")
+    wanted = nodes.join(members.select("node").distinct(), "node")
+    wanted = wanted.select("doc", "node", "n_shingles")
     candidates = store(look_up(texts, store(wanted), ["doc"]).drop("doc").dropDuplicates(["node"]))
 
     is_pivot = F.col("node") == F.col("pivot")

@@ -80,7 +80,7 @@ class Block:
 
 
 class Page(HTMLParser):
-    """The ``blocks`` and ``elements`` of a page, in order. Broken markup is read as far as it goes."""
+    """The ``blocks`` and ``elements`` of a page, in order. Broken markup is no error."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
@@ -157,7 +157,8 @@ def block_features(page: Page) -> list[list[str]]:
     story = range(0) if headline is None else _surroundings(blocks[headline].element)
     prose = Counter()
     for block, counts in zip(blocks, plain):
-        prose[block.element.parent or block.element] += counts * (len(block.text) - block.link_chars)
+        container = block.element.parent or block.element
+        prose[container] += counts * (len(block.text) - block.link_chars)
     densest = max(prose, key=prose.get, default=None)
 
     features = []

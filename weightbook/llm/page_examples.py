@@ -91,9 +91,11 @@ class Layout:
             if self._style == "tags" and chance.random() < 0.25:
                 parts = [f"<header>{parts[0]}<p>{self._text(2, 6)}</p></header>"]
         for _ in range(chance.choice([1, 1, 2, 3, 5, 8, 12])):
-            parts.append(chance.choice(_ARTICLE_BLOCKS).format(self._main(1, chance.choice([6, 90, 90]))))
+            markup = chance.choice(_ARTICLE_BLOCKS)
+            parts.append(markup.format(self._main(1, chance.choice([6, 90, 90]))))
             if chance.random() < 0.12:
-                parts.append(self._part(chance.choice(["advert", "sidebar", "form", "notice"]), True))
+                intrusion = chance.choice(["advert", "sidebar", "form", "notice"])
+                parts.append(self._part(intrusion, True))
         if chance.random() < 0.3:
             parts.append(self._part(chance.choice(["footer", "comments", "menu"]), True))
         if self._style != "bare" and chance.random() < 0.1:
@@ -106,16 +108,19 @@ class Layout:
     def _part(self, role: str, in_article: bool) -> str:
         chance, text = self._chance, self._text
         repeats = range(chance.randint(1, 5))
-        links = "<ul>" + "".join(f'<li><a href="/">{text(1, 4)}</a></li>' for _ in repeats) + "</ul>"
+        items = "".join(f'<li><a href="/">{text(1, 4)}</a></li>' for _ in repeats)
+        links = f"<ul>{items}</ul>"
         plain = [text(3, 40), f"<p>{text(3, 60)}</p>"]
         forms = {
             "menu": [links, " | ".join(f'<a href="/">{text(1, 2)}</a>' for _ in repeats)],
             "header": [text(1, 8), f'<h1><a href="/">{text(1, 3)}</a></h1><p>{text(2, 12)}</p>'],
             "footer": [f"&copy; {text(2, 20)}", f"{links}<p>&copy; {text(2, 9)}</p>", *plain],
-            "sidebar": [f"<h3>{text(1, 3)}</h3>{links}", f"<h2>{text(1, 3)}</h2>{plain[1]}", *plain],
+            "sidebar": [f"<h3>{text(1, 3)}</h3>{links}", f"<h2>More</h2>{plain[1]}", *plain],
             "notice": [f"{plain[1]}<button>{text(1, 2)}</button>", *plain],
             "advert": [f'<a href="/">{text(3, 15)}</a>', *plain],
-            "form": [f"{lead}<label>{text(1, 5)}</label><button>OK</button>" for lead in ("", *plain)],
+            "form": [
+                f"{lead}<label>{text(1, 5)}</label><button>OK</button>" for lead in ("", *plain)
+            ],
             "comments": [
                 heading + "".join(f"<div>{author}<p>{text(3, 90)}</p></div>" for _ in repeats)
                 for heading in ("", f"<h3>{text(1, 2)}</h3>")

@@ -24,7 +24,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
             high, stop = high - 1, stop - 1
             pairs.append((high, stop))
         here, there = _unique(text, low, high), _unique(template, first, stop)
-        anchors = longest_increasing([(i, there[word]) for word, i in here.items() if word in there])
+        candidates = [(i, there[word]) for word, i in here.items() if word in there]
+        anchors = longest_increasing(candidates)
         if anchors:
             pairs += anchors
             fences = [(low - 1, first - 1), *anchors, (high, stop)]

@@ -39,7 +39,7 @@ _MEASURES = (
 def fit_log_ratios(
     raw: DataFrame, trusted: DataFrame, *, smoothing: float = 4.0, text_col: str = "text"
 ) -> np.ndarray:
-    """Per bucket, the log of its probability in all ``trusted`` texts over that in all ``raw`` ones.
+    """Per bucket, the log ratio of its probabilities in all ``trusted`` and all ``raw`` texts.
 
     ``smoothing`` is added to each trusted count and, in proportion, to each raw count, so that a
     bucket without evidence scores near zero. If either table has no words, every bucket scores 0.

@@ -35,7 +35,9 @@ WITH sized AS (
     SELECT (1.5 * sum(source_size) OVER () - 2 * coalesce(sum(source_size) OVER filled, 0))
            / (sum(weight) OVER () - coalesce(sum(weight) OVER filled, 0)) AS level
     FROM sources
-    WINDOW filled AS (ORDER BY source_size / weight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW filled AS (
+        ORDER BY source_size / weight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT doc_id, size, source_size,
        least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
@@ -120,7 +122,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.read(spark, data_dir, "pages")
     extractor = html_extraction.fit_text_extractor(label_page_examples(pages))
     extracted = html_extraction.extract_main_text(pages, extractor)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,8 @@ def _later_copies(text: DataFrame, index: SuffixArray, has_hot_line: bool) -> Da
     runs = store(
         text.where(F.col("shortest").isNotNull())
         .join(index.suffixes, "position")
-        .select("rank", F.struct("doc", "line").alias("at"), "lines", F.explode(depths).alias("depth"))
+        .withColumn("at", F.struct("doc", "line"))
+        .select("rank", "at", "lines", F.explode(depths).alias("depth"))
     )
     entries = (
         runs.groupBy("rank", "depth")
@@ -141,7 +142,8 @@ def _later_copies(text: DataFrame, index: SuffixArray, has_hot_line: bool) -> Da
         .where(F.col("repeat") >= F.col("depth"))
     )
     opens_interval = (F.col("lcp") < F.col("depth")).cast("int")
-    entries = store(sum_in_order(entries, ["symbol", "depth"], "rank", opens_interval, has_hot_line))
+    numbered = sum_in_order(entries, ["symbol", "depth"], "rank", opens_interval, has_hot_line)
+    entries = store(numbered)
     interval = ["symbol", "depth", "running"]
     earliest = store(entries.groupBy(*interval).agg(F.min("at").alias("earliest")))
     led = look_up(entries, earliest, interval).select("rank", "depth", "repeat", "earliest")

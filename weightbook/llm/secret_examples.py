@@ -88,9 +88,11 @@ def _secret(chance: random.Random) -> tuple[str, str, str]:
     """What comes before a secret, the secret, and what follows it."""
     if chance.random() < 0.25:
         word, sign = chance.choice(_WORDS).capitalize(), _draw(chance, "!#$%&*", 0, 1)
-        value = chance.choice([word + sign + _draw(chance, digits, 2, 4), _draw(chance, _BASE62, 9, 16)])
+        memorable = word + sign + _draw(chance, digits, 2, 4)
+        value = chance.choice([memorable, _draw(chance, _BASE62, 9, 16)])
         address = f"{chance.choice(['postgres', 'mysql', 'https'])}://{chance.choice(_WORDS)}"
-        settings = [_assignment(chance, _PASSWORD_NAMES)] * 3 + [address + ":{}@db.example.com/main"]
+        settings = [_assignment(chance, _PASSWORD_NAMES)] * 3
+        settings += [address + ":{}@db.example.com/main"]
     else:
         value = chance.choice(
             [
@@ -99,7 +101,7 @@ def _secret(chance: random.Random) -> tuple[str, str, str]:
                 _draw(chance, chance.choice([_HEX, _HEX.upper()]), 32, 64),
                 _draw(chance, _BASE62 + "-_", 20, 64),
                 _draw(chance, _BASE62 + "+/", 22, 64) + _draw(chance, "=", 0, 2),
-                ".".join(head + _draw(chance, _BASE62 + "-_", 18, 60) for head in ("eyJ", "eyJ", "")),
+                "eyJ{}.eyJ{}.{}".format(*(_draw(chance, _BASE62 + "-_", 18, 60) for _ in range(3))),
             ]
         )
         settings = [_assignment(chance, _TOKEN_NAMES)] * 4 + ["Authorization: Bearer {}", "\n{}\n"]
@@ -116,7 +118,8 @@ def _harmless(chance: random.Random) -> str:
     if chance.random() < 0.15:
         names = _TOKEN_NAMES + _PASSWORD_NAMES
         mention = f"{chance.choice(names)} {chance.choice(['', 'is '])}{words[0]}"
-        return chance.choice([mention, _assignment(chance, names).format(chance.choice(_PLACEHOLDERS))])
+        placeholder = _assignment(chance, names).format(chance.choice(_PLACEHOLDERS))
+        return chance.choice([mention, placeholder])
     value = chance.choice(
         [
             "-".join(_draw(chance, _HEX, size) for size in (8, 4, 4, 4, 12)),

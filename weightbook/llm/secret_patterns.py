@@ -15,7 +15,8 @@ class Pattern(NamedTuple):
 # In the order in which findings with the same start are listed.
 PATTERNS = {
     "assign": Pattern(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         8,
     ),
     "access": Pattern(r"(AKIA[A-Z0-9]{12,})", 16),

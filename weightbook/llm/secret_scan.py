@@ -43,7 +43,7 @@ _TOKEN_CLASSES = bytes(
     3 if chr(byte) in "\"'`" else 2 if flags & _MARK else 1 if flags else 0
     for byte, flags in enumerate(_FLAGS)
 )
-_LENGTH_CLASS = np.searchsorted([4, 8, 12, 16, 20, 24, 32], np.arange(33), "right").astype(np.uint64)
+_LENGTH_CLASS = np.digitize(np.arange(33), (4, 8, 12, 16, 20, 24, 32)).astype(np.uint64)
 
 
 def fit_secret_tagger(
@@ -61,9 +61,11 @@ def fit_secret_tagger(
         labels = np.full(len(tokens.starts), OUTSIDE)
         for text, spans in enumerate(batch["spans"].to_pylist()):
             own = slice(*tokens.bounds[text : text + 2])
-            starts, ends = (tokens.char_offsets(text, at[own]) for at in (tokens.starts, tokens.ends))
+            starts = tokens.char_offsets(text, tokens.starts[own])
+            ends = tokens.char_offsets(text, tokens.ends[own])
             for span in spans or ():
-                covered = own.start + np.flatnonzero((starts < span["end"]) & (ends > span["start"]))
+                overlaps = (starts < span["end"]) & (ends > span["start"])
+                covered = own.start + np.flatnonzero(overlaps)
                 labels[covered], labels[covered[:1]] = INSIDE, BEGIN
         lines = _line_bounds(tokens)
         features = np.column_stack(list(_features(tokens, lines)))
@@ -97,7 +99,8 @@ def find_secrets(docs: DataFrame, tagger: ChainModel, text_col: str = "text") ->
             found[text] += [(a, len(PATTERNS), b) for a, b in zip(starts[new], ends[new])]
         return {"secrets": [[(kinds[order], a, b) for a, order, b in sorted(own)] for own in found]}
 
-    return annotate(docs, text_col, scan, "secrets array<struct<kind: string, start: long, end: long>>")
+    finding = "struct<kind: string, start: long, end: long>"
+    return annotate(docs, text_col, scan, f"secrets array<{finding}>")
 
 
 def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple]:
@@ -111,7 +114,8 @@ def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple]:
     secret = labels != OUTSIDE
     continues = np.append((labels == INSIDE) & np.roll(secret, 1), False)
     continues[lines] = False
-    firsts, lasts = np.flatnonzero(secret & ~continues[:-1]), np.flatnonzero(secret & ~continues[1:])
+    firsts = np.flatnonzero(secret & ~continues[:-1])
+    lasts = np.flatnonzero(secret & ~continues[1:])
     per_text = np.searchsorted(firsts, tokens.bounds)
     for text in np.flatnonzero(np.diff(per_text)):
         own = slice(*per_text[text : text + 2])
@@ -173,7 +177,8 @@ def _shapes(tokens: Tokens, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     changes[tokens.starts] = False
     n_changes = np.add.reduceat(changes, tokens.starts, dtype=np.int32)
     variety = np.minimum((n_changes * 7 / sizes).astype(np.uint64), 4)
-    outline = _LENGTH_CLASS.take(sizes, mode="clip") << 7 | np.bitwise_or.reduceat(flags, tokens.starts)
+    kinds = np.bitwise_or.reduceat(flags, tokens.starts)
+    outline = _LENGTH_CLASS.take(sizes, mode="clip") << 7 | kinds
     return outline, outline << 3 | variety
 
 
@@ -182,7 +187,7 @@ def _file_kinds(tokens: Tokens, is_mark: np.ndarray) -> np.ndarray:
     first_bytes = np.frombuffer(tokens.data, np.uint8)[tokens.starts]
     assigns = (first_bytes == ord("=")) | (first_bytes == ord(":"))
     marks, assignments = (
-        segment_sums(flags, tokens.bounds) / np.fmax(tokens.counts, 1) for flags in (is_mark, assigns)
+        segment_sums(own, tokens.bounds) / np.fmax(tokens.counts, 1) for own in (is_mark, assigns)
     )
     kinds = np.digitize(marks, (0.2, 0.4)) * 3 + np.digitize(assignments, (0.01, 0.08))
     return np.repeat(kinds.astype(np.uint64), tokens.counts)

@@ -63,7 +63,7 @@ def deal_shards(texts: DataFrame, window: int, max_shard: int) -> Shards:
 
 
 def _anchor_choices(window: int) -> Iterator[int]:
-    """How many substrings compete to be a window's anchor: ever fewer, down to the window itself."""
+    """How many substrings compete to be an anchor: ever fewer, down to the window itself."""
     choices = window - window // 6
     while choices > 1:
         yield choices

@@ -51,7 +51,8 @@ def build_suffix_array(text: DataFrame, has_hot_symbol: bool) -> SuffixArray:
             n_levels += 1
         sequence = Window.partitionBy("end")
         following = F.lead("rank", width, -1).over(sequence.orderBy("position"))
-        paired = store(active.withColumns({"next": following, "busy": F.max("tied").over(sequence)}))
+        busy = F.max("tied").over(sequence)
+        paired = store(active.withColumns({"next": following, "busy": busy}))
         finished.append(paired.where(~F.col("busy")))
         width *= 2
         names = _name_pairs(paired.where("tied"), width, has_hot_symbol)
@@ -82,7 +83,9 @@ def sum_in_order(
 def _name_pairs(tied: DataFrame, width: int, has_hot_symbol: bool) -> DataFrame:
     """The rank of each prefix of ``width`` symbols, and whether longer ones could still differ."""
     n, length = F.col("n"), F.col("end") - F.col("position")
-    pairs = tied.groupBy("rank", "next").agg(F.count("*").alias("n"), F.max(length).alias("longest"))
+    pairs = tied.groupBy("rank", "next").agg(
+        F.count("*").alias("n"), F.max(length).alias("longest")
+    )
     return store(
         sum_in_order(pairs, ["rank"], "next", n, has_hot_symbol).select(
             "rank",
@@ -125,7 +128,7 @@ def _entries(suffixes: DataFrame, n_levels: int) -> DataFrame:
 
 
 def _extend_prefixes(neighbours: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
-    """Lengthen each ``lcp`` by the whole blocks of this level that have equal ranks on both sides."""
+    """Lengthen each ``lcp`` by the blocks of this level that have equal ranks on both sides."""
     stride = _FAN_OUT**level
     block_rank = F.coalesce(F.get("levels", level), "rank").alias("rank")
     in_order = F.sort_array(F.collect_list(F.struct("position", block_rank)))

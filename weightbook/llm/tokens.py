@@ -76,7 +76,7 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64)
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a chunk: byte ranges in ``data``, with those of text i from ``bounds[i]`` on."""
+    """The tokens of a chunk as byte ranges in ``data``; those of text i begin at ``bounds[i]``."""
 
     data: bytes
     offsets: np.ndarray
