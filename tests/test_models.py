@@ -59,6 +59,14 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark, levels):
     assert_same_rows(clusters.cluster_profiles(profiles), expected)
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    raw = raw_frame(spark, history(list("ABCDEF"), weekdays(9)))
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.cluster_profiles(clusters.security_profiles(raw), max_steps=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        regimes.fit(regimes.shock_series(raw), max_steps=1)
+
+
 def test_forecasts_are_those_of_an_exact_least_squares_fit(spark, data_dir):
     series = defaultdict(list)
     for code, *entry in fetch(data_dir, "code, reference_date, part", "daily_series", "ORDER BY 2"):

@@ -6,7 +6,6 @@ can leave groups empty; this gives the same full set of groups on every run.
 """
 
 import json
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +15,7 @@ from pyspark.sql import functions as F
 from weightbook.plans.series import daily_series
 from weightbook.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _AXES = ("level", "volatility")
-_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -46,7 +42,9 @@ def security_profiles(raw: DataFrame, min_days: int = 7) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, count: int = 4, tolerance: float = 0.02) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, count: int = 4, tolerance: float = 0.02, max_steps: int = 500
+) -> DataFrame:
     """Add each profile's ``cluster``, numbered by rising level, and that cluster's centre.
 
     Distances and ``tolerance`` are in standard deviations of each axis. There are fewer than
@@ -60,15 +58,13 @@ def cluster_profiles(profiles: DataFrame, count: int = 4, tolerance: float = 0.0
     (everything,) = groups
     variance = np.diag(everything.covariance) * everything.size / max(everything.size - 1, 1)
     scale = np.divide(1, np.sqrt(variance), out=np.zeros(2), where=variance > 0)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         centres = _split_widest(groups, scale) if len(groups) < count else _means(groups)
         known, groups = len(groups), _summarize(profiles, _nearest(centres, scale))
         complete = len(groups) == len(centres) and len(groups) in (count, known)
         if complete and _largest_shift(centres, groups, scale) <= tolerance:
-            break
-    else:
-        log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
-    return _label(profiles, centres, scale)
+            return _label(profiles, centres, scale)
+    raise RuntimeError(f"The clusters had not settled after {max_steps} steps")
 
 
 def _means(groups: list[_Group]) -> list[np.ndarray]:

@@ -22,18 +22,17 @@ cloudpickle.register_pickle_by_value(markov)
 
 INITIAL_MODEL = PhaseModel([0.8, 0.2], [[0.95, 0.05], [0.15, 0.85]], [0.8, 2.0])
 
-# A mistyped weight should not outweigh weeks of evidence, so shocks are cut off here.
-_MAX_SHOCK = 4.0
 # The median size of a standard normal value.
 _NORMAL_MEDIAN = 0.6745
 
 
-def shock_series(raw: DataFrame) -> DataFrame:
+def shock_series(raw: DataFrame, max_shock: float = 4.0) -> DataFrame:
     """One row per security with its ``days`` (date and change) and their ``shocks``, in order.
 
     A shock is the size of the relative change since the previous row, in units of the security's
     own typical one, and null on its first day. That lets heavy and light, steady and jumpy
-    securities share a model.
+    securities share a model. Shocks count as ``max_shock`` at most, so that a mistyped weight does
+    not outweigh weeks of evidence.
     """
     previous = F.lag("part").over(by_day())
     change = F.col("part") - previous
@@ -41,7 +40,7 @@ def shock_series(raw: DataFrame) -> DataFrame:
     changes = daily_series(raw, "part").withColumns({"change": change, "relative": relative})
     # Unchanged days are left out of the unit, or a rarely updated weight would have none.
     typical = F.median(F.nullifzero(F.abs("relative"))).over(Window.partitionBy("code"))
-    shock = F.least(F.zeroifnull(F.abs("relative") * _NORMAL_MEDIAN / typical), F.lit(_MAX_SHOCK))
+    shock = F.least(F.zeroifnull(F.abs("relative") * _NORMAL_MEDIAN / typical), F.lit(max_shock))
     day = F.struct("reference_date", "change", "shock")
     return (
         changes.withColumn("shock", F.when(F.col("change").isNotNull(), shock))
@@ -51,19 +50,19 @@ def shock_series(raw: DataFrame) -> DataFrame:
     )
 
 
-def fit(series: DataFrame, tolerance: float = 2e-4, max_steps: int = 50) -> PhaseModel:
+def fit(series: DataFrame, tolerance: float = 2e-4, max_steps: int = 500) -> PhaseModel:
     """Re-estimate until the log-likelihood per observation gains less than ``tolerance``."""
     moving = series.where(F.array_max("shocks") > 0).select("shocks")
     model, best = INITIAL_MODEL, -np.inf
     for _ in range(max_steps):
         evidence = _total_evidence(moving, model)
         if not evidence.size:
-            break
+            return model
         model, likelihood = PhaseModel.from_evidence(evidence)
         if likelihood - best < tolerance:
-            break
+            return model
         best = likelihood
-    return model
+    raise RuntimeError(f"The phase model had not settled after {max_steps} steps")
 
 
 def label(series: DataFrame, model: PhaseModel) -> DataFrame:
@@ -85,9 +84,9 @@ def label(series: DataFrame, model: PhaseModel) -> DataFrame:
     )
 
 
-def volatility_regimes(raw: DataFrame) -> DataFrame:
+def volatility_regimes(raw: DataFrame, max_shock: float = 4.0) -> DataFrame:
     """Learn the phases from the raw rows and label the same rows with them."""
-    series = materialize(shock_series(raw))
+    series = materialize(shock_series(raw, max_shock))
     return label(series, fit(series))
 
 
