@@ -1,5 +1,6 @@
 """Where intermediate results go, and which of them are removed."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,3 +36,13 @@ def test_preferred_settings_are_undone_and_never_override_the_users(spark):
     with preferring(spark, {chosen: "3", free: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "3")
     assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "0")
+
+
+def test_a_preferred_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(preferring(spark, {name: "3"}))
+        first.close()
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name) == "0"

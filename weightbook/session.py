@@ -1,9 +1,11 @@
 """Sessions, their settings, and running independent jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,10 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# How many open ``preferring`` blocks rely on each session's settings.
+_preferred: Counter[tuple[SparkSession, str]] = Counter()
+_preferred_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,13 +43,23 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the length of a block, except those that the user has chosen."""
-    applied = _set_unless_chosen(spark, settings)
+    """Apply tuning settings for the length of a block, except those that the user has chosen.
+
+    Threads share a session, so a setting is undone only when the last block that wants it ends.
+    """
+    with _preferred_lock:
+        held = [name for name in settings if (spark, name) in _preferred]
+        held += _set_unless_chosen(spark, settings)
+        _preferred.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _preferred_lock:
+            for name in held:
+                _preferred[spark, name] -= 1
+                if not _preferred[spark, name]:
+                    del _preferred[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_concurrently[K: Hashable, V](
