@@ -10,7 +10,6 @@ from tests.builders import data_files, history, raw_frame, refined_by_hand, row,
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from weightbook import schemas
-from weightbook.jobs import load as load_job
 from weightbook.jobs import refresh as refresh_job
 from weightbook.jobs.extract import extract
 from weightbook.jobs.load import load, repair_partitions
@@ -69,9 +68,17 @@ def test_an_existing_definition_and_location_stay_unchanged(spark, sandbox):
     assert [entry.cod for entry in table.read().collect()] == ["OLD3"]
 
 
-@pytest.mark.parametrize("max_named_entries", [0, 100])
-def test_load_registers_codes_of_any_spelling(spark, sandbox, monkeypatch, max_named_entries):
-    monkeypatch.setattr(load_job, "MAX_NAMED_ENTRIES", max_named_entries)
+def test_load_names_thousands_of_entries_to_the_catalog(spark, sandbox, monkeypatch):
+    table, sizes = sandbox.refined_table(schemas.BY_CODE_AND_DATE), []
+    pairs = [(f"C{number}", day) for number in range(3) for day in weekdays(1_700)]
+    listing = listing_of(spark, [f"code={code}/reference_date={day}/a" for code, day in pairs])
+    intercept_additions(spark, monkeypatch, lambda sql: sizes.append(sql.count("PARTITION (")))
+    load(table, listing).raise_if_incomplete()
+    assert_same_rows(table.partitions(), pairs)
+    assert max(sizes) == 100
+
+
+def test_load_registers_codes_of_any_spelling(spark, sandbox):
     table = sandbox.refined_table(schemas.BY_CODE_AND_DATE)
     rows = history(["007", "A/B", "O'HARA ${x}\\", "50% +", "AÇO3 "], weekdays(2))
     transform(raw_frame(spark, rows), table.folder)
@@ -85,8 +92,8 @@ def test_load_reports_a_failed_request_and_goes_on(spark, sandbox, monkeypatch):
     listing = listing_of(spark, [f"code=A/reference_date={day}/a" for day in weekdays(120)])
     failures = [AnalysisException("The catalog is busy")]
 
-    def fail_once(_):
-        if failures:
+    def fail_once(statement):
+        if failures and statement.count("PARTITION (") == 100:
             raise failures.pop()
 
     intercept_additions(spark, monkeypatch, fail_once)

@@ -11,10 +11,10 @@ from tests.builders import data_files, history, raw_frame, refined_by_hand, row,
 from tests.compare import assert_matches_sql, assert_same_rows
 from weightbook import schemas
 from weightbook.jobs.housekeeping import compact, quarantine
+from weightbook.jobs.incremental import update_refined
 from weightbook.jobs.load import reload
 from weightbook.jobs.publish import export_watchlist, publish_dashboard
 from weightbook.jobs.transform import transform
-from weightbook.plans.dashboard import REFINED_WITH_ORDINAL
 from weightbook.queries import batch, charts, steps
 from weightbook.sources.inputs import read_table
 from weightbook.sources.tables import refined_folder, uploads_folder
@@ -73,10 +73,13 @@ def test_export_replaces_earlier_codes_but_not_with_nothing(spark, sandbox):
     assert_same_rows(folder.read(), [r for r in refined_by_hand(rows) if r[0] != "OLD3"])
 
 
-def test_published_datasets_hold_the_rows_of_their_queries(spark, sandbox, data_dir):
-    table = sandbox.refined_table(schema=REFINED_WITH_ORDINAL)
-    transform(raw_frame(spark, ROWS), table.folder)
+@pytest.mark.parametrize("late_days", [(), awkward.DAYS[-2:]])
+def test_published_datasets_hold_the_rows_of_their_queries(spark, sandbox, data_dir, late_days):
+    table = sandbox.table("refined", refined_folder(spark, sandbox.path("a b%"), schemas.BY_DATE))
+    early, late = ([r for r in ROWS if (r.date in late_days) == is_late] for is_late in (0, 1))
+    transform(raw_frame(spark, early), table.folder)
     reload(table)
+    update_refined(table, raw_frame(spark, ROWS), raw_frame(spark, late))
     watchlist, target = read_table(spark, data_dir, "watchlist"), sandbox.path("charts")
     publish_dashboard(spark, table.qualified_name, target, ["FLAT3"], date(2024, 1, 3))
     datasets = publish_dashboard(spark, table.qualified_name, target, watchlist, charts.AS_OF)
@@ -86,7 +89,7 @@ def test_published_datasets_hold_the_rows_of_their_queries(spark, sandbox, data_
 
 
 def test_a_watchlist_too_long_for_a_filter_selects_the_same_rows(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("weightbook.plans.dashboard.MAX_INLINE_CODES", 2)
+    monkeypatch.setattr("weightbook.operators.joins.MAX_INLINE_VALUES", 2)
     result = charts.participation_history(spark, data_dir)
     assert_matches_sql(result, "participation_history", data_dir)
 

@@ -8,13 +8,15 @@ from tests.builders import data_files, history, raw_frame, refined_by_hand, rewr
 from tests.compare import assert_same_rows
 from tests.faults import stopping_at
 from weightbook import schemas
-from weightbook.jobs import versions
+from weightbook.jobs import incremental, versions
+from weightbook.jobs import ingest as ingest_job
 from weightbook.jobs.incremental import backfill, update_refined
 from weightbook.jobs.ingest import ingest
-from weightbook.jobs.load import reload
+from weightbook.jobs.load import load, reload
 from weightbook.jobs.transform import transform
 from weightbook.jobs.versions import VersionedTable
 from weightbook.sources import filesystem
+from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import uploads_folder
 
@@ -46,6 +48,7 @@ def test_a_resent_file_replaces_its_rows_and_only_its_dates_are_written(spark, s
     for _ in range(2):
         ingest(folder, raw_frame(spark, [superseded, *new]))
         assert_same_rows(folder.read(), kept + new)
+        assert spark.read.parquet(folder.root).count() == len(kept + new)
     assert rewritten(before, folder.root) == {f"date={DAYS[1]}", f"date={DAYS[3]}"}
 
 
@@ -76,7 +79,8 @@ def test_an_emptied_partition_leaves_the_table_and_can_come_back(spark, sandbox,
     table = published(spark, sandbox, rows + extra, layout)
 
     update_refined(table, raw_frame(spark, rows), raw_frame(spark, extra))
-    assert table.partitions().count() == 3
+    load(table)
+    assert table.partitions().count() == spark.read.parquet(table.folder.root).count() == 3
     assert_same_rows(table.read(), refined_by_hand(rows))
     assert_same_rows(table.folder.read(), refined_by_hand(rows))
 
@@ -84,13 +88,30 @@ def test_an_emptied_partition_leaves_the_table_and_can_come_back(spark, sandbox,
     assert_same_rows(table.read(), refined_by_hand(rows + extra))
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "_apply", "retire_partitions"])
-def test_ingest_can_be_rerun_after_a_stop(spark, sandbox, step):
+def test_a_stopped_update_is_finished_by_the_next_one_with_other_changes(spark, sandbox):
+    table, first, second = published(spark, sandbox, ROWS), row("007", DAYS[2]), row("A", DAYS[20])
+    with stopping_at(PartitionedFolder, "replace_partitions"):
+        update_refined(table, raw_frame(spark, [*ROWS, first]), raw_frame(spark, [first]))
+    update_refined(table, raw_frame(spark, [*ROWS, first, second]), raw_frame(spark, [second]))
+    assert_same_rows(table.read(), refined_by_hand([*ROWS, first, second]))
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [
+        (PartitionedFolder, "replace_partitions"),
+        (ExternalTable, "empty_partitions"),
+        (incremental, "write_state"),
+        (PartitionedFolder, "rewrite_partitions"),
+        (ingest_job, "overwrite_with_no_rows"),
+    ],
+)
+def test_ingest_can_be_rerun_after_a_stop(spark, sandbox, owner, step):
     rows = history(["AAA3"], DAYS[:5])
     moved = rows[1]._replace(date=DAYS[6], part="9,0", landed_at=LATER)
     merged, batch = [rows[0], *rows[2:], moved], raw_frame(spark, [moved])
     folder, table = stored_uploads(spark, sandbox, rows), published(spark, sandbox, rows)
-    with stopping_at(PartitionedFolder, step):
+    with stopping_at(owner, step):
         ingest(folder, batch, table)
     ingest(folder, batch, table)
     assert_same_rows(folder.read(), merged)
@@ -118,6 +139,7 @@ def test_backfill_rebuilds_its_range_and_leaves_other_days_as_published(spark, s
     for _ in range(2):
         backfill(table, raw_frame(spark, corrected), DAYS[18], DAYS[20])
         assert_same_rows(table.read(), expected)
+    assert spark.read.parquet(table.folder.root).count() == len(expected)
     assert rewritten(before, table.folder.root) == {f"reference_date={DAYS[n]}" for n in (18, 20)}
 
 
@@ -146,13 +168,19 @@ class TestOverlappingRefreshes:
         assert_same_rows(table.read(), refined_by_hand(ROWS[:3]))
         assert len(list(filesystem.child_names(table.spark, f"{table.root}/versions"))) == 1
 
-    def test_an_older_refresh_gives_way_to_one_under_way(self, table):
-        def read_while_an_older_one_starts():
-            assert not self.refresh(table, days=2)
-            return raw_frame(table.spark, ROWS[:3])
+    def test_an_older_refresh_is_published_when_a_newer_one_fails(self, table):
+        def fail_while_an_older_one_runs():
+            assert self.refresh(table, days=2)
+            raise OSError
+
+        with pytest.raises(OSError):
+            table.refresh(fail_while_an_older_one_runs, datetime(2024, 3, 3))
+        assert_same_rows(table.read(), refined_by_hand(ROWS[:2]))
 
-        assert table.refresh(read_while_an_older_one_starts, datetime(2024, 3, 3))
-        assert len(table.versions()) == 1
+    def test_the_folder_of_a_killed_refresh_blocks_no_other(self, table):
+        filesystem.touch(table.spark, f"{table.root}/versions/20990101T000000000000-killed/part")
+        assert self.refresh(table, days=2)
+        assert_same_rows(table.read(), refined_by_hand(ROWS[:2]))
 
     def test_readers_see_only_whole_versions(self, table):
         assert self.refresh(table, days=1)

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from weightbook import schemas
 from weightbook.jobs.transform import transform, transform_files
 from weightbook.operators.cleaning import MissingColumnsError
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans.ranges import DateRange, covering_ranges, refine_dates
 from weightbook.plans.refine import STATISTIC_COLUMNS, refine
 from weightbook.session import preferring
@@ -106,7 +107,8 @@ def test_transform_keeps_the_old_output_when_no_rows_remain(spark, sandbox, rows
 def test_optional_columns_reach_the_files_only_with_a_value(spark, sandbox):
     folder = refined_folder(spark, sandbox.path("refined"))
     transform(raw_frame(spark, [row("AAA3", "2024-01-02", segment=4)]), folder)
-    assert set(spark.read.parquet(folder.root).columns) == {*schemas.REFINED.names, "segment"}
+    undeclared = set(spark.read.parquet(folder.root).columns) ^ set(schemas.REFINED.names)
+    assert undeclared == {"segment", ORDINAL}
     assert folder.read().columns == schemas.REFINED.names
 
 
@@ -117,6 +119,24 @@ def test_transform_names_the_columns_that_its_files_lack(spark, sandbox):
         transform_files(spark, source, sandbox.path("refined"))
 
 
+def test_transform_finds_the_one_file_that_lacks_a_column(spark, sandbox):
+    source, rows = sandbox.path("source"), raw_frame(spark, [row("AAA3", "unused")]).drop("date")
+    for day, columns in (("1", rows), ("2", rows.drop("part")), ("3", rows)):
+        columns.write.parquet(f"{source}/date={day}")
+    with pytest.raises(MissingColumnsError, match="date=2/.* lacks part"):
+        transform_files(spark, source, sandbox.path("refined"))
+
+
+def test_one_foreign_name_among_hundreds_stops_an_overwrite(spark, tmp_path):
+    rows = raw_frame(spark, [])
+    for trial in range(4):
+        names = [f"date={trial}-{number}" for number in range(400)]
+        for name in (*names[:200], f"notes {trial}", *names[200:]):
+            (tmp_path / str(trial) / name).mkdir(parents=True)
+        with pytest.raises(ValueError, match="notes"):
+            raw_folder(spark, str(tmp_path / str(trial))).replace(rows)
+
+
 def test_transform_refuses_to_overwrite_another_table(spark, sandbox):
     raw, other = raw_frame(spark, [row("AAA3", "2024-01-02")]), sandbox.path("raw")
     raw_folder(spark, other).append(raw)

@@ -9,16 +9,15 @@ from tests.awkward import awkward_tables, write_tables
 from tests.builders import data_files, history, raw_frame, refined_by_hand, rewritten, row, weekdays
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopping_at
+from tests.metrics import rows_read
+from weightbook import schemas
+from weightbook.jobs.incremental import catch_up
 from weightbook.plans.storage import announced_files
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.inputs import TABLES, local_frame
 from weightbook.sources.tables import raw_folder
 from weightbook.streaming.notifications import ArrivalBursts, RunRequests
-from weightbook.streaming.refresh import (
-    absorb_arrivals,
-    refresh_on_arrival,
-    refresh_on_notification,
-)
+from weightbook.streaming.refresh import refresh_on_arrival, refresh_on_notification
 from weightbook.streaming.sources import watch_table, watch_uploads
 from weightbook.streaming.summaries import DailyTotals, LatestStatistics, UploadLedger
 
@@ -79,7 +78,7 @@ def test_each_delivery_is_stored_once_with_its_body_unchanged(spark, sandbox, da
 
 
 def test_ledger_takes_keys_and_dates_from_the_paths_of_real_files(spark, sandbox, tmp_path: Path):
-    dates = {"date=2024-01-02/ação a+b%.parquet": "2024-01-02", "misfiled/c.parquet": None}
+    dates = {"date=2024-01-02/ação a+b%.parquet": "2024-01-02", "misfiled/000000_0": None}
     portfolio = raw_frame(spark, history(["AAA3", "007"], ["unused"])).drop("date", "landed_at")
     for key in dates:
         (tmp_path / key).parent.mkdir()
@@ -108,7 +107,7 @@ def test_refined_table_follows_new_and_late_files_across_restarts(spark, sandbox
     assert land(late) == {f"reference_date={day}" for day in days[2:9]}
     assert len(land([row(None, "2020-01-01")])) == 14
 
-    absorb_arrivals(raw, refined, raw_frame(spark, late))
+    catch_up(raw, refined)
     assert_same_rows(refined.read(), refined_by_hand(arrived))
 
 
@@ -123,3 +122,73 @@ def test_a_notification_brings_in_a_file_that_was_overwritten(spark, sandbox, tm
         deliveries.write.parquet(inbox, mode="append")
         refresh_on_notification(raw, refined, inbox, sandbox.path("progress")).awaitTermination()
         assert_same_rows(refined.read(), refined_by_hand(rows))
+
+
+def upload(spark, root: Path, name: str, rows) -> None:
+    """Write one portfolio file, over any earlier one with its name."""
+    (root / name).parent.mkdir(exist_ok=True)
+    pq.write_table(raw_frame(spark, rows).drop("date").toArrow(), root / name)
+
+
+@pytest.mark.parametrize(
+    ("layout", "batch_size"), [(schemas.BY_DATE, 1), (schemas.BY_CODE_AND_DATE, 8)]
+)
+def test_any_batch_takes_in_an_overwritten_file(spark, sandbox, tmp_path, layout, batch_size):
+    raw = sandbox.table("raw", raw_folder(spark, str(tmp_path)))
+    refined, days = sandbox.refined_table(layout), weekdays(10)
+    files = {f"date={day}/000000_0": history(["AAA3", "007"], [day]) for day in days[:9]}
+    later = {
+        f"date={days[0]}/000000_0": [row("AAA3", days[0], "9,0")],
+        f"date={days[9]}/000000_0": [row(f"NEW{n}", days[9]) for n in range(batch_size)],
+    }
+    for uploads in (files, later):
+        for name, rows in uploads.items():
+            upload(spark, tmp_path, name, rows)
+        refresh_on_arrival(raw, refined, sandbox.path("progress")).awaitTermination()
+    expected = refined_by_hand([entry for rows in (files | later).values() for entry in rows])
+    assert_same_rows(refined.read(), expected)
+    assert_same_rows(refined.folder.read(), expected)
+
+
+def test_the_table_outlasts_a_raw_folder_without_rows(spark, sandbox, tmp_path):
+    raw, refined = sandbox.table("raw", raw_folder(spark, str(tmp_path))), sandbox.refined_table()
+    first, second = [row("AAA3", "1")], [row("BBB3", "2")]
+    for name, rows, shown in (("1", first, first), ("1", [], first), ("2", second, second)):
+        upload(spark, tmp_path, f"date={name}/a.parquet", rows)
+        catch_up(raw, refined)
+        assert_same_rows(refined.read(), refined_by_hand(shown))
+
+
+def test_a_file_of_the_newest_day_costs_a_fraction_of_the_history(spark, sandbox, monkeypatch):
+    raw, refined, days = sandbox.raw_table(), sandbox.refined_table(), weekdays(61)
+    rows, new = history([f"C{number}" for number in range(30)], days[:60]), [row("C1", days[60])]
+    raw.folder.append(raw_frame(spark, rows))
+    catch_up(raw, refined)
+    raw.folder.append(raw_frame(spark, new))
+
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    assert 0 < rows_read(spark, lambda: catch_up(raw, refined)) < len(rows) / 2
+    (registration,) = [text for text in statements if refined.qualified_name in text]
+    assert registration.endswith(f"ADD IF NOT EXISTS PARTITION (`reference_date` = '{days[60]}')")
+    assert_same_rows(refined.read(), refined_by_hand(rows + new))
+
+
+def test_latest_statistics_write_only_the_codes_of_a_batch(spark, sandbox):
+    job, codes = LatestStatistics(spark, sandbox.path("state")), [f"C{n}" for n in range(300)]
+    job.absorb(raw_frame(spark, history(codes, weekdays(1))), 0)
+    before = data_files(sandbox.path("state"))
+    job.absorb(raw_frame(spark, history(codes[:20], weekdays(2))), 1)
+    (written,) = rewritten(before, sandbox.path("state"))
+    assert spark.read.parquet(sandbox.path(f"state/{written}")).count() == 20
+    assert_same_rows(job.read().groupBy("frame_rows").count(), [(1, 280), (3, 20)])
+
+
+def test_latest_statistics_survive_folding_and_replays(spark, sandbox, data_dir):
+    job = LatestStatistics(spark, sandbox.path("state"), fold_every=2)
+    rows = sorted(INPUTS["raw_snapshots"], key=lambda entry: entry.cod or "")
+    size = len(rows) // 5 + 1
+    for number in (0, 1, 2, 2, 3, 4):
+        job.absorb(raw_frame(spark, rows[number * size :][:size]), number)
+    assert_matches_sql(job.read(), "stream_latest_statistics", data_dir)
+    assert set(data_files(sandbox.path("state"))) == {"shard=0", "shard=1", "shard=base"}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from weightbook.functions.paths import partition_location
 from weightbook.plans.storage import named_raw_dates
 from weightbook.sources.catalog import ExternalTable
 
@@ -12,8 +13,14 @@ def extract(table: ExternalTable, listing: DataFrame | None = None) -> DataFrame
     ``listing`` is a storage inventory of the root. Without one, the root is listed. Existing
     entries keep their location, and no data file is touched.
     """
+    objects = table.folder.list_objects() if listing is None else listing
+    return register_dates(table, named_raw_dates(objects))
+
+
+def register_dates(table: ExternalTable, dates: DataFrame) -> DataFrame:
+    """``extract`` for dates that are known already."""
     table.declare()
-    named = named_raw_dates(table.folder.list_objects() if listing is None else listing)
+    named = dates.withColumn("location", partition_location(table.folder.keys))
     new = named.join(table.partitions(), "date", "left_anti")
     table.add_partitions(new).raise_if_incomplete()
     return new

@@ -1,44 +1,70 @@
-"""Partial rewrites of the refined table.
+"""Partial rewrites of the refined table, at a cost that follows the change and not the history.
 
-Partitions are always rebuilt from raw rows and never patched from themselves, so a stop in
-mid-write loses nothing that a rerun cannot restore.
+Partitions are always rebuilt from raw rows and never patched from themselves, and the changes are
+noted before anything is written. So a stop in mid-write loses nothing that a rerun cannot restore.
 """
 
+import logging
+from collections.abc import Collection
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.functions.paths import RAW_DATE, folder_pattern
+from weightbook.jobs.extract import register_dates
 from weightbook.jobs.load import reload
+from weightbook.jobs.state import RefinedState, read_state, write_state
 from weightbook.jobs.transform import transform
-from weightbook.plans.changes import refine_partitions, stale_partitions
+from weightbook.plans.changes import changed_series_days, refine_partitions, stale_partitions
 from weightbook.plans.ranges import refine_dates
-from weightbook.plans.refine import coded_rows, profile
+from weightbook.plans.refine import RawProfile, coded_rows, profile
 from weightbook.sources.catalog import ExternalTable
-from weightbook.sources.folders import PartitionedFolder
+from weightbook.sources.folders import in_partitions
+from weightbook.sources.inputs import local_frame
 from weightbook.sources.tables import restore_empty_keys
 from weightbook.workspace import materialize, scope
 
+log = logging.getLogger(__name__)
+
 
 def update_refined(table: ExternalTable, raw: DataFrame, changed: DataFrame) -> None:
-    """Bring the table in line with ``raw``, writing only the partitions that need it.
+    """Bring the table in line with ``raw``, writing and registering only the partitions concerned.
 
     ``raw`` is all current rows; ``changed`` has the ``cod`` and ``date`` of those added or
     removed since the table was last right.
     """
-    if table.folder.exists():
-        _rebuild_stale(table.folder, raw, changed)
+    if state := _registered_state(table):
+        _apply_changes(table, state, raw, changed, keep_if_emptied=False)
     else:
-        transform(raw, table.folder)
-    reload(table)
+        _rebuild_all(table, raw)
 
 
-def _rebuild_stale(folder: PartitionedFolder, raw: DataFrame, changed: DataFrame) -> None:
-    facts = profile(raw)
-    stored = restore_empty_keys(folder.read())
-    with scope():
-        stale = materialize(stale_partitions(raw, changed, stored, folder.keys, facts.initial_date))
-        filled = raw.drop(*facts.empty_columns)
-        folder.replace_partitions(refine_partitions(filled, stale.drop("due"), facts.initial_date))
-        _retire(folder, stale.where(F.col("due") == 0))
+def catch_up(raw: ExternalTable, refined: ExternalTable) -> None:
+    """Extract, transform and load what has changed in the raw folder since the last call.
+
+    Changes are found by the size and time of the files, so new, overwritten and deleted ones all
+    count, and the table ends as a full refresh would leave it. If no rows remain, it stays.
+    """
+    date = F.regexp_extract("object_key", folder_pattern(raw.folder.keys, RAW_DATE), 1)
+    fingerprint = F.bit_xor(F.xxhash64("object_key", "size_bytes", "last_modified"))
+    listing = raw.folder.list_objects().where(date != "")
+    files = dict(listing.groupBy(date).agg(fingerprint).collect())
+    register_dates(raw, local_frame(raw.spark, zip(files), "date string"))
+    rows, state = raw.read(), _registered_state(refined)
+    if state is None or state.files is None:
+        if _rebuild_all(refined, rows):
+            write_state(refined.folder, replace(read_state(refined.folder), files=files))
+        return
+
+    dates = {date for date, _ in files.items() ^ state.files.items()}
+    stored = restore_empty_keys(refined.read().where(in_partitions("reference_date", dates)))
+    changed = changed_series_days(rows.where(in_partitions("date", dates)), stored)
+    # Rows without a code are not in the table, but their date may be the new earliest one.
+    uncoded = local_frame(raw.spark, [(None, date) for date in dates], "cod string, date string")
+    state = replace(state, files=files)
+    _apply_changes(refined, state, rows, changed.union(uncoded), keep_if_emptied=True)
 
 
 def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> None:
@@ -47,16 +73,72 @@ def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> Non
         raise ValueError(f"The range {first} to {last} ends before it starts")
     folder, facts = table.folder, profile(raw)
     in_range = F.col("reference_date").between(first, last)
+    write_state(folder, None)
     with scope():
         stored = restore_empty_keys(folder.read()).where(in_range).select(*folder.keys)
         due = coded_rows(raw).where(in_range).select(*folder.keys)
         emptied = materialize(stored.distinct().subtract(due.distinct()))
-        rows = refine_dates(raw.drop(*facts.empty_columns), in_range, facts.initial_date)
-        folder.replace_partitions(rows)
-        _retire(folder, emptied)
+        folder.replace_partitions(refine_dates(raw, in_range, facts))
+        table.empty_partitions(emptied)
     reload(table)
 
 
-def _retire(folder: PartitionedFolder, emptied: DataFrame) -> None:
-    as_stored = [F.nullif(key, F.lit("")).alias(key) for key in folder.keys]
-    folder.retire_partitions(emptied.select(*as_stored))
+def _registered_state(table: ExternalTable) -> RefinedState | None:
+    """The folder's state, once the catalog has caught up with the last full write."""
+    state = read_state(table.folder)
+    if state and not (state.registered and table.exists()):
+        reload(table)
+    return state and replace(state, registered=True)
+
+
+def _rebuild_all(table: ExternalTable, raw: DataFrame) -> bool:
+    is_new = not table.folder.exists()
+    written = transform(raw, table.folder)
+    reload(table, is_new=is_new)
+    return written
+
+
+def _apply_changes(
+    table: ExternalTable,
+    state: RefinedState,
+    raw: DataFrame,
+    changed: DataFrame,
+    *,
+    keep_if_emptied: bool,
+) -> None:
+    journal = table.folder.journal("changes")
+    with scope(), journal.unfinished() as interrupted:
+        everything = reduce(DataFrame.union, interrupted, changed.select("cod", "date")).distinct()
+        with journal.staging(everything) as pending:
+            dates = {date for (date,) in pending.select("date").distinct().collect()}
+            facts = state.profile.updated(dates, profile(raw.where(in_partitions("date", dates))))
+            if keep_if_emptied and not facts.has_refinable_rows:
+                log.warning("No raw row has both a code and a date; %s stays as it is", table.name)
+                write_state(table.folder, None)
+                return
+            restamp = facts.initial_date != state.profile.initial_date
+            if restamp:
+                write_state(table.folder, None)
+            _rebuild_stale(table, raw, pending, dates, facts, restamp)
+            write_state(table.folder, replace(state, profile=facts))
+
+
+def _rebuild_stale(
+    table: ExternalTable,
+    raw: DataFrame,
+    changed: DataFrame,
+    dates: Collection[str | None],
+    facts: RawProfile,
+    restamp: bool,
+) -> None:
+    """A new earliest date has every row written again, but adds and empties no more partitions."""
+    stale = stale_partitions(raw, changed, dates, table.folder.keys, facts)
+    filled = stale.where("filled").drop("filled")
+    if restamp:
+        rows = refine_dates(raw, F.lit(True), facts)
+    else:
+        rows = refine_partitions(raw, filled, facts)
+    table.folder.replace_partitions(rows)
+    table.add_written_partitions(filled)
+    table.empty_partitions(stale.where(~F.col("filled")))
+    table.spark.catalog.refreshTable(table.qualified_name)

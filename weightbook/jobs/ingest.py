@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weightbook.jobs.incremental import update_refined
 from weightbook.plans.uploads import merge_uploads
-from weightbook.sources.catalog import ExternalTable
+from weightbook.sources.catalog import ExternalTable, overwrite_with_no_rows
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.workspace import materialize, scope
 
@@ -26,4 +26,4 @@ def ingest(raw: PartitionedFolder, batch: DataFrame, refined: ExternalTable | No
             update_refined(refined, merge.merged, merge.changed)
         emptied = materialize(merge.emptied_dates)
         raw.rewrite_partitions(merge.surviving)
-        raw.retire_partitions(emptied)
+        overwrite_with_no_rows(raw, emptied)

@@ -1,21 +1,16 @@
 """The load job, which registers the refined folders, and the repair of what it leaves behind."""
 
-import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.jobs.state import read_state, write_state
 from weightbook.plans.storage import named_partitions, partition_repairs
-from weightbook.sources.catalog import CATALOG_ERRORS, ExternalTable, Registration
-from weightbook.sources.inputs import local_frame
+from weightbook.sources.catalog import ExternalTable, Registration
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.workspace import materialize, scope
 
-log = logging.getLogger(__name__)
-
-# Up to this many new entries are named to the catalog. For more, Spark's bulk recovery is faster.
-MAX_NAMED_ENTRIES = 5_000
-
 
 def load(
     table: ExternalTable, listing: DataFrame | None = None, stored: PartitionList | None = None
@@ -31,23 +26,33 @@ def load(
     named = named_partitions(table.folder.list_objects() if listing is None else listing, keys)
     with scope():
         new = materialize(named.join(stored.read() if stored else table.partitions(), keys, "anti"))
-        outcome = _register(table, new)
+        outcome = table.add_partitions(new)
         if stored:
-            stored.append(_without_refused(new, outcome))
+            stored.append(outcome.accepted(new))
     return outcome
 
 
-def reload(table: ExternalTable) -> None:
-    """After a write: register the new folders and drop the entries of those that are gone."""
+def reload(table: ExternalTable, *, is_new: bool = False) -> None:
+    """After a full write: register the new folders and drop the entries of those that are gone.
+
+    Only the difference is sent to the catalog. For a folder that ``is_new``, nothing can be gone,
+    and the catalog's entries are not fetched.
+    """
+    is_new = is_new or not table.exists()
     table.declare()
-    if table.folder.retired_files() is None:
-        table.recover_partitions(drop_missing=True)
-        return
-    # Spark's recovery would bring retired folders back, so go by the listing, which omits them.
     keys = list(table.folder.keys)
-    listing = table.folder.list_objects()
-    table.drop_partitions(table.partitions().join(named_partitions(listing, keys), keys, "anti"))
-    load(table, listing).raise_if_incomplete()
+    named = named_partitions(table.folder.list_objects(), keys)
+    with scope():
+        if not is_new:
+            entries = table.partitions().withColumn("registered", F.lit(True))
+            unmatched = F.col("location").isNull() | F.col("registered").isNull()
+            difference = materialize(named.join(entries, keys, "full").where(unmatched))
+            table.drop_partitions(difference.where("registered"))
+            named = difference.where(F.col("registered").isNull())
+        table.add_partitions(named).raise_if_incomplete()
+    if (state := read_state(table.folder)) and not state.registered:
+        write_state(table.folder, replace(state, registered=True))
+    table.spark.catalog.refreshTable(table.qualified_name)
 
 
 def repair_partitions(
@@ -62,23 +67,7 @@ def repair_partitions(
     if table:
         table.declare()
         table.drop_partitions(repairs.where(action.isin("drop", "relocate")))
-        _register(table, repairs.where(action.isin("add", "relocate"))).raise_if_incomplete()
+        table.add_partitions(repairs.where(action.isin("add", "relocate"))).raise_if_incomplete()
     unchanged_since = F.when(action == "keep", F.col("registered_at"))
     stored.replace(repairs.where(action != "drop").withColumn("registered_at", unchanged_since))
     return repairs
-
-
-def _register(table: ExternalTable, entries: DataFrame) -> Registration:
-    """Bulk recovery goes by the storage itself, so it skips an entry whose folder is gone."""
-    if entries.count() > MAX_NAMED_ENTRIES:
-        try:
-            table.recover_partitions()
-            return Registration()
-        except CATALOG_ERRORS:
-            log.exception("Bulk registration in %s failed; going on in small requests", table.name)
-    return table.add_partitions(entries)
-
-
-def _without_refused(entries: DataFrame, outcome: Registration) -> DataFrame:
-    refused = local_frame(entries.sparkSession, zip(outcome.refused), "location string")
-    return entries.join(refused, "location", "anti")

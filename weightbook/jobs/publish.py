@@ -5,10 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from weightbook import schemas
+from weightbook.jobs.load import load
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import dashboard
 from weightbook.plans.refine import earliest_date, refine, standardize
 from weightbook.session import run_concurrently
+from weightbook.sources.catalog import ExternalTable, Registration, table_location
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.tables import restore_empty_keys
 from weightbook.workspace import materialize, scope
@@ -30,7 +35,8 @@ def publish_dashboard(
     as_of = as_of or spark.sql("SELECT current_date()").first()[0]
     with scope():
         watched = dashboard.filter_watchlist(refined, watchlist)
-        points = materialize(dashboard.band_points(watched))
+        in_order = dashboard.filter_watchlist(_with_series_order(spark, table), watchlist)
+        points = materialize(dashboard.band_points(in_order))
         yesterday = dashboard.previous_day_distribution(refined, as_of)
         datasets = {
             "participation_history": lambda: dashboard.participation_history(watched),
@@ -61,3 +67,29 @@ def export_watchlist(
     with scope():
         rows = refine(watched, earliest_date(raw)).where(nameable).select(*target.schema.names)
         return target.replace_unless_empty(rows, probe=standardize(watched).where(nameable))
+
+
+def serve_watchlist(
+    raw: DataFrame, watchlist: dashboard.Watchlist, table: ExternalTable
+) -> Registration:
+    """Export the watched securities and register their folders, so they can be read by name."""
+    export_watchlist(raw, watchlist, table.folder)
+    return load(table)
+
+
+def query_dashboard(
+    spark: SparkSession,
+    table: str,
+    watchlist: dashboard.Watchlist = dashboard.DEFAULT_WATCHLIST,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The rows of all four charts, from a refined table that is read by name."""
+    return dashboard.chart_rows(restore_empty_keys(spark.table(table)), watchlist, as_of)
+
+
+def _with_series_order(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows with ``ORDINAL``, which its files hold but its definition hides."""
+    schema = StructType([*schemas.REFINED, StructField(ORDINAL, LongType())])
+    keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    folder = PartitionedFolder(spark, table_location(spark, table), schema, keys)
+    return restore_empty_keys(folder.read())

@@ -2,11 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weightbook import schemas
-from weightbook.operators.cleaning import require_columns
+from weightbook.jobs.state import RefinedState, write_state
+from weightbook.operators.cleaning import MissingColumnsError, require_columns
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans.refine import REQUIRED_COLUMNS, profile, refine
 from weightbook.sources.folders import PartitionedFolder, read_partitioned
 from weightbook.sources.tables import refined_folder
@@ -16,14 +21,18 @@ log = logging.getLogger(__name__)
 
 
 def transform(raw: DataFrame, refined: PartitionedFolder) -> bool:
-    """Replace the folder with the refined rows; if there are none, keep it and return False."""
+    """Replace the folder with the refined rows; if there are none, keep it and return False.
+
+    The files also hold ``ORDINAL``, which the table does not declare. It orders repeated rows.
+    """
     facts = profile(raw)
     if not facts.has_refinable_rows:
         log.warning("No raw row has both a code and a date; %s stays as it is", refined.root)
         return False
-    extra = [name for name in refined.schema.names if name not in schemas.REFINED.names]
     with scope():
-        refined.replace(refine(raw.drop(*facts.empty_columns), facts.initial_date, extra))
+        filled = raw.drop(*facts.empty_columns)
+        refined.replace(refine(filled, F.lit(facts.initial_date), [ORDINAL]))
+    write_state(refined, RefinedState(facts))
     log.info("Rewrote %s", refined.root)
     return True
 
@@ -32,7 +41,23 @@ def transform_files(
     spark: SparkSession, source: str, target: str, layout: Sequence[str] = schemas.BY_CODE_AND_DATE
 ) -> bool:
     """``transform`` from one location to another, without a catalog."""
-    # The declared schema would quietly fill a missing column with nulls, so ask the files first.
-    require_columns(read_partitioned(spark, source), REQUIRED_COLUMNS)
+    _require_columns_in_every_file(spark, source)
     raw = read_partitioned(spark, source, schemas.RAW)
     return transform(raw, refined_folder(spark, target, layout))
+
+
+def _require_columns_in_every_file(spark: SparkSession, source: str) -> None:
+    """The declared schema would quietly fill a column that a file lacks with nulls.
+
+    Spark fills in a column's default value instead, if it has one. Files that do have the columns
+    are skipped by the search for that value, on their statistics and dictionaries.
+    """
+    require_columns(read_partitioned(spark, source), REQUIRED_COLUMNS)
+    absent = uuid4().hex
+    default = {"EXISTS_DEFAULT": f"'{absent}'"}
+    fields = [StructField(name, StringType(), metadata=default) for name in REQUIRED_COLUMNS]
+    rows = read_partitioned(spark, source, StructType(fields)).select("*", "_metadata.file_path")
+    lacks_one = " OR ".join(f"{name} = '{absent}'" for name in REQUIRED_COLUMNS)
+    if found := rows.where(lacks_one).first():
+        missing = ", ".join(name for name in REQUIRED_COLUMNS if found[name] == absent)
+        raise MissingColumnsError(f"{found.file_path} lacks {missing}")

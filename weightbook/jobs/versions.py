@@ -43,20 +43,20 @@ class VersionedTable:
     def refresh(self, read_raw: Callable[[], DataFrame], current_to: datetime) -> bool:
         """Refine the raw rows as they are up to a UTC moment; return whether they went live.
 
-        A refresh gives way to a newer one that started before it began to write, so a burst of
-        uploads costs about one run; should the newer one fail, that is the one to rerun. Once
-        writing, it yields only to data that is already live, so a steady flow of uploads cannot
-        starve the table. A refresh that gives way or fails leaves nothing behind.
+        A refresh gives way only to data that is already live. A newer one that is still running
+        may yet fail or be killed. A refresh that gives way or fails leaves nothing behind.
         """
         stamp = f"{current_to:%Y%m%dT%H%M%S%f}"
-        if self._newest("published") >= stamp:
+        if self._live_stamp() >= stamp:
             return False
         location, discard = filesystem.make_own_folder(
             self.spark, f"{self.root}/versions", stamp, remove_on_exit=False
         )
         publish = False
         try:
-            publish = self._write(read_raw, location, stamp) and self._newest("published") < stamp
+            with scope():
+                written = transform(read_raw(), refined_folder(self.spark, location, self.layout))
+            publish = written and self._live_stamp() < stamp
         finally:
             if not publish:
                 discard()
@@ -64,14 +64,5 @@ class VersionedTable:
             filesystem.touch(self.spark, f"{self.root}/published/{location.rpartition('/')[2]}")
         return publish
 
-    def _write(self, read_raw: Callable[[], DataFrame], location: str, stamp: str) -> bool:
-        if self._newest("versions") > stamp:
-            return False
-        with scope():
-            raw, folder = read_raw(), refined_folder(self.spark, location, self.layout)
-            return self._newest("versions") == stamp and transform(raw, folder)
-
-    def _newest(self, folder: str) -> str:
-        """The greatest stamp among the started ``versions`` or the ``published`` ones."""
-        names = filesystem.child_names(self.spark, f"{self.root}/{folder}")
-        return max(names, default="").partition("-")[0]
+    def _live_stamp(self) -> str:
+        return max(self.versions(), default="").partition("-")[0]

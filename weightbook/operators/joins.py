@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weightbook.operators.skew import find_hot_keys, salt
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_INLINE_VALUES = 1_000
 LOOKUP_SALTS = 64
 
 _SALT = "_salt"
@@ -41,6 +42,17 @@ def join_per_key(
     return joined.select(*(f"`{name.replace('`', '``')}`" for name in (*columns, *added)))
 
 
+def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """The rows whose value is in a one-column table.
+
+    A short list becomes a filter, which prunes folders and row groups; a long one, a join.
+    """
+    values = [value for (value,) in listed.take(MAX_INLINE_VALUES + 1)]
+    if len(values) <= MAX_INLINE_VALUES:
+        return rows.where(F.col(column).isin(values))
+    return join_per_key(rows, listed.toDF(column).distinct(), [column], "left_semi")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join, on keys with few distinct values, with a narrow table that is usually small.
 

@@ -63,9 +63,10 @@ def rolling_statistics(
     value: str,
     length: int,
     template: str,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """``frame_statistics`` and ``ORDINAL`` for groups of any size, in one shuffle and one sort."""
-    groups = slice_groups(rows, keys, order, lead_in=length - 1)
+    groups = slice_groups(rows, keys, order, length - 1, may_be_hot)
     slice_start = F.shiftleft(F.col(SLICE).cast("long"), _ROW_NUMBER_BITS)
     numbered = groups.rows.withColumn(ORDINAL, slice_start + F.row_number().over(groups.window))
     return unsliced(frame_statistics(numbered, groups.window, value, length, template))

@@ -52,14 +52,19 @@ def unsliced(rows: DataFrame) -> DataFrame:
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lead_in: int = 0,
+    may_be_hot: bool = True,
 ) -> SlicedGroups:
     """Slice each hot group along ``order`` (ascending, nulls first). No keys make one group.
 
     Each slice also borrows at least the ``lead_in`` rows before it. The input is scanned more than
-    once, so materialize it first if it is costly to compute or could come out differently.
+    once, so materialize it first if it is costly to compute or could come out differently. A caller
+    that has counted the groups can spare the search for hot ones with ``may_be_hot``.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys) if may_be_hot else None
     if hot is None:
         whole = rows.withColumns({SLICE: F.lit(0), BORROWED: F.lit(False)})
         return SlicedGroups(whole, keys, order)

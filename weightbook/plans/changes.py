@@ -4,25 +4,28 @@ A row sits in the frames of the next six rows of its series. All reasoning about
 one row per security and date, so the calendar bounds every window here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.statistics import six_decimals
 from weightbook.operators.cleaning import filter_not_null
-from weightbook.operators.joins import join_per_key
+from weightbook.operators.joins import join_per_key, keep_listed
 from weightbook.plans.ranges import refine_dates
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
+    SERIES_ORDER,
     STATISTIC_COLUMNS,
+    RawProfile,
     add_statistics,
     coded_rows,
 )
-from weightbook.plans.series import SERIES_DAY, by_day, reduce_to_days
+from weightbook.plans.series import SERIES_DAY, by_day
 from weightbook.plans.uploads import ADDED, FATE, REPLACED, UploadMerge
 from weightbook.sources.folders import in_partitions_of
+from weightbook.sources.inputs import local_frame
 from weightbook.workspace import materialize
 
 _REACH = FRAME_ROWS - 1
@@ -37,7 +40,9 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
     present = raw.select("cod", "date", F.lit(1).alias("row_count"), F.lit(False).alias("changed"))
     both = present.union(changed.select("cod", "date", F.lit(0), F.lit(True)))
     rows = filter_not_null(both.toDF(*SERIES_DAY, "row_count", "changed"), "code")
-    days = reduce_to_days(rows, {"row_count": F.sum, "changed": F.bool_or})
+    days = rows.groupBy(*SERIES_DAY).agg(
+        F.sum("row_count").alias("row_count"), F.bool_or("changed").alias("changed")
+    )
     so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change_end = F.max(F.when(F.col("changed"), F.col("before") + F.col("row_count"))).over(so_far)
     return (
@@ -47,44 +52,46 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def affected_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
-    """The codes and dates that the changes reach. Dates before the first change are not read."""
-    since = changed.agg(F.min(F.coalesce("date", F.lit("")))).first()[0]
-    days = series_days(raw.where(F.col("date") >= since), changed)
-    return filter_not_null(days, "reference_date").where("affected").select(*SERIES_DAY)
+def changed_series_days(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``cod`` and ``date`` wherever raw rows differ from those that were refined and stored."""
+    values = ["code", *SERIES_ORDER]
+    due = coded_rows(raw).select(*values, F.lit(1).alias("surplus"))
+    balance = due.union(stored.select(*values, F.lit(-1))).groupBy(*values).sum("surplus")
+    return balance.where(F.col("sum(surplus)") != 0).select(*SERIES_DAY).toDF("cod", "date")
 
 
 def stale_partitions(
-    raw: DataFrame, changed: DataFrame, stored: DataFrame, keys: Sequence[str], initial_date: Column
+    raw: DataFrame,
+    changed: DataFrame,
+    dates: Collection[str | None],
+    keys: Sequence[str],
+    facts: RawProfile,
 ) -> DataFrame:
-    """The partitions that need writing, each with the number of rows it is ``due`` to hold.
+    """The partitions that changes on ``dates`` reach, and whether each is still ``filled``.
 
-    Besides the affected ones, these are all whose row count or ``initial_date`` is wrong. That
-    covers a new earliest date, and anything that a stopped run left unfinished.
+    No date before the first change is read. In the date layout none at all is, if every later
+    date has changed too, as when the newest day arrives.
     """
-    due = filter_not_null(coded_rows(raw), "reference_date").select(*keys, F.lit(1).alias("due"))
-    outdated = ~F.col("initial_date").eqNullSafe(initial_date)
-    found = stored.select(*keys, F.lit(1).alias("found"), outdated.alias("stale"))
-    affected = affected_days(raw, changed).select(*keys, F.lit(True).alias("stale"))
-    miscounted = F.count("due") != F.count("found")
-    return (
-        due.unionByName(found, allowMissingColumns=True)
-        .unionByName(affected, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("due").alias("due"), (F.bool_or("stale") | miscounted).alias("stale"))
-        .where("stale")
-        .drop("stale")
-    )
+    since = min((date or "" for date in dates), default=None)
+    days = series_days(raw.where(F.col("date") >= since), changed)
+    affected = filter_not_null(days, "reference_date").where("affected")
+    if "code" in keys:
+        return materialize(affected.select(*keys, (F.col("row_count") > 0).alias("filled")))
+
+    stale, filled = set(dates) - {None}, facts.refined_dates
+    if dates and any(date >= since for date in filled - stale):
+        stale.update(date for (date,) in affected.select("reference_date").distinct().collect())
+    rows = [(date, date in filled) for date in stale]
+    return local_frame(raw.sparkSession, rows, "reference_date string, filled boolean")
 
 
-def refine_partitions(raw: DataFrame, partitions: DataFrame, initial_date: Column) -> DataFrame:
+def refine_partitions(raw: DataFrame, partitions: DataFrame, facts: RawProfile) -> DataFrame:
     """The refined rows of some partitions, named by date or by code and date."""
     on_their_dates = in_partitions_of(partitions, "reference_date")
     if "code" not in partitions.columns:
-        return refine_dates(raw, on_their_dates, initial_date)
-    codes = partitions.select(F.col("code").alias("cod")).distinct()
-    their_history = join_per_key(raw, codes, ["cod"], "left_semi")
-    rows = refine_dates(their_history, on_their_dates, initial_date)
+        return refine_dates(raw, on_their_dates, facts)
+    their_history = keep_listed(raw, "cod", partitions.select("code").distinct())
+    rows = refine_dates(their_history, on_their_dates, facts)
     return join_per_key(rows, partitions, SERIES_DAY, "left_semi")
 
 

@@ -5,19 +5,18 @@ The numbered datasets scan their input more than once, which is cheap on a store
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from weightbook import schemas
 from weightbook.functions.parsing import day_before, is_finite
 from weightbook.functions.statistics import band_bounds
 from weightbook.operators import quantiles
 from weightbook.operators.cleaning import filter_computed, filter_not_null
-from weightbook.operators.joins import join_per_key
+from weightbook.operators.joins import join_per_key, keep_listed
 from weightbook.operators.rolling import ORDINAL
-from weightbook.operators.running import number_rows
+from weightbook.operators.running import number_rows, running_totals
 from weightbook.plans.refine import MEAN, STD, on_valid_days
 from weightbook.workspace import materialize
 
@@ -26,26 +25,14 @@ Watchlist = DataFrame | Sequence[str]
 # The securities that the trend and band charts show unless they are given a list.
 DEFAULT_WATCHLIST = ("ITUB4", "BPAC11", "PETR4", "VALE3", "BBAS3")
 
-# A refined table stored with this schema gives the band charts a day's copies in series order.
-REFINED_WITH_ORDINAL = StructType([*schemas.REFINED, StructField(ORDINAL, LongType())])
-
-MAX_INLINE_CODES = 1_000
-
 _CHART_ORDER = ("reference_date", "ticker", "code")
 
 
 def filter_watchlist(rows: DataFrame, watchlist: Watchlist, column: str = "code") -> DataFrame:
-    """The rows of the watched securities.
-
-    A short list becomes a filter, which prunes folders and row groups; a long one, a join.
-    """
-    if not isinstance(watchlist, DataFrame):
-        return rows.where(F.col(column).isin(list(watchlist)))
-    listed = [row.code for row in watchlist.select("code").take(MAX_INLINE_CODES + 1)]
-    if len(listed) <= MAX_INLINE_CODES:
-        return filter_watchlist(rows, listed, column)
-    codes = watchlist.select(F.col("code").alias(column)).distinct()
-    return join_per_key(rows, codes, [column], "left_semi")
+    """The rows of the watched securities."""
+    if isinstance(watchlist, DataFrame):
+        return keep_listed(rows, column, watchlist.select("code"))
+    return rows.where(F.col(column).isin(list(watchlist)))
 
 
 def filter_previous_day(rows: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -64,14 +51,11 @@ def participation_history(watched: DataFrame) -> DataFrame:
 def band_points(watched: DataFrame) -> DataFrame:
     """The watched rows that the band datasets share: validly dated, with mean and deviation.
 
-    ``turn`` orders a security's rows within a day. Without ``ORDINAL`` in the input, repeated
-    rows are ordered by their statistics.
+    The input needs ``ORDINAL``, which as ``turn`` orders a security's rows within a day.
     """
-    turn = [ORDINAL] if ORDINAL in watched.columns else ["part", "type", "theoricalQty", MEAN, STD]
     points = on_valid_days(filter_not_null(watched, "ticker", MEAN, STD))
-    return points.select(
-        "code", "reference_date", "ticker", MEAN, STD, F.struct(*turn).alias("turn")
-    )
+    turn = F.coalesce(ORDINAL, F.raise_error(f"The rows lack {ORDINAL}; refresh the table first"))
+    return points.select("code", "reference_date", "ticker", MEAN, STD, turn.alias("turn"))
 
 
 def volatility_bands(points: DataFrame) -> DataFrame:
@@ -127,6 +111,35 @@ def mean_vs_volatility(refined: DataFrame, as_of: date | None = None) -> DataFra
     return filter_not_null(filter_previous_day(refined, as_of), *columns).select(*columns)
 
 
+def chart_rows(refined: DataFrame, watchlist: Watchlist, as_of: date | None = None) -> DataFrame:
+    """The rows of the trend, band, box and scatter ``chart`` in one table, from declared columns.
+
+    In the first two, ``position`` ranks by day and ticker, and tied rows share it.
+    """
+    labels = ["code", "reference_date", "ticker"]
+    watched, yesterday = filter_watchlist(refined, watchlist), filter_previous_day(refined, as_of)
+
+    def showing(rows: DataFrame, *figures: str) -> DataFrame:
+        return on_valid_days(filter_not_null(rows, "ticker", *figures).select(*labels, *figures))
+
+    charts = {
+        "participation_history": _ranked(showing(watched, "part")),
+        "volatility_bands": _with_bounds(_ranked(showing(watched, MEAN, STD))),
+        "previous_day_distribution": showing(yesterday, "part"),
+        "mean_vs_volatility": showing(yesterday, MEAN, STD),
+    }
+    named = (rows.select(F.lit(name).alias("chart"), "*") for name, rows in charts.items())
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
+
+
+def _ranked(points: DataFrame) -> DataFrame:
+    """Tied rows are counted, and only their counts are put in order."""
+    tie, size = ["reference_date", "ticker"], F.col("count")
+    ties = running_totals(materialize(points.groupBy(*tie).count()), [], tie, {"through": size})
+    ranks = ties.select(*tie, (F.col("through") - size + 1).alias("position"))
+    return join_per_key(points, ranks, tie).select("position", *points.columns)
+
+
 def _plottable(distribution: DataFrame) -> DataFrame:
     return filter_computed(filter_not_null(distribution, "ticker"), "part", is_finite)
 

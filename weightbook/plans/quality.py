@@ -162,21 +162,24 @@ def resent_files(raw: DataFrame) -> DataFrame:
     """The files that list the same securities on the same date as an earlier file, the original.
 
     A new key replaces nothing, so both files' rows crowd the frames. ``revised`` tells whether the
-    weights differ. Files are compared by hashes that ignore row order, not pair by pair.
+    weights differ. Files are compared by hashes that ignore the order and repeats of their rows.
     """
 
     def fingerprint(*columns: str) -> Column:
-        hashed = F.xxhash64(*columns)
-        # Equal rows cancel out in the xor but not in the sum.
-        return F.array(F.count("*"), F.bit_xor(hashed), F.try_sum(F.shiftright(hashed, 32)))
+        return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
 
+    file, landed_at = ["reference_date", "object_key"], F.min("landed_at").alias("landed_at")
     files = materialize(
         filter_not_null(standardize(raw), *SERIES_DAY)
-        .groupBy("reference_date", "object_key")
+        .groupBy(*file, "code", "part")
+        .agg(landed_at)
+        .groupBy(*file, "code")
+        .agg(landed_at, F.bit_xor(F.xxhash64("part")).alias("parts"))
+        .groupBy(*file)
         .agg(
-            F.min("landed_at").alias("landed_at"),
+            landed_at,
             fingerprint("code").alias("securities"),
-            fingerprint("code", "part").alias("weights"),
+            fingerprint("code", "parts").alias("weights"),
         )
     )
     same_portfolio = ["reference_date", "securities"]

@@ -13,18 +13,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import join_per_key
+from weightbook.operators.joins import keep_listed
 from weightbook.operators.ranking import last_rows
+from weightbook.operators.rolling import ORDINAL
+from weightbook.operators.skew import max_group_rows
 from weightbook.plans.refine import (
     FRAME_ROWS,
     STATISTIC_COLUMNS,
+    RawProfile,
     add_statistics,
     coded_rows,
     declared_columns,
-    earliest_date,
+    profile,
     series_order,
-    standardize,
 )
+from weightbook.sources.inputs import local_frame
 from weightbook.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -43,17 +46,20 @@ class DateRange:
     last: str
 
 
-def refine_dates(raw: DataFrame, wanted: Column, initial_date: Column | None = None) -> DataFrame:
-    """The refined rows whose ``reference_date`` text meets the ``wanted`` condition."""
-    if initial_date is None:
-        initial_date = earliest_date(raw)
-    dates = standardize(raw).select("reference_date").distinct().dropna()
+def refine_dates(raw: DataFrame, wanted: Column, facts: RawProfile | None = None) -> DataFrame:
+    """The refined rows, as they are stored, whose ``reference_date`` text meets a condition.
+
+    Given the ``facts`` of the whole table, other dates are read only as far as frames reach back.
+    """
+    facts = facts or profile(raw)
+    dates = local_frame(raw.sparkSession, zip(facts.refined_dates), "reference_date string")
     ranges = covering_ranges(dict(dates.select("reference_date", wanted).collect()))
     log.info("Refining %s", ranges or "no dates")
-    rows = coded_rows(declared_columns(raw))
-    feeding = _rows_feeding(rows, ranges) if ranges else rows.where(F.lit(False))
-    framed = add_statistics(feeding).where(wanted)
-    return framed.select(*rows.columns, initial_date.alias("initial_date"), *STATISTIC_COLUMNS)
+    rows = coded_rows(declared_columns(raw).drop(*facts.empty_columns))
+    feeding, is_hot = _rows_feeding(rows, ranges) if ranges else (rows.where(F.lit(False)), False)
+    initial_date = F.lit(facts.initial_date).cast("string").alias("initial_date")
+    framed = add_statistics(feeding, may_be_hot=is_hot).where(wanted)
+    return framed.select(*rows.columns, initial_date, *STATISTIC_COLUMNS, ORDINAL)
 
 
 def covering_ranges(
@@ -72,8 +78,8 @@ def covering_ranges(
     return ranges if len(ranges) <= _MAX_RANGES else covering_ranges(is_wanted, 2 * lead_in)
 
 
-def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
-    """The rows in the ranges, and at least those before them that enter their frames."""
+def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> tuple[DataFrame, bool]:
+    """The rows in the ranges and those that enter their frames, and whether a code may be hot."""
     day = F.col("reference_date")
     inside = _any(day.between(dates.first, dates.last) for dates in ranges)
     nearby = _any(day.between(dates.lead_in, dates.last) for dates in ranges)
@@ -81,13 +87,21 @@ def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
     numbered = rows.withColumn("_range", ranges_passed)
 
     is_short = F.bool_or(inside) & (F.count_if(~inside) < FRAME_ROWS - 1)
-    starts = numbered.where(nearby).groupBy("code", "_range").agg(is_short.alias("is_short"))
-    short = materialize(starts.where("is_short").select("code").distinct())
+    is_hot = (F.count("*") + FRAME_ROWS) * len(ranges) > max_group_rows(rows.sparkSession)
+    unusual = materialize(
+        numbered.where(nearby)
+        .groupBy("code", "_range")
+        .agg(is_short.alias("is_short"), is_hot.alias("is_hot"))
+        .where("is_short OR is_hot")
+    )
+    any_short, any_hot = unusual.agg(F.bool_or("is_short"), F.bool_or("is_hot")).first()
+    if not any_short:
+        return rows.where(nearby), bool(any_hot)
 
     older = numbered.where(day.isNull() | (~nearby & (day < ranges[-1].lead_in)))
-    older = join_per_key(older, short, ["code"], "left_semi")
+    older = keep_listed(older, "code", unusual.where("is_short").select("code"))
     lead_in = last_rows(older, ["code", "_range"], series_order(rows), FRAME_ROWS - 1)
-    return rows.where(nearby).unionByName(materialize(lead_in.drop("_range")))
+    return rows.where(nearby).unionByName(lead_in.drop("_range")), any_hot
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -5,8 +5,9 @@ six rows before it, whatever the calendar. Rows without a date lead their series
 first frames, but are not part of the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -29,13 +30,51 @@ STATISTIC_COLUMNS = statistic_names(STATISTIC_TEMPLATE)
 MEAN, MEDIAN, STD, MAX, MIN = STATISTIC_COLUMNS
 
 
+class DateSummary(NamedTuple):
+    """The rows of one date text, those of them with a code, and the optional columns they fill."""
+
+    rows: int
+    coded_rows: int
+    filled_columns: Sequence[str]
+
+
 @dataclass(frozen=True)
 class RawProfile:
-    """What a job must know about the whole input before it writes any of it."""
+    """What a job must know about the whole input before it writes any of it.
+
+    It has an entry per raw partition, so a change needs only its own dates looked at again.
+    """
+
+    dates: Mapping[str | None, DateSummary]
 
-    has_refinable_rows: bool
-    initial_date: Column
-    empty_columns: Sequence[str]
+    @property
+    def refined_dates(self) -> set[str]:
+        """The dates that give refined rows."""
+        return {date for date, own in self.dates.items() if date is not None and own.coded_rows}
+
+    @property
+    def has_refinable_rows(self) -> bool:
+        return bool(self.refined_dates)
+
+    @property
+    def initial_date(self) -> str | None:
+        """The least date text, rows without a code included."""
+        return min((date for date in self.dates if date is not None), default=None)
+
+    @property
+    def dated_rows(self) -> int:
+        return sum(own.rows for date, own in self.dates.items() if date is not None)
+
+    @property
+    def empty_columns(self) -> set[str]:
+        """The optional columns that hold no value."""
+        filled = (own.filled_columns for own in self.dates.values())
+        return set(schemas.RAW.names).difference(ESSENTIAL_COLUMNS, *filled)
+
+    def updated(self, dates: Collection[str | None], theirs: "RawProfile") -> "RawProfile":
+        """This profile with a new one of some dates, which may have lost all their rows."""
+        others = {date: own for date, own in self.dates.items() if date not in dates}
+        return RawProfile(others | dict(theirs.dates))
 
 
 def declared_columns(raw: DataFrame) -> DataFrame:
@@ -44,15 +83,16 @@ def declared_columns(raw: DataFrame) -> DataFrame:
 
 
 def profile(raw: DataFrame) -> RawProfile:
-    """Gather a ``RawProfile`` in one pass. Only optional columns can count as empty."""
+    """Gather a ``RawProfile`` in one pass."""
     require_columns(raw, REQUIRED_COLUMNS)
     optional = declared_columns(raw).drop(*ESSENTIAL_COLUMNS).columns
-    has_keys = F.col("cod").isNotNull() & F.col("date").isNotNull()
-    keyed, earliest, *counts = raw.agg(
-        F.count_if(has_keys), F.min("date"), *map(F.count, optional)
-    ).first()
-    empty = [name for name, count in zip(optional, counts) if count == 0]
-    return RawProfile(keyed > 0, F.lit(earliest).cast("string"), empty)
+    figures = raw.groupBy("date").agg(*map(F.count, ("*", "cod", *optional))).collect()
+    return RawProfile(
+        {
+            date: DateSummary(rows, coded, [name for name, n in zip(optional, counts) if n])
+            for date, rows, coded, *counts in figures
+        }
+    )
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -82,14 +122,14 @@ def series_order(rows: DataFrame) -> list[str]:
     return [name for name in SERIES_ORDER if name in rows.columns]
 
 
-def add_statistics(rows: DataFrame, *variants: str) -> DataFrame:
+def add_statistics(rows: DataFrame, *variants: str, may_be_hot: bool = True) -> DataFrame:
     """Add the five statistics and ``ORDINAL`` to standardized rows; drop those without keys.
 
     ``variants`` name further key columns, for several versions of a series side by side.
     """
     keys, coded = ["code", *variants], filter_not_null(rows, "code")
     framed = rolling_statistics(
-        coded, keys, series_order(rows), "part", FRAME_ROWS, STATISTIC_TEMPLATE
+        coded, keys, series_order(rows), "part", FRAME_ROWS, STATISTIC_TEMPLATE, may_be_hot
     )
     return filter_not_null(framed, "reference_date")
 

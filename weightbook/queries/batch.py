@@ -44,7 +44,8 @@ def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.declare()
     table.add_partitions(existing).raise_if_incomplete()
     new = extract(table, read_table(spark, data_dir, "raw_objects"))
-    return existing.withColumn("added", F.lit(False)).union(new.withColumn("added", F.lit(True)))
+    sent = existing.withColumn("added", F.lit(False)).union(new.withColumn("added", F.lit(True)))
+    return table.partitions().join(sent, "date", "left")
 
 
 def refine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

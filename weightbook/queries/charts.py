@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.functions.parsing import day_before
+from weightbook.functions.paths import unescape_folder_value
 from weightbook.jobs.load import reload
-from weightbook.jobs.publish import export_watchlist, publish_dashboard
+from weightbook.jobs.publish import (
+    export_watchlist,
+    publish_dashboard,
+    query_dashboard,
+    serve_watchlist,
+)
+from weightbook.jobs.refresh import refresh
 from weightbook.jobs.transform import transform
 from weightbook.operators.cleaning import filter_not_null
+from weightbook.operators.joins import join_per_key
 from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import dashboard
 from weightbook.plans.ranges import refine_dates
 from weightbook.plans.refine import refine, standardize
+from weightbook.plans.uploads import merge_uploads
 from weightbook.queries.sandbox import Sandbox
 from weightbook.sources.inputs import read_raw, read_table
 from weightbook.sources.tables import refined_folder
@@ -94,12 +103,40 @@ def export_watchlist_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read()
 
 
+def serve_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched securities read by name after a second run has taken in the incoming uploads.
+
+    ``added`` marks the rows of the partitions that the first run had not registered.
+    """
+    table, keys = Sandbox(spark).refined_table(schemas.BY_CODE_AND_DATE), schemas.BY_CODE_AND_DATE
+    raw, watchlist = read_raw(spark, data_dir), read_table(spark, data_dir, "watchlist")
+    serve_watchlist(raw, watchlist, table).raise_if_incomplete()
+    values = (unescape_folder_value(F.col(key)).alias(key) for key in keys)
+    before = materialize(table.partitions().select(*values, F.lit(False).alias("added")))
+
+    merge = merge_uploads(raw, read_table(spark, data_dir, "incoming_snapshots")).materialized()
+    serve_watchlist(merge.merged, watchlist, table).raise_if_incomplete()
+    return join_per_key(table.read(), before, keys, "left").fillna({"added": True})
+
+
+def dashboard_from_refined_table(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Refresh from raw date folders, then answer the four chart queries from the table by name."""
+    sandbox = Sandbox(spark)
+    raw, refined = sandbox.raw_table(), sandbox.refined_table()
+    raw.folder.replace(read_raw(spark, data_dir).select(*schemas.RAW.names))
+    refresh(raw, refined)
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return query_dashboard(spark, refined.qualified_name, watchlist, as_of)
+
+
 def publish_dashboard_datasets(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the refined table, publish all six chart datasets from it and count what each holds."""
     sandbox = Sandbox(spark)
-    table = sandbox.refined_table(schema=dashboard.REFINED_WITH_ORDINAL)
+    table = sandbox.refined_table()
     transform(read_raw(spark, data_dir), table.folder)
     reload(table)
 

@@ -1,7 +1,8 @@
 WITH files AS (
     SELECT
         date, object_key, min(landed_at) AS landed_at,
-        list_sort(list(cod)) AS securities, list_sort(list((cod, weight))) AS weights
+        list_sort(list(DISTINCT cod)) AS securities,
+        list_sort(list(DISTINCT (cod, weight))) AS weights
     FROM ${parsed_rows}
     WHERE cod IS NOT NULL AND date IS NOT NULL
     GROUP BY date, object_key

@@ -1,15 +1,14 @@
 """What single steps of a refresh see and decide, for tracing a surprise in the refined table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.jobs.extract import extract
 from weightbook.operators import cleaning
-from weightbook.plans.refine import ESSENTIAL_COLUMNS, declared_columns, standardize
+from weightbook.plans.refine import ESSENTIAL_COLUMNS, declared_columns, profile, standardize
 from weightbook.plans.storage import named_partitions, named_raw_dates
 from weightbook.queries.sandbox import Sandbox
-from weightbook.sources.inputs import read_raw, read_table
+from weightbook.sources.inputs import local_frame, read_raw, read_table
 
 
 def _declared_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +51,6 @@ def standardized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least date text, which every refined row carries, and the number of dated rows."""
-    return read_raw(spark, data_dir).agg(
-        F.min("date").alias("initial_date"), F.count("date").alias("dated_row_count")
-    )
+    facts = profile(read_raw(spark, data_dir))
+    columns = "initial_date string, dated_row_count bigint"
+    return local_frame(spark, [(facts.initial_date, facts.dated_rows)], columns)

@@ -4,11 +4,14 @@ Partition entries are DataFrames with one column per key, spelled as in folder n
 ``location`` relative to the table's root.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import islice
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,11 +24,15 @@ from weightbook.functions.paths import (
     partition_values,
     unescape_folder_value,
 )
+from weightbook.session import run_concurrently
 from weightbook.sources.folders import PartitionedFolder
+from weightbook.sources.inputs import local_frame
+from weightbook.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 PARTITIONS_PER_REQUEST = 100
+REQUESTS_AT_ONCE = 8
 CATALOG_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -35,24 +42,53 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
 
 
-@dataclass
+def table_location(spark: SparkSession, table: str) -> str:
+    """The root of a table that is known only by name."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])["location"]
+
+
+def overwrite_with_no_rows(folder: PartitionedFolder, partitions: DataFrame) -> None:
+    """Give the partitions with these key values the new content that they are due: nothing.
+
+    A dynamic overwrite skips a partition without new rows, so each is named to Spark instead. The
+    short-lived table keeps that write below the folder's root, wherever other entries point.
+    """
+    if partitions.isEmpty():
+        return
+    table = ExternalTable("default", f"weightbook_{uuid4().hex}", folder)
+    nulls = ", ".join("NULL" for name in folder.schema.names if name not in folder.keys)
+    table.declare()
+    try:
+        for values in partitions.select(*folder.keys).toLocalIterator():
+            target = f"{table.qualified_name} {_spec(values, folder.keys)}"
+            folder.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+    finally:
+        folder.spark.sql(f"DROP TABLE {table.qualified_name}")
+
+
+@dataclass(frozen=True)
 class Registration:
-    """The outcome of a registration: the error for each location that the catalog refused."""
+    """How many entries the catalog has ``refused``, its first error, and where they are listed."""
 
-    refused: dict[str, str] = field(default_factory=dict)
+    refused: int = 0
+    error: str | None = None
+    refusals: str | None = None
+
+    def accepted(self, entries: DataFrame) -> DataFrame:
+        """The entries that are now in the catalog."""
+        if not self.refused:
+            return entries
+        return entries.join(entries.sparkSession.read.parquet(self.refusals), "location", "anti")
 
     def raise_if_incomplete(self) -> None:
         """Fail the job, now that everything else has been registered."""
         if self.refused:
-            location, error = next(iter(self.refused.items()))
-            raise RuntimeError(
-                f"{len(self.refused)} partitions were not registered, such as {location}: {error}"
-            )
+            raise RuntimeError(f"{self.refused} partitions were not registered: {self.error}")
 
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A name for a partitioned folder. No method here changes a data file."""
+    """A name for a partitioned folder. Only ``empty_partitions`` changes any data."""
 
     database: str
     name: str
@@ -96,44 +132,70 @@ class ExternalTable:
     def add_partitions(self, entries: DataFrame) -> Registration:
         """Register the entries. A failed request is reported and does not hold up the others."""
         outcome = Registration()
-        for request in self._requests(entries, "location"):
-            clauses = " ".join(
-                f"{self._spec(entry)} LOCATION {_literal(f'{self.folder.root}/{entry.location}')}"
-                for entry in request
-            )
-            try:
-                self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {clauses}")
-                log.info("Registered %d partitions of %s", len(request), self.name)
-            except CATALOG_ERRORS as error:
-                reason = str(error).strip().partition("\n")[0]
-                log.error("%s refused %d partitions: %s", self.name, len(request), reason)
-                outcome.refused |= {entry.location: reason for entry in request}
+        for wave in batched(self._requests(self._unescaped(entries, "location")), REQUESTS_AT_ONCE):
+            attempts = {request: partial(self._try_to_add, request) for request in wave}
+            for request, error in run_concurrently(self.spark, attempts).items():
+                if error:
+                    outcome = self._note_refusal(outcome, request, error)
         return outcome
 
+    def add_written_partitions(self, partitions: DataFrame) -> None:
+        """Register the standard folders of the partitions with these key values."""
+        for request in self._requests(partitions.select(*self.folder.keys)):
+            specs = " ".join(_spec(values, self.folder.keys) for values in request)
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {specs}")
+
     def drop_partitions(self, entries: DataFrame) -> None:
         """Remove the entries from the catalog."""
-        for request in self._requests(entries):
-            specs = ", ".join(map(self._spec, request))
+        self._drop(self._unescaped(entries))
+
+    def empty_partitions(self, partitions: DataFrame) -> None:
+        """Leave no rows in the partitions with these key values, and drop their entries."""
+        overwrite_with_no_rows(self.folder, partitions)
+        self._drop(partitions.select(*self.folder.keys))
+
+    def _try_to_add(self, request: Sequence[Row]) -> str | None:
+        clauses = " ".join(
+            f"{_spec(entry, self.folder.keys)} "
+            f"LOCATION {_literal(f'{self.folder.root}/{entry.location}')}"
+            for entry in request
+        )
+        try:
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {clauses}")
+        except CATALOG_ERRORS as error:
+            return str(error).strip().partition("\n")[0] or type(error).__name__
+        log.info("Registered %d partitions of %s", len(request), self.name)
+        return None
+
+    def _note_refusal(
+        self, so_far: Registration, request: Sequence[Row], error: str
+    ) -> Registration:
+        log.error("%s refused %d partitions: %s", self.name, len(request), error)
+        if not so_far.refused:
+            so_far = Registration(error=error, refusals=new_folder(self.spark, "refused"))
+        locations = local_frame(self.spark, [(own.location,) for own in request], "location string")
+        locations.write.parquet(so_far.refusals, mode="append")
+        return replace(so_far, refused=so_far.refused + len(request))
+
+    def _drop(self, partitions: DataFrame) -> None:
+        for request in self._requests(partitions):
+            specs = ", ".join(_spec(values, self.folder.keys) for values in request)
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {specs}")
             log.info("Dropped %d partitions of %s", len(request), self.name)
 
-    def recover_partitions(self, *, drop_missing: bool = False) -> None:
-        """Have Spark list the root in parallel and register the folders it finds, in bulk."""
-        if self.folder.exists():
-            action = "SYNC" if drop_missing else "ADD"
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} {action} PARTITIONS")
-
-    def _requests(self, entries: DataFrame, *extra: str) -> Iterator[Sequence[Row]]:
-        """The entries in request-sized groups, fetched one Spark partition at a time."""
-        values = [unescape_folder_value(F.col(key)).alias(key) for key in self.folder.keys]
-        remaining = entries.select(*values, *extra).hint("rebalance").toLocalIterator()
-        while request := list(islice(remaining, PARTITIONS_PER_REQUEST)):
-            yield request
-
-    def _spec(self, entry: Row) -> str:
-        values = {key: entry[key] or NULL_FOLDER for key in self.folder.keys}
-        pairs = (f"{_identifier(key)} = {_literal(value)}" for key, value in values.items())
-        return f"PARTITION ({', '.join(pairs)})"
+    def _unescaped(self, entries: DataFrame, *extra: str) -> DataFrame:
+        values = (unescape_folder_value(F.col(key)).alias(key) for key in self.folder.keys)
+        return entries.select(*values, *extra)
+
+    @staticmethod
+    def _requests(rows: DataFrame) -> Iterator[Sequence[Row]]:
+        """The rows in request-sized groups, fetched one Spark partition at a time."""
+        return batched(rows.hint("rebalance").toLocalIterator(), PARTITIONS_PER_REQUEST)
+
+
+def _spec(values: Row, keys: Sequence[str]) -> str:
+    pairs = (f"{_identifier(key)} = {_literal(values[key] or NULL_FOLDER)}" for key in keys)
+    return f"PARTITION ({', '.join(pairs)})"
 
 
 def _identifier(name: str) -> str:

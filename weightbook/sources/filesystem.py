@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,22 @@ def touch(spark: SparkSession, location: str) -> None:
     storage.createNewFile(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """A small file's content; empty if the file is missing."""
+    storage, path = _resolve(spark, location)
+    if not storage.exists(path):
+        return ""
+    with closing(storage.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make the text a small file's content."""
+    storage, path = _resolve(spark, location)
+    with closing(storage.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def make_own_folder(
     spark: SparkSession, parent: str, label: str, *, remove_on_exit: bool
 ) -> tuple[str, Callable[[], None]]:

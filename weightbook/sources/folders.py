@@ -1,9 +1,8 @@
 """Parquet tables laid out as ``key=value/`` folders."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +13,14 @@ from weightbook.functions.paths import key_below_root
 from weightbook.session import preferring
 from weightbook.sources import filesystem
 from weightbook.sources.inputs import local_frame
+from weightbook.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-# Bookkeeping below the root. Parquet readers skip names that start with an underscore.
-_JOURNAL = "_journal"
-_RETIRED = "_retired"
-_STAGED = "_STAGED"
-_APPLIED = "_APPLIED"
-
 # Opening files, not moving bytes, dominates a write of many small partitions, so Spark should not
 # fold such a write into a single task.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-_NAMES_TO_CHECK = 100
-
 _LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
 
@@ -44,16 +36,17 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType | None =
         return spark.read.load(root, "parquet", schema, ignoreInvalidPartitionPaths=True)
 
 
-def in_partitions_of(rows: DataFrame, key: str) -> Column:
-    """A filter for the partitions that the rows fall into, the null one included.
-
-    Only the partitions' names are fetched. As constants, they let Spark skip all other folders.
-    """
-    names = [name for (name,) in rows.select(key).distinct().collect()]
+def in_partitions(key: str, names: Collection[str | None]) -> Column:
+    """A filter for some partitions, the null one included. Spark skips all other folders."""
     listed = F.col(key).isin([name for name in names if name is not None])
     return F.col(key).isNull() | listed if None in names else F.col(key).isNotNull() & listed
 
 
+def in_partitions_of(rows: DataFrame, key: str) -> Column:
+    """``in_partitions`` for those that the rows fall into. Only their names are fetched."""
+    return in_partitions(key, [name for (name,) in rows.select(key).distinct().collect()])
+
+
 @dataclass(frozen=True)
 class PartitionedFolder:
     """A table's files: where they lie, their columns, and which of those name the folders."""
@@ -80,8 +73,7 @@ class PartitionedFolder:
         if not self.exists():
             return local_frame(self.spark, [], self.schema).withColumn("_file", F.lit(""))
         stored = read_partitioned(self.spark, self.root, self.schema)
-        rows = stored.select(*self.schema.names, self.object_key().alias("_file"))
-        return self._without_retired(rows, "_file")
+        return stored.select(*self.schema.names, self.object_key().alias("_file"))
 
     def list_objects(self) -> DataFrame:
         """Key, size and time of every visible, non-empty file below the root."""
@@ -89,12 +81,11 @@ class PartitionedFolder:
             return local_frame(self.spark, [], _LISTING)
         with preferring(self.spark, _listing_settings(self.spark)):
             found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        files = found.select(
+        return found.select(
             self.object_key().alias("object_key"),
             F.col("length").alias("size_bytes"),
             as_utc(F.col("modificationTime")).alias("last_modified"),
         )
-        return self._without_retired(files, "object_key")
 
     def object_key(self) -> Column:
         """In a scan of this folder, the path of each row's file relative to the root."""
@@ -133,60 +124,27 @@ class PartitionedFolder:
         A stop in mid-swap would lose the only copy of their input, so the rows are staged first.
         Call ``finish_interrupted_rewrite`` before reading the folder for the next rewrite.
         """
-        entry, remove_entry = filesystem.make_own_folder(
-            self.spark, f"{self.root}/{_JOURNAL}", "rewrite", remove_on_exit=False
-        )
-        rows.select(*self.schema.names).write.parquet(f"{entry}/rows")
-        filesystem.touch(self.spark, f"{entry}/{_STAGED}")
-        self._apply(entry)
-        remove_entry()
+        with self.journal("rewrites").staging(rows.select(*self.schema.names)) as staged:
+            self.replace_partitions(staged)
 
     def finish_interrupted_rewrite(self) -> None:
         """Complete a rewrite that was fully staged but stopped before it was swapped in."""
-        journal = f"{self.root}/{_JOURNAL}"
-        for name in filesystem.child_names(self.spark, journal):
-            markers = set(filesystem.child_names(self.spark, f"{journal}/{name}"))
-            if _STAGED in markers and _APPLIED not in markers:
-                log.warning("Finishing the interrupted %s of %s", name, self.root)
-                self._apply(f"{journal}/{name}")
-
-    def retire_partitions(self, partitions: DataFrame) -> None:
-        """Take partitions out of the table without deleting files that an earlier run wrote.
+        with self.journal("rewrites").unfinished() as interrupted:
+            for staged in interrupted:
+                log.warning("Finishing an interrupted rewrite of %s", self.root)
+                self.replace_partitions(staged)
 
-        Their files go on the ``retired_files`` list, which reads and listings then leave out.
-        """
-        if partitions.isEmpty():
-            return
-        named = partitions.select(F.struct(*self.keys).alias("_partition"))
-        matches = [F.col(key).eqNullSafe(F.col(f"_partition.{key}")) for key in self.keys]
-        files = self.read_with_files().select(*self.keys, "_file").distinct()
-        retired = files.join(named, matches, "left_semi").select("_file").toDF("object_key")
-        retired.write.mode("append").parquet(f"{self.root}/{_RETIRED}/files")
-
-    def retired_files(self) -> DataFrame | None:
-        """Keys of the files that no longer count and may be cleared away, if there are any."""
-        location = f"{self.root}/{_RETIRED}/files"
-        if not filesystem.exists(self.spark, location):
-            return None
-        return self.spark.read.schema("object_key string").parquet(location)
+    def journal(self, name: str) -> Journal:
+        """A journal that lies with the table and that its readers do not see."""
+        return Journal(self.spark, f"{self.root}/_journal/{name}")
 
     def _refuse_foreign_root(self) -> None:
         """Keep a mistyped location, such as another table's, from being overwritten."""
         own = ("_", ".", *(f"{column}=" for column in self.schema.names))
-        for name in islice(filesystem.child_names(self.spark, self.root), _NAMES_TO_CHECK):
+        for name in filesystem.child_names(self.spark, self.root):
             if not name.startswith(own):
                 raise ValueError(f"{self.root} holds {name}, which is no part of this table")
 
-    def _without_retired(self, rows: DataFrame, key: str) -> DataFrame:
-        retired = self.retired_files()
-        if retired is None:
-            return rows
-        return rows.join(retired.toDF(key), key, "left_anti").select(rows.columns)
-
-    def _apply(self, entry: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
-        filesystem.touch(self.spark, f"{entry}/{_APPLIED}")
-
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", *self.keys).write.partitionBy(*self.keys)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from weightbook import schemas
 from weightbook.functions.parsing import as_utc
@@ -24,15 +23,12 @@ def uploads_folder(spark: SparkSession, root: str) -> PartitionedFolder:
 
 
 def refined_folder(
-    spark: SparkSession,
-    root: str,
-    layout: Sequence[str] = schemas.BY_CODE_AND_DATE,
-    schema: StructType = schemas.REFINED,
+    spark: SparkSession, root: str, layout: Sequence[str] = schemas.BY_CODE_AND_DATE
 ) -> PartitionedFolder:
     """The refined rows in one of the two layouts."""
     if tuple(layout) not in (schemas.BY_CODE_AND_DATE, schemas.BY_DATE):
         raise ValueError(f"The refined table cannot be partitioned by {tuple(layout)}")
-    return PartitionedFolder(spark, root, schema, tuple(layout))
+    return PartitionedFolder(spark, root, schemas.REFINED, tuple(layout))
 
 
 def restore_empty_keys(refined: DataFrame) -> DataFrame:
@@ -43,13 +39,14 @@ def restore_empty_keys(refined: DataFrame) -> DataFrame:
 def scan_uploads(
     folder: PartitionedFolder, reader: DataFrameReader | DataStreamReader | None = None
 ) -> DataFrame:
-    """The rows of every Parquet file below a raw root, with the file's key and landing time.
+    """The rows of every visible file below a raw root, with the file's key and landing time.
 
+    As in the raw table, a file is Parquet whatever its name, and one that is not fails the read.
     Misfiled uploads are included, with a null date if their path names none. Pass a stream reader
     to watch the folder instead of reading it once.
     """
     reader = (reader or folder.spark.read).schema(schemas.RAW)
-    rows = reader.parquet(folder.root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    rows = reader.parquet(folder.root, recursiveFileLookup=True)
     spelled = F.regexp_extract("object_key", rf"(?:\A|/){folder_pattern(folder.keys)}", 1)
     return rows.select(
         "*",

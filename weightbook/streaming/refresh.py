@@ -1,49 +1,26 @@
-"""The event-driven run: keep the refined table current as raw files arrive."""
+"""The event-driven run: keep the refined table current as raw files or notifications arrive.
+
+A batch only says that it is time to look. What has changed is read from the raw folder itself, so
+batch sizes, order, replays and restarts cannot affect the table. Batches run one at a time, so the
+refreshes of one stream never overlap.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weightbook import schemas
-from weightbook.functions.paths import RAW_DATE
-from weightbook.jobs.extract import extract
-from weightbook.jobs.incremental import update_refined
+from weightbook.jobs.incremental import catch_up
 from weightbook.jobs.load import reload
-from weightbook.jobs.refresh import refresh
-from weightbook.jobs.transform import transform
-from weightbook.operators.cleaning import filter_not_null
 from weightbook.sources.catalog import ExternalTable
 from weightbook.streaming.sinks import start
 from weightbook.streaming.sources import watch_table, watch_uploads
 
-# A batch with more than this share of all rows is a catch-up. It reaches nearly every partition,
-# so working out which ones would cost more than rewriting the rest.
-CATCH_UP_SHARE = 0.25
-
-
-def absorb_arrivals(raw: ExternalTable, refined: ExternalTable, arrived: DataFrame) -> None:
-    """Register the arrived files and rewrite the refined partitions that their rows reach.
-
-    The arrivals only say where to look. The rows come from the raw table, so a replay is harmless.
-    """
-    extract(raw)
-    rows = raw.read()
-    if arrived.count() > CATCH_UP_SHARE * rows.count():
-        transform(rows, refined.folder)
-        reload(refined)
-    elif not filter_not_null(rows, "cod", "date").isEmpty():
-        update_refined(refined, rows, arrived.where(F.col("date").rlike(rf"\A{RAW_DATE}\z")))
-
 
 def refresh_on_arrival(
     raw: ExternalTable, refined: ExternalTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Watch the raw folder. Batches run one at a time, so these refreshes never overlap."""
-    if not refined.exists():
-        reload(refined)
-    writer = watch_uploads(raw.folder).select("cod", "date").writeStream
-    on_batch = writer.foreachBatch(lambda arrived, _: absorb_arrivals(raw, refined, arrived))
-    return start(on_batch, progress, interval)
+    """Refresh for each batch of new files. One overwritten in place is taken in with the next."""
+    return _refresh_per_batch(watch_uploads(raw.folder), raw, refined, progress, interval)
 
 
 def refresh_on_notification(
@@ -53,9 +30,22 @@ def refresh_on_notification(
     progress: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run one full refresh per batch of storage notifications, whatever their bodies say.
+    """Refresh for each batch of storage notifications, whatever their bodies say.
 
-    Unlike watching the raw folder, this also takes in files that were overwritten in place.
+    Storage announces overwritten files too, so a correction does not wait for the next new file.
     """
-    writer = watch_table(raw.spark, notifications, schemas.NOTIFICATIONS).writeStream
-    return start(writer.foreachBatch(lambda *_: refresh(raw, refined)), progress, interval)
+    deliveries = watch_table(raw.spark, notifications, schemas.NOTIFICATIONS)
+    return _refresh_per_batch(deliveries, raw, refined, progress, interval)
+
+
+def _refresh_per_batch(
+    stream: DataFrame,
+    raw: ExternalTable,
+    refined: ExternalTable,
+    progress: str,
+    interval: str | None,
+) -> StreamingQuery:
+    if not refined.exists():
+        reload(refined)
+    writer = stream.writeStream.foreachBatch(lambda *_: catch_up(raw, refined))
+    return start(writer, progress, interval)

@@ -1,4 +1,4 @@
-"""Starting a stream, and a Parquet table that takes each of its batches exactly once."""
+"""Starting a stream, and Parquet tables that take each of its batches exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from weightbook.operators.joins import keep_listed
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.workspace import materialize, scope
 
 _BATCH = "batch_id"
 _SHARD = "shard"
+_BASE = "base"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -49,8 +51,7 @@ class UpsertTable:
 
     @property
     def folder(self) -> PartitionedFolder:
-        schema = StructType.fromDDL(f"{self.columns}, {_BATCH} bigint, {_SHARD} string")
-        return PartitionedFolder(self.spark, self.root, schema, [_SHARD])
+        return _sharded_folder(self.spark, self.root, self.columns)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -79,10 +80,52 @@ class UpsertTable:
                 folder.replace_partitions(merged.select(*folder.schema.names))
 
 
+@dataclass(frozen=True)
+class VersionLog:
+    """A keyed table for batches whose keys are scattered: a batch writes only the rows it changes.
+
+    Batches take turns in a ring of ``slots`` folders, and readers take each key's newest row. Just
+    before a folder with the only copy of its rows is reused, all folders are folded into a base.
+    """
+
+    spark: SparkSession
+    root: str
+    columns: str
+    key: str
+    slots: int
+
+    @property
+    def folder(self) -> PartitionedFolder:
+        return _sharded_folder(self.spark, self.root, self.columns)
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+        return newest_wins(self.key)(self.folder.read())
+
+    def upsert(self, changes: DataFrame, batch_id: int, combine: Combine) -> None:
+        """Like ``UpsertTable.upsert``. A replay ignores what its first attempt has written."""
+        folder, slot, batch = self.folder, str(batch_id % self.slots), F.lit(batch_id).cast("long")
+        folder.finish_interrupted_rewrite()
+
+        def earlier() -> DataFrame:
+            return folder.read().where(F.col(_BATCH) < batch_id)
+
+        written_by = _last_batches(earlier().where(F.col(_SHARD).isin(slot, _BASE)))
+        if written_by.get(slot, -1) > written_by.get(_BASE, -1):
+            stamps = {_BATCH: batch - 1, _SHARD: F.lit(_BASE)}
+            folder.rewrite_partitions(newest_wins(self.key)(earlier()).withColumns(stamps))
+        with scope():
+            new = materialize(changes)
+            stored = newest_wins(self.key)(keep_listed(earlier(), self.key, new.select(self.key)))
+            merged = combine(stored.unionByName(new, allowMissingColumns=True))
+            stamped = merged.withColumns({_BATCH: batch, _SHARD: F.lit(slot)})
+            folder.replace_partitions(stamped.select(*folder.schema.names))
+
+
 class StreamedSummary(ABC):
     """A stored result that ends the same however the rows are batched, ordered or replayed."""
 
-    _table: UpsertTable
+    _table: UpsertTable | VersionLog
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,6 +142,11 @@ class StreamedSummary(ABC):
         return self._table.read()
 
 
+def _sharded_folder(spark: SparkSession, root: str, columns: str) -> PartitionedFolder:
+    schema = StructType.fromDDL(f"{columns}, {_BATCH} bigint, {_SHARD} string")
+    return PartitionedFolder(spark, root, schema, [_SHARD])
+
+
 def _last_batches(rows: DataFrame) -> dict[str, int]:
     """The shards that the rows fall into, each with the batch that wrote it."""
     return dict(rows.groupBy(_SHARD).max(_BATCH).collect())

@@ -21,7 +21,7 @@ from weightbook.plans.refine import (
 )
 from weightbook.plans.series import dated_rows
 from weightbook.sources.folders import PartitionedFolder, in_partitions_of
-from weightbook.streaming.sinks import StreamedSummary, UpsertTable, newest_wins
+from weightbook.streaming.sinks import StreamedSummary, UpsertTable, VersionLog, newest_wins
 
 
 class UploadLedger(StreamedSummary):
@@ -92,19 +92,20 @@ class LatestStatistics(StreamedSummary):
     """Each security's current rolling statistics, kept with the seven rows that they come from.
 
     The last seven of all rows are the last seven of the stored ones and a batch's own last seven.
-    ``shards`` must stay the same for the life of the table.
+    A batch writes only its own codes, and the whole state is rewritten every ``fold_every``.
     """
 
     _ORDER = ("reference_date", "part", "ticker")
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 64) -> None:
         row = "reference_date date, part double, ticker string"
         statistics = ", ".join(f"{name} double" for name in STATISTIC_COLUMNS)
-        self._table = UpsertTable(
+        self._table = VersionLog(
             spark,
             root,
             f"code string, {row}, frame_rows bigint, {statistics}, frame array<struct<{row}>>",
-            shard=F.pmod(F.xxhash64("code"), F.lit(shards)),
+            key="code",
+            slots=fold_every,
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
