@@ -52,9 +52,18 @@ def awkward_tables() -> dict[str, Sequence[Sequence]]:
         ],
         "arrival_events": _deliveries(),
         "watchlist": list(zip(("AAA3", "AAA4", "AAA3", "007", "A/B", "HOT3", "", "NONE3"))),
+        "portfolio_files": _register(),
+        "trading_calendar": list(zip((*DAYS[1:], "2024-01-31", "2024-02-01", *_BAD_DATES[1:]))),
     }
 
 
+def _register() -> list[tuple]:
+    """Deals most files out to a dozen portfolios, so that each has gaps and several files a day."""
+    rng, keys = random.Random(3), {entry.object_key for entry in (*raw_rows(), *_incoming_rows())}
+    listed = [key for key in sorted(keys) if rng.random() < 0.95]
+    return [(key, rng.choice([None, *range(12)])) for key in listed] + [("never landed", 99)]
+
+
 def raw_rows() -> list[RawRow]:
     rng = random.Random(7)
 

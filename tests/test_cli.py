@@ -90,6 +90,21 @@ def test_export(spark, raw, database, tmp_path):
     assert_same_rows(refined_folder(spark, str(tmp_path)).read(), expected)
 
 
+def test_serve_then_chart(spark, raw, database, tmp_path):
+    table = {"database": database, "refined_table": "watched"}
+    run("serve", raw=raw, refined=tmp_path / "watched", **table)
+    run("charts", target=tmp_path / "rows", as_of="2024-01-04", **table)
+    charts = spark.read.parquet(str(tmp_path / "rows")).groupBy("chart", "code").count()
+    assert sorted(entry[1:] for entry in charts.collect()) == [("PETR4", n) for n in (1, 1, 2, 3)]
+
+
+def test_holdings(spark, raw, tmp_path):
+    files = raw_folder(spark, raw).list_objects().selectExpr("object_key", "7L AS portfolio_id")
+    files.write.parquet(str(tmp_path / "register"))
+    run("holdings", raw=raw, register=tmp_path / "register", target=tmp_path / "held")
+    assert spark.read.parquet(str(tmp_path / "held")).count() == len(ROWS)
+
+
 def test_transform_files(spark, raw, tmp_path):
     run("transform-files", source=raw, refined=tmp_path)
     assert_same_rows(refined_folder(spark, str(tmp_path)).read(), REFINED)

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weightbook import schemas
 from weightbook.jobs.extract import extract
+from weightbook.jobs.holdings import store_holdings
 from weightbook.jobs.housekeeping import DEFAULT_ROWS_PER_FILE, compact, quarantine
 from weightbook.jobs.incremental import backfill
 from weightbook.jobs.ingest import ingest
 from weightbook.jobs.load import load, reload, repair_partitions
-from weightbook.jobs.publish import export_watchlist, publish_dashboard
+from weightbook.jobs.publish import (
+    export_watchlist,
+    publish_dashboard,
+    query_dashboard,
+    serve_watchlist,
+)
 from weightbook.jobs.refresh import refresh
 from weightbook.jobs.transform import transform, transform_files
 from weightbook.jobs.versions import VersionedTable
@@ -29,6 +35,8 @@ from weightbook.streaming.refresh import refresh_on_arrival, refresh_on_notifica
 from weightbook.streaming.sources import watch_table, watch_uploads
 from weightbook.streaming.summaries import DailyTotals, LatestStatistics, UploadLedger
 
+log = logging.getLogger(__name__)
+
 _LAYOUTS = {"code-date": schemas.BY_CODE_AND_DATE, "date": schemas.BY_DATE}
 _UPLOAD_SUMMARIES = {"ledger": UploadLedger, "totals": DailyTotals, "latest": LatestStatistics}
 _NOTIFICATION_SUMMARIES = {"requests": RunRequests, "bursts": ArrivalBursts}
@@ -44,6 +52,7 @@ _OPTIONS = {
     "partition-list": {"help": "folder of the stored partition list"},
     "uploads": {"help": "root of the raw rows that remember their upload"},
     "batch": {"help": "Parquet rows of the new uploads, with object_key and landed_at"},
+    "register": {"help": "Parquet rows of object_key and portfolio_id"},
     "first": {"help": "first day, yyyy-MM-dd"},
     "last": {"help": "last day, yyyy-MM-dd"},
     "watchlist": {"nargs": "+", "default": DEFAULT_WATCHLIST, "metavar": "CODE"},
@@ -54,6 +63,7 @@ _OPTIONS = {
     "notifications": {"help": "folder in which storage notifications arrive as Parquet"},
     "progress": {"help": "folder in which the stream records what it has read"},
     "interval": {"help": "keep polling, such as '1 minute'; default is to stop when caught up"},
+    "files-per-batch": {"type": int, "help": "default is all that are waiting"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the input tables"},
     "target": {"help": "output location"},
@@ -110,6 +120,19 @@ def _refined_table(spark: SparkSession, args: Namespace) -> ExternalTable:
     return ExternalTable(args.database, args.refined_table, folder)
 
 
+def _refined_name(spark: SparkSession, args: Namespace) -> str:
+    if args.refined:
+        reload(_refined_table(spark, args))
+    return f"{args.database}.{args.refined_table}"
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.target:
+        result.write.parquet(args.target)
+    else:
+        result.show(truncate=False)
+
+
 def _registered_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     table = _raw_table(spark, args)
     extract(table)
@@ -177,7 +200,10 @@ def _listen(spark: SparkSession, args: Namespace) -> None:
 def _refresh_version(spark: SparkSession, args: Namespace) -> None:
     """Refresh into a new version, safely beside readers and other refreshes."""
     table = VersionedTable(spark, args.target)
-    table.refresh(lambda: _registered_rows(spark, args), datetime.now(UTC))
+    if not table.refresh(lambda: _registered_rows(spark, args), datetime.now(UTC)):
+        if not table.versions():
+            raise RuntimeError(f"There are no rows to publish, and {args.target} has no version")
+        log.warning("Nothing published; version %s stays live", table.versions()[-1])
 
 
 @_command("ingest", "uploads", "batch", optional=("refined", *_REFINED_TABLE))
@@ -218,10 +244,13 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @_command("publish", "target", optional=("refined", *_REFINED_TABLE, "watchlist", "as-of"))
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the dataset behind every chart. Given its root, the table is registered first."""
-    if args.refined:
-        reload(_refined_table(spark, args))
-    table = f"{args.database}.{args.refined_table}"
-    publish_dashboard(spark, table, args.target, args.watchlist, args.as_of)
+    publish_dashboard(spark, _refined_name(spark, args), args.target, args.watchlist, args.as_of)
+
+
+@_command("charts", optional=("refined", *_REFINED_TABLE, "watchlist", "as-of", "target"))
+def _charts(spark: SparkSession, args: Namespace) -> None:
+    """Query the rows of the four charts; show the first or write all of them as one table."""
+    _deliver(query_dashboard(spark, _refined_name(spark, args), args.watchlist, args.as_of), args)
 
 
 @_command("export", "raw", "target", optional=(*_RAW_TABLE, "watchlist"))
@@ -231,23 +260,35 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_watchlist(_registered_rows(spark, args), args.watchlist, target)
 
 
-@_command("follow", "summary", "source", "target", "progress", optional=("interval",))
+@_command("serve", "raw", "refined", "refined-table", optional=(*_RAW_TABLE, "watchlist"))
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Export the watched securities and make them readable as a table of their own."""
+    table = ExternalTable(args.database, args.refined_table, refined_folder(spark, args.refined))
+    serve_watchlist(_registered_rows(spark, args), args.watchlist, table).raise_if_incomplete()
+
+
+@_command("holdings", "raw", "register", "target")
+def _holdings(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the table of what each portfolio held on each day."""
+    register = spark.read.schema(schemas.PORTFOLIO_FILES).parquet(args.register)
+    store_holdings(scan_uploads(raw_folder(spark, args.raw)), register, args.target)
+
+
+@_command(
+    "follow", "summary", "source", "target", "progress", optional=("interval", "files-per-batch")
+)
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a summary of a raw root up to date; requests and bursts read notifications instead."""
     if args.summary in _UPLOAD_SUMMARIES:
         job = _UPLOAD_SUMMARIES[args.summary](spark, args.target)
-        stream = watch_uploads(raw_folder(spark, args.source))
+        stream = watch_uploads(raw_folder(spark, args.source), args.files_per_batch)
     else:
         job = _NOTIFICATION_SUMMARIES[args.summary](spark, args.target)
-        stream = watch_table(spark, args.source, schemas.NOTIFICATIONS)
+        stream = watch_table(spark, args.source, schemas.NOTIFICATIONS, args.files_per_batch)
     job.follow(stream, args.progress, args.interval).awaitTermination()
 
 
 @_command("query", "name", "data", optional=("target",))
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a folder of input tables; show its first rows or write all of them."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.target:
-        result.write.parquet(args.target)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data), args)

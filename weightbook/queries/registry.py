@@ -7,13 +7,13 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weightbook.queries import analytics, audits, batch, charts, steps, streams
+from weightbook.queries import analytics, audits, batch, charts, portfolios, steps, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (batch, charts, streams, audits, analytics, steps)
+    for module in (batch, charts, streams, audits, analytics, portfolios, steps)
     for name, member in vars(module).items()
     if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -67,6 +68,19 @@ NOTIFICATIONS = _schema(delivery_id=LongType(), received_at=TimestampNTZType(),
 
 WATCHLIST = _schema(code=StringType())
 
+# The senders' register of the portfolio that each file belongs to.
+PORTFOLIO_FILES = _schema(object_key=StringType(), portfolio_id=LongType())
+
+TRADING_CALENDAR = _schema(date=StringType())
+
+HOLDINGS = _schema(
+    portfolio_id=LongType(),
+    reference_date=DateType(),
+    code=StringType(),
+    part=DoubleType(),
+    object_key=StringType(),
+)
+
 RAW_LAYOUT = ("date",)
 
 # The two layouts of the refined table. The first makes about one file per row, so it only

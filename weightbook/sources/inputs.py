@@ -18,6 +18,8 @@ TABLES = {
     "refined_partitions": schemas.REFINED_PARTITIONS,
     "arrival_events": schemas.NOTIFICATIONS,
     "watchlist": schemas.WATCHLIST,
+    "portfolio_files": schemas.PORTFOLIO_FILES,
+    "trading_calendar": schemas.TRADING_CALENDAR,
 }
 
 
