@@ -19,9 +19,9 @@ from weightbook.llm import (
     repeated_lines,
     tables,
 )
-from weightbook.llm.frames import store
 from weightbook.llm.queries import plan_training_mix
 from weightbook.llm.tokens import WORD_PATTERN
+from weightbook.workspace import new_folder, scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -74,10 +74,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the training mix."""
+    """Apply all stages to the ``documents`` table and return the training mix.
+
+    A stage's working tables are freed once its result is written.
+    """
     docs = tables.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = f"{new_folder(spark, name)}/documents"
+        with scope():
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
 
 
