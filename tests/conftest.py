@@ -17,7 +17,7 @@ _FOR_TINY_JOBS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
-        "-XX:+UseParallelGC -Xms2g"
+        "-XX:+UseParallelGC -Xms2g -Djdk.lang.Process.launchMechanism=VFORK"
     ),
 }
 

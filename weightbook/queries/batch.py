@@ -24,6 +24,7 @@ from weightbook.session import run_concurrently
 from weightbook.sources.inputs import read_raw, read_table, table_path
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.sources.tables import refined_folder, restore_empty_keys, uploads_folder
+from weightbook.workspace import materialize
 
 
 def _pending_merge(spark: SparkSession, data_dir: str) -> UploadMerge:
@@ -83,10 +84,22 @@ def upsert_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored refined table after only the days that the incoming uploads reach are rebuilt."""
-    table = Sandbox(spark).refined_table()
-    transform(read_raw(spark, data_dir), table.folder)
-    merge = _pending_merge(spark, data_dir)
+    """The stored refined table after only the days that the incoming uploads reach are rebuilt.
+
+    The raw rows lie in date folders, as they do for ``ingest``, so other days are not even read.
+    """
+    sandbox, raw = Sandbox(spark), read_raw(spark, data_dir)
+    table, uploads = sandbox.refined_table(), uploads_folder(spark, sandbox.path("uploads"))
+    # A folder name cannot tell an empty date from a missing one, so those few rows stay out.
+    is_blank = F.col("date").eqNullSafe("")
+    first_writes = {
+        "uploads": lambda: uploads.replace(raw.where(~is_blank)),
+        "refined": lambda: transform(raw, table.folder),
+        "blank": lambda: materialize(raw.where(is_blank)),
+    }
+    blank = run_concurrently(spark, first_writes)["blank"]
+    incoming = read_table(spark, data_dir, "incoming_snapshots")
+    merge = merge_uploads(uploads.read().union(blank), incoming).materialized()
     update_refined(table, merge.merged, merge.changed)
     return table.read()
 
