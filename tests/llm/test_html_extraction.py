@@ -52,6 +52,10 @@ def test_hand_written_layouts(spark, extractor):
         '<div class="z">&copy; 2020 Us</div>',
         f'<form><div class="has-sidebar"><nav>{LINKS}</nav><article>{BODY}</article></div></form>',
         f"<table><tr><td>{LINKS}<td>{BODY}</table>",
+        f'<article class="has-comments">{BODY}<span class="sponsored">{OTHER}</span></article>',
+        f'<div id="content"><div>{BODY}</div><div><h3>More</h3>{LINKS}<p>{OTHER}</p></div></div>',
+        f"<main><article>{BODY}</article><section><h2>Readers</h2>"
+        + f'<div><b>Kim</b><p>{OTHER}</p><a href="#">Answer</a></div>' * 4,
     ]
     assert extracted(spark, extractor, pages) == [f"The title {ONE} Short. {TWO}"] * len(pages)
 

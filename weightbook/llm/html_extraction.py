@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from weightbook.llm.crf import SEQUENCE_SCHEMA, ChainModel, fit_chain
 from weightbook.llm.frames import annotate, bounded_sample, flat_map, tuples
-from weightbook.llm.page_blocks import Page, block_features
+from weightbook.llm.page_blocks import Page
+from weightbook.llm.page_features import block_features
 
 BOILERPLATE, MAIN = range(2)
 

@@ -1,4 +1,4 @@
-"""A page as the sequence of its leaf blocks, each with evidence about its role."""
+"""A page as the sequence of its leaf blocks, and the tree of elements around them."""
 
 import re
 from collections import Counter
@@ -32,7 +32,7 @@ ROLE_WORDS = {
     "footer": "footer foot contentinfo copyright legal colophon".split(),
     "sidebar": "sidebar side aside complementary widget related recommended share social".split(),
     "notice": "notice cookie cookies consent gdpr alert banner popup modal disclaimer".split(),
-    "advert": "ad ads advert adverts advertisement sponsor sponsored promo".split(),
+    "advert": "ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo".split(),
     "form": "form newsletter subscribe signup login search".split(),
     "comments": "comment comments reply replies discussion respond responses".split(),
 }
@@ -41,6 +41,8 @@ _BLOCK_TAGS = frozenset(_TAG_ROLES) | frozenset(
     "address blockquote caption center dd details div dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hgroup legend li ol option p pre section summary table td th tr ul".split()
 )
+CONTAINER_TAGS = frozenset(_TAG_ROLES) | {"body", "center", "div", "section", "td"}
+_BOX_TAGS = frozenset({"ins", "span"})
 _UNSEEN_TAGS = frozenset("script style title noscript template svg iframe object canvas".split())
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -56,6 +58,8 @@ _IMPLIED_ENDS = {
 
 _WORD_ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-comments" or "category-social" do not say what an element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -69,6 +73,9 @@ class Element:
     first: int
     stop: int = 0
 
+    def holds(self, block: int) -> bool:
+        return self.first <= block < self.stop
+
 
 @dataclass
 class Block:
@@ -105,11 +112,11 @@ class Page(HTMLParser):
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end_element()
-            self._current = Element(tag, _roles(tag, attrs), self._current, len(self.blocks))
-            self.elements.append(self._current)
-            self._open[tag] += 1
+            self._start_element(tag, _roles(tag, attrs))
+        elif tag in _BOX_TAGS:
+            self._start_box(tag, attrs)
         elif tag == "a":
-            self._in_link = True
+            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
@@ -121,7 +128,7 @@ class Page(HTMLParser):
                 del self._unseen[self._unseen.index(tag) :]
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        elif tag in _BLOCK_TAGS or tag in _BOX_TAGS and self._open[tag]:
             self._end_block()
             while self._open[tag] and self._end_element() != tag:
                 pass
@@ -132,6 +139,17 @@ class Page(HTMLParser):
             if self._in_link:
                 self._link_chars += len(data.strip())
 
+    def _start_element(self, tag: str, roles: frozenset[str]) -> None:
+        self._current = Element(tag, roles, self._current, len(self.blocks))
+        self.elements.append(self._current)
+        self._open[tag] += 1
+
+    def _start_box(self, tag: str, attrs: list) -> None:
+        """Between paragraphs, an inline element that is named as a part of the page is one."""
+        if attrs and self._current.tag in CONTAINER_TAGS and all(map(str.isspace, self._pieces)):
+            if roles := _roles(tag, attrs) - {CONTENT}:
+                self._start_element(tag, roles)
+
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -145,89 +163,14 @@ class Page(HTMLParser):
         return ended.tag
 
 
-def block_features(page: Page) -> list[list[str]]:
-    """For each block: its ancestors' tags and roles, its place in the page, and how it reads."""
-    blocks = page.blocks
-    headings = [i for i, block in enumerate(blocks) if block.element.tag == "h1"]
-    context = _ancestry(page, headings)
-    plain = [context[block.element][1] <= {CONTENT} for block in blocks]
-    in_content = [CONTENT in context[block.element][1] for block in blocks]
-    has_content = any(a and b for a, b in zip(plain, in_content))
-    headline = max(headings, key=lambda i: (in_content[i], plain[i]), default=None)
-    story = range(0) if headline is None else _surroundings(blocks[headline].element)
-    prose = Counter()
-    for block, counts in zip(blocks, plain):
-        container = block.element.parent or block.element
-        prose[container] += counts * (len(block.text) - block.link_chars)
-    densest = max(prose, key=prose.get, default=None)
-
-    features = []
-    for i, block in enumerate(blocks):
-        text, links = block.text, min(-(-3 * block.link_chars // len(block.text)), 3)
-        marked = "inside" if in_content[i] else "outside" if has_content else "unknown"
-        side = "none" if headline is None else (i > headline) - (i < headline)
-        features.append(
-            [
-                *context[block.element][0],
-                f"tag:{block.element.tag}",
-                f"region:{marked},{plain[i]}",
-                f"headline:{side},{i in story}",
-                f"densest:{densest.first <= i < densest.stop},{marked}",
-                f"links:{links},{marked}",
-                f"words:{min((text.count(' ') + 1).bit_length(), 7)}",
-                f"sentence:{text[-1] in '.!?…。'}",
-                f"copyright:{'©' in text}",
-            ]
-        )
-    return features
-
-
-def marked_article(page: Page) -> list[str]:
-    """The blocks that the page's own markup puts in its article and in no other part."""
-    context = _ancestry(page, [])
-    return [block.text for block in page.blocks if context[block.element][1] == {CONTENT}]
-
-
 def _roles(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
     roles = {_TAG_ROLES.get(tag)}
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            roles.update(_WORD_ROLES.get(word.lower()) for word in _NAME_WORD.findall(value or ""))
+            words = _NAME_WORD.findall(_MODIFIER.sub("", value or ""))
+            roles.update(_WORD_ROLES.get(word.lower()) for word in words)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
             roles.add("notice")
     roles.discard(None)
     # In "comment-text" or "main-menu", the other word is the one that tells.
     return frozenset(roles - {CONTENT} or roles)
-
-
-def _surroundings(element: Element) -> range:
-    """The blocks of the nearest ancestor that holds more than a title."""
-    while element.parent and (element.stop - element.first < 2 or "header" in element.roles):
-        element = element.parent
-    return range(element.first, element.stop)
-
-
-def _ancestry(page: Page, headings: list[int]) -> dict[Element, tuple[list[str], frozenset[str]]]:
-    """Per element, the features and the roles that it has or inherits.
-
-    An element around a main heading and most of the text is a wrapper, whatever it is called.
-    """
-    chars, n_headings, is_heading = [0], [0], set(headings)
-    for i, block in enumerate(page.blocks):
-        chars.append(chars[-1] + len(block.text))
-        n_headings.append(n_headings[-1] + (i in is_heading))
-    context, known = {None: ([], frozenset())}, {}
-    for element in page.elements:
-        own = element.roles
-        if own and n_headings[element.stop] > n_headings[element.first]:
-            if chars[element.stop] - chars[element.first] > 0.7 * chars[-1]:
-                own &= {CONTENT}
-        key = element.parent, element.tag, own
-        if key not in known:
-            features, roles = context[element.parent]
-            added = [f"role:{role}" for role in own]
-            if own == element.roles:
-                added.append(f"in:{element.tag}")
-            known[key] = sorted({*features, *added}), roles | own
-        context[element] = known[key]
-    return context

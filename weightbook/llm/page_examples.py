@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.llm.frames import bounded_sample, flat_map, store, tuples
-from weightbook.llm.page_blocks import CONTENT, ROLE_WORDS, Page, marked_article
+from weightbook.llm.page_blocks import CONTENT, ROLE_WORDS, Page
+from weightbook.llm.page_features import marked_article
 
 _SEMANTIC_TAGS = {
     CONTENT: ("article", "article", "main"),
@@ -24,6 +25,13 @@ _SEMANTIC_TAGS = {
     "sidebar": ("aside",),
     "form": ("form",),
 }
+_WRAPPERS = (
+    *["{}{}{}"] * 3,
+    "<div>{}{}{}</div>",
+    "{}<main>{}</main>{}",
+    '<div id="content">{}{}{}</div>',
+    "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>",
+)
 _ARTICLE_BLOCKS = (
     *["<p>{}</p>"] * 12,
     "<p>{}<hr>",
@@ -77,17 +85,18 @@ class Layout:
         if self._chance.random() < 0.03:
             return self._chance.choice(["{}", "<p>{}"]).format(self._main(1, 90)), self._main_blocks
         above = self._some("notice", "header", "menu", "advert")
-        middle = self._some("sidebar") + self._article() + self._some("comments", "sidebar", "form")
-        wrapper = self._chance.choice(["{}", "{}", "<div>{}</div>", '<div id="main">{}</div>'])
-        if self._style in ("tags", "names") or "main" not in wrapper:
-            middle = wrapper.format(middle)
+        columns = [self._some("sidebar"), self._article() + self._some("comments")]
+        columns.append(self._some("sidebar", "form"))
+        middle = self._chance.choice(_WRAPPERS).format(*columns)
         below = self._some("advert", "footer", "footer", "notice")
+        if middle.startswith("<table>"):
+            above, below = (f"<table><tr><td>{part}</table>" for part in (above, below))
         return f"<html><body>{above}{middle}{below}</body></html>", self._main_blocks
 
     def _article(self) -> str:
         chance, parts = self._chance, []
-        if chance.random() < 0.9:
-            parts.append(f"<h1>{self._main(1, 14)}</h1>")
+        if heading := chance.choice([*["h1"] * 8, "h2", None]):
+            parts.append(f"<{heading}>{self._main(1, 14)}</{heading}>")
             if self._style == "tags" and chance.random() < 0.25:
                 parts = [f"<header>{parts[0]}<p>{self._text(2, 6)}</p></header>"]
         for _ in range(chance.choice([1, 1, 2, 3, 5, 8, 12])):
@@ -98,7 +107,10 @@ class Layout:
                 parts.append(self._part(intrusion, True))
         if chance.random() < 0.3:
             parts.append(self._part(chance.choice(["footer", "comments", "menu"]), True))
-        if self._style != "bare" and chance.random() < 0.1:
+        if chance.random() < 0.25:
+            body = "".join(parts[1:])
+            parts[1:] = [chance.choice([f"<div>{body}</div>", self._wrap(CONTENT, body, False)])]
+        if self._style in ("tags", "names") and chance.random() < 0.15:
             return "".join(parts)
         return self._wrap(CONTENT, "".join(parts), False)
 
@@ -111,21 +123,22 @@ class Layout:
         items = "".join(f'<li><a href="/">{text(1, 4)}</a></li>' for _ in repeats)
         links = f"<ul>{items}</ul>"
         plain = [text(3, 40), f"<p>{text(3, 60)}</p>"]
+        teaser = '<article><h3><a href="/">{}</a></h3><p>{}</p></article>'
+        teasers = "".join(teaser.format(text(2, 8), text(5, 30)) for _ in repeats)
+        signed = ("<p>{1}</p>", '<a href="/">{}</a><p>{}</p>', '{}<p>{}</p><a href="/">Reply</a>')
+        comment = f"<div>{chance.choice(signed)}</div>"
+        comments = "".join(comment.format(text(1, 3), text(3, 90)) for _ in repeats)
         forms = {
             "menu": [links, " | ".join(f'<a href="/">{text(1, 2)}</a>' for _ in repeats)],
             "header": [text(1, 8), f'<h1><a href="/">{text(1, 3)}</a></h1><p>{text(2, 12)}</p>'],
             "footer": [f"&copy; {text(2, 20)}", f"{links}<p>&copy; {text(2, 9)}</p>", *plain],
-            "sidebar": [f"<h3>{text(1, 3)}</h3>{links}", f"<h2>More</h2>{plain[1]}", *plain],
+            "sidebar": [f"<h3>{text(1, 3)}</h3>{links}", f"<h2>More</h2>{teasers}", *plain],
             "notice": [f"{plain[1]}<button>{text(1, 2)}</button>", *plain],
             "advert": [f'<a href="/">{text(3, 15)}</a>', *plain],
             "form": [
                 f"{lead}<label>{text(1, 5)}</label><button>OK</button>" for lead in ("", *plain)
             ],
-            "comments": [
-                heading + "".join(f"<div>{author}<p>{text(3, 90)}</p></div>" for _ in repeats)
-                for heading in ("", f"<h3>{text(1, 2)}</h3>")
-                for author in ("", f'<a href="/">{text(1, 2)}</a>')
-            ],
+            "comments": [comments, f"<h3>{text(1, 2)}</h3>{comments}"],
         }
         return self._wrap(role, chance.choice(forms[role]), in_article)
 
