@@ -12,6 +12,11 @@ class MissingColumnsError(ValueError):
     """The input lacks columns that a job cannot do without."""
 
 
+def quoted(name: str) -> str:
+    """A name as Spark reads it literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
     """Fail before any work is done, naming every missing column."""
     if missing := [name for name in required if name not in rows.columns]:

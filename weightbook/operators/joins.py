@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.operators.cleaning import quoted
 from weightbook.operators.skew import find_hot_keys, salt
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -39,7 +40,7 @@ def join_per_key(
         on.append(piece)
     joined = rows.join(per_key, on, how).drop(piece)
     added = (name for name in joined.columns if name not in columns)
-    return joined.select(*(f"`{name.replace('`', '``')}`" for name in (*columns, *added)))
+    return joined.select(*map(quoted, (*columns, *added)))
 
 
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:

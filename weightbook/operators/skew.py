@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weightbook.operators.cleaning import quoted
+
 GROUP_ROWS_SETTING = "spark.weightbook.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -69,4 +71,5 @@ def shrink_hot_keys(
 
 def salt(rows: DataFrame, pieces: Column | int) -> Column:
     """A number below ``pieces`` that spreads even identical rows, and is the same on a retry."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), rows["*"]), F.lit(pieces))
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(pieces))

@@ -24,6 +24,7 @@ from weightbook.functions.paths import (
     partition_values,
     unescape_folder_value,
 )
+from weightbook.operators.cleaning import quoted
 from weightbook.session import run_concurrently
 from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.inputs import local_frame
@@ -39,7 +40,7 @@ CATALOG_ERRORS = (PySparkException, Py4JJavaError)
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists, in the warehouse folder or at ``location``."""
     place = f"LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -100,7 +101,7 @@ class ExternalTable:
 
     @property
     def qualified_name(self) -> str:
-        return f"{_identifier(self.database)}.{_identifier(self.name)}"
+        return f"{quoted(self.database)}.{quoted(self.name)}"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -112,7 +113,7 @@ class ExternalTable:
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.qualified_name} ({self.folder.schema.toDDL()})
             USING parquet
-            PARTITIONED BY ({", ".join(map(_identifier, self.folder.keys))})
+            PARTITIONED BY ({", ".join(map(quoted, self.folder.keys))})
             LOCATION {_literal(self.folder.root)}
             TBLPROPERTIES ('classification' = 'parquet')
         """)
@@ -194,14 +195,10 @@ class ExternalTable:
 
 
 def _spec(values: Row, keys: Sequence[str]) -> str:
-    pairs = (f"{_identifier(key)} = {_literal(values[key] or NULL_FOLDER)}" for key in keys)
+    pairs = (f"{quoted(key)} = {_literal(values[key] or NULL_FOLDER)}" for key in keys)
     return f"PARTITION ({', '.join(pairs)})"
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     """A SQL string. ``$`` is escaped too, because Spark would expand ``${...}`` inside it."""
     return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
