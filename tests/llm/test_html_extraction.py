@@ -39,6 +39,15 @@ def test_blocks_of_broken_markup():
     ]
 
 
+@pytest.mark.parametrize("unclosed", ["<!--", "<a ", '<a href="', "</", "<?", "<svg>"])
+def test_endless_markup_ends_the_page_without_stalling(unclosed):
+    assert [block.text for block in Page(f"<p>1 < 2{unclosed * 200_000}").blocks] == ["1 < 2"]
+
+
+def test_impossible_character_references():
+    assert Page(f"&#xD800;&#{'9' * 5_000};").blocks[0].text == "\ufffd" * 2
+
+
 def test_hand_written_layouts(spark, extractor):
     interrupted = BODY.replace("<p>Short", f'<div class="ad-slot"><p>{OTHER}</p></div><p>Short')
     pages = [

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 CONTENT = "content"
 
@@ -43,7 +43,23 @@ _BLOCK_TAGS = frozenset(_TAG_ROLES) | frozenset(
 )
 CONTAINER_TAGS = frozenset(_TAG_ROLES) | {"body", "center", "div", "section", "td"}
 _BOX_TAGS = frozenset({"ins", "span"})
-_UNSEEN_TAGS = frozenset("script style title noscript template svg iframe object canvas".split())
+
+# Elements whose content is not shown as text, each with a pattern for its end.
+_UNSEEN_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "script style title noscript template svg iframe object canvas".split()
+}
+
+# A comment, a declaration or a tag. As in browsers, an unclosed one takes the rest of the page.
+# The standard library's parser tries again at every "<" instead, which can take hours.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z) | (?:[!?]|/[^a-zA-Z>])[^>]*+>?
+           | (?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+             (?P<attributes>(?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+) >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -86,69 +102,71 @@ class Block:
     element: Element
 
 
-class Page(HTMLParser):
+class Page:
     """The ``blocks`` and ``elements`` of a page, in order. Broken markup is no error."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("body", frozenset(), None, 0)]
-        self._current = self.elements[0]
-        self._open, self._unseen = Counter(), []
+        self._current, self._open = self.elements[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        # The standard parser raises on some marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag in _UNSEEN_ENDS and not markup["attributes"].endswith("/"):
+                place = _UNSEEN_ENDS[tag].search(html, place).start()
+            else:
+                self._start_tag(tag, markup["attributes"])
+        self._add_text(html[place:])
         self._end_block()
         while self._current:
             self._end_element()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNSEEN_TAGS:
-            self._unseen.append(tag)
-        elif self._unseen:
-            return
-        elif tag in _BLOCK_TAGS:
+    def _add_text(self, text: str) -> None:
+        if text and (self._pieces or not text.isspace()):
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._pieces.append(text)
+            if self._in_link:
+                self._link_chars += len(text.strip())
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCK_TAGS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end_element()
-            self._start_element(tag, _roles(tag, attrs))
-        elif tag in _BOX_TAGS:
-            self._start_box(tag, attrs)
+            self._start_element(tag, _roles(tag, attributes))
+        elif tag in _BOX_TAGS and self._current.tag in CONTAINER_TAGS and not self._pieces:
+            # Between paragraphs, an inline element that is named as a part of the page is one.
+            if roles := _roles(tag, attributes) - {CONTENT}:
+                self._start_element(tag, roles)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes.lower()
         elif tag == "br":
-            self._pieces.append(" ")
+            self._add_text(" ")
         elif tag == "hr":
             self._end_block()
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag in self._unseen:
-                del self._unseen[self._unseen.index(tag) :]
-        elif tag == "a":
+    def _end_tag(self, tag: str) -> None:
+        if tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS or tag in _BOX_TAGS and self._open[tag]:
+        elif tag in _BLOCK_TAGS or self._open[tag]:
             self._end_block()
             while self._open[tag] and self._end_element() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._pieces.append(data)
-            if self._in_link:
-                self._link_chars += len(data.strip())
-
     def _start_element(self, tag: str, roles: frozenset[str]) -> None:
         self._current = Element(tag, roles, self._current, len(self.blocks))
         self.elements.append(self._current)
         self._open[tag] += 1
 
-    def _start_box(self, tag: str, attrs: list) -> None:
-        """Between paragraphs, an inline element that is named as a part of the page is one."""
-        if attrs and self._current.tag in CONTAINER_TAGS and all(map(str.isspace, self._pieces)):
-            if roles := _roles(tag, attrs) - {CONTENT}:
-                self._start_element(tag, roles)
+    def _end_element(self) -> str:
+        ended, self._current = self._current, self._current.parent
+        ended.stop = len(self.blocks)
+        self._open[ended.tag] -= 1
+        return ended.tag
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -156,20 +174,15 @@ class Page(HTMLParser):
                 self.blocks.append(Block(text, self._link_chars, self._current))
             self._pieces, self._link_chars = [], 0
 
-    def _end_element(self) -> str:
-        ended, self._current = self._current, self._current.parent
-        ended.stop = len(self.blocks)
-        self._open[ended.tag] -= 1
-        return ended.tag
-
 
-def _roles(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _roles(tag: str, attributes: str) -> frozenset[str]:
     roles = {_TAG_ROLES.get(tag)}
-    for name, value in attributes:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
-            words = _NAME_WORD.findall(_MODIFIER.sub("", value or ""))
+            words = _NAME_WORD.findall(_MODIFIER.sub("", value))
             roles.update(_WORD_ROLES.get(word.lower()) for word in words)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
+        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             roles.add("notice")
     roles.discard(None)
     # In "comment-text" or "main-menu", the other word is the one that tells.
