@@ -131,13 +131,13 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame
     )
     batch = F.floor(F.row_number().over(Window.partitionBy("doc").orderBy("item")) / _ITEMS_PER_ROW)
     suspected = (
-        pairs.join(items.select("item", "text", "needed"), "item")
+        pairs.join(items.select("item", F.make_valid_utf8("text").alias("text"), "needed"), "item")
         .withColumn("batch", batch)
         .groupBy("doc", "batch")
         .agg(F.collect_list(F.struct("item", "text", "needed")).alias("items"))
     )
     suspects = look_up(texts, store(pairs.select("doc").distinct()), ["doc"])
-    suspects = suspects.dropDuplicates(["doc"])
+    suspects = suspects.dropDuplicates(["doc"]).withColumn("text", F.make_valid_utf8("text"))
     min_match = rule.min_match
 
     def tile(batch: pa.RecordBatch) -> Iterator[tuple]:

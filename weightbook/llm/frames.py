@@ -76,7 +76,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> DataFrame:
     """Add the columns that ``kernel`` computes from a chunk of texts, one value for each text.
 
-    Only the text goes to Python. The kernel sees chunks of bounded size, with null as empty.
+    Only the text goes to Python. The kernel sees chunks of bounded size, with null as empty
+    and bytes that are not UTF-8 as replacement characters.
     """
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
@@ -92,7 +93,7 @@ def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> Dat
     compute = F.arrow_udf(run, result).asNondeterministic()
     packed = free_name(rows, "_annotation")
     return (
-        rows.withColumn(packed, compute(F.col(text_col).cast("string")))
+        rows.withColumn(packed, compute(F.make_valid_utf8(F.col(text_col).cast("string"))))
         .withColumns({name: F.col(packed)[name] for name in result.names})
         .drop(packed)
     )

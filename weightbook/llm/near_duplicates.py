@@ -210,7 +210,7 @@ def _compare(members: DataFrame, candidates: DataFrame, rule: Similarity) -> Dat
     partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
     tiles = (
         look_up(sized, store(layout.where(outer > 0)), ["group"])
-        .join(candidates.select("node", "text"), "node")
+        .join(candidates.select("node", F.make_valid_utf8("text").alias("text")), "node")
         .select("group", "node", "text", block.alias("own"), F.explode(partners).alias("other"))
         .where(F.col("own") != F.col("other"))
         .select(
