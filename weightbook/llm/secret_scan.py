@@ -172,7 +172,7 @@ def _features(tokens: Tokens, lines: np.ndarray) -> Iterator[np.ndarray]:
 def _shapes(tokens: Tokens, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A token's kinds of character and length class; and those with how often the kind changes."""
     flags = np.frombuffer(tokens.data.translate(_FLAGS), np.uint8)
-    changes = (flags ^ np.roll(flags, 1)) & (_NOT_HEX - 1) != 0
+    changes = (flags ^ np.roll(flags, 1)) & (_UPPER | _DIGIT | _JOINER) != 0
     changes &= flags != 0
     changes[tokens.starts] = False
     n_changes = np.add.reduceat(changes, tokens.starts, dtype=np.int32)
