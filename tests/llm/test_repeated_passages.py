@@ -76,20 +76,36 @@ def test_query_equals_brute_force(spark, sample_dir):
     assert sorted(map(tuple, result)) == expected
 
 
-def test_groups_are_maximal_and_list_all_occurrences(spark):
-    passage = prose("passage", 200)
-    texts = [f"0{passage} tail0", f"11{passage} tail1", f"222{passage}3{passage}", None]
-    groups = defaultdict(set)
-    for row in find_repeat_groups(numbered(spark, texts), min_bytes=50).collect():
-        groups[row.group_id, row.length].add((row.doc_id, row.start))
-    by_content = {}
-    for (_, length), places in groups.items():
-        (content,) = {texts[doc_id][start : start + length] for doc_id, start in places}
-        everywhere = ((i, re.finditer(content, text or "")) for i, text in enumerate(texts))
-        assert places == {(i, match.start()) for i, matches in everywhere for match in matches}
-        by_content[content] = places
-    assert by_content.pop(passage) == {(0, 1), (1, 2), (2, 3), (2, len(passage) + 4)}
-    assert [content.endswith(" tail") for content in by_content] == [True]
+def groups_of(spark, texts, min_bytes) -> list[tuple[int, list]]:
+    groups = defaultdict(list)
+    for row in find_repeat_groups(numbered(spark, texts), min_bytes=min_bytes).collect():
+        groups[row.group_id, row.length].append((row.doc_id, row.start))
+    return sorted((length, sorted(places)) for (_, length), places in groups.items())
+
+
+def test_long_and_nested_repeats_are_one_group_each(spark):
+    passage, size = prose("passage", 200), len(prose("passage", 200))
+    texts = [f"0head {passage} tail0", f"11head {passage} tail1", f"222{passage}3{passage}", None]
+    assert groups_of(spark, texts, 50) == [
+        (size, [(0, 6), (1, 7), (2, 3), (2, size + 4)]),
+        (size + 10, [(0, 1), (1, 2)]),
+    ]
+
+
+def test_groups_are_maximal_list_all_occurrences_and_cover_all_repeats(spark):
+    texts = [text.encode() for text in tangled_corpus()[20:-1]]
+    covered = [bytearray(len(text)) for text in texts]
+    for length, places in groups_of(spark, map(bytes.decode, texts), 16):
+        (content,) = {texts[i][start : start + length] for i, start in places}
+        starts = ((i, start) for i, text in enumerate(texts) for start in range(len(text)))
+        assert places == [(i, start) for i, start in starts if texts[i].startswith(content, start)]
+        for side in (-1, length):
+            assert len({texts[i][at + side : at + side + 1] or i for i, at in places}) > 1
+        for i, start in places:
+            covered[i][start : start + length] = b"x" * length
+    spans = [[run.span() for run in re.finditer(b"x+", own)] for own in covered]
+    expected = brute_force(dict(enumerate(map(bytes.decode, texts))), 16)
+    assert spans == [own for own, _ in expected.values()]
 
 
 def test_odd_rows(spark):

@@ -31,6 +31,14 @@ def common_prefix(one: bytes, other: bytes) -> int:
     return size - (difference.bit_length() + 7) // 8
 
 
+def common_extension(one: bytes, other: bytes, here: int, there: int) -> int:
+    """The number of bytes that agree from two places on, at a cost in proportion to it."""
+    size = 16
+    while (agreed := common_prefix(one[here : here + size], other[there : there + size])) == size:
+        size *= 4
+    return agreed
+
+
 def prefix_intervals(lcp: Sequence[int]) -> Iterator[Interval]:
     """All intervals, children before parents. ``lcp[i]`` compares suffixes i and i + 1."""
     stack: list[tuple[int, int]] = []

@@ -3,7 +3,7 @@
 The corpus is dealt into bounded shards in which all copies of any long string meet. Each shard's
 enhanced suffix array is scanned for maximal repeats, and every repeat comes with all its
 occurrences. A repeat that is longer than a snippet shows up as overlapping sections in several
-shards; they are joined afterwards.
+shards, which are joined afterwards.
 """
 
 from collections import Counter
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weightbook.llm.frames import (
     document_key,
+    flat_map,
     id_of,
     keyed_texts,
     look_up,
@@ -25,8 +26,9 @@ from weightbook.llm.frames import (
     tuples,
     with_findings,
 )
-from weightbook.llm.interval_tree import RepeatFamily, maximal_repeats
+from weightbook.llm.interval_tree import RepeatFamily, common_extension, maximal_repeats
 from weightbook.llm.snippets import Shards, deal_shards
+from weightbook.operators.joins import join_per_key
 
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -42,26 +44,30 @@ def find_repeat_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per occurrence of each repeat: ``group_id``, ``length``, the id and the ``start``.
+    """One row per occurrence of each maximal repeat: ``group_id``, ``length``, id and ``start``.
 
-    A group lists every place in the corpus at which its UTF-8 bytes occur. Sections are joined
-    while they have the same occurrences, so a group ends where its copies differ, or inside a
-    passage of more than ``min_bytes`` that further documents share. Texts that are null or shorter
-    than ``min_bytes`` are in no group, and repeated rows count once.
+    A group lists every place in the corpus at which its UTF-8 bytes occur, and would lose one if
+    it grew by a byte on either side. A repeat gets no group of its own only if each of its
+    sections also occurs at further places; the groups of those then cover it. Texts that are null
+    or shorter than ``min_bytes`` are in no group, and repeated rows count once.
     """
-    shards = _deal(docs, min_bytes, max_shard, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col)
+    shards = deal_shards(texts, min_bytes, max_shard)
     found = _scan(shards, min_bytes, _occurrences, "section binary, offset long, length long")
     found = store(found.select("section", "length", "doc", F.expr("start + offset AS start")))
     firsts = store(found.groupBy("section").agg(F.min(F.struct("doc", "start")).alias("first")))
     shifted = look_up(found, firsts, ["section"]).withColumn("shift", F.expr("start - first.start"))
     # Sections of one repeat have the same occurrences, counted from the first.
     pattern = [F.bit_xor(F.xxhash64(F.lit(seed), "doc", "shift")) for seed in range(2)]
-    sections = shifted.groupBy("section", "first", "length").agg(F.array(*pattern).alias("pattern"))
-    sections = sections.select(
-        "pattern", "section", "first.start", F.expr("first.start + length AS end")
+    sections = (
+        shifted.groupBy("section", "first", "length")
+        .agg(F.array(*pattern).alias("pattern"))
+        .selectExpr("pattern", "section", "first.*", "first.start + length AS end")
     )
-    groups = _merge_overlaps(sections, "pattern", F.min("section").alias("section"))
-    return look_up(shifted.select("section", "doc", "shift"), store(groups), ["section"]).select(
+    any_section = F.min("section").alias("section"), F.min("doc").alias("home")
+    places = shifted.select("section", "doc", "shift")
+    groups = _grown(store(_merge_overlaps(sections, "pattern", *any_section)), places, texts)
+    return look_up(places, groups, ["section"]).select(
         F.xxhash64("pattern", "start").alias("group_id"),
         (F.col("end") - F.col("start")).alias("length"),
         id_of(F.col("doc")).alias(id_col),
@@ -85,7 +91,7 @@ def remove_repeated_passages(
     text counts as empty, and a repeated row is no copy of itself. ``max_shard`` bounds the snippets
     in one suffix array and changes no result.
     """
-    shards = _deal(docs, min_bytes, max_shard, id_col, text_col)
+    shards = deal_shards(keyed_texts(docs, id_col, text_col), min_bytes, max_shard)
     covered = _scan(shards, min_bytes, _coverage, "first long, stop long").selectExpr(
         "doc", "start + first AS start", "start + stop AS end"
     )
@@ -112,12 +118,6 @@ def remove_repeated_passages(
     return with_findings(docs, document_key(id_col, text_col), store(removals), outputs)
 
 
-def _deal(docs: DataFrame, min_bytes: int, max_shard: int, id_col: str, text_col: str) -> Shards:
-    if min_bytes < 1 or max_shard < 1:
-        raise ValueError("A repeat needs at least one byte and a shard at least one snippet")
-    return deal_shards(keyed_texts(docs, id_col, text_col), min_bytes, max_shard)
-
-
 def _scan(shards: Shards, min_bytes: int, report: _Report, schema: str) -> DataFrame:
     """What ``report`` says about each variant, for each of the variant's places."""
 
@@ -183,6 +183,42 @@ def _merge_overlaps(ranges: DataFrame, key: str, *others: Column) -> DataFrame:
     )
 
 
+def _grown(groups: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Extend each range in its ``home`` document for as long as all its other places agree.
+
+    Joined sections stop short where a repeat runs into a passage that further documents share.
+    """
+
+    def reach(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for ranges, home, other in tuples(batch):
+            backwards = home[::-1], other[::-1]
+            for section, start, end, shift in map(dict.values, ranges):
+                left = common_extension(*backwards, len(home) - start, len(other) - start - shift)
+                yield section, left, common_extension(home, other, end, end + shift)
+
+    contents = look_up(texts, store(places.select("doc").distinct()), ["doc"])
+    contents = store(contents.select("doc", F.col("text").cast("binary")).dropDuplicates(["doc"]))
+    pairs = store(
+        look_up(places, groups, ["section"])
+        .where("doc != home OR shift != 0")
+        .groupBy("home", "doc")
+        .agg(F.collect_list(F.struct("section", "start", "end", "shift")).alias("ranges"))
+    )
+    pairs = join_per_key(pairs, contents.toDF("home", "home_text"), ["home"])
+    pairs = pairs.join(contents, "doc").select("ranges", "home_text", "text")
+    agreed = (
+        flat_map(pairs, reach, "section binary, back long, on long")
+        .groupBy("section")
+        .agg(F.min("back").alias("back"), F.min("on").alias("on"))
+    )
+    return store(
+        groups.join(agreed, "section")
+        .withColumns({"start": F.col("start") - F.col("back"), "end": F.col("end") + F.col("on")})
+        .groupBy("pattern", "start", "end")
+        .agg(F.min("section").alias("section"))
+    )
+
+
 def _whole_characters(piece: bytes) -> bytes:
     return piece.decode(errors="ignore").encode()
 

@@ -39,6 +39,8 @@ class Shards:
 
 def deal_shards(texts: DataFrame, window: int, max_shard: int) -> Shards:
     """Shard all windows of the ``doc`` and ``text`` rows, of which repeated ones count once."""
+    if window < 1 or max_shard < 1:
+        raise ValueError("A window needs at least one byte and a shard at least one snippet")
     pieces = texts.select("doc", F.lit(0).cast("long").alias("start"), F.col("text").alias("bytes"))
     content = ["anchor", "variant", "bytes", "lead"]
     shards, places = [], []
