@@ -6,7 +6,8 @@ read again, so the loss of an executor never repeats an earlier stage. All stage
 return exactly the columns that they were given, and an empty table passes through all of them.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from weightbook.llm import (
 )
 from weightbook.llm.queries import plan_training_mix
 from weightbook.llm.tokens import WORD_PATTERN
+from weightbook.session import build_session
 from weightbook.workspace import new_folder, scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -87,6 +89,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--target", required=True, help="new folder for the training mix")
+    args = parser.parse_args(arguments)
+    run(build_session(), args.data).write.parquet(args.target)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the rest in one column, where their outputs replace nothing."""
     row = F.struct("*").withField("text", F.lit(""))
@@ -98,3 +109,7 @@ def _unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
     for name, value in changes.items():
         row = row.withField(name, value)
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

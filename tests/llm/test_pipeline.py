@@ -61,5 +61,7 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     nothing = local_frame(spark, [], COLUMNS)
-    result = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, nothing))
+    folder, target = corpus_folder(spark, tmp_path, nothing), str(tmp_path / "mix")
+    corpus_pipeline.main(["--data", folder, "--target", target])
+    result = spark.read.parquet(target)
     assert result.columns == [*nothing.columns, "copy"] and result.isEmpty()
