@@ -67,10 +67,10 @@ def uniform(*values: Column | str, seed: int = 0) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows to train on, chosen and ordered by a hash of their content."""
+    """At most ``size`` distinct rows to train on, chosen and ordered by a hash of their content."""
     draw = uniform(*rows.columns)
     # The filter spares the final task the leading rows of every single partition.
-    return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size)
+    return rows.where(draw * rows.count() < 2 * size).distinct().orderBy(draw).limit(size)
 
 
 def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> DataFrame:
