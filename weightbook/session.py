@@ -37,7 +37,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    _set_unless_chosen(spark, _DEFAULTS)
+    set_unless_chosen(spark, _DEFAULTS)
     return spark
 
 
@@ -49,7 +49,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     """
     with _preferred_lock:
         held = [name for name in settings if (spark, name) in _preferred]
-        held += _set_unless_chosen(spark, settings)
+        held += set_unless_chosen(spark, settings)
         _preferred.update((spark, name) for name in held)
     try:
         yield
@@ -72,7 +72,8 @@ def run_concurrently[K: Hashable, V](
         return {key: job.result() for key, job in running.items()}
 
 
-def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply for good the settings that the session does not have yet, and name them."""
     free = [name for name in settings if spark.conf.get(name, None) is None]
     for name in free:
         spark.conf.set(name, settings[name])
