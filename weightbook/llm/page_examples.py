@@ -8,6 +8,7 @@ by class names, or by nothing but their form.
 import random
 from collections.abc import Iterator
 from html import escape
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -110,6 +111,8 @@ class Layout:
         if chance.random() < 0.25:
             body = "".join(parts[1:])
             parts[1:] = [chance.choice([f"<div>{body}</div>", self._wrap(CONTENT, body, False)])]
+        elif chance.random() < 0.2:
+            parts[1:] = [f"<section>{''.join(own)}</section>" for own in batched(parts[1:], 3)]
         if self._style in ("tags", "names") and chance.random() < 0.15:
             return "".join(parts)
         return self._wrap(CONTENT, "".join(parts), False)

@@ -24,7 +24,7 @@ class _Setting(NamedTuple):
 def block_features(page: Page) -> list[list[str]]:
     """The names of each block's features.
 
-    The page's story is the container of its headline or, failing that, of the most prose.
+    The story is the article or container of its headline or, failing that, of the most prose.
     """
     blocks, settings = page.blocks, _settings(page)
     if not blocks:
@@ -42,7 +42,7 @@ def block_features(page: Page) -> list[list[str]]:
     if headline is not None and not (settings[headline].content or settings[headline].is_plain):
         headline = None
     lead = settings[densest if headline is None else headline]
-    story = lead.container
+    story = lead.content if lead.content and lead.content.tag == "article" else lead.container
     while "header" in story.roles:
         story = story.parent
     unmarked = "outside" if any(own.content and own.is_plain for own in settings) else "unknown"
