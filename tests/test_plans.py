@@ -10,6 +10,7 @@ from tests.builders import history, raw_frame, weekdays
 from weightbook import schemas
 from weightbook.jobs.transform import transform
 from weightbook.operators.joins import join_per_key
+from weightbook.operators.rolling import ORDINAL
 from weightbook.plans import dashboard
 from weightbook.plans.refine import add_statistics, standardize
 from weightbook.queries.registry import QUERIES
@@ -81,7 +82,8 @@ def test_charts_read_only_their_partitions_of_the_stored_table(spark, sandbox):
     folder = refined_folder(spark, sandbox.path("refined"), schemas.BY_CODE_AND_DATE)
     transform(raw_frame(spark, history(["AAA3", "BBB3"], weekdays(2))), folder)
     scatter = dashboard.mean_vs_volatility(folder.read(), date(2024, 1, 3))
-    bands = dashboard.band_points(dashboard.filter_watchlist(folder.read(), ["AAA3"]))
+    in_order = spark.read.schema(f"{schemas.REFINED.toDDL()}, {ORDINAL} long").parquet(folder.root)
+    bands = dashboard.band_points(dashboard.filter_watchlist(in_order, ["AAA3"]))
     assert "= 2024-01-02" in scan_detail(scatter, "PartitionFilters")
     assert "= AAA3" in scan_detail(bands, "PartitionFilters")
 
