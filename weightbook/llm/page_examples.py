@@ -141,7 +141,7 @@ class Layout:
             "form": [
                 f"{lead}<label>{text(1, 5)}</label><button>OK</button>" for lead in ("", *plain)
             ],
-            "comments": [comments, f"<h3>{text(1, 2)}</h3>{comments}"],
+            "comments": [comments, *(f"<h{n}>{text(1, 2)}</h{n}>{comments}" for n in (2, 3))],
         }
         return self._wrap(role, chance.choice(forms[role]), in_article)
 

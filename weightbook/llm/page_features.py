@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
-from weightbook.llm.page_blocks import CONTAINER_TAGS, CONTENT, Element, Page
+from weightbook.llm.page_blocks import CONTAINER_TAGS, CONTENT, Block, Element, Page
+
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 class _Setting(NamedTuple):
@@ -33,14 +35,7 @@ def block_features(page: Page) -> list[list[str]]:
     for block, own in zip(blocks, settings):
         prose[own.container] += own.is_plain * (len(block.text) - block.link_chars)
     densest = max(range(len(blocks)), key=lambda i: _merit(settings[i], prose))
-    headings = (i for i, block in enumerate(blocks) if block.element.tag == "h1")
-    headline = max(
-        (i for i in headings if settings[i].content or not blocks[i].link_chars),
-        key=lambda i: _merit(settings[i], prose),
-        default=None,
-    )
-    if headline is not None and not (settings[headline].content or settings[headline].is_plain):
-        headline = None
+    headline = _headline(blocks, settings, prose, settings[densest].container)
     lead = settings[densest if headline is None else headline]
     story = lead.content if lead.content and lead.content.tag == "article" else lead.container
     while "header" in story.roles:
@@ -58,6 +53,7 @@ def block_features(page: Page) -> list[list[str]]:
             [
                 *own.features,
                 f"tag:{block.element.tag}",
+                f"kind:{block.element.tag in _HEADINGS},{place},{side}",
                 f"region:{marked},{own.is_plain}",
                 f"place:{place},{side}",
                 f"densest:{settings[densest].container.holds(i)},{place},{marked}",
@@ -77,6 +73,20 @@ def marked_article(page: Page) -> list[str]:
     return [block.text for block, own in pairs if own.content and own.is_plain]
 
 
+def _headline(
+    blocks: list[Block], settings: list[_Setting], prose: Counter, densest: Element
+) -> int | None:
+    """The likeliest first-level heading, or else a second-level one that opens the most prose."""
+    first_level = (
+        i
+        for i, (block, own) in enumerate(zip(blocks, settings))
+        if block.element.tag == "h1" and (own.content or own.is_plain and not block.link_chars)
+    )
+    opening = (i for i in (densest.first - 1, densest.first) if i >= 0)
+    second_level = next((i for i in opening if blocks[i].element.tag == "h2"), None)
+    return max(first_level, key=lambda i: _merit(settings[i], prose), default=second_level)
+
+
 def _merit(setting: _Setting, prose: Counter) -> tuple:
     in_article = bool(setting.content) and setting.roles <= {CONTENT, "header"}
     return in_article, setting.is_plain, prose[setting.container]
