@@ -62,26 +62,25 @@ def find_near_duplicates(
     ``kept`` marks the first document of each group, in all rows that list it. A text with fewer
     words than a shingle is one shingle. A null text, or one without words, is linked with nothing.
     """
-    key = document_key(id_col, text_col)
+    found = _leaders(keyed_texts(docs, id_col, text_col), rule)
 
     def outputs(own: Column) -> dict[str, Column]:
         return {
             "n_shingles": own["n_shingles"],
             "component_id": F.least(F.col(id_col).cast("long"), id_of(own["leader"])),
-            "kept": own["leader"] == key,
+            "kept": own["leads"],
         }
 
-    return with_findings(docs, key, _leaders(keyed_texts(docs, id_col, text_col), rule), outputs)
+    return with_findings(docs, document_key(id_col, text_col), found, outputs)
 
 
 def drop_near_duplicates(
     docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of each group: that of its first document, or the least of several."""
-    key = document_key(id_col, text_col)
-    leads = F.col("doc") == F.col("leader")
+    key, leads = document_key(id_col, text_col), F.col("leads")
     found = _leaders(keyed_texts(docs, id_col, text_col), rule)
-    surplus = store(found.where(~leads | (F.col("n_rows") > 1)).select("doc", "leader"))
+    surplus = store(found.where(~leads | (F.col("n_rows") > 1)).select("doc", "leads"))
     single = without_documents(docs, key, surplus.select("doc"))
     if surplus.where(leads).isEmpty():
         return single
@@ -93,7 +92,7 @@ def drop_near_duplicates(
 
 
 def _leaders(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Per ``doc``: its ``n_shingles``, its ``n_rows``, and its group's first document."""
+    """Per ``doc``: ``n_shingles``, ``n_rows``, its group's ``leader``, and whether it ``leads``."""
     bands = minmax_hash.band_count(rule.min_percent / 100, rule.miss_probability)
     width = rule.shingle_words
     sketches = annotate(
@@ -118,6 +117,7 @@ def _leaders(texts: DataFrame, rule: Similarity) -> DataFrame:
         look_up(sketches, store(grouped.select("fingerprint", "leader")), ["fingerprint"], "left")
         .groupBy("doc", "n_shingles", F.coalesce("leader", "doc").alias("leader"))
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("leads", F.col("doc") == F.col("leader"))
     )
 
 
