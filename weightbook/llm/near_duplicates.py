@@ -139,7 +139,17 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     if divided.isEmpty():
         return components
     late_links = _compare(_without_hopeless(divided, candidates, rule), candidates, rule)
-    return connected_components(components.union(late_links))
+    return _merged(components, late_links)
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after some more links, of which only those between roots need passes."""
+    one_end = _with_roots(links.toDF("node", "other"), components).selectExpr(
+        "other AS node", "root AS other"
+    )
+    moved = connected_components(_with_roots(one_end, components).select("root", "other"))
+    members = _with_roots(components.selectExpr("node AS member", "root AS node"), moved)
+    return store(moved.union(members.select("member", "root")))
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
