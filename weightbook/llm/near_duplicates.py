@@ -172,18 +172,32 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
 
 
 def _without_hopeless(members: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """A link needs ``min_percent`` of a set to occur in another component of the crowd."""
+    """Drop the members of crowded buckets that could not link even in the best case.
+
+    At best, the bucket's smallest set holds all their shingles that occur in other components.
+    """
     crowded = F.col("size") > 2 * rule.block_documents
     if members.where(crowded).isEmpty():
         return members
+    crowd = candidates.join(members.where(crowded).select("node", "root").distinct(), "node")
+    counts = candidates.select("node", "n_shingles").join(_unshared(crowd, rule), "node", "left")
+    counted = look_up(members.where(crowded), store(counts.fillna(0)), ["node"])
+    smallest = store(counted.groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+    common = F.col("n_shingles") - F.col("count")
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - common, F.lit(0))
+    hopeful = look_up(counted, smallest, ["group"]).where(100 * common >= rule.min_percent * union)
+    return members.where(~crowded).union(hopeful.select(members.columns))
+
+
+def _unshared(crowd: DataFrame, rule: Similarity) -> DataFrame:
+    """Per node, a ``count`` of its shingles that no other component has. It may be too low."""
     width = rule.shingle_words
 
     def hashed(texts: pa.Array) -> dict:
         return {"set": [own.view(np.int64) for own in minmax_hash.shingle_hashes(texts, width)]}
 
-    crowd = candidates.join(members.where(crowded).select("node", "root").distinct(), "node")
-    # Crediting a shingle to just two of its holders can only understate what a node has alone.
-    unshared = (
+    # Crediting a shingle to just two of its holders spares joining it back to all of them.
+    return (
         annotate(crowd, "text", hashed, "set array<long>")
         .select("node", "root", F.explode("set").alias("shingle"))
         .groupBy("shingle")
@@ -196,11 +210,6 @@ def _without_hopeless(members: DataFrame, candidates: DataFrame, rule: Similarit
         .groupBy("node")
         .count()
     )
-    hopeless = unshared.join(candidates, "node").where(
-        100 * F.col("count") > (100 - rule.min_percent) * F.col("n_shingles")
-    )
-    hopeful = look_up(members.where(crowded), store(hopeless.select("node")), ["node"], "left_anti")
-    return store(members.where(~crowded).unionByName(hopeful))
 
 
 def _compare(members: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
