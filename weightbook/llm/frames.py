@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from weightbook.llm.tokens import text_chunks
 from weightbook.operators.joins import join_per_key
-from weightbook.session import preferring
+from weightbook.session import preferring, set_unless_chosen
 from weightbook.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.weightbook.maxBroadcastRows"
@@ -24,6 +24,10 @@ _LAST_ID = 2**63 - 1
 _ROWS_PER_BATCH = 4_096
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# By default a batch of texts is tens of megabytes, held more than once by the JVM and by Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
@@ -91,6 +95,7 @@ def annotate(rows: DataFrame, text_col: str, kernel: Kernel, schema: str) -> Dat
 
     # The flag keeps the optimizer from running the kernel a second time for a filter.
     compute = F.arrow_udf(run, result).asNondeterministic()
+    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
     packed = free_name(rows, "_annotation")
     return (
         rows.withColumn(packed, compute(F.make_valid_utf8(F.col(text_col).cast("string"))))
@@ -107,18 +112,23 @@ def flat_map(
 
 
 def map_partitions(
-    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+    rows: DataFrame, produce: Callable[[Batches], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Like ``flat_map``, for work that carries over from one batch to the next."""
-    result = StructType.fromDDL(schema)
-    fields = to_arrow_schema(result)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for made in batched(produce(batches), _ROWS_PER_BATCH):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*made), fields)]
             yield pa.record_batch(columns, schema=fields)
 
-    return rows.mapInArrow(run, result)
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches, unless the session has chosen their size."""
+    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
+    return rows.mapInArrow(run, schema)
 
 
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.llm.frames import annotate, collect_cells, store, uniform
+from weightbook.llm.frames import annotate, collect_cells, map_batches, store, uniform
 from weightbook.llm.tokens import ODD_MULTIPLIER, text_chunks
 
 UNDETERMINED = "und"
@@ -88,8 +88,8 @@ def fit_language_filters(
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     fraction = F.get(F.lit([sample_per_language / size for _, size in sizes]), number)
     sample = labelled.where(F.col("draw") < fraction).select(number.alias("language"), "text")
-    partial = sample.mapInArrow(
-        lambda batches: _count_ngrams(batches, letters), "language int, gram long, n long"
+    partial = map_batches(
+        sample, lambda batches: _count_ngrams(batches, letters), "language int, gram long, n long"
     )
     counts = store(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     cells = _fill_cells(_typical(counts, min_frequency, min_affinity), len(languages))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.llm.frames import annotate, collect_cells
+from weightbook.llm.frames import annotate, collect_cells, map_batches
 from weightbook.llm.tokens import (
     ODD_MULTIPLIER,
     WORDS_AND_MARKS,
@@ -95,13 +95,14 @@ def _bucket_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for _, texts in text_chunks(batch[0]):
-                for buckets, _ in _buckets(texts):
+            for _, chunk in text_chunks(batch[0]):
+                for buckets, _ in _buckets(chunk):
                     counts += np.bincount(buckets, minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
-    per_task = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "bucket long, n long")
+    texts = docs.select(F.col(text_col).cast("string"))
+    per_task = map_batches(texts, count, "bucket long, n long")
     return collect_cells(per_task.groupBy("bucket").sum("n"), 1 << BUCKET_BITS, np.int64)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.llm.frames import KEY_TYPE, look_up, store
+from weightbook.llm.frames import KEY_TYPE, look_up, map_batches, store
 from weightbook.llm.tokens import CHUNK_BYTES, rolling_hashes, scramble, text_bytes, text_chunks
 
 # Equal snippets of an anchor with more occurrences are counted before they are sent to its shard.
@@ -103,7 +103,7 @@ def _shared_snippets(pieces: DataFrame, window: int, length: int) -> tuple[DataF
                 yield pa.record_batch(columns)
 
     owner = f"doc {KEY_TYPE}, start long, anchor long"
-    anchors = store(pieces.mapInArrow(count, f"{owner}, n long"))
+    anchors = store(map_batches(pieces, count, f"{owner}, n long"))
     shared = store(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1))
     wanted = store(
         look_up(anchors, shared.select("anchor"), ["anchor"])
@@ -113,7 +113,7 @@ def _shared_snippets(pieces: DataFrame, window: int, length: int) -> tuple[DataF
     holders = pieces.join(wanted.hint("shuffle_hash"), ["doc", "start"])
     if not wanted.where(F.col("n") > F.size("anchors")).isEmpty():
         holders = holders.dropDuplicates(["doc", "start"])
-    snippets = holders.mapInArrow(extract, f"{owner}, variant binary, bytes binary, lead long")
+    snippets = map_batches(holders, extract, f"{owner}, variant binary, bytes binary, lead long")
     return store(snippets), shared
 
 
