@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. It gets all that the stage before has kept, and its result is written to shared storage and
-read again, so the loss of an executor never repeats an earlier stage. All stages but the last
-return exactly the columns that they were given, and an empty table passes through all of them.
+read again, so the loss of an executor never repeats an earlier stage.
+
+All stages return the columns that they were given, whatever their names; the last adds or replaces
+``copy``. An empty table passes through. Texts count in full, however long. Null and empty texts go
+in the first stage, and later stages would leave them alone. Repeated rows are treated alike until
+the third stage keeps one of them. Where documents tie, the lower id wins, and a null id comes last.
 """
 
 from argparse import ArgumentParser

@@ -82,7 +82,12 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the ``n_items`` contained, and the best ``coverage`` with its item.
 
-    Of items with equal coverage, ``item_id`` names the least. A clean document has 0, 0.0 and null.
+    Of items with equal coverage, ``item_id`` names the least. A clean document, such as a null or
+    empty one, has 0, 0.0 and null.
+
+    Texts of any length count in full. Repeated rows are one document and get one answer, and a
+    null id comes last. Input columns with the added names are replaced, and an empty table gives
+    an empty result.
     """
     per_document = (
         _matches(keyed_texts(docs, id_col, text_col), benchmark, rule)

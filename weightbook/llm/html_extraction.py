@@ -50,6 +50,9 @@ def extract_main_text(pages: DataFrame, extractor: ChainModel, html_col: str = "
 
     Character references are decoded, white space becomes single, and the main blocks are joined
     in page order by one space. A page that is null, empty or all boilerplate has the empty text.
+
+    Every row is judged alone and whole, however long, repeated or without an id. Input columns
+    with the added names are replaced, and an empty table gives an empty result.
     """
 
     def extract(chunk: pa.Array) -> dict:

@@ -106,6 +106,9 @@ def identify_language(
     is recognized from ``min_score`` on. Ties go to the language with more training documents, then
     to the first by name. A text that is null or has no letter is ``und``, scores 0 and is not
     recognized. Filters that learned no language say ``und`` too, but reject no text with a letter.
+
+    Every row is judged alone and whole, however long, repeated or without an id. Input columns
+    with the added names are replaced, and an empty table gives an empty result.
     """
     names = np.array([*filters.languages, UNDETERMINED], object)
 

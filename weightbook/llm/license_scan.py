@@ -49,6 +49,9 @@ def find_licenses(
     matches overlap, the one with more aligned words wins, then the better covered, then the first
     template. Of equally restrictive notices the first names the document's license. A text without
     any, such as a null or empty one, has a null license and category.
+
+    Every row is judged alone and whole, however long, repeated or without an id. Input columns
+    with the added names are replaced, and an empty table gives an empty result.
     """
     by_key: dict[int, list[_Wording]] = {}
     for template in standard_templates() if templates is None else templates:

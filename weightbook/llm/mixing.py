@@ -65,6 +65,7 @@ def plan_copies(
     fraction. Reruns therefore agree, and repeated rows, which all count, draw alike.
 
     A null text has size 0, null is a source of its own, and a source without words gets no copies.
+    Input columns with the added names are replaced, and an empty table gives an empty result.
     """
     if budget < 0 or max_repeats < 0:
         raise ValueError("The budget and the number of repeats must not be negative")

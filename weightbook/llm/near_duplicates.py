@@ -61,6 +61,10 @@ def find_near_duplicates(
 
     ``kept`` marks the first document of each group, in all rows that list it. A text with fewer
     words than a shingle is one shingle. A null text, or one without words, is linked with nothing.
+
+    Texts of any length count in full. Repeated rows are one document and get one answer, and a
+    null id comes last. Input columns with the added names are replaced, and an empty table gives
+    an empty result.
     """
     found = _leaders(keyed_texts(docs, id_col, text_col), rule)
 

@@ -69,6 +69,9 @@ def score_quality(
 
     A text fails the base rules if it is too short or too repetitive. Otherwise it is kept from
     ``min_log_ratio`` on, a tie included. A null or empty text measures 0 throughout and fails.
+
+    Every row is judged alone and whole, however long, repeated or without an id. Input columns
+    with the added names are replaced, and an empty table gives an empty result.
     """
 
     def measure(texts: pa.Array) -> dict:

@@ -32,6 +32,10 @@ def remove_repeated_lines(
     The text is replaced by what is left; a null text stays null. ``removed_lines`` numbers the
     deleted lines from 0, and ``longest_run`` counts the lines of the longest repeated run that
     begins where one of the deleted runs does.
+
+    Texts of any length count in full. Repeated rows are one document and get one answer, and a
+    null id comes last. Input columns with the added names are replaced, and an empty table gives
+    an empty result.
     """
     if min_chars < 1:
         raise ValueError("A run needs at least one character")

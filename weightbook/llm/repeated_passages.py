@@ -90,6 +90,10 @@ def remove_repeated_passages(
     ``kept_bytes``, and ``kept_text``, which also lacks the characters that a cut has split. A null
     text counts as empty, and a repeated row is no copy of itself. ``max_shard`` bounds the snippets
     in one suffix array and changes no result.
+
+    Texts of any length count in full. Repeated rows are one document and get one answer, and a
+    null id comes last. Input columns with the added names are replaced, and an empty table gives
+    an empty result.
     """
     shards = deal_shards(keyed_texts(docs, id_col, text_col), min_bytes, max_shard)
     covered = _scan(shards, min_bytes, _coverage, "first long, stop long").selectExpr(

@@ -83,6 +83,9 @@ def find_secrets(docs: DataFrame, tagger: ChainModel, text_col: str = "text") ->
     Findings are listed by start, then by kind in the order of ``PATTERNS``. All pattern findings
     are there. The tagger's have the kind ``tagged``, and are left out if a pattern finding covers
     them. A null or empty text has none.
+
+    Every row is judged alone and whole, however long, repeated or without an id. Input columns
+    with the added names are replaced, and an empty table gives an empty result.
     """
     kinds = [*PATTERNS, TAGGED]
 
