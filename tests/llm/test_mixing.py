@@ -36,6 +36,30 @@ def test_copies_are_the_whole_rate_plus_a_seeded_draw(spark, without_broadcasts)
     assert mix(docs.repartition(3), seed=0) == mixed != mix(docs, seed=1)
 
 
+def test_sources_with_few_and_uneven_documents_still_come_near_their_targets(spark):
+    docs = sourced(spark, [(i, "w " * (1 + i % 31) ** 2, f"s{i % 10}") for i in range(300)])
+
+    def worst_miss(**options):
+        planned = plan_copies(docs, cycled_weights([1]), budget=0.5, **options).collect()
+        shares = Counter()
+        for row in planned:
+            assert row.copies in (0, 1)
+            shares[row.source] += row.size * row.copies / row.target
+        return max(abs(share - 1) for share in shares.values())
+
+    assert worst_miss() < 0.03
+    assert worst_miss(attempts=1) > 0.2
+
+
+def test_draws_within_the_tolerance_are_not_repeated(spark):
+    docs = sourced(spark, [(i, "two words", "only") for i in range(2_000)])
+
+    def plan(**options):
+        return sorted(plan_copies(docs, cycled_weights([1]), budget=1.5, **options).collect())
+
+    assert plan(tolerance=0.05) == plan(attempts=1)
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir).collect()
     with duckdb.connect() as connection:

@@ -2,6 +2,10 @@
 
 One pass adds up the tokens of each source. The rates derived from those sums are joined back,
 and every document decides its own number of copies, so no source is ever gathered.
+
+Independent draws can leave a source with few or very uneven documents far from its target. Such a
+source draws again with the next seed, as in rejective sampling (Hájek, 1964). The seeds are tried
+on the documents' sizes and hashes, so they cost no further pass over the texts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.llm.frames import store, uniform, with_findings
+from weightbook.llm.frames import look_up, store, uniform, with_findings
 from weightbook.llm.tokens import WORD_PATTERN
 from weightbook.operators.running import number_rows
 
@@ -53,6 +57,8 @@ def plan_copies(
     budget: float = 1.0,
     max_repeats: float = 4.0,
     seed: int = 0,
+    tolerance: float = 0.01,
+    attempts: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -64,27 +70,32 @@ def plan_copies(
     document gets floor(rate) copies, and one more if a hash of its id and text falls below the
     fraction. Reruns therefore agree, and repeated rows, which all count, draw alike.
 
+    A source uses the first of ``attempts`` seeds that misses its target by no more than the share
+    ``tolerance``, or else the nearest. With one attempt, all draws are strictly independent.
+
     A null text has size 0, null is a source of its own, and a source without words gets no copies.
     Input columns with the added names are replaced, and an empty table gives an empty result.
     """
     if budget < 0 or max_repeats < 0:
         raise ValueError("The budget and the number of repeats must not be negative")
+    if tolerance < 0 or attempts < 1:
+        raise ValueError("Use at least one attempt and a tolerance that is not negative")
     text, source = F.col(text_col).cast("string"), F.col(source_col).cast("string")
     size = F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = docs.groupBy(source.alias("source")).agg(F.sum(size).alias("source_size"))
+    ticket = F.xxhash64(F.lit(seed), id_col, text)
+    measured = store(docs.select(source, size, ticket).toDF("source", "size", "ticket"))
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _with_targets(store(weigh(store(sizes))), budget, max_repeats)
+    by_source = store(_choose_attempts(measured, targets, attempts, tolerance))
 
     def outputs(own: Column) -> dict[str, Column]:
-        rate = F.coalesce(F.try_divide(own["target"], own["source_size"]), F.lit(0.0))
-        lucky = uniform(id_col, text, seed=seed) < rate - F.floor(rate)
         return {
             "size": size,
             "source_size": own["source_size"],
             "target": own["target"],
-            "copies": F.floor(rate) + lucky.cast("long"),
+            "copies": _copies(ticket, own["rate"], own["attempt"]),
         }
 
-    by_source = targets.select(_source_key(F.col("source")).alias("key"), "source_size", "target")
     return with_findings(docs, _source_key(source), by_source, outputs, fixed_width=True)
 
 
@@ -99,6 +110,29 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.unhex(F.sha2(source, 256)), F.lit(b""))
 
 
+def _copies(ticket: Column, rate: Column, attempt: Column) -> Column:
+    lucky = uniform(ticket, attempt) < rate - F.floor(rate)
+    return F.floor(rate) + lucky.cast("long")
+
+
+def _choose_attempts(
+    measured: DataFrame, targets: DataFrame, attempts: int, tolerance: float
+) -> DataFrame:
+    """Per source ``key``: its size, its target, its ``rate`` and the ``attempt`` to draw with."""
+    key, target = _source_key(F.col("source")).alias("key"), F.col("target")
+    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)).alias("rate")
+    rates = targets.select(key, "source_size", "target", rate)
+    taken = F.sum(F.col("size") * _copies(F.col("ticket"), F.col("rate"), F.col("attempt")))
+    return (
+        look_up(measured.select(key, "size", "ticket"), rates, ["key"])
+        .withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
+        .groupBy(*rates.columns, "attempt")
+        .agg(F.greatest(F.abs(taken - target), tolerance * target).alias("miss"))
+        .groupBy(*rates.columns)
+        .agg(F.min_by("attempt", F.struct("miss", "attempt")).alias("attempt"))
+    )
+
+
 def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its ceiling."""
     ceiling, weight = F.col("source_size") * float(max_repeats), F.col("weight")
