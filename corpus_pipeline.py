@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. It gets all that the stage before has kept, and its result is written to shared storage and
-read again, so the loss of an executor never repeats an earlier stage.
+read again, so the loss of an executor never repeats an earlier stage. With ``resume``, neither does
+the loss of the whole application.
 
 All stages return the columns that they were given, whatever their names; the last adds or replaces
 ``copy``. An empty table passes through. Texts count in full, however long. Null and empty texts go
@@ -27,10 +28,13 @@ from weightbook.llm import (
 from weightbook.llm.queries import plan_training_mix
 from weightbook.llm.tokens import WORD_PATTERN
 from weightbook.session import build_session
+from weightbook.sources import filesystem
 from weightbook.workspace import new_folder, scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUT_NOTE = "_INPUT"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts in none of the labelled languages, null and letterless ones included.
@@ -80,16 +84,29 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the training mix.
+    """Apply all stages to the ``documents`` table and return the training mix."""
+    return resume(spark, sf_dir, new_folder(spark, "stages"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip those that are there.
 
-    A stage's working tables are freed once its result is written.
+    A stage is finished once its folder has a note that names its input. A folder without one, or
+    with another input, is left alone and never read. The tables are known only by their location,
+    so take a new ``work_dir`` when they change. A stage's working tables are freed when it ends.
     """
-    docs = tables.read(spark, sf_dir, "documents")
+    docs, origin = tables.read(spark, sf_dir, "documents"), filesystem.absolute(spark, sf_dir)
+    work_dir = filesystem.absolute(spark, work_dir)
     for name, stage in STAGES:
-        location = f"{new_folder(spark, name)}/documents"
-        with scope():
-            stage(spark, docs, sf_dir).write.parquet(location)
-        docs = spark.read.parquet(location)
+        folder = _finished_attempt(spark, f"{work_dir}/{name}", origin)
+        if folder is None:
+            folder, _ = filesystem.make_own_folder(
+                spark, f"{work_dir}/{name}", "attempt", remove_on_exit=False
+            )
+            with scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/documents")
+            filesystem.write_text(spark, f"{folder}/{_INPUT_NOTE}", origin)
+        docs, origin = spark.read.parquet(f"{folder}/documents"), folder
     return docs
 
 
@@ -98,8 +115,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
     parser.add_argument("--target", required=True, help="new folder for the training mix")
+    parser.add_argument("--work", help="folder that keeps the stages' results for a rerun")
     args = parser.parse_args(arguments)
-    run(build_session(), args.data).write.parquet(args.target)
+    spark = build_session()
+    if filesystem.exists(spark, args.target):
+        parser.error(f"{args.target} exists already")
+    mix = resume(spark, args.data, args.work) if args.work else run(spark, args.data)
+    mix.write.parquet(args.target)
+
+
+def _finished_attempt(spark: SparkSession, stage_dir: str, origin: str) -> str | None:
+    for name in sorted(filesystem.child_names(spark, stage_dir)):
+        if filesystem.read_text(spark, f"{stage_dir}/{name}/{_INPUT_NOTE}") == origin:
+            return f"{stage_dir}/{name}"
+    return None
 
 
 def _packed(docs: DataFrame) -> DataFrame:

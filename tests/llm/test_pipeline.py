@@ -1,5 +1,9 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import assert_bystanders_survive, numbered, prose, with_clashes
 from weightbook.llm.frames import store
@@ -65,3 +69,34 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus_pipeline.main(["--data", folder, "--target", target])
     result = spark.read.parquet(target)
     assert result.columns == [*nothing.columns, "copy"] and result.isEmpty()
+
+
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            mark = F.raise_error("stopped").cast("string") if name in broken else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", mark))
+
+        return name, stage
+
+    def resumed(folder):
+        return [row.text for row in corpus_pipeline.resume(spark, folder, work).collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending("first"), appending("second")])
+    one, other = (corpus_folder(spark, tmp_path / own, numbered(spark, [own])) for own in "ab")
+    work = str(tmp_path / "work")
+    with pytest.raises(PySparkException, match="stopped"):
+        resumed(one)
+    broken.clear()
+    assert resumed(one) == resumed(one) == ["a first second"]
+    assert started == ["first", "second", "second"]
+    assert resumed(other) == ["b first second"]
+
+
+def test_an_existing_target_is_refused_before_any_work(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data", str(tmp_path / "missing"), "--target", str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
