@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.llm.corpus import assert_bystanders_survive, documents, numbered, prose, with_clashes
+from tests.llm.layouts import ARTICLE, LAYOUTS
 from weightbook.llm import queries, tables
 from weightbook.llm.html_extraction import extract_main_text, fit_text_extractor
 from weightbook.llm.page_blocks import Page
@@ -69,6 +70,17 @@ def test_hand_written_layouts(spark, extractor):
     assert extracted(spark, extractor, pages) == [f"The title {ONE} Short. {TWO}"] * len(pages)
 
 
+def test_common_layouts(spark, extractor):
+    texts = extracted(spark, extractor, LAYOUTS.values())
+    assert [name for name, text in zip(LAYOUTS, texts, strict=True) if text != ARTICLE] == []
+
+
+def test_an_article_may_use_stock_phrases(spark, extractor):
+    blocks = ["Cookies", ONE, "Sign up for the class.", TWO, "Copyright (c) 2020 Us."]
+    page = "<article><h1>{}</h1><p>{}<p>{}<p>{}<p>{}</article><footer>Us</footer>".format(*blocks)
+    assert extracted(spark, extractor, [page]) == [" ".join(blocks)]
+
+
 def test_held_out_layouts(spark, extractor):
     layouts = (Layout(prose(i, 900).split(), random.Random(f"held out {i}")) for i in range(300))
     made = [layout.compose() for layout in layouts]

@@ -23,7 +23,7 @@ _N_FEATURES = 1 << 16
 
 
 def fit_text_extractor(
-    labelled: DataFrame, *, max_pages: int = 1_000, max_blocks: int = 400
+    labelled: DataFrame, *, max_pages: int = 2_000, max_blocks: int = 400
 ) -> ChainModel:
     """Train on rows of ``html`` and ``main_blocks``, the texts of its main blocks in order.
 
@@ -42,7 +42,8 @@ def fit_text_extractor(
                 yield _feature_numbers(page), labels
 
     sample = bounded_sample(labelled.select("html", "main_blocks"), max_pages)
-    return fit_chain(flat_map(sample, sequences, SEQUENCE_SCHEMA), _N_FEATURES, 2, l2=0.3, steps=80)
+    examples = flat_map(sample, sequences, SEQUENCE_SCHEMA)
+    return fit_chain(examples, _N_FEATURES, 2, l2=2.0, steps=120)
 
 
 def extract_main_text(pages: DataFrame, extractor: ChainModel, html_col: str = "html") -> DataFrame:

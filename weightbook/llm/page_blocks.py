@@ -27,14 +27,15 @@ _TAG_ROLES = {
 # The words that sites commonly use for those parts in class, id and role attributes.
 ROLE_WORDS = {
     CONTENT: "article content main post entry story text prose".split(),
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar".split(),
-    "header": "header masthead topbar logo branding byline".split(),
-    "footer": "footer foot contentinfo copyright legal colophon".split(),
+    "menu": "nav navigation menu breadcrumb breadcrumbs pagination pager toolbar tags".split(),
+    "header": "header masthead topbar logo branding byline dateline meta".split(),
+    "footer": "footer foot contentinfo copyright legal colophon bio".split(),
     "sidebar": "sidebar side aside complementary widget related recommended share social".split(),
-    "notice": "notice cookie cookies consent gdpr alert banner popup modal disclaimer".split(),
+    "notice": "notice cookie cookies consent gdpr alert banner popup modal dialog".split()
+    + "disclaimer paywall".split(),
     "advert": "ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo".split(),
     "form": "form newsletter subscribe signup login search".split(),
-    "comments": "comment comments reply replies discussion respond responses".split(),
+    "comments": "comment comments reply replies discussion respond responses disqus".split(),
 }
 
 _BLOCK_TAGS = frozenset(_TAG_ROLES) | frozenset(
@@ -47,7 +48,7 @@ _BOX_TAGS = frozenset({"ins", "span"})
 # Elements whose content is not shown as text, each with a pattern for its end.
 _UNSEEN_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
-    for tag in "script style title noscript template svg iframe object canvas".split()
+    for tag in "script style title noscript template svg iframe object canvas audio video".split()
 }
 
 # A comment, a declaration or a tag. As in browsers, an unclosed one takes the rest of the page.
@@ -75,7 +76,11 @@ _IMPLIED_ENDS = {
 _WORD_ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-comments" or "category-social" do not say what an element is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|tag|category|text)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))"
+)
+# What is run together with a telling word, as in "sitefooter" or "commentlist".
+_AFFIX = re.compile(r"^(?:site|page|main|top|left|right)|(?:area|bar|box|links|list|wrap)$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -88,6 +93,7 @@ class Element:
     parent: "Element | None"
     first: int
     stop: int = 0
+    class_name: str = ""
 
     def holds(self, block: int) -> bool:
         return self.first <= block < self.stop
@@ -110,6 +116,7 @@ class Page:
         self.elements = [Element("body", frozenset(), None, 0)]
         self._current, self._open = self.elements[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._hidden_spans = 0
         place = 0
         while markup := _MARKUP.search(html, place):
             self._add_text(html[place : markup.start()])
@@ -126,7 +133,7 @@ class Page:
             self._end_element()
 
     def _add_text(self, text: str) -> None:
-        if text and (self._pieces or not text.isspace()):
+        if text and not self._hidden_spans and (self._pieces or not text.isspace()):
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._pieces.append(text)
             if self._in_link:
@@ -137,10 +144,13 @@ class Page:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end_element()
-            self._start_element(tag, _roles(tag, attributes))
+            values = _values(attributes)
+            self._start_element(tag, _roles(tag, values), values.get("class", ""))
+        elif tag == "span" and (self._hidden_spans or _is_hidden(_values(attributes))):
+            self._hidden_spans += 1
         elif tag in _BOX_TAGS and self._current.tag in CONTAINER_TAGS and not self._pieces:
             # Between paragraphs, an inline element that is named as a part of the page is one.
-            if roles := _roles(tag, attributes) - {CONTENT}:
+            if roles := _roles(tag, _values(attributes)) - {CONTENT}:
                 self._start_element(tag, roles)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -152,13 +162,15 @@ class Page:
     def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif tag == "span" and self._hidden_spans:
+            self._hidden_spans -= 1
         elif tag in _BLOCK_TAGS or self._open[tag]:
             self._end_block()
             while self._open[tag] and self._end_element() != tag:
                 pass
 
-    def _start_element(self, tag: str, roles: frozenset[str]) -> None:
-        self._current = Element(tag, roles, self._current, len(self.blocks))
+    def _start_element(self, tag: str, roles: frozenset[str], class_name: str = "") -> None:
+        self._current = Element(tag, roles, self._current, len(self.blocks), class_name=class_name)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -169,21 +181,29 @@ class Page:
         return ended.tag
 
     def _end_block(self) -> None:
+        self._hidden_spans = 0
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append(Block(text, self._link_chars, self._current))
             self._pieces, self._link_chars = [], 0
 
 
-def _roles(tag: str, attributes: str) -> frozenset[str]:
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _roles(tag: str, values: dict[str, str]) -> frozenset[str]:
     roles = {_TAG_ROLES.get(tag)}
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role", "itemprop"):
-            words = _NAME_WORD.findall(_MODIFIER.sub("", value))
-            roles.update(_WORD_ROLES.get(word.lower()) for word in words)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            roles.add("notice")
+    for name, value in values.items():
+        if name in ("class", "id", "role", "itemprop") or name == "aria-label" and " " not in value:
+            for word in map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))):
+                roles.add(_WORD_ROLES.get(word) or _WORD_ROLES.get(_AFFIX.sub("", word)))
+    if values and (_is_hidden(values) or values.get("aria-hidden") == "true"):
+        roles.add("notice")
     roles.discard(None)
     # In "comment-text" or "main-menu", the other word is the one that tells.
     return frozenset(roles - {CONTENT} or roles)

@@ -2,7 +2,7 @@
 
 A page that marks up its article labels itself. To teach the extractor the layouts that do not, the
 page's text is also set into new pages whose parts are known, and are told apart by semantic tags,
-by class names, or by nothing but their form.
+by class names, or by nothing but their form and stock phrases.
 """
 
 import random
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weightbook.llm.frames import bounded_sample, flat_map, store, tuples
 from weightbook.llm.page_blocks import CONTENT, ROLE_WORDS, Page
 from weightbook.llm.page_features import marked_article
+from weightbook.llm.page_wording import STOCK_PHRASES
 
 _SEMANTIC_TAGS = {
     CONTENT: ("article", "article", "main"),
@@ -26,6 +27,7 @@ _SEMANTIC_TAGS = {
     "sidebar": ("aside",),
     "form": ("form",),
 }
+_MUTE_NAMES = (*[""] * 20, *(f"c{number}" for number in range(60)))
 _WRAPPERS = (
     *["{}{}{}"] * 3,
     "<div>{}{}{}</div>",
@@ -51,7 +53,7 @@ _ARTICLE_BLOCKS = (
 
 
 def label_page_examples(
-    pages: DataFrame, size: int = 800, max_chars: int = 200_000, html_col: str = "html"
+    pages: DataFrame, size: int = 2_000, max_chars: int = 200_000, html_col: str = "html"
 ) -> DataFrame:
     """About ``size`` rows of ``html`` and its ``main_blocks``.
 
@@ -85,8 +87,10 @@ class Layout:
         """The page's markup and the blocks of its article."""
         if self._chance.random() < 0.03:
             return self._chance.choice(["{}", "<p>{}"]).format(self._main(1, 90)), self._main_blocks
-        above = self._some("notice", "header", "menu", "advert")
-        columns = [self._some("sidebar"), self._article() + self._some("comments")]
+        above, headline = self._some("notice", "header", "menu", "advert"), self._headline()
+        if headline.startswith("<h1>") and self._chance.random() < 0.15:
+            above, headline = f"{above}<div>{headline}</div>", ""
+        columns = [self._some("sidebar"), self._article(headline) + self._some("comments")]
         columns.append(self._some("sidebar", "form"))
         middle = self._chance.choice(_WRAPPERS).format(*columns)
         below = self._some("advert", "footer", "footer", "notice")
@@ -94,12 +98,16 @@ class Layout:
             above, below = (f"<table><tr><td>{part}</table>" for part in (above, below))
         return f"<html><body>{above}{middle}{below}</body></html>", self._main_blocks
 
-    def _article(self) -> str:
-        chance, parts = self._chance, []
-        if heading := chance.choice([*["h1"] * 8, "h2", None]):
-            parts.append(f"<{heading}>{self._main(1, 14)}</{heading}>")
-            if self._style == "tags" and chance.random() < 0.25:
-                parts = [f"<header>{parts[0]}<p>{self._text(2, 6)}</p></header>"]
+    def _headline(self) -> str:
+        if not (tag := self._chance.choice([*["h1"] * 8, "h2", None])):
+            return ""
+        heading = f"<{tag}>{self._main(1, 14)}</{tag}>"
+        if self._style == "tags" and self._chance.random() < 0.25:
+            return f"<header>{heading}<p>{self._text(2, 6)}</p></header>"
+        return heading
+
+    def _article(self, headline: str) -> str:
+        chance, parts = self._chance, [headline]
         for _ in range(chance.choice([1, 1, 2, 3, 5, 8, 12])):
             markup = chance.choice(_ARTICLE_BLOCKS)
             parts.append(markup.format(self._main(1, chance.choice([6, 90, 90]))))
@@ -108,15 +116,34 @@ class Layout:
                 parts.append(self._part(intrusion, True))
         if chance.random() < 0.3:
             parts.append(self._part(chance.choice(["footer", "comments", "menu"]), True))
+        elif chance.random() < 0.25:
+            parts.append(self._unnamed_appendix())
         if chance.random() < 0.25:
             body = "".join(parts[1:])
             parts[1:] = [chance.choice([f"<div>{body}</div>", self._wrap(CONTENT, body, False)])]
         elif chance.random() < 0.2:
             parts[1:] = [f"<section>{''.join(own)}</section>" for own in batched(parts[1:], 3)]
-        if self._style in ("tags", "names") and chance.random() < 0.15:
+        elif chance.random() < 0.2:
+            parts = [f'<div class="k">{"".join(own)}</div>' for own in batched(parts, 3)]
+        if chance.random() < 0.12:
             return "".join(parts)
         return self._wrap(CONTENT, "".join(parts), False)
 
+    def _unnamed_appendix(self) -> str:
+        """Comments or further reading inside the article, with no name to tell them by."""
+        chance, text = self._chance, self._text
+        repeats = range(chance.randint(2, 4))
+        links = "".join(f'<li><a href="/">{text(1, 8)}</a></li>' for _ in repeats)
+        signed = "".join(f"<div><b>{text(1, 2)}</b><p>{text(3, 90)}</p></div>" for _ in repeats)
+        forms = [
+            f"<h3>{self._phrase('sidebar')}</h3><ul>{links}</ul>",
+            f"<h2>{self._phrase('comments')}</h2>{signed}",
+        ]
+        if self._style == "tags":
+            forms.append(signed.replace("div>", "article>"))
+        tag = chance.choice(["div", "section"])
+        return f"<{tag}>{chance.choice(forms)}</{tag}>"
+
     def _some(self, *roles: str) -> str:
         return "".join(self._part(role, False) for role in roles if self._chance.random() < 0.55)
 
@@ -126,6 +153,8 @@ class Layout:
         items = "".join(f'<li><a href="/">{text(1, 4)}</a></li>' for _ in repeats)
         links = f"<ul>{items}</ul>"
         plain = [text(3, 40), f"<p>{text(3, 60)}</p>"]
+        phrase = self._phrase(role) if role in STOCK_PHRASES else ""
+        title, worded = chance.choice([phrase, text(1, 3)]), f"{phrase} {text(2, 20)}"
         teaser = '<article><h3><a href="/">{}</a></h3><p>{}</p></article>'
         teasers = "".join(teaser.format(text(2, 8), text(5, 30)) for _ in repeats)
         signed = ("<p>{1}</p>", '<a href="/">{}</a><p>{}</p>', '{}<p>{}</p><a href="/">Reply</a>')
@@ -134,15 +163,18 @@ class Layout:
         forms = {
             "menu": [links, " | ".join(f'<a href="/">{text(1, 2)}</a>' for _ in repeats)],
             "header": [text(1, 8), f'<h1><a href="/">{text(1, 3)}</a></h1><p>{text(2, 12)}</p>'],
-            "footer": [f"&copy; {text(2, 20)}", f"{links}<p>&copy; {text(2, 9)}</p>", *plain],
-            "sidebar": [f"<h3>{text(1, 3)}</h3>{links}", f"<h2>More</h2>{teasers}", *plain],
-            "notice": [f"{plain[1]}<button>{text(1, 2)}</button>", *plain],
-            "advert": [f'<a href="/">{text(3, 15)}</a>', *plain],
+            "footer": [worded, f"{links}<p>{worded}</p>", *plain],
+            "sidebar": [f"<h3>{title}</h3>{links}", f"<h2>{title}</h2>{teasers}", *plain],
+            "notice": [f"{plain[1]}<button>{text(1, 2)}</button>", worded, *plain],
+            "advert": [f'<a href="/">{text(3, 15)}</a>', worded, *plain],
             "form": [
                 f"{lead}<label>{text(1, 5)}</label><button>OK</button>" for lead in ("", *plain)
             ],
-            "comments": [comments, *(f"<h{n}>{text(1, 2)}</h{n}>{comments}" for n in (2, 3))],
+            "comments": [comments, *(f"<h{n}>{title}</h{n}>{comments}" for n in (2, 3))],
         }
+        forms["sidebar"].append(f"<h3>{title}</h3>{plain[1]}{links}")
+        if role == "footer" and not in_article and chance.random() < 0.15:
+            return f"<hr><p>{worded}</p>"
         return self._wrap(role, chance.choice(forms[role]), in_article)
 
     def _wrap(self, role: str, inner: str, must_tell: bool) -> str:
@@ -152,8 +184,11 @@ class Layout:
             tag = chance.choice(_SEMANTIC_TAGS[role])
             return f"<{tag}>{inner}</{tag}>"
         tag = chance.choice(["div", "div", "div", "section"])
-        name = "c1" if style == "bare" and not must_tell else chance.choice(ROLE_WORDS[role])
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        names = _MUTE_NAMES if style == "bare" and not must_tell else ROLE_WORDS[role]
+        return f'<{tag} class="{chance.choice(names)}">{inner}</{tag}>'
+
+    def _phrase(self, role: str) -> str:
+        return self._chance.choice(STOCK_PHRASES[role]).capitalize()
 
     def _draw(self, least: int, most: int) -> list[str]:
         first, count = self._chance.randrange(len(self._words)), self._chance.randint(least, most)
@@ -167,6 +202,9 @@ class Layout:
 
     def _main(self, least: int, most: int) -> str:
         words = self._draw(least, most)
+        # An article may well mention cookies or a copyright.
+        if len(words) > 5 and self._chance.random() < 0.03:
+            words[:1] = self._phrase(self._chance.choice(list(STOCK_PHRASES))).split()
         self._main_blocks.append(" ".join(words))
         marked = list(map(escape, words))
         if self._chance.random() < 0.25:

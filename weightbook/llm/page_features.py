@@ -6,8 +6,11 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from weightbook.llm.page_blocks import CONTAINER_TAGS, CONTENT, Block, Element, Page
+from weightbook.llm.page_wording import HEADINGS, headed_as, worded_as
 
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# About a sentence and about a paragraph.
+_SENTENCE_CHARS = 60
+_PARAGRAPH_CHARS = 200
 
 
 class _Setting(NamedTuple):
@@ -22,46 +25,73 @@ class _Setting(NamedTuple):
     def is_plain(self) -> bool:
         return self.roles <= {CONTENT}
 
+    @property
+    def is_in_article(self) -> bool:
+        return "in:article" in self.features
+
+    def within(self, role: str, feature: str) -> "_Setting":
+        return self._replace(features=(*self.features, feature), roles=self.roles | {role})
+
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of each block's features.
 
-    The story is the article or container of its headline or, failing that, of the most prose.
+    The story is the article or container of its headline or, failing that, of the most prose. The
+    body is the container of the first sentence after the headline, wherever that stands.
     """
     blocks, settings = page.blocks, _settings(page)
     if not blocks:
         return []
-    prose = Counter()
-    for block, own in zip(blocks, settings):
-        prose[own.container] += own.is_plain * (len(block.text) - block.link_chars)
+    for i, role in enumerate(headed_as(blocks)):
+        if role:
+            settings[i] = settings[i].within(role, "stock heading")
+    worded, prose = [bool(worded_as(block)) for block in blocks], Counter()
+    for block, own, is_stock in zip(blocks, settings, worded):
+        prose[own.container] += (own.is_plain and not is_stock) * _prose_chars(block)
     densest = max(range(len(blocks)), key=lambda i: _merit(settings[i], prose))
-    headline = _headline(blocks, settings, prose, settings[densest].container)
+    headline = _headline(blocks, settings, prose, densest)
     lead = settings[densest if headline is None else headline]
     story = lead.content if lead.content and lead.content.tag == "article" else lead.container
     while "header" in story.roles:
         story = story.parent
+    body = settings[_first_sentence(blocks, settings, headline) or densest]
     unmarked = "outside" if any(own.content and own.is_plain for own in settings) else "unknown"
-    link_blocks = _totals(2 * block.link_chars > len(block.text) for block in blocks)
+    is_link = [2 * block.link_chars > len(block.text) for block in blocks]
+    link_blocks = _totals(is_link)
+    evidence = zip(blocks, settings, _flow(page, body.container), worded)
 
     features = []
-    for i, (block, own) in enumerate(zip(blocks, settings)):
+    for i, (block, own, flow, is_stock) in enumerate(evidence):
         text, box = block.text, own.container
-        marked = ("lead" if own.content is lead.content else "other") if own.content else unmarked
+        is_lead = own.content in (lead.content, body.content)
+        marked = ("lead" if is_lead else f"other {own.content.tag}") if own.content else unmarked
         place = "story" if box is story else "nested" if story.holds(i) else "apart"
+        if story.parent is None:
+            place += " in the whole page"
+        if not own.is_plain:
+            place = flow = "part"
         side = "none" if headline is None else (i > headline) - (i < headline)
+        in_densest = settings[densest].container.holds(i)
         features.append(
             [
                 *own.features,
                 f"tag:{block.element.tag}",
-                f"kind:{block.element.tag in _HEADINGS},{place},{side}",
-                f"region:{marked},{own.is_plain}",
+                f"kind:{block.element.tag in HEADINGS},{place},{side}",
+                f"region:{marked},{place == 'part'}",
+                f"region tag:{marked == 'lead' and own.is_plain and own.content.tag}",
+                f"side:{side}",
                 f"place:{place},{side}",
-                f"densest:{settings[densest].container.holds(i)},{place},{marked}",
+                f"flow:{flow}",
+                f"flow and side:{flow},{side}",
+                f"flow in:{flow},{place},{marked}",
+                f"densest:{in_densest},{place},{marked}",
+                f"densest and flow:{in_densest},{flow}",
                 f"links:{_thirds(block.link_chars, len(text))}",
+                f"run of links:{is_link[i] and sum(is_link[max(i - 1, 0) : i + 2]) > 1}",
                 f"links around:{_thirds(link_blocks(box), box.stop - box.first)},{place}",
                 f"words:{min((text.count(' ') + 1).bit_length(), 7)}",
                 f"sentence:{text[-1] in '.!?…。'}",
-                f"copyright:{'©' in text},{place}",
+                f"stock phrase:{is_stock and (marked == 'lead', len(blocks) - i <= 3)}",
             ]
         )
     return features
@@ -74,19 +104,54 @@ def marked_article(page: Page) -> list[str]:
 
 
 def _headline(
-    blocks: list[Block], settings: list[_Setting], prose: Counter, densest: Element
+    blocks: list[Block], settings: list[_Setting], prose: Counter, densest: int
 ) -> int | None:
-    """The likeliest first-level heading, or else a second-level one that opens the most prose."""
+    """The likeliest first-level heading, or else a second-level one that opens the most prose.
+
+    Outside marked content, a heading that is a link or stands right above one names the site.
+    """
+    first = settings[densest].container.first
+    opening = (i for i in (first - 1, first, densest - 2, densest - 1, densest) if i >= 0)
+    opening = (i for i in opening if settings[i].roles <= {CONTENT, "header"})
+    second_level = next((i for i in opening if blocks[i].element.tag == "h2"), None)
+
+    def names_site(i: int) -> bool:
+        above_link = i + 1 < len(blocks) and _prose_chars(blocks[i + 1]) < blocks[i + 1].link_chars
+        return bool(blocks[i].link_chars) or above_link and second_level is not None
+
     first_level = (
         i
         for i, (block, own) in enumerate(zip(blocks, settings))
-        if block.element.tag == "h1" and (own.content or own.is_plain and not block.link_chars)
+        if block.element.tag == "h1" and (own.content or own.is_plain and not names_site(i))
     )
-    opening = (i for i in (densest.first - 1, densest.first) if i >= 0)
-    second_level = next((i for i in opening if blocks[i].element.tag == "h2"), None)
     return max(first_level, key=lambda i: _merit(settings[i], prose), default=second_level)
 
 
+def _first_sentence(
+    blocks: list[Block], settings: list[_Setting], headline: int | None
+) -> int | None:
+    following = range(len(blocks) if headline is None else headline + 1, len(blocks))
+    plain = (i for i in following if settings[i].is_plain)
+    return next((i for i in plain if _prose_chars(blocks[i]) >= _SENTENCE_CHARS), None)
+
+
+def _flow(page: Page, body: Element) -> list[str]:
+    """Per block, whether it is in the body, or in a like sibling of it or of an ancestor."""
+    flow, lineage, ancestor = ["elsewhere"] * len(page.blocks), {}, body
+    while ancestor:
+        lineage[ancestor.parent, ancestor.tag, ancestor.class_name] = ancestor
+        ancestor = ancestor.parent
+    for own in page.elements:
+        if own is body or lineage.get((own.parent, own.tag, own.class_name), own) is not own:
+            kind = "body" if own is body else "twin" if own.class_name else f"next {own.tag}"
+            flow[own.first : own.stop] = [kind] * (own.stop - own.first)
+    return flow
+
+
+def _prose_chars(block: Block) -> int:
+    return len(block.text) - block.link_chars
+
+
 def _merit(setting: _Setting, prose: Counter) -> tuple:
     in_article = bool(setting.content) and setting.roles <= {CONTENT, "header"}
     return in_article, setting.is_plain, prose[setting.container]
@@ -101,15 +166,46 @@ def _totals(per_block: Iterable[int]) -> Callable[[Element], int]:
     return lambda element: running[element.stop] - running[element.first]
 
 
-def _settings(page: Page) -> list[_Setting]:
-    """Per block. What holds a main heading and most of the text is a wrapper, whatever its name."""
+def _wrappers(page: Page) -> set[Element]:
+    """The elements that hold the story although they are named as another part.
+
+    They have a main heading, and either most of the text or more prose than lies outside all parts.
+    """
     chars = _totals(len(block.text) for block in page.blocks)
     headings = _totals(block.element.tag == "h1" for block in page.blocks)
-    most, settings = 0.7 * chars(page.elements[0]), {None: _Setting()}
+    root, *others = page.elements
+    outside_parts, prose, wrappers = {root}, Counter(), set()
+    for element in others:
+        if element.parent in outside_parts and element.roles <= {CONTENT}:
+            outside_parts.add(element)
+    for block in page.blocks:
+        prose[block.element] += _prose_chars(block)
+    enough = max(sum(prose[element] for element in outside_parts), _PARAGRAPH_CHARS)
+    for element in reversed(others):
+        if element.roles - {CONTENT}:
+            is_large = prose[element] > enough or chars(element) > 0.7 * chars(root)
+            if not (is_large and headings(element)):
+                continue
+            wrappers.add(element)
+        prose[element.parent] += prose[element]
+    return wrappers
+
+
+def _is_teaser(page: Page, article: Element) -> bool:
+    """A few lines below a minor heading that only links to the real article."""
+    if not 0 < article.stop - article.first <= 3:
+        return False
+    title = page.blocks[article.first]
+    return title.element.tag in HEADINGS - {"h1", "h2"} and not _prose_chars(title)
+
+
+def _settings(page: Page) -> list[_Setting]:
+    """Per block. A wrapper passes on nothing of its own."""
+    wrappers, settings = _wrappers(page), {None: _Setting()}
+    articles = Counter(element.parent for element in page.elements if element.tag == "article")
     for element in page.elements:
         features, roles, container, content = settings[element.parent]
-        is_wrapper = element.roles - {CONTENT} and headings(element) and chars(element) > most
-        if not is_wrapper:
+        if element not in wrappers:
             named = [f"in:{element.tag}", *(f"role:{role}" for role in sorted(element.roles))]
             features += tuple(name for name in named if name not in features)
             roles |= element.roles
@@ -118,5 +214,10 @@ def _settings(page: Page) -> list[_Setting]:
         is_paragraph = element.tag in ("div", "section") and element.stop - element.first < 2
         if element.tag in CONTAINER_TAGS and (element.roles or not is_paragraph):
             container = element
-        settings[element] = _Setting(features, roles, container, content)
+        own = _Setting(features, roles, container, content)
+        if element.tag == "article" and own.is_plain:
+            is_reply = articles[element.parent] > 1 and settings[element.parent].is_in_article
+            if is_reply or _is_teaser(page, element):
+                own = own.within("sidebar", "listed article")
+        settings[element] = own
     return [settings[block.element] for block in page.blocks]
