@@ -31,6 +31,7 @@ _PASSWORD_NAMES = "password passwd pwd pass db_password passphrase".split()
 _HARMLESS_NAMES = "id name user host url path version email class request_id date title".split()
 _PLACEHOLDERS = "none null true ${TOKEN} <your-key> ******** required os.environ".split()
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "--{} {}", "{} is {}")
+_CODE_LINES = ("{}", "{}(value)", "def {}(self):", "result = {}()", "import org.example.{};")
 _WORDS = "river table winter garden silver market config value reader stream the of with".split()
 
 
@@ -105,6 +106,7 @@ def _secret(chance: random.Random) -> tuple[str, str, str]:
             ]
         )
         settings = [_assignment(chance, _TOKEN_NAMES)] * 4 + ["Authorization: Bearer {}", "\n{}\n"]
+        settings += [f"https://api.example.com/v1/items?{chance.choice(_TOKEN_NAMES)}={{}}&page=2"]
         settings += ["{}", "{}" + _draw(chance, ".,;!)#", 1, 2)]
     before, after = chance.choice(settings).split("{}")
     return before, value, after
@@ -120,6 +122,9 @@ def _harmless(chance: random.Random) -> str:
         mention = f"{chance.choice(names)} {chance.choice(['', 'is '])}{words[0]}"
         placeholder = _assignment(chance, names).format(chance.choice(_PLACEHOLDERS))
         return chance.choice([mention, placeholder])
+    if chance.random() < 0.15:
+        identifier = words[0] + "".join(word.capitalize() + number(0, 2) for word in words[1:])
+        return chance.choice(_CODE_LINES).format(identifier)
     value = chance.choice(
         [
             "-".join(_draw(chance, _HEX, size) for size in (8, 4, 4, 4, 12)),
@@ -128,11 +133,16 @@ def _harmless(chance: random.Random) -> str:
             f"+1 ({number(3)}) {number(3)}-{number(4)}",
             f"{number(4)}-{number(2)}-{number(2)}T{number(2)}:{number(2)}:{number(2)}Z",
             number(4, 20),
+            _draw(chance, ascii_uppercase, 2, 3) + number(10, 24),
+            f"https://www.example.org/watch?{chance.choice('vps')}={_draw(chance, _BASE62, 6, 12)}",
+            "".join(word + chance.choice("éóíüñ") for word in words),
             f"v{number(1)}.{number(1, 2)}.{number(1)}",
             f"https://www.example.org/{'/'.join(words)}/{number(0, 5)}",
             chance.choice("_-/").join(words),
             "".join(map(str.capitalize, words)),
             chance.choice("_-").join(words).upper(),
+            "_".join(word.upper() + number(0, 3) for word in words),
+            _draw(chance, chance.choice(["абвгдежз", "αβγδεζηθ", "一二三四五六七八"]), 4, 30),
             words[0].capitalize() + number(1, 4),
             _draw(chance, ascii_uppercase, 2, 28) + _draw(chance, "!#*", 0, 3),
             _draw(chance, ascii_letters, 1) + _draw(chance, ascii_lowercase, 12, 34),

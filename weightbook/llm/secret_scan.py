@@ -21,7 +21,7 @@ from weightbook.llm.tokens import ODD_MULTIPLIER, Tokens, segment_sums, tokenize
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGGED = "tagged"
 
-_N_TEMPLATES = 10
+_N_TEMPLATES = 11
 _TEMPLATE_BITS = 14
 
 _LOWER, _UPPER, _DIGIT, _JOINER, _WIDE, _MARK, _NOT_HEX = (1 << bit for bit in range(7))
@@ -45,6 +45,9 @@ _TOKEN_CLASSES = bytes(
 )
 _LENGTH_CLASS = np.digitize(np.arange(33), (4, 8, 12, 16, 20, 24, 32)).astype(np.uint64)
 
+# These letters make up over half of most words, but only a seventh of a random key. Keys are ASCII.
+_IS_COMMON_LETTER = bytes(byte in b"aeilnorst" or byte > 127 for byte in range(256))
+
 
 def fit_secret_tagger(
     labelled: DataFrame, *, max_examples: int = 2_000, max_chars: int = 2_000
@@ -166,6 +169,7 @@ def _features(tokens: Tokens, lines: np.ndarray) -> Iterator[np.ndarray]:
         (before(outline) << 1 | touches) << 7 | outline & 127,
         after(outline << 1 | touches) << 1 | is_mark,
         _file_kinds(tokens, is_mark) << 7 | outline & 127,
+        _wordiness(tokens, sizes) << 3 | outline >> 7,
     )
     for number, values in enumerate(templates):
         hashed = values * ODD_MULTIPLIER >> np.uint64(64 - _TEMPLATE_BITS)
@@ -185,6 +189,12 @@ def _shapes(tokens: Tokens, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return outline, outline << 3 | variety
 
 
+def _wordiness(tokens: Tokens, sizes: np.ndarray) -> np.ndarray:
+    """A token's share of common letters in sixths, which tells an identifier from a key."""
+    common = np.frombuffer(tokens.data.translate(_IS_COMMON_LETTER), np.uint8)
+    return (np.add.reduceat(common, tokens.starts, dtype=np.int32) / sizes * 6).astype(np.uint64)
+
+
 def _file_kinds(tokens: Tokens, is_mark: np.ndarray) -> np.ndarray:
     """Per token, how much its whole text looks like code: its punctuation, and its assignments."""
     first_bytes = np.frombuffer(tokens.data, np.uint8)[tokens.starts]
