@@ -63,6 +63,14 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     assert sorted(row.copy for row in mixed if row.source is None) == [1, 2]
 
 
+def test_line_dedup_deletes_short_boilerplate(spark, tmp_path):
+    texts = ["Home\nfirst", "Home\nsecond", "Home"]
+    rows = [(i, text, "xx", "web", len(text)) for i, text in enumerate(texts)]
+    docs = local_frame(spark, rows, COLUMNS)
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], (1, "second", "xx", "web", 6)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     nothing = local_frame(spark, [], COLUMNS)
     folder, target = corpus_folder(spark, tmp_path, nothing), str(tmp_path / "mix")

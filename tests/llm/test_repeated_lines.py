@@ -62,6 +62,11 @@ def test_removals_equal_brute_force(spark):
     assert cleaned(numbered(spark, texts), min_chars=6) == brute_force(dict(enumerate(texts)), 6)
 
 
+def test_short_headers_and_footers_stay_only_once(spark):
+    texts = ["Home\nfirst\nTop\n-", "Home\nsecond\n\nTop\n-", "third\n-\nthird"]
+    assert cleaned(numbered(spark, texts)) == {0: texts[0], 1: "second\n", 2: "third"}
+
+
 def test_hot_lines_on_the_plans_of_a_large_corpus(spark, without_broadcasts):
     texts = random_texts(80, 3)
     assert cleaned(numbered(spark, texts), min_chars=3) == brute_force(dict(enumerate(texts)), 3)
@@ -72,7 +77,7 @@ def test_query_equals_brute_force_without_python_in_any_step(spark, sample_dir,
     monkeypatch.setattr(frames, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     result = queries.deduplicated_lines(spark, sample_dir)
     texts = dict(tables.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert dict(result.select("doc_id", "text").collect()) == brute_force(texts, 40)
+    assert dict(result.select("doc_id", "text").collect()) == brute_force(texts, 1)
     plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in (*steps, result))
     assert not any(node in plans for node in ("EvalPython", "InArrow", "InPandas"))
 
@@ -90,7 +95,7 @@ def test_odd_rows(spark):
         ("", [], 0),
         *[(f"Hi\n{long}", [], 0)] * 2,
         (unique, [50_000], 1),
-        (f"{other}\nHi", [2], 1),
+        (other, [1, 2], 1),
         ("\nBye", [0, 2], 2),
     ]
 

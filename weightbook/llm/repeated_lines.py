@@ -20,13 +20,13 @@ _SHARD_BITS = 20
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, min_chars: int = 40, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Delete each run of lines that has ``min_chars`` characters and also starts earlier.
+    """Delete each run of lines that also starts earlier.
 
     Earlier means in a document with a lower id, or further up in the same one; copies may overlap,
-    and are judged on the input. So a long boilerplate line goes by itself, while a short line goes
-    only as part of a longer repeated run. Lines are split at line feeds, and are compared and
+    and are judged on the input. So only the first copy of a line stays, however short it is, unless
+    ``min_chars`` is raised to spare shorter runs. Lines are split at line feeds, and compared and
     measured without their outer white space. Blank lines interrupt no run and are never deleted.
 
     The text is replaced by what is left; a null text stays null. ``removed_lines`` numbers the
