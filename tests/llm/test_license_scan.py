@@ -57,6 +57,27 @@ def test_edits_are_tolerated_and_mere_mentions_are_not(spark):
     assert licenses(spark, cases) == list(cases.values())
 
 
+def test_no_single_word_is_needed_unless_it_tells_relatives_apart(spark):
+    # The respelled and shortened notices are made up for this test.
+    mit, isc = (template.text for template in standard_templates()[:2])
+    spellings = ("sub license", "sub-license", "sublicence")
+    cases = {mit.replace("sublicense", spelling): ["MIT"] for spelling in spellings} | {
+        isc.replace("fee", "charge"): ["ISC"],
+        "Released under the MIT licence.": ["MIT"],
+        "Released under the Example License.": [],
+    }
+    assert licenses(spark, cases) == list(cases.values())
+
+
+def test_a_notice_is_found_whichever_quarter_of_its_words_is_changed(spark):
+    words = prose("template", 12).split()
+    changes = [*combinations(range(12), 3), *combinations(range(12), 4)]
+    texts = [" ".join("x" if i in own else word for i, word in enumerate(words)) for own in changes]
+    template = Template("X", "permissive", "", " ".join(words))
+    rows = find_licenses(numbered(spark, texts), [template]).orderBy("doc_id").collect()
+    assert [row.license for row in rows] == ["X" if len(own) == 3 else None for own in changes]
+
+
 def test_query_finds_exactly_the_license_lines(spark, sample_dir):
     lines = {
         "gnu general": "GPL-3.0",

@@ -1,8 +1,9 @@
 """Finding license notices by patience alignment with their templates.
 
-Every place in a text that has a template's first key word opens a window of about the template's
+Every place in a text that has one of a template's seed words opens a window of about the template's
 size. The window is aligned with the template, and the share of the template's words that found a
-partner is the coverage. So notices survive rewrapping, comment signs, and small edits.
+partner is the coverage. There are more seeds than a notice may lack, so notices survive rewrapping,
+comment signs, and edits of any word but those that tell related licenses apart.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,10 @@ _SCREEN_BITS = 18
 class _Wording(NamedTuple):
     template: Template
     words: list[int]
-    keys: list[int]
+    vocabulary: frozenset[int]
+    keys: frozenset[int]
+    needed: int
+    seeds: list[int]
 
 
 class _Match(NamedTuple):
@@ -53,22 +57,29 @@ def find_licenses(
     Every row is judged alone and whole, however long, repeated or without an id. Input columns
     with the added names are replaced, and an empty table gives an empty result.
     """
-    by_key: dict[int, list[_Wording]] = {}
-    for template in standard_templates() if templates is None else templates:
-        wording = _compile(template)
-        by_key.setdefault(wording.keys[0], []).append(wording)
+    templates = standard_templates() if templates is None else templates
+    wordings = [_compile(template, min_coverage) for template in templates]
+    by_seed: dict[int, list[tuple[int, int]]] = {}
+    for number, wording in enumerate(wordings):
+        for place in wording.seeds:
+            by_seed.setdefault(wording.words[place], []).append((number, place))
     screen = np.zeros(1 << _SCREEN_BITS, bool)
-    screen[[key >> 64 - _SCREEN_BITS for key in by_key]] = True
+    screen[[seed >> 64 - _SCREEN_BITS for seed in by_seed]] = True
 
     def scan(texts: pa.Array) -> dict:
         tokens = plain_words(texts)
         hashes = tokens.hashes()
         matches = [[] for _ in range(len(texts))]
         hits = np.flatnonzero(screen[(hashes >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)])
-        for hit, text in zip(hits, np.searchsorted(tokens.bounds, hits, "right") - 1):
-            first, stop = tokens.bounds[text : text + 2]
-            for wording in by_key.get(int(hashes[hit]), ()):
-                matches[text] += _match(hashes[first:stop], hit - first, wording, min_coverage)
+        owners = np.searchsorted(tokens.bounds, hits, "right") - 1
+        windows = {
+            (text, number, hit - place)
+            for hit, text, word in zip(hits.tolist(), owners.tolist(), hashes[hits].tolist())
+            for number, place in by_seed.get(word, ())
+        }
+        for text, number, origin in sorted(windows):
+            first, stop = tokens.bounds[text : text + 2].tolist()
+            matches[text] += _match(hashes[first:stop], origin - first, wordings[number])
 
         def notices(text: int) -> list[tuple]:
             best = _without_overlaps(matches[text], tokens.counts[text])
@@ -90,34 +101,36 @@ def find_licenses(
     )
 
 
-def _compile(template: Template) -> _Wording:
-    words, keys = (
-        plain_words(pa.array([text])).hashes().tolist()
-        for text in (template.text, template.key_words)
-    )
-    if not keys or not set(keys) <= set(words) or template.category not in CATEGORIES:
+def _compile(template: Template, min_coverage: float) -> _Wording:
+    """The seeds are the places of the longest words, which are the rarest in ordinary text."""
+    tokens = plain_words(pa.array([template.text]))
+    words = tokens.hashes().tolist()
+    keys = frozenset(plain_words(pa.array([template.key_words])).hashes().tolist())
+    if not words or not keys <= set(words) or template.category not in CATEGORIES:
         raise ValueError(f"{template.license} needs a known category and key words from its text")
-    return _Wording(template, words, keys)
+    size = len(words)
+    needed = 1 + sum(aligned / size < min_coverage for aligned in range(1, size + 1))
+    seeds = np.argsort(tokens.starts - tokens.ends, kind="stable")[: size - needed + 1]
+    return _Wording(template, words, frozenset(words), keys, needed, seeds.tolist())
 
 
-def _match(words: np.ndarray, hit: int, wording: _Wording, min_coverage: float) -> Iterator[_Match]:
-    """Alignments around one key word: in a tight window, and with room for inserted words.
+def _match(words: np.ndarray, origin: int, wording: _Wording) -> Iterator[_Match]:
+    """Alignments from ``origin`` on: in a tight window, and with room for inserted words.
 
     The tight window keeps the words of a notice unique when the notice is repeated at once.
     """
     size = len(wording.words)
-    origin = hit - wording.words.index(wording.keys[0])
     for slack in (0, size // 4 + 2):
         first = max(origin - slack, 0)
         window = words[first : origin + size + slack].tolist()
-        if not set(wording.keys) <= set(window):
+        known = [word for word in window if word in wording.vocabulary]
+        if len(known) < wording.needed or not wording.keys.issubset(known):
             continue
         pairs = align(window, wording.words)
-        coverage = len(pairs) / size
-        if coverage >= min_coverage and set(wording.keys) <= {window[i] for i, _ in pairs}:
+        if len(pairs) >= wording.needed and wording.keys <= {window[i] for i, _ in pairs}:
             start, end = first + pairs[0][0], first + pairs[-1][0]
-            yield _Match(len(pairs), coverage, start, end, wording.template)
-        if coverage == 1:
+            yield _Match(len(pairs), len(pairs) / size, start, end, wording.template)
+        if len(pairs) == size:
             return
 
 

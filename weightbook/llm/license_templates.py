@@ -9,7 +9,8 @@ CATEGORIES = ("public domain", "permissive", "copyleft", "restricted", "reserved
 class Template(NamedTuple):
     """One wording of a license. It matches only if all its ``key_words`` are aligned.
 
-    Key words tell a license from its relatives. The first should be rare in ordinary text.
+    Key words only tell a license from relatives with nearly the same wording, as a name or a
+    version does. A wording without such relatives has none.
     """
 
     license: str
@@ -20,8 +21,8 @@ class Template(NamedTuple):
 
 # SPDX identifier, category, key words and customary name.
 _NAMED = (
-    ("MIT", "permissive", "license mit", "the MIT License"),
-    ("ISC", "permissive", "isc license", "the ISC License"),
+    ("MIT", "permissive", "mit", "the MIT License"),
+    ("ISC", "permissive", "isc", "the ISC License"),
     ("Apache-2.0", "permissive", "apache 2", "the Apache License, Version 2.0"),
     ("BSD-2-Clause", "permissive", "bsd 2", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "permissive", "bsd 3", "the BSD 3-Clause License"),
@@ -44,13 +45,13 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-# The GNU licenses that share one file header: identifier, name and version.
+# The GNU licenses that share one file header: identifier, key words, name and version.
 _GNU = (
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "2", "General", "2"),
+    ("GPL-3.0", "3", "General", "3"),
+    ("LGPL-2.1", "2 1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "lesser 3", "Lesser General", "3"),
+    ("AGPL-3.0", "affero 3", "Affero General", "3"),
 )
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -107,17 +108,17 @@ def standard_templates() -> list[Template]:
         named.append((identifier, category, f"commons {spelled} 4", long_name))
     tagged = {identifier: category for identifier, category, _, _ in named}
     return [
-        Template("MIT", "permissive", "sublicense", _MIT),
-        Template("ISC", "permissive", "fee", _ISC),
+        Template("MIT", "permissive", "", _MIT),
+        Template("ISC", "permissive", "", _ISC),
         Template("Apache-2.0", "permissive", "apache 2", _APACHE),
-        Template("BSD-2-Clause", "permissive", "redistribution", _BSD),
+        Template("BSD-2-Clause", "permissive", "", _BSD),
         Template("BSD-3-Clause", "permissive", "endorse", _BSD + _BSD_THIRD_CLAUSE),
-        Template("MPL-2.0", "copyleft", "mozilla 2", _MOZILLA),
-        Template("Unlicense", "public domain", "unencumbered", _UNLICENSE),
-        Template("All-Rights-Reserved", "reserved", "reserved", "All rights reserved"),
+        Template("MPL-2.0", "copyleft", "2", _MOZILLA),
+        Template("Unlicense", "public domain", "", _UNLICENSE),
+        Template("All-Rights-Reserved", "reserved", "", "All rights reserved"),
         *(
-            Template(spdx, "copyleft", f"gnu {name} {version}", _GNU_HEADER.format(name, version))
-            for spdx, name, version in _GNU
+            Template(spdx, "copyleft", key_words, _GNU_HEADER.format(name, version))
+            for spdx, key_words, name, version in _GNU
         ),
         *(
             Template(identifier, category, key_words, f"{verb} under {name}")
@@ -125,7 +126,7 @@ def standard_templates() -> list[Template]:
             for verb in ("Licensed", "Released")
         ),
         *(
-            Template(spdx, category, f"spdx {spdx}", f"SPDX-License-Identifier: {spdx}")
+            Template(spdx, category, spdx, f"SPDX-License-Identifier: {spdx}")
             for spdx, category in tagged.items()
         ),
     ]
