@@ -108,6 +108,29 @@ def test_groups_are_maximal_list_all_occurrences_and_cover_all_repeats(spark):
     assert spans == [own for own, _ in expected.values()]
 
 
+def all_maximal_repeats(texts: list[str], size: int) -> list[tuple[int, list]]:
+    encoded, places = [text.encode() for text in texts], defaultdict(list)
+    for i, data in enumerate(encoded):
+        for start in range(len(data)):
+            for end in range(start + size, len(data) + 1):
+                places[data[start:end]].append((i, start))
+
+    def differ(own: list, side: int) -> bool:
+        return len({encoded[i][at + side : at + side + 1] or i for i, at in own}) > 1
+
+    sized = ((len(content), own) for content, own in places.items())
+    return sorted((length, own) for length, own in sized if differ(own, -1) and differ(own, length))
+
+
+def test_a_repeat_whose_sections_all_occur_elsewhere_has_its_group(spark):
+    passage = prose("shared", 30)
+    sections = [f"<{passage[start : start + 60]}>" for start in range(0, len(passage), 20)]
+    texts = [f"1{passage}2", f"3{passage}4", *sections, *tangled_corpus()[20:-1], "w" * 40]
+    groups = groups_of(spark, texts, 16)
+    assert (len(passage), [(0, 1), (1, 1)]) in groups
+    assert groups == all_maximal_repeats(texts, 16)
+
+
 def test_odd_rows(spark):
     long, passage, lone = prose("long", 100_000), prose("passage", 90), prose("lone", 90)
     rows = [(1, None), (2, ""), (3, lone), (3, lone), (4, f"{long}é{passage}"), (5, long)]

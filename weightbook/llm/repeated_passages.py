@@ -3,11 +3,12 @@
 The corpus is dealt into bounded shards in which all copies of any long string meet. Each shard's
 enhanced suffix array is scanned for maximal repeats, and every repeat comes with all its
 occurrences. A repeat that is longer than a snippet shows up as overlapping sections in several
-shards, which are joined afterwards.
+shards. Removal joins those; groups are followed through the texts from their first section on.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.llm.frames import (
+    KEY_TYPE,
     document_key,
     flat_map,
     id_of,
@@ -31,6 +33,10 @@ from weightbook.llm.snippets import Shards, deal_shards
 from weightbook.operators.joins import join_per_key
 
 _SPANS = "array<struct<start: long, end: long>>"
+_PLACE = f"struct<doc: {KEY_TYPE}, start: long, before: int>"
+
+# Stands for the byte beyond either end of a text, which equals no other, not even itself.
+_EDGE = -1
 
 # From a shard's variants, their leads and its repeats, the rows to pass on.
 _Report = Callable[[list[bytes], list[int], Iterator[RepeatFamily]], Iterator[tuple]]
@@ -47,31 +53,39 @@ def find_repeat_groups(
     """One row per occurrence of each maximal repeat: ``group_id``, ``length``, id and ``start``.
 
     A group lists every place in the corpus at which its UTF-8 bytes occur, and would lose one if
-    it grew by a byte on either side. A repeat gets no group of its own only if each of its
-    sections also occurs at further places; the groups of those then cover it. Texts that are null
-    or shorter than ``min_bytes`` are in no group, and repeated rows count once.
+    it grew by a byte on either side. Every such string of ``min_bytes`` or more has its group, also
+    if it lies within or across others. Texts that are null or shorter than ``min_bytes`` are in no
+    group, and repeated rows count once.
     """
     texts = keyed_texts(docs, id_col, text_col)
     shards = deal_shards(texts, min_bytes, max_shard)
     found = _scan(shards, min_bytes, _occurrences, "section binary, offset long, length long")
-    found = store(found.select("section", "length", "doc", F.expr("start + offset AS start")))
-    firsts = store(found.groupBy("section").agg(F.min(F.struct("doc", "start")).alias("first")))
-    shifted = look_up(found, firsts, ["section"]).withColumn("shift", F.expr("start - first.start"))
-    # Sections of one repeat have the same occurrences, counted from the first.
-    pattern = [F.bit_xor(F.xxhash64(F.lit(seed), "doc", "shift")) for seed in range(2)]
-    sections = (
-        shifted.groupBy("section", "first", "length")
-        .agg(F.array(*pattern).alias("pattern"))
-        .selectExpr("pattern", "section", "first.*", "first.start + length AS end")
+    # The shortest section from a place on has all places that begin with the same ``min_bytes``.
+    starts = store(
+        found.groupBy("doc", F.expr("start + offset AS start")).agg(
+            F.min_by("section", "length").alias("branch")
+        )
+    )
+    compared = _follow_branches(starts, texts)
+    before = F.col("place.before")
+    starts_apart = (before != F.col("pivot.before")) | (before == _EDGE)
+    # A group ends wherever a place leaves the pivot, as long as one with another start is left.
+    lengths = store(
+        compared.where(F.col("place") != F.col("pivot"))
+        .groupBy("pivot")
+        .agg(
+            F.collect_set("agreed").alias("ends"),
+            F.max(F.when(starts_apart, F.col("agreed"))).alias("longest"),
+        )
+        .select("pivot", F.filter("ends", lambda end: end <= F.col("longest")).alias("lengths"))
     )
-    any_section = F.min("section").alias("section"), F.min("doc").alias("home")
-    places = shifted.select("section", "doc", "shift")
-    groups = _grown(store(_merge_overlaps(sections, "pattern", *any_section)), places, texts)
-    return look_up(places, groups, ["section"]).select(
-        F.xxhash64("pattern", "start").alias("group_id"),
-        (F.col("end") - F.col("start")).alias("length"),
-        id_of(F.col("doc")).alias(id_col),
-        (F.col("start") + F.col("shift")).alias("start"),
+    reached = F.filter("lengths", lambda length: length <= F.col("agreed"))
+    members = join_per_key(compared, lengths, ["pivot"]).withColumn("length", F.explode(reached))
+    return members.select(
+        F.xxhash64("pivot", "length").alias("group_id"),
+        "length",
+        id_of(F.col("place.doc")).alias(id_col),
+        "place.start",
     )
 
 
@@ -187,40 +201,62 @@ def _merge_overlaps(ranges: DataFrame, key: str, *others: Column) -> DataFrame:
     )
 
 
-def _grown(groups: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Extend each range in its ``home`` document for as long as all its other places agree.
+def _follow_branches(starts: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``pivot``, every ``place`` of its branch and the number of bytes ``agreed`` on.
 
-    Joined sections stop short where a repeat runs into a passage that further documents share.
+    A branch is all places that begin with some string, and its pivot is one of them. Places that
+    leave the pivot at the same length and by the same byte form a new branch. Pivots are drawn by a
+    hash, so the passes grow with the logarithm of a branch's size, and no task holds a whole one.
     """
 
-    def reach(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for ranges, home, other in tuples(batch):
-            backwards = home[::-1], other[::-1]
-            for section, start, end, shift in map(dict.values, ranges):
-                left = common_extension(*backwards, len(home) - start, len(other) - start - shift)
-                yield section, left, common_extension(home, other, end, end + shift)
+    def preceded(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc, own, text in tuples(batch):
+            for branch, start in map(dict.values, own):
+                yield branch, (doc, start, text[start - 1] if start else _EDGE)
 
-    contents = look_up(texts, store(places.select("doc").distinct()), ["doc"])
+    contents = look_up(texts, store(starts.select("doc").distinct()), ["doc"])
     contents = store(contents.select("doc", F.col("text").cast("binary")).dropDuplicates(["doc"]))
+    by_doc = starts.groupBy("doc").agg(F.collect_list(F.struct("branch", "start")).alias("own"))
+    by_doc = by_doc.join(contents, "doc")
+    places = store(flat_map(by_doc, preceded, f"branch binary, place {_PLACE}"))
+    pivots, passes = _pivots(places), []
+    while not passes or not pivots.isEmpty():
+        passes.append(_compared(look_up(places, pivots, ["branch"]), contents))
+        going_on = passes[-1].where(F.col("after") != _EDGE)
+        places = going_on.select(F.struct("pivot", "agreed", "after").alias("branch"), "place")
+        pivots = _pivots(places)
+    return reduce(DataFrame.union, passes)
+
+
+def _pivots(places: DataFrame) -> DataFrame:
+    """A pivot for each branch of several places that do not all follow the same byte."""
+    least, greatest = F.min("place.before"), F.max("place.before")
+    is_maximal = (F.count("*") > 1) & ((least != greatest) | (least == _EDGE))
+    drawn = F.min(F.struct(F.xxhash64("place"), "place"))["place"]
+    branches = places.groupBy("branch").agg(drawn.alias("pivot"), is_maximal.alias("is_maximal"))
+    return store(branches.where("is_maximal").drop("is_maximal"))
+
+
+def _compared(places: DataFrame, contents: DataFrame) -> DataFrame:
+    """How far each place agrees with its pivot, and its byte ``after`` that."""
+
+    def compare(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for pairs, home, text in tuples(batch):
+            for pivot, place in map(dict.values, pairs):
+                start, end = place["start"], len(text)
+                if place != pivot:
+                    end = start + common_extension(home, text, pivot["start"], start)
+                yield pivot, place, end - start, text[end] if end < len(text) else _EDGE
+
     pairs = store(
-        look_up(places, groups, ["section"])
-        .where("doc != home OR shift != 0")
-        .groupBy("home", "doc")
-        .agg(F.collect_list(F.struct("section", "start", "end", "shift")).alias("ranges"))
+        places.groupBy(F.col("pivot.doc").alias("home"), F.col("place.doc").alias("doc")).agg(
+            F.collect_list(F.struct("pivot", "place")).alias("pairs")
+        )
     )
     pairs = join_per_key(pairs, contents.toDF("home", "home_text"), ["home"])
-    pairs = pairs.join(contents, "doc").select("ranges", "home_text", "text")
-    agreed = (
-        flat_map(pairs, reach, "section binary, back long, on long")
-        .groupBy("section")
-        .agg(F.min("back").alias("back"), F.min("on").alias("on"))
-    )
-    return store(
-        groups.join(agreed, "section")
-        .withColumns({"start": F.col("start") - F.col("back"), "end": F.col("end") + F.col("on")})
-        .groupBy("pattern", "start", "end")
-        .agg(F.min("section").alias("section"))
-    )
+    pairs = pairs.join(contents, "doc").select("pairs", "home_text", "text")
+    schema = f"pivot {_PLACE}, place {_PLACE}, agreed long, after int"
+    return store(flat_map(pairs, compare, schema))
 
 
 def _whole_characters(piece: bytes) -> bytes:
