@@ -15,6 +15,7 @@ from weightbook.jobs.extract import extract
 from weightbook.jobs.load import load, repair_partitions
 from weightbook.jobs.refresh import refresh
 from weightbook.jobs.transform import transform
+from weightbook.sources import filesystem
 from weightbook.sources.inputs import local_frame
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.sources.tables import raw_folder
@@ -78,6 +79,19 @@ def test_load_names_thousands_of_entries_to_the_catalog(spark, sandbox, monkeypa
     assert max(sizes) == 100
 
 
+def test_load_leaves_the_catalog_no_folder_to_create(spark, sandbox, monkeypatch):
+    table, found = sandbox.refined_table(schemas.BY_CODE_AND_DATE), []
+    folders = [f"code={code}/reference_date=1" for code in ("007", "A%2FB", "A B")]
+
+    def look(statement):
+        found.extend(filesystem.exists(spark, f"{table.folder.root}/{own}") for own in folders)
+
+    intercept_additions(spark, monkeypatch, look)
+    load(table, listing_of(spark, [f"{own}/a" for own in folders])).raise_if_incomplete()
+    assert found == [True] * 3
+    assert len(list(filesystem.child_names(spark, table.folder.root))) == 3
+
+
 def test_load_registers_codes_of_any_spelling(spark, sandbox):
     table = sandbox.refined_table(schemas.BY_CODE_AND_DATE)
     rows = history(["007", "A/B", "O'HARA ${x}\\", "50% +", "AÇO3 "], weekdays(2))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weightbook.jobs.state import read_state, write_state
 from weightbook.plans.storage import named_partitions, partition_repairs
+from weightbook.sources import filesystem
 from weightbook.sources.catalog import ExternalTable, Registration
 from weightbook.sources.partition_lists import PartitionList
 from weightbook.workspace import materialize, scope
@@ -26,6 +27,8 @@ def load(
     named = named_partitions(table.folder.list_objects() if listing is None else listing, keys)
     with scope():
         new = materialize(named.join(stored.read() if stored else table.partitions(), keys, "anti"))
+        if listing is not None:
+            filesystem.make_mounted_folders(table.folder.root, new)
         outcome = table.add_partitions(new)
         if stored:
             stored.append(outcome.accepted(new))
