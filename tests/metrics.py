@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run the job and add up the input rows of all its stages."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, job))
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job and add up the rows that its stages write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, job))
+
+
+def _stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -16,6 +25,10 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for own in jobs for stage in own.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    planned = {stage for own in map(tracker.getJobInfo, jobs) for stage in own.stageIds}
+    # A long session forgets skipped stages first, however recent. All that ran must be there.
+    stages = [store.lastStageAttempt(stage) for stage in planned if tracker.getStageInfo(stage)]
+    completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert completed == sum(store.job(own).numCompletedStages() for own in jobs)
+    return stages

@@ -1,7 +1,7 @@
 """The transform job: refine the raw rows and rewrite the refined folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from weightbook import schemas
 from weightbook.jobs.state import RefinedState, write_state
 from weightbook.operators.cleaning import MissingColumnsError, require_columns
 from weightbook.operators.rolling import ORDINAL
-from weightbook.plans.refine import REQUIRED_COLUMNS, profile, refine
+from weightbook.plans.refine import REQUIRED_COLUMNS, RawProfile, profile, refine
 from weightbook.sources.folders import PartitionedFolder, read_partitioned
 from weightbook.sources.tables import refined_folder
 from weightbook.workspace import scope
@@ -31,12 +31,19 @@ def transform(raw: DataFrame, refined: PartitionedFolder) -> bool:
         return False
     with scope():
         filled = raw.drop(*facts.empty_columns)
-        refined.replace(refine(filled, F.lit(facts.initial_date), [ORDINAL]))
+        rows = refine(filled, F.lit(facts.initial_date), [ORDINAL])
+        refined.replace(rows, gather=gathers_dates(refined, facts, facts.refined_dates))
     write_state(refined, RefinedState(facts))
     log.info("Rewrote %s", refined.root)
     return True
 
 
+def gathers_dates(refined: PartitionedFolder, facts: RawProfile, dates: Collection[str]) -> bool:
+    """Whether the refined rows of these dates need a second shuffle to make files of fair size."""
+    rows = sum(facts.dates[date].coded_rows for date in dates)
+    return tuple(refined.keys) != schemas.BY_DATE or refined.needs_gathering(rows, len(dates))
+
+
 def transform_files(
     spark: SparkSession, source: str, target: str, layout: Sequence[str] = schemas.BY_CODE_AND_DATE
 ) -> bool:

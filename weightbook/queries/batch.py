@@ -70,7 +70,7 @@ def refresh_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table after extract, transform and load have run over raw date folders."""
     sandbox = Sandbox(spark)
     raw, refined = sandbox.raw_table(), sandbox.refined_table()
-    raw.folder.replace(read_raw(spark, data_dir).select(*schemas.RAW.names))
+    raw.folder.copy_in(read_raw(spark, data_dir).select(*schemas.RAW.names))
     refresh(raw, refined)
     return refined.read()
 
