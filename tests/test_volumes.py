@@ -6,6 +6,7 @@ from tests import metrics
 from tests.builders import data_files, history, raw_frame, refined_by_hand, weekdays
 from tests.compare import assert_same_rows
 from weightbook import schemas
+from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
 from weightbook.session import preferring
 
@@ -37,3 +38,11 @@ def test_stored_rows_are_shuffled_into_folders_only_if_scattered(spark, sandbox)
     assert_same_rows(folder.read(), [entry[:8] for entry in ROWS])
     folder.copy_in(stored_rows(spark, sandbox, ROWS, files=2).repartition(12))
     assert [len(names) for names in data_files(folder.root).values()] == [1] * len(DAYS)
+
+
+def test_a_backfill_of_large_dates_shuffles_them_once(spark, sandbox):
+    table, raw = sandbox.refined_table(), stored_rows(spark, sandbox, ROWS)
+    transform(raw.limit(5), table.folder)
+    moved = metrics.rows_shuffled(spark, lambda: incremental.backfill(table, raw, "2024", "2025"))
+    assert moved < 1.5 * len(ROWS)
+    assert_same_rows(table.read(), refined_by_hand(ROWS))

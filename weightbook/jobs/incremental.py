@@ -9,16 +9,16 @@ from collections.abc import Collection
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.paths import RAW_DATE, folder_pattern
 from weightbook.jobs.extract import register_dates
 from weightbook.jobs.load import reload
 from weightbook.jobs.state import RefinedState, read_state, write_state
-from weightbook.jobs.transform import transform
+from weightbook.jobs.transform import gathers_dates, transform
 from weightbook.plans.changes import changed_series_days, refine_partitions, stale_partitions
-from weightbook.plans.ranges import refine_dates
+from weightbook.plans.ranges import judge_dates, refine_dates
 from weightbook.plans.refine import RawProfile, coded_rows, profile
 from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.folders import in_partitions
@@ -78,11 +78,18 @@ def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> Non
         stored = restore_empty_keys(folder.read()).where(in_range).select(*folder.keys)
         due = coded_rows(raw).where(in_range).select(*folder.keys)
         emptied = materialize(stored.distinct().subtract(due.distinct()))
-        folder.replace_partitions(refine_dates(raw, in_range, facts))
+        _replace_dates(table, refine_dates(raw, in_range, facts), in_range, facts)
         table.empty_partitions(emptied)
     reload(table)
 
 
+def _replace_dates(
+    table: ExternalTable, rows: DataFrame, on_dates: Column, facts: RawProfile
+) -> None:
+    dates = [date for date, met in judge_dates(table.spark, facts, on_dates).items() if met]
+    table.folder.replace_partitions(rows, gather=gathers_dates(table.folder, facts, dates))
+
+
 def _registered_state(table: ExternalTable) -> RefinedState | None:
     """The folder's state, once the catalog has caught up with the last full write."""
     state = read_state(table.folder)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.operators.joins import keep_listed
@@ -52,8 +52,7 @@ def refine_dates(raw: DataFrame, wanted: Column, facts: RawProfile | None = None
     Given the ``facts`` of the whole table, other dates are read only as far as frames reach back.
     """
     facts = facts or profile(raw)
-    dates = local_frame(raw.sparkSession, zip(facts.refined_dates), "reference_date string")
-    ranges = covering_ranges(dict(dates.select("reference_date", wanted).collect()))
+    ranges = covering_ranges(judge_dates(raw.sparkSession, facts, wanted))
     log.info("Refining %s", ranges or "no dates")
     rows = coded_rows(declared_columns(raw).drop(*facts.empty_columns))
     feeding, is_hot = _rows_feeding(rows, ranges) if ranges else (rows.where(F.lit(False)), False)
@@ -62,6 +61,12 @@ def refine_dates(raw: DataFrame, wanted: Column, facts: RawProfile | None = None
     return framed.select(*rows.columns, initial_date, *STATISTIC_COLUMNS, ORDINAL)
 
 
+def judge_dates(spark: SparkSession, facts: RawProfile, wanted: Column) -> dict[str, bool]:
+    """For each date that gives refined rows, whether it meets a condition on ``reference_date``."""
+    dates = local_frame(spark, zip(facts.refined_dates), "reference_date string")
+    return dict(dates.select("reference_date", wanted).collect())
+
+
 def covering_ranges(
     is_wanted: Mapping[str, bool], lead_in: int = _USUAL_LEAD_IN_DATES
 ) -> list[DateRange]:
