@@ -3,11 +3,13 @@
 import pytest
 
 from tests import metrics
+from tests.awkward import write_tables
 from tests.builders import data_files, history, raw_frame, refined_by_hand, weekdays
 from tests.compare import assert_same_rows
 from weightbook import schemas
 from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
+from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
 
 DAYS = weekdays(12)
@@ -46,3 +48,9 @@ def test_a_backfill_of_large_dates_shuffles_them_once(spark, sandbox):
     moved = metrics.rows_shuffled(spark, lambda: incremental.backfill(table, raw, "2024", "2025"))
     assert moved < 1.5 * len(ROWS)
     assert_same_rows(table.read(), refined_by_hand(ROWS))
+
+
+def test_the_way_from_raw_rows_to_the_dashboard_shuffles_them_once(spark, tmp_path):
+    given = write_tables(tmp_path, {"raw_snapshots": ROWS})
+    query = QUERIES["dashboard_from_refined_table"]
+    assert metrics.rows_shuffled(spark, lambda: query(spark, given)) < 1.5 * len(ROWS)
