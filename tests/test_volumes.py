@@ -54,3 +54,12 @@ def test_the_way_from_raw_rows_to_the_dashboard_shuffles_them_once(spark, tmp_pa
     given = write_tables(tmp_path, {"raw_snapshots": ROWS})
     query = QUERIES["dashboard_from_refined_table"]
     assert metrics.rows_shuffled(spark, lambda: query(spark, given)) < 1.5 * len(ROWS)
+
+
+def test_an_update_shuffles_little_more_than_the_days_that_it_rewrites(spark, sandbox):
+    table, late = sandbox.refined_table(), [ROWS[0]._replace(part="9,0")]
+    transform(raw_frame(spark, ROWS), table.folder)
+    raw, changed = stored_rows(spark, sandbox, ROWS + late), raw_frame(spark, late)
+    moved = metrics.rows_shuffled(spark, lambda: incremental.update_refined(table, raw, changed))
+    assert moved < len(ROWS)
+    assert_same_rows(table.read(), refined_by_hand(ROWS + late))

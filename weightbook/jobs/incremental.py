@@ -21,7 +21,7 @@ from weightbook.plans.changes import changed_series_days, refine_partitions, sta
 from weightbook.plans.ranges import judge_dates, refine_dates
 from weightbook.plans.refine import RawProfile, coded_rows, profile
 from weightbook.sources.catalog import ExternalTable
-from weightbook.sources.folders import in_partitions
+from weightbook.sources.folders import in_partitions, in_partitions_of
 from weightbook.sources.inputs import local_frame
 from weightbook.sources.tables import restore_empty_keys
 from weightbook.workspace import materialize, scope
@@ -145,7 +145,8 @@ def _rebuild_stale(
         rows = refine_dates(raw, F.lit(True), facts)
     else:
         rows = refine_partitions(raw, filled, facts)
-    table.folder.replace_partitions(rows)
+    on_dates = F.lit(True) if restamp else in_partitions_of(filled, "reference_date")
+    _replace_dates(table, rows, on_dates, facts)
     table.add_written_partitions(filled)
     table.empty_partitions(stale.where(~F.col("filled")))
     table.spark.catalog.refreshTable(table.qualified_name)

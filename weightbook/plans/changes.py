@@ -69,22 +69,30 @@ def stale_partitions(
 ) -> DataFrame:
     """The partitions that changes on ``dates`` reach, and whether each is still ``filled``.
 
-    No date before the first change is read. In the date layout none at all is, if every later
-    date has changed too, as when the newest day arrives.
+    No date before the first change is read. In the date layout only the unchanged dates are in
+    question, so the search ends at the last of them and follows only the codes changed by then.
     """
     since = min((date or "" for date in dates), default=None)
-    days = series_days(raw.where(F.col("date") >= since), changed)
-    affected = filter_not_null(days, "reference_date").where("affected")
+    recent = raw.where(F.col("date") >= since)
     if "code" in keys:
+        affected = _affected_days(recent, changed)
         return materialize(affected.select(*keys, (F.col("row_count") > 0).alias("filled")))
 
     stale, filled = set(dates) - {None}, facts.refined_dates
-    if dates and any(date >= since for date in filled - stale):
+    if unchanged := [date for date in filled - stale if dates and date >= since]:
+        by_then = F.col("date").isNull() | (F.col("date") <= max(unchanged))
+        earlier = changed.where(by_then)
+        theirs = keep_listed(recent.where(by_then), "cod", earlier.select("cod").distinct())
+        affected = _affected_days(theirs, earlier)
         stale.update(date for (date,) in affected.select("reference_date").distinct().collect())
     rows = [(date, date in filled) for date in stale]
     return local_frame(raw.sparkSession, rows, "reference_date string, filled boolean")
 
 
+def _affected_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
+    return filter_not_null(series_days(raw, changed), "reference_date").where("affected")
+
+
 def refine_partitions(raw: DataFrame, partitions: DataFrame, facts: RawProfile) -> DataFrame:
     """The refined rows of some partitions, named by date or by code and date."""
     on_their_dates = in_partitions_of(partitions, "reference_date")

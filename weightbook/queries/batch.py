@@ -93,7 +93,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # A folder name cannot tell an empty date from a missing one, so those few rows stay out.
     is_blank = F.col("date").eqNullSafe("")
     first_writes = {
-        "uploads": lambda: uploads.replace(raw.where(~is_blank)),
+        "uploads": lambda: uploads.copy_in(raw.where(~is_blank)),
         "refined": lambda: transform(raw, table.folder),
         "blank": lambda: materialize(raw.where(is_blank)),
     }
