@@ -63,3 +63,13 @@ def test_an_update_shuffles_little_more_than_the_days_that_it_rewrites(spark, sa
     moved = metrics.rows_shuffled(spark, lambda: incremental.update_refined(table, raw, changed))
     assert moved < len(ROWS)
     assert_same_rows(table.read(), refined_by_hand(ROWS + late))
+
+
+def test_dates_that_only_gain_files_are_not_compared_row_by_row(spark, sandbox):
+    raw, refined, late = sandbox.raw_table(), sandbox.refined_table(), history(["C0"], DAYS)
+    raw.folder.append(raw_frame(spark, ROWS))
+    incremental.catch_up(raw, refined)
+    raw.folder.append(raw_frame(spark, late))
+    moved = metrics.rows_shuffled(spark, lambda: incremental.catch_up(raw, refined))
+    assert moved < 1.5 * len(ROWS)
+    assert_same_rows(refined.read(), refined_by_hand(ROWS + late))

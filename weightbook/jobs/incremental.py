@@ -5,13 +5,15 @@ noted before anything is written. So a stop in mid-write loses nothing that a re
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.functions.parsing import as_utc
 from weightbook.functions.paths import RAW_DATE, folder_pattern
 from weightbook.jobs.extract import register_dates
 from weightbook.jobs.load import reload
@@ -48,9 +50,8 @@ def catch_up(raw: ExternalTable, refined: ExternalTable) -> None:
     count, and the table ends as a full refresh would leave it. If no rows remain, it stays.
     """
     date = F.regexp_extract("object_key", folder_pattern(raw.folder.keys, RAW_DATE), 1)
-    fingerprint = F.bit_xor(F.xxhash64("object_key", "size_bytes", "last_modified"))
-    listing = raw.folder.list_objects().where(date != "")
-    files = dict(listing.groupBy(date).agg(fingerprint).collect())
+    listing = raw.folder.list_objects().where(date != "").withColumn("date", date)
+    files = dict(listing.groupBy("date").agg(_fingerprint()).collect())
     register_dates(raw, local_frame(raw.spark, zip(files), "date string"))
     rows, state = raw.read(), _registered_state(refined)
     if state is None or state.files is None:
@@ -59,8 +60,11 @@ def catch_up(raw: ExternalTable, refined: ExternalTable) -> None:
         return
 
     dates = {date for date, _ in files.items() ^ state.files.items()}
-    stored = restore_empty_keys(refined.read().where(in_partitions("reference_date", dates)))
-    changed = changed_series_days(rows.where(in_partitions("date", dates)), stored)
+    grown = _only_grown(listing.where(in_partitions("date", dates)), state)
+    altered = dates - grown.keys()
+    stored = restore_empty_keys(refined.read().where(in_partitions("reference_date", altered)))
+    differing = changed_series_days(rows.where(in_partitions("date", altered)), stored)
+    changed = differing.union(_added_series_days(raw, grown))
     # Rows without a code are not in the table, but their date may be the new earliest one.
     uncoded = local_frame(raw.spark, [(None, date) for date in dates], "cod string, date string")
     state = replace(state, files=files)
@@ -83,6 +87,37 @@ def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> Non
     reload(table)
 
 
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("object_key", "size_bytes", "last_modified"))
+
+
+def _only_grown(listing: DataFrame, state: RefinedState) -> dict[str, datetime | None]:
+    """The dates that have only gained newer files, each with the time of its last known one.
+
+    The older files of such a date still give the stored fingerprint, so no row needs comparing.
+    """
+    known = local_frame(listing.sparkSession, state.files.items(), "date string, so_far bigint")
+    so_far = _fingerprint().over(Window.partitionBy("date").orderBy("last_modified"))
+    intact = listing.withColumn("so_far", so_far).join(F.broadcast(known), ["date", "so_far"])
+    unseen = listing.where(~in_partitions("date", {*state.files, *state.profile.dates}))
+    ends = intact.select("date", "last_modified").union(unseen.select("date", F.lit(None)))
+    return dict(ends.distinct().collect())
+
+
+def _added_series_days(raw: ExternalTable, grown: Mapping[str, datetime | None]) -> DataFrame:
+    """The ``cod`` and ``date`` of the rows in the files that the ``_only_grown`` dates gained."""
+    ends = local_frame(raw.spark, grown.items(), "date string, known_until timestamp_ntz")
+    landed = as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    return (
+        raw.spark.table(raw.qualified_name)
+        .select("cod", "date", landed)
+        .where(in_partitions("date", grown))
+        .join(F.broadcast(ends), "date")
+        .where("known_until IS NULL OR landed_at > known_until")
+        .select("cod", "date")
+    )
+
+
 def _replace_dates(
     table: ExternalTable, rows: DataFrame, on_dates: Column, facts: RawProfile
 ) -> None:

@@ -57,6 +57,7 @@ def stream_refresh_on_arrival(spark: SparkSession, data_dir: str, waves: int = 3
     waves_missed = ((F.col("landed_at") > utc_literal(end)).cast("int") for end in ends[:-1])
     wave_of_row = sum(waves_missed, F.lit(0))
     for wave in range(waves):
-        raw.folder.append(uploads.where(wave_of_row == wave).select(*schemas.RAW.names))
+        landed = uploads.where(wave_of_row == wave).select(*schemas.RAW.names)
+        raw.folder.copy_in(landed, append=True)
         refresh_on_arrival(raw, refined, sandbox.path("progress")).awaitTermination()
     return refined.read()
