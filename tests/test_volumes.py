@@ -73,3 +73,13 @@ def test_dates_that_only_gain_files_are_not_compared_row_by_row(spark, sandbox):
     moved = metrics.rows_shuffled(spark, lambda: incremental.catch_up(raw, refined))
     assert moved < 1.5 * len(ROWS)
     assert_same_rows(refined.read(), refined_by_hand(ROWS + late))
+
+
+def test_a_corrected_file_shuffles_little_more_than_the_days_that_it_reaches(spark, sandbox):
+    raw, refined = sandbox.raw_table(), sandbox.refined_table()
+    corrected = [ROWS[0]._replace(part="9,0"), *ROWS[1:]]
+    raw.folder.append(raw_frame(spark, ROWS))
+    incremental.catch_up(raw, refined)
+    raw.folder.replace_partitions(raw_frame(spark, corrected[:: len(DAYS)]))
+    assert metrics.rows_shuffled(spark, lambda: incremental.catch_up(raw, refined)) < len(ROWS)
+    assert_same_rows(refined.read(), refined_by_hand(corrected))
