@@ -1,5 +1,7 @@
 """How many rows the jobs shuffle, and how many of them one task has to hold."""
 
+from datetime import datetime
+
 import pytest
 
 from tests import metrics
@@ -9,6 +11,7 @@ from tests.compare import assert_same_rows
 from weightbook import schemas
 from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
+from weightbook.jobs.versions import VersionedTable
 from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
 
@@ -83,3 +86,10 @@ def test_a_corrected_file_shuffles_little_more_than_the_days_that_it_reaches(spa
     raw.folder.replace_partitions(raw_frame(spark, corrected[:: len(DAYS)]))
     assert metrics.rows_shuffled(spark, lambda: incremental.catch_up(raw, refined)) < len(ROWS)
     assert_same_rows(refined.read(), refined_by_hand(corrected))
+
+
+def test_a_published_version_costs_one_shuffle(spark, sandbox):
+    table, raw = VersionedTable(spark, sandbox.path("versioned")), stored_rows(spark, sandbox, ROWS)
+    moved = metrics.rows_shuffled(spark, lambda: table.refresh(lambda: raw, datetime(2024, 3, 1)))
+    assert moved < 1.1 * len(ROWS)
+    assert_same_rows(table.read(), refined_by_hand(ROWS))
