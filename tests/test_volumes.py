@@ -12,6 +12,7 @@ from weightbook import schemas
 from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
 from weightbook.jobs.versions import VersionedTable
+from weightbook.plans.quality import frame_span_audit
 from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
 
@@ -93,3 +94,12 @@ def test_a_published_version_costs_one_shuffle(spark, sandbox):
     moved = metrics.rows_shuffled(spark, lambda: table.refresh(lambda: raw, datetime(2024, 3, 1)))
     assert moved < 1.1 * len(ROWS)
     assert_same_rows(table.read(), refined_by_hand(ROWS))
+
+
+def tasks_at_two_sizes(spark, plan) -> list[int]:
+    with preferring(spark, {"spark.weightbook.maxTaskRows": "100"}):
+        return [plan(raw_frame(spark, ROWS[:size])).rdd.getNumPartitions() for size in (600, 1200)]
+
+
+def test_the_frame_audit_takes_more_tasks_for_more_rows(spark):
+    assert tasks_at_two_sizes(spark, frame_span_audit) == [6, 12]

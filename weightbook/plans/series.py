@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.parsing import is_percentage, parse_quantity
 from weightbook.operators.cleaning import filter_computed, filter_not_null
-from weightbook.operators.skew import find_hot_keys, shrink_hot_keys
+from weightbook.operators.skew import gather_groups
 from weightbook.operators.smoothing import exponential_smoothing
 from weightbook.plans.refine import coded_rows, on_valid_days
 
@@ -51,9 +51,8 @@ def reduce_to_days(
         reduced = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
         return some.groupBy(*SERIES_DAY).agg(*reduced)
 
-    hot = find_hot_keys(rows if unparsed is None else unparsed, ["code"])
-    bounded = shrink_hot_keys(rows.select(*SERIES_DAY, *aggregates), hot, combine)
-    return combine(bounded.repartition("code"))
+    probe = rows if unparsed is None else unparsed
+    return combine(gather_groups(rows.select(*SERIES_DAY, *aggregates), ["code"], combine, probe))
 
 
 def daily_row_counts(raw: DataFrame) -> DataFrame:
