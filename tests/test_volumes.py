@@ -13,6 +13,7 @@ from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
 from weightbook.jobs.versions import VersionedTable
 from weightbook.plans.quality import frame_span_audit
+from weightbook.plans.series import membership_spells
 from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
 
@@ -103,3 +104,7 @@ def tasks_at_two_sizes(spark, plan) -> list[int]:
 
 def test_the_frame_audit_takes_more_tasks_for_more_rows(spark):
     assert tasks_at_two_sizes(spark, frame_span_audit) == [6, 12]
+
+
+def test_membership_spells_take_more_tasks_for_more_rows(spark):
+    assert tasks_at_two_sizes(spark, membership_spells) == [6, 12]
