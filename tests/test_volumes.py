@@ -12,6 +12,7 @@ from weightbook import schemas
 from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
 from weightbook.jobs.versions import VersionedTable
+from weightbook.plans.changes import series_days
 from weightbook.plans.quality import frame_span_audit
 from weightbook.plans.series import membership_spells
 from weightbook.queries.registry import QUERIES
@@ -108,3 +109,7 @@ def test_the_frame_audit_takes_more_tasks_for_more_rows(spark):
 
 def test_membership_spells_take_more_tasks_for_more_rows(spark):
     assert tasks_at_two_sizes(spark, membership_spells) == [6, 12]
+
+
+def test_the_reach_of_changes_takes_more_tasks_for_more_rows(spark):
+    assert tasks_at_two_sizes(spark, lambda raw: series_days(raw, raw)) == [12, 24]
