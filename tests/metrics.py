@@ -16,6 +16,11 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, job))
 
 
+def widest_stage(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job and give the most tasks that share the rows of one shuffle."""
+    return max(stage.numTasks() for stage in _stages_run(spark, job) if stage.shuffleReadRecords())
+
+
 def _stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

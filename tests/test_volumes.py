@@ -17,6 +17,7 @@ from weightbook.plans.quality import frame_span_audit
 from weightbook.plans.series import membership_spells
 from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
+from weightbook.streaming.summaries import DailyTotals
 
 DAYS = weekdays(12)
 ROWS = history([f"C{number}" for number in range(100)], DAYS)
@@ -113,3 +114,11 @@ def test_membership_spells_take_more_tasks_for_more_rows(spark):
 
 def test_the_reach_of_changes_takes_more_tasks_for_more_rows(spark):
     assert tasks_at_two_sizes(spark, lambda raw: series_days(raw, raw)) == [12, 24]
+
+
+def test_daily_totals_merge_copies_in_tasks_of_bounded_size(spark, sandbox):
+    totals = DailyTotals(spark, sandbox.path("totals"))
+    batch = raw_frame(spark, [entry._replace(part="1,0") for entry in ROWS] * 2)
+    with preferring(spark, {"spark.weightbook.maxTaskRows": "100"}):
+        assert metrics.widest_stage(spark, lambda: totals.absorb(batch, 0)) == 24
+    assert_same_rows(totals.read().select("row_count", "code_count"), [(100, 100)] * len(DAYS))

@@ -13,6 +13,7 @@ from weightbook.functions.parsing import is_percentage, parse_day, parse_decimal
 from weightbook.operators.cleaning import filter_computed
 from weightbook.operators.ranking import last_rows
 from weightbook.operators.rolling import array_statistics
+from weightbook.operators.skew import gather_groups
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
     FRAME_ROWS,
@@ -20,6 +21,7 @@ from weightbook.plans.refine import (
     STATISTIC_TEMPLATE,
 )
 from weightbook.plans.series import dated_rows
+from weightbook.session import SHORT_SCANS, preferring
 from weightbook.sources.folders import PartitionedFolder, in_partitions_of
 from weightbook.streaming.sinks import StreamedSummary, UpsertTable, VersionLog, newest_wins
 
@@ -63,6 +65,9 @@ class DailyTotals(StreamedSummary):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        def merge_copies(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*ESSENTIAL_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+
         day, part = parse_day("date"), parse_decimal_comma("part")
         on_those_days = in_partitions_of(batch, "date")
         dated = batch.where(F.col("cod").isNotNull() & day.isNotNull())
@@ -70,12 +75,10 @@ class DailyTotals(StreamedSummary):
 
         arrived = usable.select(*ESSENTIAL_COLUMNS, F.lit(True).alias("is_new"))
         known = self._seen.read().where(on_those_days).withColumn("is_new", F.lit(False))
-        distinct = (
-            arrived.unionByName(known)
-            .groupBy(*ESSENTIAL_COLUMNS)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        self._seen.append(distinct.where("is_new").drop("is_new"))
+        # Most rows are distinct, so merging before the shuffle would only hold each split whole.
+        unparsed = batch.select(*ESSENTIAL_COLUMNS).unionByName(known.drop("is_new"))
+        both = gather_groups(arrived.unionByName(known), ESSENTIAL_COLUMNS, merge_copies, unparsed)
+        self._seen.append(merge_copies(both).where("is_new").drop("is_new"))
 
         days = self._seen.read().where(on_those_days).groupBy("date")
         totals = days.agg(
@@ -85,7 +88,8 @@ class DailyTotals(StreamedSummary):
             F.sum(part).alias("total_part"),
             F.max(part).alias("max_part"),
         )
-        self._table.upsert(totals.drop("date"), batch_id, newest_wins("reference_date"))
+        with preferring(totals.sparkSession, SHORT_SCANS):
+            self._table.upsert(totals.drop("date"), batch_id, newest_wins("reference_date"))
 
 
 class LatestStatistics(StreamedSummary):
