@@ -1,6 +1,7 @@
 """Merging uploads, partial rewrites of the refined table, and refreshes that overlap."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -14,7 +15,8 @@ from weightbook.jobs.incremental import backfill, update_refined
 from weightbook.jobs.ingest import ingest
 from weightbook.jobs.load import load, reload
 from weightbook.jobs.transform import transform
-from weightbook.jobs.versions import VersionedTable
+from weightbook.jobs.versions import Changes, VersionedTable
+from weightbook.plans import cuts
 from weightbook.sources import filesystem
 from weightbook.sources.catalog import ExternalTable
 from weightbook.sources.folders import PartitionedFolder
@@ -193,3 +195,38 @@ class TestOverlappingRefreshes:
         assert not self.refresh(table, days=2)
         assert_same_rows(table.read(), refined_by_hand(ROWS[:2]))
         assert_same_rows(slow_reader, refined_by_hand(ROWS[:1]))
+
+    @pytest.mark.parametrize(
+        ("slots", "layout"), [(1_000_000, schemas.BY_DATE), (3, schemas.BY_CODE_AND_DATE)]
+    )
+    def test_versions_on_a_shared_base_are_whole(
+        self, spark, sandbox, monkeypatch, as_if_large, slots, layout
+    ):
+        monkeypatch.setattr(cuts, "MAX_BROADCAST_ROWS", slots)
+        table = VersionedTable(spark, sandbox.path("versioned"), layout)
+        removed = [ROWS[2], row("GONE3", DAYS[5])]
+        kept = [*ROWS[:2], *ROWS[3:], *history(["PAUSE3", "SAME3", "LED3", ""], ["", *DAYS[:3]])]
+        added = [row("PAUSE3", DAYS[22], "9,0"), row("LED3", None, "7,0"), row("007", DAYS[15])]
+        added += [row("NEW3", "latest"), row("", DAYS[1], "4,0")]
+        base, readers = table.add_base(raw_frame(spark, kept + removed)), []
+        assert table.read().isEmpty()
+        steps = [(kept + removed, []), (kept + added, removed + added)]
+        for day, (rows, changed) in enumerate(steps, 1):
+            changes = Changes(base, raw_frame(spark, changed))
+            assert table.refresh(partial(raw_frame, spark, rows), datetime(2024, 3, day), changes)
+            readers.append(table.read())
+        for reader, (rows, _) in zip(readers, steps):
+            assert_same_rows(reader, refined_by_hand(rows))
+
+    def test_an_earlier_date_restamps_the_rows_of_the_base(self, spark, table):
+        trial = [row(None, "2020-01-01")]
+        changes = Changes(table.add_base(raw_frame(spark, ROWS)), raw_frame(spark, trial))
+        assert table.refresh(lambda: raw_frame(spark, ROWS + trial), LATER, changes)
+        assert_same_rows(table.read(), refined_by_hand(ROWS + trial))
+
+    def test_a_base_or_a_version_may_be_without_rows(self, spark, table):
+        some, none = raw_frame(spark, ROWS[:3]), raw_frame(spark, [])
+        assert not table.refresh(lambda: none, LATER, Changes(table.add_base(some), some))
+        assert table.read().isEmpty()
+        assert table.refresh(lambda: some, LATER, Changes(table.add_base(none), some))
+        assert_same_rows(table.read(), refined_by_hand(ROWS[:3]))

@@ -99,6 +99,19 @@ def test_a_published_version_costs_one_shuffle(spark, sandbox):
     assert_same_rows(table.read(), refined_by_hand(ROWS))
 
 
+def test_racing_refreshes_shuffle_their_common_history_once(spark, tmp_path):
+    rows = [entry._replace(object_key=entry.date) for entry in ROWS]
+    late = [
+        ROWS[40 * hour]._replace(part="9,0", landed_at=datetime(2024, 3, 2, hour))
+        for hour in range(3)
+    ]
+    given = write_tables(tmp_path, {"raw_snapshots": rows, "incoming_snapshots": late})
+    query, results = QUERIES["overlapping_refreshes"], []
+    moved = metrics.rows_shuffled(spark, lambda: results.append(query(spark, given)))
+    assert moved < 1.5 * len(rows)
+    assert_same_rows(results[0], refined_by_hand(rows + late))
+
+
 def tasks_at_two_sizes(spark, plan) -> list[int]:
     with preferring(spark, {"spark.weightbook.maxTaskRows": "100"}):
         return [plan(raw_frame(spark, ROWS[:size])).rdd.getNumPartitions() for size in (600, 1200)]

@@ -4,21 +4,43 @@ Each refresh writes a folder of its own and then publishes it by creating one em
 after the moment that its data is current to. Readers take the greatest marker. A marker appears
 only after its folder is complete, and an older refresh that finishes late sorts behind, so readers
 see whole tables and never go back in time.
+
+Refreshes that start from the same raw rows can share them as a base, which is refined once. Each
+version then stores the changed series from their first change on and has all other rows from there.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weightbook import schemas
-from weightbook.jobs.transform import transform
+from weightbook.functions.paths import NULL_FOLDER
+from weightbook.jobs.state import read_state
+from weightbook.jobs.transform import gathers_dates, transform
+from weightbook.plans.cuts import SINCE, Cuts, first_changes
+from weightbook.plans.ranges import refine_since
+from weightbook.plans.refine import profile
 from weightbook.sources import filesystem
+from weightbook.sources.folders import PartitionedFolder
 from weightbook.sources.inputs import local_frame
 from weightbook.sources.tables import refined_folder, restore_empty_keys
 from weightbook.workspace import scope
 
+_ORIGIN = "_base/origin.json"
+_CUTS = "_base/cuts"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The ``cod`` and ``date`` of all raw ``rows`` added or removed since a ``base`` was made."""
+
+    base: str
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -38,13 +60,34 @@ class VersionedTable:
         if not versions:
             return local_frame(self.spark, [], schemas.REFINED)
         folder = refined_folder(self.spark, f"{self.root}/versions/{versions[-1]}", self.layout)
-        return restore_empty_keys(folder.read())
+        own = restore_empty_keys(folder.read())
+        if origin := filesystem.read_text(self.spark, f"{folder.root}/{_ORIGIN}"):
+            return own.unionByName(self._inherited(folder, **json.loads(origin)))
+        return own
 
-    def refresh(self, read_raw: Callable[[], DataFrame], current_to: datetime) -> bool:
+    def add_base(self, raw: DataFrame) -> str:
+        """Refine raw rows for later refreshes to build on, and name them. Nothing is published."""
+        location, discard = filesystem.make_own_folder(
+            self.spark, f"{self.root}/bases", "base", remove_on_exit=False
+        )
+        try:
+            transform(raw, refined_folder(self.spark, location, schemas.BY_DATE))
+        except BaseException:
+            discard()
+            raise
+        return location.rpartition("/")[2]
+
+    def refresh(
+        self,
+        read_raw: Callable[[], DataFrame],
+        current_to: datetime,
+        changes: Changes | None = None,
+    ) -> bool:
         """Refine the raw rows as they are up to a UTC moment; return whether they went live.
 
         A refresh gives way only to data that is already live. A newer one that is still running
         may yet fail or be killed. A refresh that gives way or fails leaves nothing behind.
+        With ``changes``, the version has the same rows but shares the unchanged ones with a base.
         """
         stamp = f"{current_to:%Y%m%dT%H%M%S%f}"
         if self._live_stamp() >= stamp:
@@ -52,10 +95,11 @@ class VersionedTable:
         location, discard = filesystem.make_own_folder(
             self.spark, f"{self.root}/versions", stamp, remove_on_exit=False
         )
-        publish = False
+        folder, publish = refined_folder(self.spark, location, self.layout), False
         try:
             with scope():
-                written = transform(read_raw(), refined_folder(self.spark, location, self.layout))
+                raw = read_raw()
+                written = self._extend(raw, folder, changes) if changes else transform(raw, folder)
             publish = written and self._live_stamp() < stamp
         finally:
             if not publish:
@@ -64,5 +108,34 @@ class VersionedTable:
             filesystem.touch(self.spark, f"{self.root}/published/{location.rpartition('/')[2]}")
         return publish
 
+    def _extend(self, raw: DataFrame, folder: PartitionedFolder, changes: Changes) -> bool:
+        """``transform``, but without the rows that are the same in the base."""
+        facts, base = profile(raw), read_state(self._base_folder(changes.base))
+        # A date that is spelled like the null folder is not read back, so no cut could place it.
+        if not (base and facts.has_refinable_rows) or NULL_FOLDER in base.profile.dates:
+            return transform(raw, folder)
+        cuts = first_changes(changes.rows)
+        gather = gathers_dates(folder, facts, facts.refined_dates)
+        folder.replace(refine_since(raw, cuts, facts), gather=gather)
+        cuts.rows.write.parquet(f"{folder.root}/{_CUTS}")
+        origin = {"base": changes.base, "slots": cuts.slots, "initial_date": facts.initial_date}
+        filesystem.write_text(self.spark, f"{folder.root}/{_ORIGIN}", json.dumps(origin))
+        return True
+
+    def _inherited(
+        self, folder: PartitionedFolder, base: str, slots: int, initial_date: str
+    ) -> DataFrame:
+        """The rows of a base that lie before the cuts of the version in ``folder``."""
+        shared = self._base_folder(base)
+        if read_state(shared) is None:
+            raise FileNotFoundError(f"{folder.root} builds on {shared.root}, which is gone")
+        cuts = Cuts(self.spark.read.parquet(f"{folder.root}/{_CUTS}"), slots)
+        rows = cuts.added_to(restore_empty_keys(shared.read()))
+        kept = rows.where(F.col(SINCE).isNull() | (F.col("reference_date") < F.col(SINCE)))
+        return kept.drop(SINCE).withColumn("initial_date", F.lit(initial_date))
+
+    def _base_folder(self, name: str) -> PartitionedFolder:
+        return refined_folder(self.spark, f"{self.root}/bases/{name}", schemas.BY_DATE)
+
     def _live_stamp(self) -> str:
         return max(self.versions(), default="").partition("-")[0]

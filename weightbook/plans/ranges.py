@@ -5,6 +5,7 @@ however far back, only for the few that are new or have paused.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,7 @@ from weightbook.operators.joins import keep_listed
 from weightbook.operators.ranking import last_rows
 from weightbook.operators.rolling import ORDINAL
 from weightbook.operators.skew import max_group_rows
+from weightbook.plans.cuts import SINCE, Cuts
 from weightbook.plans.refine import (
     FRAME_ROWS,
     STATISTIC_COLUMNS,
@@ -56,9 +58,23 @@ def refine_dates(raw: DataFrame, wanted: Column, facts: RawProfile | None = None
     log.info("Refining %s", ranges or "no dates")
     rows = coded_rows(declared_columns(raw).drop(*facts.empty_columns))
     feeding, is_hot = _rows_feeding(rows, ranges) if ranges else (rows.where(F.lit(False)), False)
-    initial_date = F.lit(facts.initial_date).cast("string").alias("initial_date")
-    framed = add_statistics(feeding, may_be_hot=is_hot).where(wanted)
-    return framed.select(*rows.columns, initial_date, *STATISTIC_COLUMNS, ORDINAL)
+    return _refined(feeding, wanted, facts, is_hot)
+
+
+def refine_since(raw: DataFrame, cuts: Cuts, facts: RawProfile) -> DataFrame:
+    """The refined rows, as they are stored, of each changed series from its cut on."""
+    dates, day = ["", *sorted(facts.refined_dates)], F.col("reference_date")
+    starts = [
+        (since, dates[max(bisect_left(dates, since) - _USUAL_LEAD_IN_DATES, 0)])
+        for (since,) in cuts.rows.select(SINCE).distinct().collect()
+    ]
+    lead_ins = local_frame(raw.sparkSession, starts, f"{SINCE} string, _lead_in string")
+    rows = coded_rows(declared_columns(raw).drop(*facts.empty_columns))
+    theirs = cuts.added_to(rows).join(F.broadcast(lead_ins), SINCE).withColumn("_range", F.lit(0))
+    wanted, nearby = day >= F.col(SINCE), day >= F.col("_lead_in")
+    feeding, is_hot = _with_full_frames(theirs, wanted, nearby, ~nearby, 1)
+    flagged = feeding.select(*rows.columns, wanted.alias("_wanted"))
+    return _refined(flagged, F.col("_wanted"), facts, is_hot).drop("_wanted")
 
 
 def judge_dates(spark: SparkSession, facts: RawProfile, wanted: Column) -> dict[str, bool]:
@@ -83,6 +99,15 @@ def covering_ranges(
     return ranges if len(ranges) <= _MAX_RANGES else covering_ranges(is_wanted, 2 * lead_in)
 
 
+def _refined(feeding: DataFrame, wanted: Column, facts: RawProfile, is_hot: bool) -> DataFrame:
+    """The wanted rows, refined. The others only lend their weights, and are shuffled as no more."""
+    details = feeding.drop("code", "reference_date", "part").columns
+    lean = feeding.withColumns({name: F.when(wanted, F.col(name)) for name in details})
+    initial_date = F.lit(facts.initial_date).cast("string").alias("initial_date")
+    framed = add_statistics(lean, may_be_hot=is_hot).where(wanted)
+    return framed.select(*feeding.columns, initial_date, *STATISTIC_COLUMNS, ORDINAL)
+
+
 def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> tuple[DataFrame, bool]:
     """The rows in the ranges and those that enter their frames, and whether a code may be hot."""
     day = F.col("reference_date")
@@ -90,9 +115,17 @@ def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> tuple[DataFra
     nearby = _any(day.between(dates.lead_in, dates.last) for dates in ranges)
     ranges_passed = sum(F.when(day > dates.last, 1).otherwise(0) for dates in ranges)
     numbered = rows.withColumn("_range", ranges_passed)
+    earlier = ~nearby & (day < ranges[-1].lead_in)
+    return _with_full_frames(numbered, inside, nearby, earlier, len(ranges))
+
 
+def _with_full_frames(
+    numbered: DataFrame, inside: Column, nearby: Column, earlier: Column, ranges: int
+) -> tuple[DataFrame, bool]:
+    """The ``nearby`` rows, and ``earlier`` ones where too few of them lead into a ``_range``."""
+    rows = numbered.drop("_range")
     is_short = F.bool_or(inside) & (F.count_if(~inside) < FRAME_ROWS - 1)
-    is_hot = (F.count("*") + FRAME_ROWS) * len(ranges) > max_group_rows(rows.sparkSession)
+    is_hot = (F.count("*") + FRAME_ROWS) * ranges > max_group_rows(rows.sparkSession)
     unusual = materialize(
         numbered.where(nearby)
         .groupBy("code", "_range")
@@ -103,7 +136,7 @@ def _rows_feeding(rows: DataFrame, ranges: Sequence[DateRange]) -> tuple[DataFra
     if not any_short:
         return rows.where(nearby), bool(any_hot)
 
-    older = numbered.where(day.isNull() | (~nearby & (day < ranges[-1].lead_in)))
+    older = numbered.where(F.col("reference_date").isNull() | earlier)
     older = keep_listed(older, "code", unusual.where("is_short").select("code"))
     lead_in = last_rows(older, ["code", "_range"], series_order(rows), FRAME_ROWS - 1)
     return rows.where(nearby).unionByName(lead_in.drop("_range")), any_hot

@@ -15,7 +15,7 @@ from weightbook.jobs.ingest import ingest
 from weightbook.jobs.load import load, repair_partitions
 from weightbook.jobs.refresh import refresh
 from weightbook.jobs.transform import transform, transform_files
-from weightbook.jobs.versions import VersionedTable
+from weightbook.jobs.versions import Changes, VersionedTable
 from weightbook.plans.changes import change_set
 from weightbook.plans.storage import refined_repair_report
 from weightbook.plans.uploads import UploadMerge, merge_uploads
@@ -152,10 +152,12 @@ def overlapping_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dashboards read after the first, middle and last incoming upload race to refresh."""
     raw, incoming = read_raw(spark, data_dir), read_table(spark, data_dir, "incoming_snapshots")
     table = VersionedTable(spark, Sandbox(spark).path("refined"))
+    base = table.add_base(raw)
 
     def refresh_up_to(moment: datetime) -> bool:
         landed = incoming.where(F.col("landed_at") <= utc_literal(moment))
-        return table.refresh(lambda: merge_uploads(raw, landed).materialized().merged, moment)
+        merge = merge_uploads(raw, landed).materialized()
+        return table.refresh(lambda: merge.merged, moment, Changes(base, merge.changed))
 
     landings = incoming.agg(F.percentile_approx("landed_at", [0.0, 0.5, 1.0])).first()[0]
     moments = landings or [datetime.max]
