@@ -8,15 +8,19 @@ from tests import metrics
 from tests.awkward import write_tables
 from tests.builders import data_files, history, raw_frame, refined_by_hand, weekdays
 from tests.compare import assert_same_rows
+from tests.faults import stopping_at
 from weightbook import schemas
 from weightbook.jobs import incremental
 from weightbook.jobs.transform import transform
 from weightbook.jobs.versions import VersionedTable
+from weightbook.operators.rolling import ORDINAL
+from weightbook.plans import changes
 from weightbook.plans.changes import series_days
 from weightbook.plans.quality import frame_span_audit
 from weightbook.plans.series import membership_spells
 from weightbook.queries.registry import QUERIES
 from weightbook.session import preferring
+from weightbook.sources.folders import PartitionedFolder
 from weightbook.streaming.summaries import DailyTotals
 
 DAYS = weekdays(12)
@@ -92,6 +96,39 @@ def test_a_corrected_file_shuffles_little_more_than_the_days_that_it_reaches(spa
     assert_same_rows(refined.read(), refined_by_hand(corrected))
 
 
+def test_a_correction_that_reaches_many_dates_shuffles_only_its_own_security(spark, sandbox):
+    raw, refined, rare = sandbox.raw_table(), sandbox.refined_table(), history(["R"], DAYS[::2])
+    rows = [entry._replace(segment=1) for entry in rare + ROWS]
+    corrected = [rows[0]._replace(part="9,0"), *rows[1:]]
+    raw.folder.append(raw_frame(spark, rows))
+    incremental.catch_up(raw, refined)
+    raw.folder.replace_partitions(raw_frame(spark, corrected).where(f"date = '{DAYS[0]}'"))
+    moved = metrics.rows_shuffled(spark, lambda: incremental.catch_up(raw, refined))
+    assert moved < 0.5 * len(rows)
+    assert_same_rows(refined.read(), refined_by_hand(corrected))
+    undeclared = spark.read.parquet(refined.folder.root).where(f"segment = 1 AND {ORDINAL} > 0")
+    assert undeclared.count() == len(rows)
+
+
+def test_reached_dates_beyond_the_broadcast_limit_are_refined_whole(spark, sandbox, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_BROADCAST_ROWS", 3)
+    table, late = sandbox.refined_table(), [ROWS[0]._replace(part="9,0", date=None)]
+    transform(raw_frame(spark, ROWS), table.folder)
+    incremental.update_refined(table, raw_frame(spark, ROWS + late), raw_frame(spark, late))
+    assert_same_rows(table.read(), refined_by_hand(ROWS + late))
+
+
+def test_stored_rows_that_a_stopped_update_lost_are_refined_again(spark, sandbox):
+    table, late = sandbox.refined_table(), [ROWS[0]._replace(part="9,0")]
+    transform(raw_frame(spark, ROWS), table.folder)
+    raw = raw_frame(spark, ROWS + late)
+    with stopping_at(PartitionedFolder, "replace_partitions"):
+        incremental.update_refined(table, raw, raw_frame(spark, late))
+    table.folder.replace_partitions(table.read().where(f"reference_date = '{DAYS[3]}'").limit(1))
+    incremental.update_refined(table, raw, raw_frame(spark, []))
+    assert_same_rows(table.read(), refined_by_hand(ROWS + late))
+
+
 def test_a_published_version_costs_one_shuffle(spark, sandbox):
     table, raw = VersionedTable(spark, sandbox.path("versioned")), stored_rows(spark, sandbox, ROWS)
     moved = metrics.rows_shuffled(spark, lambda: table.refresh(lambda: raw, datetime(2024, 3, 1)))

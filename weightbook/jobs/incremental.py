@@ -1,7 +1,8 @@
 """Partial rewrites of the refined table, at a cost that follows the change and not the history.
 
-Partitions are always rebuilt from raw rows and never patched from themselves, and the changes are
-noted before anything is written. So a stop in mid-write loses nothing that a rerun cannot restore.
+Changed partitions are rebuilt from raw rows. A large date that the changes only reach through a few
+securities' frames keeps its other stored rows. The changes are noted before anything is written,
+and a rerun after a stop works from raw rows alone, so it restores whatever the stop has lost.
 """
 
 import logging
@@ -19,11 +20,16 @@ from weightbook.jobs.extract import register_dates
 from weightbook.jobs.load import reload
 from weightbook.jobs.state import RefinedState, read_state, write_state
 from weightbook.jobs.transform import gathers_dates, transform
-from weightbook.plans.changes import changed_series_days, refine_partitions, stale_partitions
+from weightbook.plans.changes import (
+    changed_series_days,
+    refine_partitions,
+    sparsely_reached,
+    stale_partitions,
+)
 from weightbook.plans.ranges import judge_dates, refine_dates
 from weightbook.plans.refine import RawProfile, coded_rows, profile
 from weightbook.sources.catalog import ExternalTable
-from weightbook.sources.folders import in_partitions, in_partitions_of
+from weightbook.sources.folders import PartitionedFolder, in_partitions, in_partitions_of
 from weightbook.sources.inputs import local_frame
 from weightbook.sources.tables import restore_empty_keys
 from weightbook.workspace import materialize, scope
@@ -82,7 +88,8 @@ def backfill(table: ExternalTable, raw: DataFrame, first: str, last: str) -> Non
         stored = restore_empty_keys(folder.read()).where(in_range).select(*folder.keys)
         due = coded_rows(raw).where(in_range).select(*folder.keys)
         emptied = materialize(stored.distinct().subtract(due.distinct()))
-        _replace_dates(table, refine_dates(raw, in_range, facts), in_range, facts)
+        rows = refine_dates(raw, in_range, facts)
+        folder.replace_partitions(rows, gather=_gathers(table, in_range, facts))
         table.empty_partitions(emptied)
     reload(table)
 
@@ -118,11 +125,9 @@ def _added_series_days(raw: ExternalTable, grown: Mapping[str, datetime | None])
     )
 
 
-def _replace_dates(
-    table: ExternalTable, rows: DataFrame, on_dates: Column, facts: RawProfile
-) -> None:
+def _gathers(table: ExternalTable, on_dates: Column, facts: RawProfile) -> bool:
     dates = [date for date, met in judge_dates(table.spark, facts, on_dates).items() if met]
-    table.folder.replace_partitions(rows, gather=gathers_dates(table.folder, facts, dates))
+    return gathers_dates(table.folder, facts, dates)
 
 
 def _registered_state(table: ExternalTable) -> RefinedState | None:
@@ -161,7 +166,7 @@ def _apply_changes(
             restamp = facts.initial_date != state.profile.initial_date
             if restamp:
                 write_state(table.folder, None)
-            _rebuild_stale(table, raw, pending, dates, facts, restamp)
+            _rebuild_stale(table, raw, pending, dates, facts, restamp, is_intact=not interrupted)
             write_state(table.folder, replace(state, profile=facts))
 
 
@@ -172,16 +177,40 @@ def _rebuild_stale(
     dates: Collection[str | None],
     facts: RawProfile,
     restamp: bool,
+    *,
+    is_intact: bool,
 ) -> None:
     """A new earliest date has every row written again, but adds and empties no more partitions."""
-    stale = stale_partitions(raw, changed, dates, table.folder.keys, facts)
+    stale, reached = stale_partitions(raw, changed, dates, table.folder.keys, facts)
     filled = stale.where("filled").drop("filled")
+    on_dates = F.lit(True) if restamp else in_partitions_of(filled, "reference_date")
+    gather = _gathers(table, on_dates, facts)
     if restamp:
         rows = refine_dates(raw, F.lit(True), facts)
+    elif is_intact and not gather and reached is not None:
+        rows = _refine_or_keep(table.folder, raw, on_dates, reached, facts)
     else:
         rows = refine_partitions(raw, filled, facts)
-    on_dates = F.lit(True) if restamp else in_partitions_of(filled, "reference_date")
-    _replace_dates(table, rows, on_dates, facts)
+    table.folder.replace_partitions(rows, gather=gather)
     table.add_written_partitions(filled)
     table.empty_partitions(stale.where(~F.col("filled")))
     table.spark.catalog.refreshTable(table.qualified_name)
+
+
+def _refine_or_keep(
+    folder: PartitionedFolder,
+    raw: DataFrame,
+    on_dates: Column,
+    reached: DataFrame,
+    facts: RawProfile,
+) -> DataFrame:
+    """The rows of stale dates. Where few series are ``reached``, the others stay as stored."""
+    sparse = sparsely_reached(reached, facts)
+    is_sparse = in_partitions("reference_date", sparse)
+    whole = refine_dates(raw, on_dates & ~is_sparse, facts)
+    if not sparse:
+        return whole
+    restated = reached.where(is_sparse)
+    stored = replace(folder, schema=whole.schema).read().where(is_sparse)
+    kept = stored.join(F.broadcast(restated), restated.columns, "anti")
+    return whole.unionByName(refine_partitions(raw, restated, facts)).unionByName(kept)

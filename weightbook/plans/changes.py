@@ -5,13 +5,17 @@ one row per security and date, so the calendar bounds every window here.
 """
 
 from collections.abc import Collection, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.functions.paths import NULL_FOLDER
 from weightbook.functions.statistics import six_decimals
 from weightbook.operators.cleaning import filter_not_null
-from weightbook.operators.joins import join_per_key, keep_listed
+from weightbook.operators.joins import MAX_BROADCAST_ROWS, join_per_key, keep_listed
+from weightbook.plans.cuts import SINCE, first_changes
 from weightbook.plans.ranges import refine_dates
 from weightbook.plans.refine import (
     ESSENTIAL_COLUMNS,
@@ -24,11 +28,23 @@ from weightbook.plans.refine import (
 )
 from weightbook.plans.series import SERIES_DAY, by_day, reduce_to_days
 from weightbook.plans.uploads import ADDED, FATE, REPLACED, UploadMerge
-from weightbook.sources.folders import in_partitions_of
+from weightbook.sources.folders import in_partitions, in_partitions_of
 from weightbook.sources.inputs import local_frame
 from weightbook.workspace import materialize
 
 _REACH = FRAME_ROWS - 1
+# With more restated securities per row than this, a date is as cheap to refine whole.
+_SPARSE_SHARE = 0.25
+
+
+class Stale(NamedTuple):
+    """The ``partitions`` that changes reach, each with whether it is still ``filled``.
+
+    In the date layout, ``reached`` has the restated series days of the dates without a change.
+    """
+
+    partitions: DataFrame
+    reached: DataFrame | None = None
 
 
 def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
@@ -51,10 +67,15 @@ def series_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def changed_series_days(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``cod`` and ``date`` wherever raw rows differ from those that were refined and stored."""
-    values = ["code", *SERIES_ORDER]
-    due = coded_rows(raw).select(*values, F.lit(1).alias("surplus"))
-    balance = due.union(stored.select(*values, F.lit(-1))).groupBy(*values).sum("surplus")
+    """The ``cod`` and ``date`` wherever raw rows differ from those that were refined and stored.
+
+    A row is compared with those of its own security and day, by a 64-bit digest.
+    """
+    # The hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*SERIES_ORDER, *map(F.isnull, SERIES_ORDER)).alias("digest")
+    due = coded_rows(raw).select(*SERIES_DAY, digest, F.lit(1).alias("surplus"))
+    both = due.union(stored.select(*SERIES_DAY, digest, F.lit(-1)))
+    balance = both.groupBy(*SERIES_DAY, "digest").sum("surplus")
     return balance.where(F.col("sum(surplus)") != 0).select(*SERIES_DAY).toDF("cod", "date")
 
 
@@ -64,27 +85,43 @@ def stale_partitions(
     dates: Collection[str | None],
     keys: Sequence[str],
     facts: RawProfile,
-) -> DataFrame:
-    """The partitions that changes on ``dates`` reach, and whether each is still ``filled``.
+) -> Stale:
+    """What changes on ``dates`` make stale.
 
     No date before the first change is read. In the date layout only the unchanged dates are in
-    question, so the search ends at the last of them and follows only the codes changed by then.
+    question, so the search ends at the last of them and follows each code from its first change.
     """
     since = min((date or "" for date in dates), default=None)
     recent = raw.where(F.col("date") >= since)
     if "code" in keys:
         affected = _affected_days(recent, changed)
-        return materialize(affected.select(*keys, (F.col("row_count") > 0).alias("filled")))
+        return Stale(materialize(affected.select(*keys, (F.col("row_count") > 0).alias("filled"))))
 
-    stale, filled = set(dates) - {None}, facts.refined_dates
+    stale, filled, reached = set(dates) - {None}, facts.refined_dates, None
     if unchanged := [date for date in filled - stale if dates and date >= since]:
         by_then = F.col("date").isNull() | (F.col("date") <= max(unchanged))
         earlier = changed.where(by_then)
-        theirs = keep_listed(recent.where(by_then), "cod", earlier.select("cod").distinct())
-        affected = _affected_days(theirs, earlier)
-        stale.update(date for (date,) in affected.select("reference_date").distinct().collect())
+        with_cuts = first_changes(earlier).added_to(recent.where(by_then), "cod")
+        affected = _affected_days(with_cuts.where(F.col("date") >= F.col(SINCE)), earlier)
+        elsewhere = affected.where(~in_partitions("reference_date", stale))
+        reached = materialize(elsewhere.select(*SERIES_DAY))
+        stale.update(date for (date,) in reached.select("reference_date").distinct().collect())
     rows = [(date, date in filled) for date in stale]
-    return local_frame(raw.sparkSession, rows, "reference_date string, filled boolean")
+    partitions = local_frame(raw.sparkSession, rows, "reference_date string, filled boolean")
+    return Stale(partitions, reached)
+
+
+def sparsely_reached(reached: DataFrame, facts: RawProfile) -> set[str]:
+    """The dates with few ``reached`` series days, the fewest first, as many as can be broadcast."""
+    # Folder names cannot tell these two dates apart.
+    named = reached.where(in_partitions("reference_date", facts.refined_dates - {"", NULL_FOLDER}))
+    sparse = sorted(
+        (count, date)
+        for date, count in named.groupBy("reference_date").count().collect()
+        if count <= _SPARSE_SHARE * facts.dates[date].coded_rows
+    )
+    totals = accumulate(count for count, _ in sparse)
+    return {date for (_, date), total in zip(sparse, totals) if total <= MAX_BROADCAST_ROWS}
 
 
 def _affected_days(raw: DataFrame, changed: DataFrame) -> DataFrame:
